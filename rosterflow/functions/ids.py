@@ -25,12 +25,8 @@ def position_id(label: str | None = None) -> Column:
     A label gives a separate set of ids, as a recreated topic needs: it reuses old offsets.
     """
     parts = POSITION if label is None else (F.lit(label), *POSITION)
-    digest = F.sha2(F.concat_ws(":", *parts), 256)
-    return F.concat_ws(
-        "-",
-        F.substring(digest, 1, 8),
-        F.substring(digest, 9, 4),
-        F.concat(F.lit("8"), F.substring(digest, 14, 3)),
-        F.concat(F.lit("8"), F.substring(digest, 18, 3)),
-        F.substring(digest, 21, 12),
-    )
+    text = F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 32)
+    # From right to left: the four hyphens, and an 8 in place of the variant and version digits.
+    for place, inserted, replaced in ((21, "-", 0), (17, "-8", 1), (13, "-8", 1), (9, "-", 0)):
+        text = F.overlay(text, F.lit(inserted), place, replaced)
+    return text

@@ -37,6 +37,7 @@ def pattern(text: Column | str) -> Column:
     )
 
 
-def names_where(tests: Mapping[str, Column]) -> Column:
-    """The names whose test holds, sorted and joined by commas; empty if none does."""
-    return F.concat_ws(",", *(F.when(tests[name], name) for name in sorted(tests)))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition holds, sorted and joined by commas; empty if none does."""
+    names = (f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
+    return F.expr(f"concat_ws(',', {', '.join(names)})")

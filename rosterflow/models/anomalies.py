@@ -1,12 +1,12 @@
 """Which messages are unlike the rest? A histogram model of their traits, without labels.
 
-A trait is a coarse description, such as the keys a message has or the kinds of characters in
-one field. The model is the share of messages with each value of each trait, and a message's
-score is the sum of its traits' surprise in bits (Goldstein and Dengel, "Histogram-based outlier
-score", 2012). Values are hashed into a fixed number of bins, which bounds the model.
+A trait is a coarse description, such as the keys a message has or the punctuation of one field.
+A trait's value is as surprising as it is rarer than the commonest one, in bits, and a message's
+score is the sum over its traits (Goldstein and Dengel, "Histogram-based outlier score", 2012).
+Values are hashed into a fixed number of bins, which bounds the model.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.messages import decode_messages, distinct_messages
@@ -15,22 +15,29 @@ from rosterflow.scratch import materialize
 
 _BINS = 2**12
 
-# The kinds of characters that are told apart. Letters of all scripts are one kind.
-_CHARACTER_KINDS = (r"\\p{L}", "[0-9]", " ", "@", r"[\\p{C}\\p{So}]", '[<>{}\\\\[\\\\]";=]')
+# Letters and digits of any script. What they leave of a text is its punctuation and symbols.
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def score_messages(deliveries: DataFrame) -> DataFrame:
     """Every message's position and time, with its ``score`` and its ``rarest_trait``."""
     traits = _traits()
-    bins = F.array(*(F.pmod(F.xxhash64(value), F.lit(_BINS)).cast("smallint") for value in traits.values()))
-    messages = materialize(distinct_messages(decode_messages(deliveries), "msg_time", bins.alias("bins")))
-    observed = messages.select(*POSITION, "msg_time", F.posexplode("bins").alias("trait", "bin"))
-    total = F.sum("count").over(Window.partitionBy("trait"))
+    bins = ", ".join(
+        f"if({applies}, smallint(pmod(xxhash64({value}), {_BINS})), NULL)"
+        for applies, value in traits.values()
+    )
+    messages = distinct_messages(decode_messages(deliveries), "msg_time", F.expr(f"array({bins}) AS bins"))
+    observed = (
+        materialize(messages)
+        .select(*POSITION, "msg_time", F.posexplode("bins").alias("trait", "bin"))
+        .where(F.isnotnull("bin"))
+    )
+    commonest = F.max("count").over(Window.partitionBy("trait"))
     # At most _BINS rows for each of two dozen traits.
     model = (
         observed.groupBy("trait", "bin")
         .count()
-        .select("trait", "bin", F.log2(total / F.col("count")).alias("surprise"))
+        .select("trait", "bin", F.log2(commonest / F.col("count")).alias("surprise"))
     )
     return (
         observed.join(F.broadcast(model), ["trait", "bin"])
@@ -49,17 +56,24 @@ def unusual_messages(deliveries: DataFrame, top: int = 1000) -> DataFrame:
     return highest.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def _traits() -> dict[str, Column]:
-    def magnitude(size: str) -> Column:
-        return F.expr(f"coalesce(floor(log2({size} + 1)), -1)")
+def _traits() -> dict[str, tuple[str, str]]:
+    """For each trait, in SQL: when a message has it, and its value.
+
+    A null field has no traits of its own. Otherwise empty messages, which a fixed rule finds
+    anyway, would count once per field and crowd out everything else.
+    """
+
+    def magnitude(size: str) -> str:
+        return f"floor(log2({size} + 1))"
 
+    nulls = ", ".join(f"{name} IS NULL" for name in PROFILE_FIELDS)
     traits = {
-        "size": magnitude("octet_length(msg_value)"),
-        "keys": F.expr("struct(readable, sort_array(json_object_keys(string(msg_value))))"),
-        "message key": F.expr("struct(msg_key IS NULL, string(msg_key) = username)"),
+        "size": ("true", magnitude("octet_length(msg_value)")),
+        "keys": ("true", f"readable, {nulls}, sort_array(json_object_keys(string(msg_value)))"),
+        "message key": ("true", "msg_key IS NULL, string(msg_key) = username"),
     }
     for name in PROFILE_FIELDS:
-        kinds = ", ".join(f"{name} RLIKE '{kind}'" for kind in _CHARACTER_KINDS)
-        traits[f"{name} characters"] = F.expr(f"array({kinds})")
-        traits[f"{name} length"] = magnitude(f"length({name})")
+        layout = f"regexp_replace({name}, r'{_WORD}', 'w'), {name} RLIKE '[0-9]'"
+        traits[f"{name} layout"] = (f"{name} IS NOT NULL", layout)
+        traits[f"{name} length"] = (f"{name} IS NOT NULL", magnitude(f"length({name})"))
     return traits

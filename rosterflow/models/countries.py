@@ -13,6 +13,7 @@ from rosterflow.functions.addresses import country_of
 from rosterflow.functions.text import pattern
 
 _CLUE_BUCKETS = 2**14
+_SMOOTHING = 0.01
 
 # More than the world has. Rarer labels are the ends of free-form addresses, and are not learned.
 _MOST_COUNTRIES = 300
@@ -25,11 +26,9 @@ def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFram
     out of training, so the latter measure the model.
     """
     held_out = F.isnull("country") | F.substring("id", -1, 1).isin(*held_out_endings)
-    rows = (
-        users.select("id", country_of("address").alias("country"), _clues().alias("clues"))
-        .withColumn("held_out", held_out)
-        .transform(HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS).transform)
-    )
+    rows = users.select("id", country_of("address").alias("country"), _clues().alias("clues"))
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS)
+    rows = hashing.transform(rows.withColumn("held_out", held_out))
     training = rows.where("NOT held_out")
     commonest = training.groupBy("country").count().orderBy(F.desc("count"), "country")
     countries = [row.country for row in commonest.take(_MOST_COUNTRIES)]
@@ -42,9 +41,6 @@ def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFram
     return rows.select("id", "country", "held_out", predicted.alias("predicted_country"))
 
 
-_SMOOTHING = 0.01
-
-
 def _clues() -> Column:
     """Short tokens that tend to differ between countries. Each starts with the name of its kind."""
     names = F.concat_ws(" ", "first_name", "last_name")

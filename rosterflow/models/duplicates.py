@@ -10,24 +10,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import digits, match_key
+from rosterflow.functions.text import digits, is_missing, match_key
 from rosterflow.operators.skew import join_salted
 from rosterflow.schemas import PROFILE_FIELDS
 from rosterflow.scratch import materialize
 
-_LEVELS = {"different": 1, "close": 2, "equal": 3}
+_UNKNOWN, _DIFFERENT, _CLOSE, _EQUAL = range(4)
 _CLOSE_EDITS = 2
 _REGULARIZATION = 0.01
 
 
 def agreement(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs whose two users exist, with each field's agreement in a column of its name."""
-    comparable = F.struct(
-        *(match_key(digits(name) if name == "phone" else name).alias(name) for name in PROFILE_FIELDS)
-    )
 
     def with_user(rows: DataFrame, side: str) -> DataFrame:
-        lookup = users.select(F.col("id").alias(f"{side}_id"), comparable.alias(f"{side}_user"))
+        lookup = users.select(F.col("id").alias(f"{side}_id"), F.struct(*PROFILE_FIELDS).alias(f"{side}_user"))
         return join_salted(rows, lookup, [f"{side}_id"], "inner", sample_from=pairs)
 
     both = with_user(with_user(pairs, "left"), "right")
@@ -46,7 +43,7 @@ def fit(training: DataFrame) -> Column:
     )
     if patterns.select("label").distinct().count() < 2:
         return F.lit(0.5)
-    signs = [f"double({name} = {level})" for name in PROFILE_FIELDS for level in _LEVELS.values()]
+    signs = [f"double({name} = {level})" for name in PROFILE_FIELDS for level in (_DIFFERENT, _CLOSE, _EQUAL)]
     table = patterns.selectExpr("label", "weight", *(f"{s} AS sign_{i}" for i, s in enumerate(signs)))
     features = VectorAssembler(inputCols=table.columns[2:], outputCol="features").transform(table)
     model = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION).fit(features)
@@ -66,10 +63,11 @@ def score_pairs(pairs: DataFrame, users: DataFrame, hold_out_every: int = 5) ->
 
 
 def _level(name: str) -> Column:
-    left, right = f"left_user.{name}", f"right_user.{name}"
-    return F.expr(
-        f"""CASE WHEN {left} IS NULL OR {right} IS NULL THEN 0
-                 WHEN {left} = {right} THEN {_LEVELS["equal"]}
-                 WHEN levenshtein({left}, {right}, {_CLOSE_EDITS}) > 0 THEN {_LEVELS["close"]}
-                 ELSE {_LEVELS["different"]} END"""
+    left, right = F.col(f"left_user.{name}"), F.col(f"right_user.{name}")
+    comparable = digits if name == "phone" else match_key
+    edits = F.levenshtein(comparable(left), comparable(right), _CLOSE_EDITS)
+    # More edits than that are reported as -1.
+    by_edits = F.expr(f"array({_DIFFERENT}, {_EQUAL}, {_CLOSE})")[F.signum(edits).cast("int") + 1]
+    return (
+        F.when(is_missing(left) | is_missing(right), _UNKNOWN).when(left == right, _EQUAL).otherwise(by_edits)
     )

@@ -12,7 +12,7 @@ from rosterflow.operators.messages import distinct_messages
 from rosterflow.operators.offsets import CELL_BITS, PARTITION, cell_of, offset_bit, present_ranges
 from rosterflow.operators.quantiles import exact_percentiles
 from rosterflow.operators.sequences import Sequences, max_before, previous, sum_before
-from rosterflow.operators.skew import join_salted, join_small
+from rosterflow.operators.skew import join_salted, join_small, never_broadcast
 from rosterflow.scratch import materialize
 
 READER = ("consumer", *PARTITION)
@@ -140,7 +140,7 @@ def first_commits(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
     return (
         distinct_messages(deliveries, "msg_time")
         .withColumn("cell", cell_of("msg_offset"))
-        .join(pieces, [*PARTITION, "cell"])
+        .join(never_broadcast(pieces), [*PARTITION, "cell"])
         .where("piece_start <= msg_offset AND msg_offset < piece_end")
         .groupBy(*READER, "cell", "msg_offset", "msg_time")
         .agg(F.min("committed_at").alias("committed_at"))
@@ -171,7 +171,7 @@ def _inner_cells(committed: DataFrame, deliveries: DataFrame) -> DataFrame:
         .select("*", level)
         .withColumn("node", F.expr("shiftright(cell, level)"))
     )
-    covered = join_salted(cells, nodes, [*PARTITION, "level", "node"], "inner")
+    covered = join_salted(cells, never_broadcast(nodes), [*PARTITION, "level", "node"], "inner")
     return covered.select(*READER, "committed_at", "cell")
 
 

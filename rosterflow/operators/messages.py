@@ -50,7 +50,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a complete message, and otherwise empty, unreadable or incomplete.
     For the last, ``null_fields`` names the fields.
     """
-    nulls = names_where({name: F.isnull(name) for name in PROFILE_FIELDS})
+    nulls = names_where({name: f"{name} IS NULL" for name in PROFILE_FIELDS})
     reason = (
         F.when(F.isnull("msg_value") | (F.octet_length("msg_value") == 0), "empty")
         .when(~F.col("readable"), "unreadable")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import ascii_lower
-from rosterflow.operators.skew import join_salted, join_small
+from rosterflow.operators.skew import join_salted, join_small, never_broadcast
 from rosterflow.scratch import materialize
+from rosterflow.session import shuffle_partitions
 
 _MOST_EDITS = 2
 
@@ -44,16 +45,18 @@ def similar_names(users: DataFrame) -> DataFrame:
     sought = join_small(sought, crowded, ["bucket"], "left")
     by_third = join_salted(
         _side(sought.where(F.isnull("crowded")), "x"),
-        _side(join_small(held, crowded, ["bucket"], "left_anti"), "y"),
+        never_broadcast(_side(join_small(held, crowded, ["bucket"], "left_anti"), "y")),
         ["bucket"],
         "inner",
     )
-    remains = _deletions(sought.where("crowded").select(names.columns).distinct())
-    by_deletion = _side(remains, "x").join(_side(remains, "y"), "bucket").where("x.name < y.name")
+    remains = _deletions(sought.where("crowded").select(names.columns))
+    by_deletion = _side(remains, "x").join(never_broadcast(_side(remains, "y")), "bucket")
+    # Every pair is met with its longer, or else greater, name as x. Only that meeting is measured.
+    wanted = F.expr("x.dob = y.dob AND (length(x.name), x.name) > (length(y.name), y.name)")
     return (
         by_third.unionByName(by_deletion)
-        .withColumn("distance", F.levenshtein("x.name", "y.name", _MOST_EDITS))
-        .where("x.dob = y.dob AND distance > 0")
+        .withColumn("distance", F.when(wanted, F.levenshtein("x.name", "y.name", _MOST_EDITS)))
+        .where("distance > 0")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "distance")
         .selectExpr(
             "a.dob",
@@ -74,8 +77,8 @@ def _names_with_company(users: DataFrame) -> DataFrame:
         .groupBy("dob", ascii_lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"))
         .agg(F.count("*").alias("users"))
     )
-    alone = names.groupBy("dob").agg(F.min("name").alias("name"), F.count("users").alias("names"))
-    return names.join(alone.where("names = 1"), ["dob", "name"], "left_anti")
+    dates = names.groupBy("dob").agg(F.min("name").alias("name"), F.expr("sum(users) = max(users) AS alone"))
+    return names.join(dates.where("alone"), ["dob", "name"], "left_anti")
 
 
 def _thirds(alignments: list[tuple[int, int, int]]) -> Column:
@@ -92,7 +95,9 @@ def _thirds(alignments: list[tuple[int, int, int]]) -> Column:
 def _deletions(names: DataFrame) -> DataFrame:
     """One bucket for each different text that deleting up to two characters of a name leaves."""
     return (
-        names.withColumn("first", F.expr("explode(sequence(1, length(name) + 1))"))
+        names.repartition(shuffle_partitions(names.sparkSession), "dob", "name")
+        .distinct()
+        .withColumn("first", F.expr("explode(sequence(1, length(name) + 1))"))
         .withColumn("shorter", F.expr("overlay(name, '', first, 1)"))
         .withColumn("second", F.expr("explode(sequence(first, length(shorter) + 1))"))
         .selectExpr(*names.columns, "xxhash64(dob, overlay(shorter, '', second, 1)) AS bucket")

@@ -34,19 +34,15 @@ def present_ranges(deliveries: DataFrame) -> DataFrame:
     cells = deliveries.groupBy(*PARTITION, cell_of("msg_offset").alias("cell")).agg(
         F.bit_or(offset_bit()).alias("mask")
     )
-
-    def offsets_in(mask: Column) -> Column:
-        bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.getbit(mask, bit) == 1)
-        return F.transform(bits, lambda bit: F.shiftleft("cell", CELL_BITS) + bit)
-
-    firsts = offsets_in(F.expr("mask & ~shiftleft(mask, 1)"))
-    lasts = offsets_in(F.expr("mask & ~shiftrightunsigned(mask, 1)"))
-    ranges = F.zip_with(
-        firsts,
-        lasts,
-        lambda first, last: F.struct(first.alias("range_start"), (last + 1).alias("range_end")),
+    # A range starts at a set bit that follows a clear one, and is as long as the ones from there on.
+    return (
+        cells.withColumn("bit", F.expr("explode(sequence(0, if(mask = -1, 0, 63)))"))
+        .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
+        .withColumn("range_start", F.shiftleft("cell", CELL_BITS) + F.col("bit"))
+        .withColumn("rest", F.expr("bin(shiftrightunsigned(mask, bit))"))
+        .withColumn("size", F.expr("length(rest) - length(trim(TRAILING '1' FROM rest))"))
+        .selectExpr(*PARTITION, "range_start", "range_start + size AS range_end")
     )
-    return cells.select(*PARTITION, F.inline(ranges))
 
 
 def offset_gaps(deliveries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """From API responses to flat profiles. Everything here is row by row and works on streams too."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ def with_first_result(responses: DataFrame) -> DataFrame:
     Both are variants, and null where the body does not hold them.
     """
     parsed = with_strict_json(responses, "body", "document")
-    return parsed.withColumn("result", evaluated_once(member("document", "$.results[0]")))
+    return parsed.withColumn("result", member("document", "$.results[0]"))
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -49,14 +50,14 @@ def check_responses(responses: DataFrame) -> DataFrame:
     missing_field. For the last, ``missing_paths`` lists what is absent. A null leaf is not
     absent, and the HTTP status is never consulted.
     """
-    rows = with_first_result(responses).withColumn("absent", evaluated_once(_absent_paths()))
-    incomplete = F.isnotnull("result") & (F.col("absent") != "")
+    incomplete = (F.col("absent") != "") & F.isnotnull("result")
     reason = (
-        F.when(F.isnull("document"), "invalid_json")
-        .when(F.isnull("result"), "no_result")
+        F.when(F.col("absent") == "", None)
         .when(incomplete, "missing_field")
+        .when(F.isnotnull("document"), "no_result")
+        .otherwise("invalid_json")
     )
-    return rows.select(
+    return _with_leaves(with_first_result(responses)).select(
         *responses.columns,
         reason.alias("reason"),
         F.when(incomplete, F.col("absent")).alias("missing_paths"),
@@ -71,12 +72,11 @@ def flatten_profiles(responses: DataFrame, keep: Sequence[str] = ("response_id",
 
 def flatten_all_results(responses: DataFrame) -> DataFrame:
     """One flat profile per complete element of results, with its place as result_index."""
-    return (
-        with_strict_json(responses, "body", "document")
-        .select("response_id", F.posexplode(_results()).alias("result_index", "result"))
-        .where(_absent_paths() == "")
-        .select("response_id", "result_index", *_profile_columns())
+    elements = with_strict_json(responses, "body", "document").select(
+        "response_id", F.posexplode(_results()).alias("result_index", "result")
     )
+    complete = _with_leaves(elements).where(F.col("absent") == "")
+    return complete.select("response_id", "result_index", *_profile_columns())
 
 
 def count_documents(lines: DataFrame, by: str) -> DataFrame:
@@ -97,13 +97,27 @@ def _results() -> Column:
     return F.try_variant_get("document", "$.results", "array<variant>")
 
 
-def _absent_paths() -> Column:
-    return names_where({path: F.isnull(member("result", f"$.{path}")) for path in REQUIRED_PATHS})
+def _with_leaves(rows: DataFrame) -> DataFrame:
+    """Take all required paths from ``result`` in one walk, and list the ``absent`` ones."""
+    leaves = F.col("result").try_cast(_nested_variants(REQUIRED_PATHS))
+    absent = names_where({path: f"leaves.{path} IS NULL" for path in REQUIRED_PATHS})
+    return rows.withColumn("leaves", evaluated_once(leaves)).withColumn("absent", absent)
+
+
+def _nested_variants(paths: Sequence[str]) -> str:
+    """The struct type that has a variant at each dotted path."""
+    if not any(paths):
+        return "variant"
+    below = defaultdict(list)
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below[key].append(rest)
+    return f"struct<{', '.join(f'{key}: {_nested_variants(rest)}' for key, rest in below.items())}>"
 
 
 def _profile_columns() -> list[Column]:
     def leaf(path: str) -> Column:
-        return F.try_variant_get("result", f"$.{path}", "string")
+        return F.expr(f"string(leaves.{path})")
 
     values = {name: leaf(path) for name, path in FIELD_PATHS.items()}
     values["address"] = format_address(*map(leaf, ADDRESS_PATHS))

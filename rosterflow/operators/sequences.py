@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import has_hot_key
 from rosterflow.scratch import materialize
+from rosterflow.session import shuffle_partitions
 
 _BLOCK = "_block"
 _OFFSET_BLOCK_BITS = 16
@@ -92,7 +93,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Sequences in any order that is unique within a key. Keys must not be null.
+        """Sequences in any order. Keys must not be null, and tied rows come in no fixed order.
 
         Only hot keys are cut, by range partitioning. The cut is checkpointed, because its
         sampled borders must be the same for every stage and every retry that reads it.
@@ -100,9 +101,13 @@ class Sequences:
         hot = has_hot_key(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
-        blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.where(hot).repartitionByRange(blocks, *keys, *order)
-        cut = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        # The input partition breaks ties, so that even a mass of equal rows is cut.
+        ranged = (
+            rows.where(hot)
+            .withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_origin")
+        )
+        cut = materialize(ranged.drop("_origin").withColumn(_BLOCK, F.spark_partition_id()))
         return cls(cut.unionByName(rows.where(~hot), allowMissingColumns=True), keys, order)
 
     @classmethod
@@ -111,7 +116,10 @@ class Sequences:
 
         A block is then a fixed range of offsets, which needs no look at the data.
         """
-        return cls(rows.withColumn(_BLOCK, F.shiftright(order[0], _OFFSET_BLOCK_BITS)), keys, order)
+        blocked = rows.withColumn(_BLOCK, F.shiftright(order[0], _OFFSET_BLOCK_BITS))
+        # Spark infers this filter for the summaries. With it on both sides, they share a shuffle.
+        known = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, _BLOCK))
+        return cls(blocked.where(known), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -41,6 +41,11 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hottest)})")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make a join with exploded rows shuffle. Spark estimates their size as before the explode."""
+    return side.hint("merge")
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,11 +64,9 @@ def join_salted(
         return rows.join(lookup, list(keys), how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
     every_salt = F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    copies = never_broadcast(lookup.withColumn("_salt", F.explode(every_salt)))
+    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_small(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -25,31 +25,26 @@ def change_feed(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
     An update names its changed fields and counts those that it clears.
     """
-    old, new = F.col("old"), F.col("entry.profile")
-    changed = names_where({name: ~old[name].eqNullSafe(new[name]) for name in STORED_FIELDS})
-    cleared = F.expr(
-        " + ".join(
-            f"int(old.{name} IS NOT NULL AND entry.profile.{name} IS NULL)" for name in STORED_FIELDS
-        )
-    )
+    changed = names_where({name: f"NOT (old.{name} <=> new.{name})" for name in STORED_FIELDS})
+    cleared = " + ".join(f"int(old.{name} IS NOT NULL AND new.{name} IS NULL)" for name in STORED_FIELDS)
     action = (
         F.when(_is_stale("entry"), "stale")
         .when(F.isnull("old"), "insert")
-        .when(old == new, "unchanged")
+        .when(F.expr("old = new"), "unchanged")
         .otherwise("update")
     )
     is_update = F.col("action") == "update"
     applied = (
         _timelines(stored, writes)
-        .rows.where("is_write")
-        .withColumn("old", _replaced_profile())
+        .rows.where("is_write AND NOT (write_id <=> before.write_id)")
+        .withColumns({"old": _replaced_profile(), "new": F.col("entry.profile")})
         .withColumn("action", action)
         .select(
             "write_id",
             "id",
             "action",
             F.when(is_update, changed).alias("changed_fields"),
-            F.when(is_update, cleared).otherwise(0).alias("cleared"),
+            F.when(is_update, F.expr(cleared)).otherwise(0).alias("cleared"),
         )
     )
     rejected = refused_writes(writes).selectExpr("write_id", "'rejected' AS action", "0 AS cleared")
@@ -74,13 +69,13 @@ def user_history(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def _timelines(stored: DataFrame, writes: DataFrame) -> Sequences:
-    """Each id's stored row, then its writes in order of version.
+    """Each id's stored row, then its writes in order of version. A retry follows its original.
 
     Beside its own ``entry``, a row gets the one ``before`` it and the id's ``stored`` one.
     """
-    entry = F.struct("written_at", F.struct(*STORED_FIELDS).alias("profile")).alias("entry")
-    new = valid_writes(writes).select("id", "written_at", "write_id", *STORED_FIELDS).distinct()
-    entries = stored.unionByName(new, allowMissingColumns=True).select(
+    entry = F.struct("written_at", "write_id", F.struct(*STORED_FIELDS).alias("profile")).alias("entry")
+    rows = stored.select("id", *STORED_FIELDS, "written_at")
+    entries = rows.unionByName(valid_writes(writes), allowMissingColumns=True).select(
         "id", F.isnotnull("write_id").alias("is_write"), "written_at", "write_id", entry
     )
     return Sequences.of(entries, ["id"], ["is_write", "written_at", "write_id"]).annotate(

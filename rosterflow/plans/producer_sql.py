@@ -13,6 +13,13 @@ from rosterflow.plans.shared_sql import (
 
 _MESSAGE = f"""json_object({each_field("'{0}', {0}")})::VARCHAR"""
 
+# Equal to the plan's result as JSON values. The text differs, because Spark sorts the keys.
+FIRST_RESULT_VALUES = f"""
+WITH {WITH_PROFILES}
+SELECT response_id, coalesce(result::VARCHAR, 'null') AS result
+FROM firsts WHERE json_array_length(document, '$.results') > 0
+"""
+
 FLATTEN_PROFILES = f"WITH {WITH_PROFILES} SELECT response_id, {FIELDS} FROM profiles"
 
 FORMAT_ADDRESS = f"WITH {WITH_PROFILES} SELECT response_id, address FROM profiles"

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.session import overridden
 from rosterflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,8 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing text that is read twice and then dropped costs more than computing it again.
+    with overridden(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

@@ -36,8 +36,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     store.deleteOnExit(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, sorted."""
+    store, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in store.globStatus(location) or [])
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob and hold a completed Spark write, sorted by name."""
-    store, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    found = store.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().toString() for marker in found)
+    """The folders that match a glob and hold a completed Spark write, sorted."""
+    return [marker.rpartition("/")[0] for marker in matching(spark, f"{pattern}/_SUCCESS")]

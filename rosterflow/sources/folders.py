@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rosterflow.sources import files
 
@@ -21,7 +22,7 @@ _ANY_FILE_AGE = "36500d"
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read a Parquet folder or file as a stream, oldest file first.
+    """Read a Parquet file, or a folder and its subfolders, as a stream, oldest file first.
 
     A file that expires between being listed and being read is passed over.
     """
@@ -30,9 +31,8 @@ def stream_parquet(
         path = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
-        .options(
-            maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True
-        )
+        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
+        .options(ignoreMissingFiles=True, recursiveFileLookup=True)
         .parquet(path)
     )
 
@@ -60,7 +60,7 @@ class MergedFolder:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, binding their columns by name."""
-        _write(rows.to(self.spark._parse_ddl(self.schema)), self.path, self.partition_by)
+        _write(rows.to(StructType.fromDDL(self.schema)), self.path, self.partition_by)
 
     def appended(self) -> DataFrame:
         """Every row appended so far. Later writes do not change the returned DataFrame."""

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.times import utc_date
 
-_LINES = "value STRING, landed_date DATE"
-
 
 def land_responses(responses: DataFrame, path: str) -> None:
     """Append every non-null body as one line. Line breaks inside a body become spaces."""
-    responses.where(F.isnotnull("body")).select(
-        F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")).alias("value"),
-        utc_date("requested_at").alias("landed_date"),
-    ).hint("rebalance", "landed_date").write.mode("append").partitionBy("landed_date").text(path)
+    (
+        responses.where(F.isnotnull("body"))
+        .withColumn("line", F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')"))
+        # Readers drop a byte order mark that opens a file. Behind a space it stays in any line.
+        .withColumn("line", F.expr(r"if(startswith(line, '﻿'), ' ' || line, line)"))
+        .select("line", utc_date("requested_at").alias("landed_date"))
+        .hint("rebalance", "landed_date")
+        .write.mode("append")
+        .partitionBy("landed_date")
+        .text(path)
+    )
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """All landed lines, unparsed, as landed_date and body."""
-    return spark.read.schema(_LINES).text(path).selectExpr("landed_date", "value AS body")
+    lines = spark.read.text(path)
+    day = "landed_date" if "landed_date" in lines.columns else "NULL"
+    return lines.selectExpr(f"date({day}) AS landed_date", "value AS body")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ class Topic(Protocol):
 
     name: str
 
+    def create(self) -> Self:
+        """Make sure that the topic can be read before anything is published, and return it."""
+
     def read(self) -> DataFrame:
         """All retained deliveries."""
 
@@ -45,8 +48,7 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     bytes_per_batch: int = BYTES_PER_BATCH
 
-    def create(self) -> "FolderTopic":
-        """Make the folder if it is absent, so that the topic can be read while still empty."""
+    def create(self) -> Self:
         files.make_folder(self.spark, self.path)
         return self
 
@@ -103,6 +105,10 @@ class KafkaTopic:
             **self.options,
         }
 
+    def create(self) -> Self:
+        """Nothing to do: a Kafka topic is made by its cluster, on first use or by an operator."""
+        return self
+
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka")
         return from_kafka_records(reader.options(**self.read_options()).load())

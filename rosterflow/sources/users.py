@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,14 @@ class ParquetUsers:
     def _folder(self) -> str:
         return files.absolute(self.spark, f"{self.location}/{self.table}")
 
+    @property
+    def _added(self) -> str:
+        """Names the added columns, for sessions whose catalog starts empty."""
+        return f"{self._folder}/_added_columns"
+
     def create(self) -> None:
         files.make_folder(self.spark, self._folder)
+        added = [unquote(path.rpartition("/")[2]) for path in files.matching(self.spark, f"{self._added}/*")]
         bookkeeping = ", ".join(f"{name} {kind}" for name, kind in BOOKKEEPING.items())
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}"
@@ -100,14 +107,15 @@ class ParquetUsers:
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._versions}"
-            f" ({text_columns([KEY, *STORED_FIELDS])}, {bookkeeping})"
+            f" ({text_columns([KEY, *STORED_FIELDS, *added])}, {bookkeeping})"
             " USING parquet OPTIONS (recursiveFileLookup true)"
             f" LOCATION {_text_literal(self._folder)}"
         )
         self._define_view()
 
     def add_column(self, name: str) -> None:
-        if name not in self.spark.table(self._versions).columns:
+        if name.lower() not in map(str.lower, self.spark.table(self._versions).columns):
+            files.make_folder(self.spark, f"{self._added}/{quote(name, safe='')}")
             self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({text_columns([name])})")
         self._define_view()
 

@@ -51,15 +51,15 @@ class DeliveryConfirmations:
         """response_id, requested_at, confirmed and confirmed_at."""
         return self._verdicts.read()
 
-    def _match(self, arrivals: DataFrame, _: int) -> None:
+    def _match(self, batch: DataFrame, _: int) -> None:
         """Write a verdict for each new response, and for old ones that a new message confirms."""
-        with cached(arrivals.distinct()) as batch:
+        with cached(batch):
             earlier = near_days(self._events.appended(), batch).withColumn("is_new", F.lit(False))
             events = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
             message = F.when(F.col("is_message"), F.struct("time", "is_new"))
             in_time = micros_between("time", "next.time") <= micros(CONFIRM_WITHIN)
             self._verdicts.append(
-                Sequences.of(events, ["digest"], ["time", "is_message", "response_id"])
+                Sequences.of(events, ["digest"], ["time", "is_message"])
                 .annotate(next=min_after(message))
                 .rows.withColumn("confirmed_at", F.when(in_time, F.col("next.time")))
                 .where("NOT is_message AND (is_new OR (next.is_new AND confirmed_at IS NOT NULL))")

@@ -22,11 +22,15 @@ from rosterflow.streaming.runner import StreamRun
 
 LONGEST_PAUSE = timedelta(minutes=2)
 
+# A year has 3 million windows. Activity has fewer slots, but has them for every topic partition.
+_STATE_PARTITIONS = 4
+_ACTIVITY_STATE_PARTITIONS = 32
+
 
 def rates_at(spark: SparkSession, path: str) -> MergedFolder:
     """The current counts of every minute."""
     schema = "minute_start TIMESTAMP, deliveries BIGINT, value_bytes BIGINT, blank BIGINT"
-    return _counts_at(spark, path, schema, ["minute_start"])
+    return _counts_at(spark, path, schema, ["minute_start"], "deliveries")
 
 
 def monitor_rate(topic: Topic, rates: MergedFolder, run: StreamRun) -> None:
@@ -36,13 +40,13 @@ def monitor_rate(topic: Topic, rates: MergedFolder, run: StreamRun) -> None:
         .groupBy(F.window("msg_time", "1 minute")["start"].alias("minute_start"))
         .agg(*_load(), F.count_if(is_blank_profile()).alias("blank"))
     )
-    _keep_current(minutes, rates, run)
+    run.each_update(minutes, rates.append, _STATE_PARTITIONS)
 
 
 def alerts_at(spark: SparkSession, path: str) -> MergedFolder:
     """The current counts and alert of every window."""
     schema = "window_start TIMESTAMP, responses BIGINT, failed BIGINT, failure_rate DOUBLE, alert BOOLEAN"
-    return _counts_at(spark, path, schema, ["window_start"])
+    return _counts_at(spark, path, schema, ["window_start"], "responses")
 
 
 def monitor_failures(
@@ -61,7 +65,7 @@ def monitor_failures(
         .withColumn("failure_rate", F.expr("failed / responses"))
         .withColumn("alert", alert)
     )
-    _keep_current(windows, alerts, run)
+    run.each_update(windows, alerts.append, _STATE_PARTITIONS)
 
 
 def activity_at(spark: SparkSession, path: str) -> MergedFolder:
@@ -70,7 +74,7 @@ def activity_at(spark: SparkSession, path: str) -> MergedFolder:
         "msg_partition INT, slot BIGINT, first_time TIMESTAMP, last_time TIMESTAMP, "
         "deliveries BIGINT, value_bytes BIGINT"
     )
-    return _counts_at(spark, path, schema, ["msg_partition", "slot"])
+    return _counts_at(spark, path, schema, ["msg_partition", "slot"], "deliveries")
 
 
 def monitor_activity(topic: Topic, activity: MergedFolder, run: StreamRun) -> None:
@@ -85,7 +89,7 @@ def monitor_activity(topic: Topic, activity: MergedFolder, run: StreamRun) -> No
         .groupBy("msg_partition", time_slot("msg_time", LONGEST_PAUSE).alias("slot"))
         .agg(F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"), *_load())
     )
-    _keep_current(slots, activity, run)
+    run.each_update(slots, activity.append, _ACTIVITY_STATE_PARTITIONS)
 
 
 def bursts(slots: DataFrame) -> DataFrame:
@@ -111,14 +115,6 @@ def _load() -> list[Column]:
     return [F.count("*").alias("deliveries"), F.sum(size).alias("value_bytes")]
 
 
-def _counts_at(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> MergedFolder:
-    return MergedFolder(
-        spark, path, f"{schema}, batch BIGINT", lambda rows: newest(rows, keys, ["batch"]).drop("batch")
-    )
-
-
-def _keep_current(counts: DataFrame, folder: MergedFolder, run: StreamRun) -> None:
-    def write(changed: DataFrame, number: int) -> None:
-        folder.append(changed.withColumn("batch", F.lit(number)))
-
-    run.each_batch(counts, write, mode="update")
+def _counts_at(spark: SparkSession, path: str, schema: str, keys: Sequence[str], count: str) -> MergedFolder:
+    """A count only grows, so the row with the greatest is the current one."""
+    return MergedFolder(spark, path, schema, lambda rows: newest(rows, keys, [count]))

@@ -26,5 +26,5 @@ def produce_and_consume(
     partition: int = 0,
 ) -> None:
     """Publish the responses that have landed, then store what the topic holds, and return."""
-    produce(responses, topic, quarantine, StreamRun(f"{progress}/producer"), partition)
+    produce(responses, topic.create(), quarantine, StreamRun(f"{progress}/producer"), partition)
     consume(topic, table, StreamRun(f"{progress}/consumer"))

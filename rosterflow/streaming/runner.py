@@ -4,6 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from rosterflow.session import overridden, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -18,19 +21,33 @@ class StreamRun:
     follow: bool = False
     seconds: float | None = None
 
-    def each_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Hand every micro-batch and its number to ``write``, and return when the run is over.
 
         Progress is recorded after ``write`` returns, so after a failure it gets a batch again.
         """
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.progress)
-            .foreachBatch(write)
-        )
-        query = (writer if self.follow else writer.trigger(availableNow=True)).start()
+        self._finish(self._start(stream.writeStream.foreachBatch(write)))
+
+    def each_update(
+        self, aggregate: DataFrame, write: Callable[[DataFrame], None], most_partitions: int
+    ) -> None:
+        """Hand the changed rows of a streaming aggregation to ``write`` after every micro-batch.
+
+        Each partition of the state writes files in every batch, so a small state should not be
+        spread as widely as the session's shuffles. The first run fixes the number.
+        """
+        spark = aggregate.sparkSession
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
+        partitions = min(most_partitions, shuffle_partitions(spark))
+        with overridden(spark, "spark.sql.shuffle.partitions", partitions):
+            query = self._start(writer)
+        self._finish(query)
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", self.progress)
+        return (writer if self.follow else writer.trigger(availableNow=True)).start()
+
+    def _finish(self, query: StreamingQuery) -> None:
         try:
             query.awaitTermination(self.seconds)
         finally:
