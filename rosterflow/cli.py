@@ -11,9 +11,11 @@ from rosterflow import schemas
 from rosterflow.functions.ids import position_id, random_id
 from rosterflow.jobs import load, upkeep
 from rosterflow.jobs.publish import publish_responses, quarantine_at
+from rosterflow.operators.responses import count_documents
 from rosterflow.plans.catalog import PLANS
 from rosterflow.session import open_session
 from rosterflow.sources.folders import stream_parquet
+from rosterflow.sources.landing import land_responses, read_landed
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.sources.users import CassandraUsers, ParquetUsers, UsersTable
 from rosterflow.streaming.consumer import consume, consume_strictly, consume_writes, dead_letters_at
@@ -23,6 +25,8 @@ from rosterflow.streaming.runner import StreamRun
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_SHOWN_ROWS = 10_000
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Any failure ends the process with an error."""
@@ -30,6 +34,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(open_session(), arguments)
 
 
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Keep the raw response bodies as line files in daily folders."""
+    land_responses(spark.read.schema(schemas.RESPONSES).parquet(args.responses), args.lines)
+
+
+def _scan(spark: SparkSession, args: Arguments) -> None:
+    """Show, for each day of landed line files, what parses and how many profiles it holds."""
+    count_documents(read_landed(spark, args.lines), by="landed_date").orderBy("landed_date").show(_SHOWN_ROWS)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish all landed responses as one batch."""
     responses = spark.read.schema(schemas.RESPONSES).parquet(args.responses)
@@ -74,7 +88,7 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 
 def _describe(spark: SparkSession, args: Arguments) -> None:
     """Create the users table if it is absent, and show its columns."""
-    upkeep.describe(_created_table(spark, args)).show(1000, truncate=False)
+    upkeep.describe(_created_table(spark, args)).show(_SHOWN_ROWS, truncate=False)
 
 
 def _count(spark: SparkSession, args: Arguments) -> None:
@@ -115,7 +129,7 @@ def _created_table(spark: SparkSession, args: Arguments) -> UsersTable:
 
 
 def _run(args: Arguments) -> StreamRun:
-    return StreamRun(args.progress, args.follow, args.seconds)
+    return StreamRun(args.progress, args.follow, args.seconds, args.interval)
 
 
 def _instant(text: str) -> datetime:
@@ -123,8 +137,16 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _response_arguments(parser: Parser) -> None:
+def _responses_argument(parser: Parser) -> None:
     parser.add_argument("--responses", required=True, help="Parquet folder of landed API responses")
+
+
+def _lines_argument(parser: Parser) -> None:
+    parser.add_argument("--lines", required=True, help="folder of line files, with a subfolder per day")
+
+
+def _producer_arguments(parser: Parser) -> None:
+    _responses_argument(parser)
     parser.add_argument("--quarantine", required=True, help="folder for the failed responses")
     parser.add_argument("--partition", type=int, default=0, help="this source's partition in a folder topic")
 
@@ -151,6 +173,7 @@ def _progress_argument(parser: Parser) -> None:
 def _run_arguments(parser: Parser) -> None:
     _progress_argument(parser)
     parser.add_argument("--follow", action="store_true", help="keep waiting for new input")
+    parser.add_argument("--interval", type=int, default=0, help="seconds between batches when following")
     parser.add_argument("--seconds", type=float, help="stop after this long")
 
 
@@ -165,8 +188,10 @@ def _parser() -> Parser:
             add_group(added)
         return added
 
-    add("publish", _publish, _response_arguments, _topic_arguments)
-    add("produce", _produce, _response_arguments, _topic_arguments, _run_arguments)
+    add("land", _land, _responses_argument, _lines_argument)
+    add("scan", _scan, _lines_argument)
+    add("publish", _publish, _producer_arguments, _topic_arguments)
+    add("produce", _produce, _producer_arguments, _topic_arguments, _run_arguments)
 
     consumer = add("consume", _consume, _topic_arguments, _table_arguments, _run_arguments)
     consumer.add_argument("--extra-field", action="append", default=[], help="one more key to store")
@@ -177,7 +202,7 @@ def _parser() -> Parser:
     strict = add("consume-strictly", _consume_strictly, _topic_arguments, _table_arguments, _run_arguments)
     strict.add_argument("--dead-letters", required=True, help="folder for the refused messages")
 
-    add("flow", _flow, _response_arguments, _topic_arguments, _table_arguments, _progress_argument)
+    add("flow", _flow, _producer_arguments, _topic_arguments, _table_arguments, _progress_argument)
 
     backfill = add("backfill", _backfill, _topic_arguments, _table_arguments)
     backfill.add_argument("--start", type=_instant, required=True, help="included; ISO 8601, UTC by default")

@@ -51,8 +51,8 @@ def publish_responses(
 ) -> None:
     """Publish one keyless message per usable response, and quarantine the others.
 
-    Each body is parsed once and nothing is shuffled. A message proposes its response_id as
-    its offset in ``partition``, so on a folder topic a second run adds no new message.
+    Each body is parsed once. A message proposes its response_id as its offset in ``partition``,
+    so on a folder topic a second run adds no new message.
     """
     with cached(prepare_messages(responses)) as prepared:
         _route(prepared, topic, quarantine, partition)

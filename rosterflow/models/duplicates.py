@@ -24,7 +24,7 @@ def agreement(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs whose two users exist, with each field's agreement in a column of its name."""
 
     def with_user(rows: DataFrame, side: str) -> DataFrame:
-        lookup = users.select(F.col("id").alias(f"{side}_id"), F.struct(*PROFILE_FIELDS).alias(f"{side}_user"))
+        lookup = users.select("id", F.struct(*PROFILE_FIELDS)).toDF(f"{side}_id", f"{side}_user")
         return join_salted(rows, lookup, [f"{side}_id"], "inner", sample_from=pairs)
 
     both = with_user(with_user(pairs, "left"), "right")

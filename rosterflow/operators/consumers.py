@@ -17,6 +17,12 @@ from rosterflow.scratch import materialize
 
 READER = ("consumer", *PARTITION)
 
+# Whether a consumer still has to read a message. Without a commit it starts at the oldest.
+IS_PENDING = "resume_offset IS NULL OR msg_offset >= resume_offset"
+
+# A read that spans fewer cells than this is cut into all of them, whether occupied or not.
+_LONG_READ_CELLS = 16
+
 _LEAST_OFFSET = -(2**63)
 _GREATEST_OFFSET = 2**63 - 1
 
@@ -38,7 +44,7 @@ def consumer_lag(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
         .join(reads.select("consumer", "topic").distinct(), "topic")
         .join(resume_offsets(reads), list(READER), "left")
     )
-    is_pending = F.expr("resume_offset IS NULL OR msg_offset >= resume_offset")
+    is_pending = F.expr(IS_PENDING)
     cells = (
         join_small(deliveries.select(*PARTITION, "msg_offset", "msg_time"), readers, PARTITION, "inner")
         .groupBy(*READER, "resume_offset", cell_of("msg_offset"))
@@ -119,24 +125,22 @@ def first_commits(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
     committed = reads.where("committed_at IS NOT NULL AND from_offset < until_offset").withColumns(
         {"first_cell": cell_of("from_offset"), "last_cell": cell_of(F.col("until_offset") - 1)}
     )
+    is_long = F.col("last_cell") - F.col("first_cell") >= _LONG_READ_CELLS
+    own_cells = F.when(is_long, F.array("first_cell", "last_cell")).otherwise(
+        F.sequence("first_cell", "last_cell")
+    )
+    parts = committed.select("*", F.explode(own_cells).alias("cell"))
+    longest = committed.where(is_long).agg(F.expr("max(last_cell - first_cell)")).first()[0]
+    if longest:
+        inner = _inner_cells(committed.where(is_long), deliveries, levels=longest.bit_length())
+        parts = parts.unionByName(inner, allowMissingColumns=True)
     cell_start, cell_end = (F.shiftleft(F.col("cell") + step, CELL_BITS) for step in (0, 1))
-    end_cells = committed.select(
+    pieces = parts.groupBy(
         *READER,
-        "committed_at",
-        "from_offset",
-        "until_offset",
-        F.explode(F.array_distinct(F.array("first_cell", "last_cell"))).alias("cell"),
-    )
-    pieces = (
-        end_cells.unionByName(_inner_cells(committed, deliveries), allowMissingColumns=True)
-        .groupBy(
-            *READER,
-            "cell",
-            F.greatest("from_offset", cell_start).alias("piece_start"),
-            F.least("until_offset", cell_end).alias("piece_end"),
-        )
-        .agg(F.min("committed_at").alias("committed_at"))
-    )
+        "cell",
+        F.greatest("from_offset", cell_start).alias("piece_start"),
+        F.least("until_offset", cell_end).alias("piece_end"),
+    ).agg(F.min("committed_at").alias("committed_at"))
     return (
         distinct_messages(deliveries, "msg_time")
         .withColumn("cell", cell_of("msg_offset"))
@@ -148,15 +152,13 @@ def first_commits(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
-def _inner_cells(committed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _inner_cells(long_reads: DataFrame, deliveries: DataFrame, levels: int) -> DataFrame:
     """The occupied cells that lie strictly inside a read, with a commit time for each.
 
     As in a segment tree, a node of level k spans 2**k cells. A read needs at most two nodes
     per level and a cell lies in exactly one, so even a read of billions of offsets is cheap.
     """
-    long_reads = committed.where("last_cell - first_cell > 1")
-    longest = long_reads.agg(F.expr("max(last_cell - first_cell - 1)")).first()[0] or 1
-    level = F.explode(F.lit(list(range(longest.bit_length())))).alias("level")
+    level = F.explode(F.lit(list(range(levels)))).alias("level")
     nodes = (
         long_reads.select("*", level)
         .withColumn("first_node", F.expr("shiftright(first_cell, level) + 1"))

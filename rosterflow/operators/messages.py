@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import names_where
 from rosterflow.functions.variants import evaluated_once
+from rosterflow.operators.skew import spread_if_small
 from rosterflow.schemas import POSITION, PROFILE_FIELDS, text_columns
 
 # Single quotes and text after the object are accepted. A bare NaN is not JSON, so it is not.
@@ -38,7 +39,8 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS)
     )
     readable = F.isnotnull("_parsed") & F.isnull(f"_parsed.{_UNREADABLE}")
     return (
-        messages.withColumn("_parsed", evaluated_once(parsed))
+        spread_if_small(messages)
+        .withColumn("_parsed", evaluated_once(parsed))
         .select(*messages.columns, "_parsed.*", readable.alias("readable"))
         .drop(_UNREADABLE)
     )

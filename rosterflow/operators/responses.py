@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.addresses import format_address
 from rosterflow.functions.text import names_where
 from rosterflow.functions.variants import evaluated_once, member, with_strict_json
+from rosterflow.operators.skew import spread_if_small
 from rosterflow.schemas import PROFILE_FIELDS
 
 # Where the API keeps each field of a profile, and the five pieces of its address.
@@ -39,7 +40,7 @@ def with_first_result(responses: DataFrame) -> DataFrame:
 
     Both are variants, and null where the body does not hold them.
     """
-    parsed = with_strict_json(responses, "body", "document")
+    parsed = _with_document(responses)
     return parsed.withColumn("result", member("document", "$.results[0]"))
 
 
@@ -72,7 +73,7 @@ def flatten_profiles(responses: DataFrame, keep: Sequence[str] = ("response_id",
 
 def flatten_all_results(responses: DataFrame) -> DataFrame:
     """One flat profile per complete element of results, with its place as result_index."""
-    elements = with_strict_json(responses, "body", "document").select(
+    elements = _with_document(responses).select(
         "response_id", F.posexplode(_results()).alias("result_index", "result")
     )
     complete = _with_leaves(elements).where(F.col("absent") == "")
@@ -81,7 +82,7 @@ def flatten_all_results(responses: DataFrame) -> DataFrame:
 
 def count_documents(lines: DataFrame, by: str) -> DataFrame:
     """Per group: how many bodies parse, how many hold results, and how many results in all."""
-    parsed = with_strict_json(lines, "body", "document").select(
+    parsed = _with_document(lines).select(
         by, F.isnotnull("document").alias("valid"), F.array_size(_results()).alias("held")
     )
     return parsed.groupBy(by).agg(
@@ -93,6 +94,10 @@ def count_documents(lines: DataFrame, by: str) -> DataFrame:
     )
 
 
+def _with_document(responses: DataFrame) -> DataFrame:
+    return with_strict_json(spread_if_small(responses), "body", "document")
+
+
 def _results() -> Column:
     return F.try_variant_get("document", "$.results", "array<variant>")
 

@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key, such as a test account, holds much of the data."""
+"""Keeping work parallel when one key, such as a test account, or one file holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,21 @@ _MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 100
 _SALTS = 1024
 
+_SMALL_INPUT_BYTES = 16 * 1024**2
+_PARSED_BYTES_PER_TASK = 512 * 1024
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share a few megabytes among the cores before parsing them. Larger input is not shuffled.
+
+    Spark reads a small file in one task, though it may hold tens of thousands of compressed documents.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _PARSED_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows
+
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that are too frequent for one task, or None if there are none.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.times import utc_date
 from rosterflow.operators.messages import decode_messages
 
+DAILY_SKETCHES = "msg_date DATE, deliveries BIGINT, sketch BINARY"
+
 # 2**14 registers: 8 KiB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -24,6 +26,13 @@ def daily_username_sketches(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per day from several readings of a topic. The fullest reading gives the deliveries."""
+    return sketches.groupBy("msg_date").agg(
+        F.max("deliveries").alias("deliveries"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def distinct_usernames(sketches: DataFrame) -> DataFrame:
     """Estimated accounts per day, per trailing week and so far, from one sketch per day."""
     days = Window.orderBy(F.unix_date("msg_date"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators import consumers, layouts, offsets, traffic
 from rosterflow.plans.workspace import Workspace
 from rosterflow.sources.feed import Feed
+from rosterflow.sources.folders import MergedFolder
 
 
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,14 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_usernames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one sketch of usernames per day, and estimate accounts per day, week and so far."""
-    sketches = Workspace(spark, out_dir).snapshots("username_sketches")
-    daily = traffic.daily_username_sketches(Feed(spark, data_dir).topic().read())
-    return traffic.distinct_usernames(sketches.replace(daily))
+    """Write one sketch of usernames per day, and estimate accounts per day, week and so far.
+
+    The sketches of earlier runs in ``out_dir`` still count after their messages have expired.
+    """
+    path = Workspace(spark, out_dir).path("username_sketches")
+    sketches = MergedFolder(spark, path, traffic.DAILY_SKETCHES, traffic.merge_sketches)
+    sketches.append(traffic.daily_username_sketches(Feed(spark, data_dir).topic().read()))
+    return traffic.distinct_usernames(sketches.read())
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Lost blocks are recomputed from the source."""
-    # Compressing text that is read twice and then dropped costs more than computing it again.
-    with overridden(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+    spark = rows.sparkSession
+    with (
+        # Compressing text that is read twice and then dropped costs more than computing it again.
+        overridden(spark, "spark.sql.inMemoryColumnarStorage.compressed", False),
+        # Otherwise a small result keeps one block for each of the session's shuffle partitions.
+        overridden(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True),
+    ):
         try:
             yield rows.persist()
         finally:

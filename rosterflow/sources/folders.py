@@ -1,6 +1,6 @@
-"""Parquet outputs that stay right when a write is repeated or stops half-way.
+"""Parquet folders, and three kinds of output that stay right when a write is repeated or breaks off.
 
-All three only ever add files, so a failed job cannot damage what is already there.
+Writes only ever add files, so a failed job cannot damage what is already there.
 """
 
 import uuid
@@ -18,11 +18,14 @@ BYTES_PER_BATCH = 256 * 1024**3
 # By default a file stream passes over files that are a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
 
+# Most values are unique texts. Plain zstd makes smaller files of them than dictionaries, and sooner.
+_TEXT_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read a Parquet file, or a folder and its subfolders, as a stream, oldest file first.
+    """Read a Parquet file or folder as a stream, oldest file first.
 
     A file that expires between being listed and being read is passed over.
     """
@@ -31,17 +34,17 @@ def stream_parquet(
         path = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
-        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
-        .options(ignoreMissingFiles=True, recursiveFileLookup=True)
+        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
         .parquet(path)
     )
 
 
-def _write(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add rows to a Parquet folder, in subfolders by the given columns."""
     if partition_by:
         # Few large files per folder; adaptive execution splits a folder that is too big for a task.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").options(**_TEXT_ENCODING).partitionBy(*partition_by).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class MergedFolder:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, binding their columns by name."""
-        _write(rows.to(StructType.fromDDL(self.schema)), self.path, self.partition_by)
+        append_parquet(rows.to(StructType.fromDDL(self.schema)), self.path, self.partition_by)
 
     def appended(self) -> DataFrame:
         """Every row appended so far. Later writes do not change the returned DataFrame."""
@@ -83,7 +86,7 @@ class BatchFolders:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Write a batch, unless an earlier attempt completed it."""
         if not files.finished_folders(self.spark, f"{self.path}/{batch}.*"):
-            _write(rows, f"{self.path}/{batch}.{uuid.uuid4().hex}")
+            append_parquet(rows, f"{self.path}/{batch}.{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
@@ -106,7 +109,7 @@ class Snapshots:
         folders = self._folders()
         number = int(folders[-1].rsplit("-", 2)[1]) + 1 if folders else 1
         folder = f"{self.path}/snapshot-{number:08d}-{uuid.uuid4().hex}"
-        _write(rows, folder, partition_by)
+        append_parquet(rows, folder, partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:

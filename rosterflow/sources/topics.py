@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import DEFAULT_TOPIC, MESSAGES
 from rosterflow.sources import files
-from rosterflow.sources.folders import BYTES_PER_BATCH, stream_parquet
+from rosterflow.sources.folders import BYTES_PER_BATCH, append_parquet, stream_parquet
 
 
 class Topic(Protocol):
@@ -61,21 +61,22 @@ class FolderTopic:
         return rows.where(F.col("topic") == self.name)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(
+        rows = messages.select(
             F.lit(self.name).alias("topic"),
             F.col("msg_partition").cast("int"),
             F.col("msg_offset").cast("bigint"),
             "msg_key",
             "msg_value",
             "msg_time",
-        ).write.mode("append").parquet(self.path)
+        )
+        append_parquet(rows, self.path)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector, for example security settings or ``minPartitions``.
+    ``options`` go to the connector, for example security settings or ``startingOffsets``.
     """
 
     spark: SparkSession

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, STORED_FIELDS, quoted, text_columns
 from rosterflow.sources import files
+from rosterflow.sources.folders import append_parquet
 
 KEY = "id"
 
@@ -125,7 +126,7 @@ class ParquetUsers:
             return
         rows = _versioned(rows)
         columns = _bound_by_name(rows, self.spark.table(self._versions).schema)
-        rows.selectExpr(*columns).write.mode("append").parquet(folder)
+        append_parquet(rows.selectExpr(*columns), folder)
         self.spark.catalog.refreshTable(self._versions)
 
     def read(self) -> DataFrame:

@@ -28,7 +28,8 @@ def track_latest_profiles(topic: Topic, profiles: MergedFolder, run: StreamRun)
     The table is the only state, so the number of accounts is not limited by executor memory.
     """
     run.each_batch(
-        account_messages(topic.stream()), lambda batch, _: profiles.append(latest_per_account(batch))
+        topic.stream().drop("msg_key"),
+        lambda batch, _: profiles.append(latest_per_account(account_messages(batch))),
     )
 
 
@@ -46,11 +47,11 @@ def mark_returning(topic: Topic, users: DataFrame, marked: BatchFolders, run: St
     known = materialize(known_emails(users))
 
     def mark(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            rows = join_salted(batch, known, ["email_key"], "left").fillna({"stored_matches": 0})
+        sign_ups = decode_messages(batch, ["email"]).select(
+            "msg_partition", "msg_offset", match_key("email").alias("email_key")
+        )
+        with cached(sign_ups):
+            rows = join_salted(sign_ups, known, ["email_key"], "left").fillna({"stored_matches": 0})
             marked.append(rows, batch_name(batch, number))
 
-    sign_ups = decode_messages(topic.stream(), ["email"]).select(
-        "msg_partition", "msg_offset", match_key("email").alias("email_key")
-    )
-    run.each_batch(sign_ups, mark)
+    run.each_batch(topic.stream().select("msg_partition", "msg_offset", "msg_value"), mark)

@@ -14,12 +14,14 @@ class StreamRun:
     """Where a job records its progress, and how long one run of it lasts.
 
     By default a run takes the input that is there when it starts, and then ends. With ``follow``
-    it keeps waiting for more. Either way it is stopped after ``seconds``, if given.
+    it keeps waiting for more, and starts a micro-batch at most every ``interval`` seconds.
+    Either way it is stopped after ``seconds``, if given.
     """
 
     progress: str
     follow: bool = False
     seconds: float | None = None
+    interval: int = 0
 
     def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Hand every micro-batch and its number to ``write``, and return when the run is over.
@@ -44,8 +46,8 @@ class StreamRun:
         self._finish(query)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", self.progress)
-        return (writer if self.follow else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": f"{self.interval} seconds"} if self.follow else {"availableNow": True}
+        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def _finish(self, query: StreamingQuery) -> None:
         try:

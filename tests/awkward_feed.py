@@ -64,6 +64,7 @@ def _messages() -> list[dict]:
     chance = random.Random(2)
     seconds = [-600.000001, -600, -120, -0.000001, 0, 0, 120, 240.000001, 300, 840.000001, 86_401, 1_209_600]
     offsets = [*range(60, 200), *range(65_530, 65_540), 200_000, 2**32 + 63, 2**32 + 64]
+    partitions = [("users_created", 0, 0.98), ("users_created", 3, 0.3), ("other", 0, 0.1)]
     rows = [
         message(
             offset,
@@ -73,7 +74,7 @@ def _messages() -> list[dict]:
             msg_partition=partition,
             msg_key=chance.choice([None, None, b"", b"zoe12"]),
         )
-        for topic, partition, share in [("users_created", 0, 0.98), ("users_created", 3, 0.3), ("other", 0, 0.1)]
+        for topic, partition, share in partitions
         for offset in offsets
         if chance.random() < share
     ]
@@ -104,12 +105,13 @@ def _reads() -> list[dict]:
 
 
 def _users() -> list[dict]:
-    addresses = [None, "", "nowhere", "a, b", "None  x y,  None, None", "  ,  , ", "1   a,  b,  c", "1,  a, b"]
-    addresses += ["1  a\nb,   c, d, all", "1  a,  b, c,  d", "x, unknown"]
+    addresses = [None, "", "nowhere", "a, b", "None  x y,  None, None", "  ,  , ", "1   a,  b,  c"]
+    addresses += ["1,  a, b", "1  a\nb,   c, d, all", "1  a,  b, c,  d", "x, unknown"]
     dates = ["1900-01-01T00:00:00.000Z", "2099-12-31T23:59:59.999Z", "1899-12-31T23:59:59.999Z"]
     dates += ["2023-02-29T00:00:00.000Z", "2024-02-29T23:59:60.000Z", "2024-01-31T24:00:00.000Z"]
     dates += ["2020-01-31T23:30:00.000Z", "2020-01-31T23:30:00.000Z\n", " 2020-01-31", "2020-01-31T23:30:00Z"]
-    emails = ["@a.b", "a@b", "a@@b.c", "a@.", "a b@c.d", "a@b.c\n", "  ", " ZOE@EXAMPLE.COM", "É@x.y", "é@x.y"]
+    emails = ["@a.b", "a@b", "a@@b.c", "a@.", "a b@c.d", "a@b.c\n", "  "]
+    emails += [" ZOE@EXAMPLE.COM", "É@x.y", "é@x.y"]
     names = ["Marsch", "Mash", "MARSH", "Msrah", "Mar😀h", "Marshall", ""]
     changes = [{}, {}, {}, BLANK, BLANK, {"username": "old"}, {"username": " ZOE12", "gender": " Female "}]
     changes += [{"address": address, "gender": ""} for address in addresses]

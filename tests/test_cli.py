@@ -39,13 +39,20 @@ def test_from_responses_to_a_counted_table(run, tmp_path):
 def test_loading_and_compacting(run, tmp_path):
     messages = [message(1, None, -1), message(2, None, 0), message(3, profile(), 86_400)]
     write_feed(tmp_path, topic_messages=messages, user_writes=[write(1, user_id(1), 0), write(2, "x", 0)])
-    run("backfill --topic-dir {0}/topic_messages.parquet {1} --start 2025-03-08 --end 2025-03-09")
-    run("consume-strictly --topic-dir {0}/topic_messages.parquet {1} --progress {0}/a --dead-letters {0}/dead")
+    topic = " --topic-dir {0}/topic_messages.parquet"
+    run("backfill {1} --start 2025-03-08 --end 2025-03-09" + topic)
+    run("consume-strictly {1} --progress {0}/a --dead-letters {0}/dead" + topic)
     run("upsert --writes {0}/user_writes.parquet {1} --refusals {0}/refused --progress {0}/b")
     run("compact {1} --into smaller")
     assert run("count {1} --table smaller") == "3\n"
 
 
+def test_landing_and_scanning(run, tmp_path):
+    land(tmp_path, "api_responses", [response(1, body(result(), result())), response(2, "oops")])
+    run("land --responses {0}/api_responses.parquet --lines {0}/lines")
+    assert "|2025-03-08|2|1|1|1|2|" in run("scan --lines {0}/lines").replace(" ", "")
+
+
 def test_a_plan_is_shown_or_written(spark, run, tmp_path):
     write_feed(tmp_path, topic_messages=[message(1, None), message(5, None)])
     assert "gap_start" in run("run topic_offset_gaps --data {0}")

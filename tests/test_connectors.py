@@ -38,7 +38,7 @@ def topic(spark):
     return KafkaTopic(spark, "broker.example:9092", "sign_ups", options={"kafka.security.protocol": "SSL"})
 
 
-def test_kafka_is_consumed_from_the_oldest_message_and_tolerates_loss(spark, topic, table, tmp_path, intercept):
+def test_kafka_is_read_from_the_oldest_message_despite_loss(spark, topic, table, tmp_path, intercept):
     frame(spark, KAFKA_RECORDS, [RECORD]).write.parquet(str(tmp_path / "records"))
     records = spark.readStream.schema(KAFKA_RECORDS).parquet(str(tmp_path / "records"))
     seen = intercept(DataStreamReader, "load", lambda _: records)
@@ -81,6 +81,7 @@ def test_cassandra_gets_the_twelve_columns_and_the_version_as_write_time(spark,
 
 def test_cassandra_statements_are_valid_spark_sql(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
-    namespace, table = map(parser.parsePlan, CassandraUsers(spark, "db.example", replicas=3).create_statements())
+    statements = CassandraUsers(spark, "db.example", replicas=3).create_statements()
+    namespace, table = map(parser.parsePlan, statements)
     assert namespace.ifNotExists() and namespace.properties().apply("replication_factor") == "3"
     assert table.ignoreIfExists() and table.partitioning().head().describe() == "id"

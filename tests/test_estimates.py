@@ -28,7 +28,8 @@ def folder(request, spark, test_data, tmp_path_factory):
 
 
 def test_distinct_usernames_are_within_five_percent(spark, folder):
-    exact = {row.pop("msg_date"): row for row in run_sql(folder, topic_sql.EXACT_DISTINCT_USERNAMES).to_pylist()}
+    days = run_sql(folder, topic_sql.EXACT_DISTINCT_USERNAMES).to_pylist()
+    exact = {row.pop("msg_date"): row for row in days}
     estimated = {row.pop("msg_date"): row for row in dicts(topic.approx_distinct_usernames(spark, folder))}
     assert estimated.keys() == exact.keys()
     for day, row in estimated.items():
@@ -36,6 +37,14 @@ def test_distinct_usernames_are_within_five_percent(spark, folder):
         assert row == pytest.approx(exact[day], rel=0.05)
 
 
+def test_sketches_outlive_their_messages(spark, tmp_path):
+    days = [message(day, profile(username=f"user{day}"), day * 86_400) for day in range(3)]
+    for retained in (days[:2], days[1:]):
+        folder = write_feed(tmp_path / str(retained[0]["msg_offset"]), topic_messages=retained)
+        estimates = topic.approx_distinct_usernames(spark, folder, str(tmp_path / "out"))
+    assert set(bag(estimates.select("deliveries", "total_usernames"))) == {(1, 1), (1, 2), (1, 3)}
+
+
 def test_message_sizes_are_within_half_a_percent_of_rank(spark, folder):
     groups = run_sql(folder, topic_sql.SORTED_MESSAGE_SIZES).to_pylist()
     exact = {(row["topic"], row["msg_date"]): row["sizes"] for row in groups}
@@ -114,8 +123,9 @@ def test_countries_with_little_to_learn_from(spark, known, expected):
 
 def test_odd_messages_rank_above_ordinary_ones(spark):
     chance = random.Random(10)
+    first_names = ["Zoë", "Liam", "明美子"]
     ordinary = [
-        profile(first_name=chance.choice(["Zoë", "Liam", "明美子"]), username=f"user{chance.randrange(100, 999)}")
+        profile(first_name=chance.choice(first_names), username=f"user{chance.randrange(100, 999)}")
         for _ in range(500)
     ]
     # Abusive and broken values, made up for the test. All but the last pass the not-null rule.

@@ -46,7 +46,9 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, remainder_edges)
 
 
 def test_identities_follow_long_chains_but_not_placeholders(spark):
-    chain = [user(n, email=f" P{n // 2}@example.com", phone=f"(555) {(n + 1) // 2:04d}") for n in range(1, 300)]
+    chain = [
+        user(n, email=f" P{n // 2}@example.com", phone=f"(555) {(n + 1) // 2:04d}") for n in range(1, 300)
+    ]
     apart = [user(n, email="n/a", phone="000-000") for n in (400, 401)]
     apart += [user(402, email="5550001", phone=None), user(403, email=None, phone=None) | {"id": "5550001"}]
     found = bag(resolve_identities(frame(spark, schemas.STORED_USERS, chain + apart)))
@@ -80,7 +82,8 @@ def test_similar_names_see_edits_anywhere_in_long_names(spark):
         place = chance.randrange(len(text))
         return text[:place] + chance.choice(["", "x"]) + text[place + chance.choice([0, 1]) :]
 
-    assert_similar_names(spark, [("z", mistyped(chance.choice([original, mistyped(original)]))) for _ in range(40)])
+    people = [("z", mistyped(chance.choice([original, mistyped(original)]))) for _ in range(40)]
+    assert_similar_names(spark, people)
 
 
 def assert_similar_names(spark, people):

@@ -29,7 +29,8 @@ READABLE = {
     b'{"email": "caf\xe9s \\u00e9\\n"}': {"email": "caf�s é\n"},
 }
 UNREADABLE = [None, b"", b" ", b"null", b"7", b'"a"', b'[{"email": "a"}]', b"hello", b"\xff\xfe"]
-UNREADABLE += [b'{"email": "a", "phone": "1', b'{"email": "a"', b'{"email": "a",}', b'{"email": "a", "n": NaN}']
+UNREADABLE += [b'{"email": "a", "phone": "1', b'{"email": "a"', b'{"email": "a",}']
+UNREADABLE += [b'{"email": "a", "n": NaN}']
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ import pytest
 
 from rosterflow import schemas
 from rosterflow.jobs.email_lookup import EmailLookup
-from rosterflow.operators.skew import BROADCAST_ROWS_SETTING, join_small
+from rosterflow.operators.skew import BROADCAST_ROWS_SETTING, join_small, spread_if_small
 from rosterflow.plans.catalog import PLANS
 from tests.support import frame, user
 
@@ -26,7 +26,9 @@ def plan_of(spark, test_data, explain):
     return lambda name: explain(PLANS[name](spark, str(test_data / "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["flatten_profiles", "flatten_all_results", "encode_messages", "decode_messages"])
+@pytest.mark.parametrize(
+    "name", ["flatten_profiles", "flatten_all_results", "encode_messages", "decode_messages"]
+)
 def test_json_is_parsed_once_without_shuffle_or_python(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson(") + plan.count("from_json(") == 1
@@ -55,6 +57,12 @@ def test_an_email_filter_reaches_the_lookup_files(spark, tmp_path, explain):
     assert "EqualTo(email_key,x)" in explain(lookup.read().where("email_key = 'x'"))
 
 
+@pytest.mark.parametrize(("megabytes", "is_shuffled"), [(0.1, False), (4, True), (100, False)])
+def test_only_a_few_megabytes_are_spread_before_parsing(spark, explain, megabytes, is_shuffled):
+    rows = spark.range(int(megabytes * 1024**2 / 8))
+    assert ("Exchange" in explain(spread_if_small(rows))) == is_shuffled
+
+
 @pytest.mark.parametrize(("side_rows", "is_broadcast"), [(10, True), (11, False)])
 def test_a_side_is_broadcast_only_up_to_the_limit(spark, configure, explain, side_rows, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -50,7 +50,7 @@ FAILED = {
     "null first result": (body(None, result()), "missing_field", ",".join(sorted(REQUIRED_PATHS))),
     "wrong case": (GOOD.replace('"email"', '"Email"'), "missing_field", "email"),
     "null parent": (body(result(name=None, dob=[])), "missing_field", "dob.date,name.first,name.last"),
-    "parent is JSON in a string": (body(result(login='{"username": "x"}')), "missing_field", "login.username"),
+    "parent is quoted JSON": (body(result(login='{"username": "x"}')), "missing_field", "login.username"),
 }
 
 

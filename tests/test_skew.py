@@ -87,7 +87,8 @@ def test_percentiles_equal_sorting(spark):
     rows = [{"name": name, "x": x} for name, values in groups.items() for x in values]
     percents = {"low": 1, "middle": 50, "high": 95, "top": 100}
     found = exact_percentiles(frame(spark, "name STRING, x BIGINT", rows), ["name"], "x", percents)
-    assert set(bag(found)) == {
-        (name, len(values), *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
-        for name, values in groups.items()
-    }
+
+    def by_sorting(values):
+        return [sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()]
+
+    assert set(bag(found)) == {(name, len(values), *by_sorting(values)) for name, values in groups.items()}

@@ -39,6 +39,13 @@ def test_a_restart_reads_only_new_messages(feed, table, run, deliver):
     assert counts == [2, 2, 3]
 
 
+def test_random_ids_differ_between_the_batches_of_a_run(feed, table, run, deliver):
+    for _ in range(3):
+        deliver(message(1, profile()))
+    consumer.consume(replace(feed.topic(), bytes_per_batch=1), table, run, user_id=random_id())
+    assert table.read().count() == 3
+
+
 def test_a_second_consumer_keeps_the_rows_of_the_first(feed, table, run, deliver, tmp_path):
     deliver(message(1, profile()))
     for progress in (run, StreamRun(str(tmp_path / "other"))):

@@ -109,7 +109,7 @@ def test_merging_again_changes_nothing(spark, table, topic):
 
 
 def test_purging_records_each_removal_and_is_final(spark, tmp_path):
-    cleaned, removals = Snapshots(spark, str(tmp_path / "cleaned")), Snapshots(spark, str(tmp_path / "removed"))
+    cleaned, removals = Snapshots(spark, f"{tmp_path}/cleaned"), Snapshots(spark, f"{tmp_path}/removed")
     users = stored(spark, user(1, 9), user(2), user(3), user(4, **BLANK), user(5, email=""))
     upkeep.purge_copies(users, cleaned, removals)
     assert set(bag(removals.read())) == {(user_id(1), "copy"), (user_id(3), "copy"), (user_id(4), "blank")}
