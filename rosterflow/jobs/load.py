@@ -21,9 +21,11 @@ def refusals_at(spark: SparkSession, path: str) -> MergedFolder:
     return MergedFolder(spark, path, schema, lambda rows: rows.dropDuplicates(["write_id"]))
 
 
-def apply_writes(writes: DataFrame, table: UsersTable, refusals: MergedFolder) -> None:
+def apply_writes(
+    writes: DataFrame, table: UsersTable, refusals: MergedFolder, batch: str | None = None
+) -> None:
     """Upsert the writes whose id is a UUID, and record the others."""
-    table.upsert(valid_writes(writes))
+    table.upsert(valid_writes(writes), batch)
     refusals.append(refused_writes(writes))
 
 

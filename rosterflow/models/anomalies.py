@@ -16,7 +16,7 @@ from rosterflow.scratch import materialize
 _BINS = 2**12
 
 # Letters and digits of any script. What they leave of a text is its punctuation and symbols.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 
 
 def score_messages(deliveries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import join_salted
-from rosterflow.scratch import materialize
+from rosterflow.scratch import written_out
 
 # Passes go on until a count shows that no more than this many edges remain, a few megabytes.
 REMAINDER_EDGES = 200_000
@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges = _simplified(edges)
     passes = []
     while edges.count() > remainder_edges:
-        moves = materialize(_moves(edges, seed=len(passes)))
+        moves = written_out(_moves(edges, seed=len(passes)))
         passes.append(moves)
-        edges = _simplified(relabel(materialize(relabel(edges, "a", moves)), "b", moves))
+        edges = _simplified(relabel(written_out(relabel(edges, "a", moves)), "b", moves))
     labels = _label_remainder(edges)
     for moves in reversed(passes):
-        labels = materialize(relabel(moves, "component", labels))
+        labels = written_out(relabel(moves, "component", labels))
     return labels
 
 
@@ -42,7 +42,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return written_out(ordered.distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

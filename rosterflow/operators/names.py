@@ -33,13 +33,13 @@ _OWN_THIRDS = [(0, third, 0) for third in range(_MOST_EDITS + 1)]
 
 def similar_names(users: DataFrame) -> DataFrame:
     """Each pair of different names at distance 1 or 2 within a dob, with the rows of both."""
-    names = materialize(_names_with_company(users))
+    names = materialize(_names_with_company(users).withColumn("letters", _letter_bits()))
     held = names.withColumn("bucket", _thirds(_OWN_THIRDS))
     sought = names.withColumn("bucket", _thirds(_ALIGNMENTS))
     # A name of length n has about n*n/2 deletions, so they pay off only in buckets of that order.
     crowded = materialize(
         held.groupBy("bucket")
-        .agg((F.count("*") > F.max(F.length("name")) ** 2 / 4).alias("crowded"))
+        .agg((F.count("*") > F.max(F.length("name")) ** 2).alias("crowded"))
         .where("crowded")
     )
     sought = join_small(sought, crowded, ["bucket"], "left")
@@ -51,8 +51,13 @@ def similar_names(users: DataFrame) -> DataFrame:
     )
     remains = _deletions(sought.where("crowded").select(names.columns))
     by_deletion = _side(remains, "x").join(never_broadcast(_side(remains, "y")), "bucket")
-    # Every pair is met with its longer, or else greater, name as x. Only that meeting is measured.
-    wanted = F.expr("x.dob = y.dob AND (length(x.name), x.name) > (length(y.name), y.name)")
+    # An edit takes away at most one letter, which rules out most meetings without measuring them.
+    # Every pair is met with its longer, or else greater, name as x, so the other way is skipped.
+    wanted = F.expr(
+        f"""bit_count(x.letters & ~y.letters) <= {_MOST_EDITS}
+        AND bit_count(y.letters & ~x.letters) <= {_MOST_EDITS}
+        AND x.dob = y.dob AND (length(x.name), x.name) > (length(y.name), y.name)"""
+    )
     return (
         by_third.unionByName(by_deletion)
         .withColumn("distance", F.when(wanted, F.levenshtein("x.name", "y.name", _MOST_EDITS)))
@@ -81,6 +86,11 @@ def _names_with_company(users: DataFrame) -> DataFrame:
     return names.join(dates.where("alone"), ["dob", "name"], "left_anti")
 
 
+def _letter_bits() -> Column:
+    """The characters that occur in a name, folded into 64 bits."""
+    return F.expr("aggregate(split(name, ''), 0L, (bits, c) -> bits | shiftleft(1L, ascii(c) % 64))")
+
+
 def _thirds(alignments: list[tuple[int, int, int]]) -> Column:
     """One bucket per alignment: a hash of the dob, the other name's length, the third and its text."""
     buckets = []
@@ -107,4 +117,4 @@ def _deletions(names: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select("bucket", F.struct("dob", "name", "users").alias(name))
+    return rows.select("bucket", F.struct("dob", "name", "users", "letters").alias(name))

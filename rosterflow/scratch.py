@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.session import overridden
 from rosterflow.sources import files
+from rosterflow.sources.folders import append_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet folder. Use this in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so after a
+    dozen passes Spark would spend its time on numbers with millions of digits.
+    """
+    folder = new_folder(rows.sparkSession)
+    append_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Lost blocks are recomputed from the source."""

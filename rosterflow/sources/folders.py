@@ -4,7 +4,7 @@ Writes only ever add files, so a failed job cannot damage what is already there.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,14 @@ class MergedFolder:
         files.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def appended_in(self, subfolders: Iterable[str]) -> DataFrame:
+        """The rows appended to some subfolders, such as ``day=2025-03-08``. No others are listed."""
+        present = files.matching(self.spark, f"{self.path}/*")
+        wanted = set(subfolders)
+        paths = [path for path in present if path.rpartition("/")[2] in wanted]
+        reader = self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+
     def read(self) -> DataFrame:
         """The current content."""
         return self.merge(self.appended())

@@ -1,14 +1,13 @@
 """The users table, keyed by id: in Spark's catalog over Parquet, or in Cassandra."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, STORED_FIELDS, quoted, text_columns
 from rosterflow.sources import files
@@ -51,15 +50,11 @@ def _versioned(rows: DataFrame) -> DataFrame:
     return rows.withColumn("written_at", F.current_timestamp())
 
 
-def _bound_by_name(rows: DataFrame, columns: Iterable[StructField]) -> list[str]:
+def _bound_by_name(rows: DataFrame, types: Mapping[str, str]) -> list[str]:
     """One SQL expression for each of a table's columns. A null key fails the write."""
     values = {name: quoted(name) for name in rows.columns}
     values[KEY] = f"coalesce({KEY}, raise_error('A user needs an id'))"
-    return [
-        f"CAST({values.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
-        f" AS {quoted(column.name)}"
-        for column in columns
-    ]
+    return [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
 
 
 def _text_literal(text: str) -> str:
@@ -73,6 +68,9 @@ class ParquetUsers:
     A write is a plain append into a folder of its own, so it needs no shuffle and several
     loads may run at once. The view picks each id's winner; ties on written_at go to the greater
     write_id, and any write_id beats none. ``location`` is the namespace's folder.
+
+    ``read`` always sees the latest writes. SQL that has already read the view needs
+    ``REFRESH TABLE`` to see what a stream or another session has added since.
     """
 
     spark: SparkSession
@@ -99,6 +97,9 @@ class ParquetUsers:
         return f"{self._folder}/_added_columns"
 
     def create(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            self._check_folder()
+            return
         files.make_folder(self.spark, self._folder)
         added = [unquote(path.rpartition("/")[2]) for path in files.matching(self.spark, f"{self._added}/*")]
         bookkeeping = ", ".join(f"{name} {kind}" for name, kind in BOOKKEEPING.items())
@@ -111,34 +112,48 @@ class ParquetUsers:
             f" ({text_columns([KEY, *STORED_FIELDS, *added])}, {bookkeeping})"
             " USING parquet OPTIONS (recursiveFileLookup true)"
             f" LOCATION {_text_literal(self._folder)}"
+            f" TBLPROPERTIES (folder {_text_literal(self._folder)})"
         )
-        self._define_view()
+        self._define_view("CREATE VIEW IF NOT EXISTS")
 
     def add_column(self, name: str) -> None:
-        if name.lower() not in map(str.lower, self.spark.table(self._versions).columns):
+        if name.lower() not in map(str.lower, self._types()):
             files.make_folder(self.spark, f"{self._added}/{quote(name, safe='')}")
             self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({text_columns([name])})")
-        self._define_view()
+        self._define_view("ALTER VIEW")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         folder = f"{self._folder}/{batch or uuid.uuid4()}"
         if files.finished_folders(self.spark, folder):
             return
         rows = _versioned(rows)
-        columns = _bound_by_name(rows, self.spark.table(self._versions).schema)
+        columns = _bound_by_name(rows, self._types())
         append_parquet(rows.selectExpr(*columns), folder)
-        self.spark.catalog.refreshTable(self._versions)
+        # A refresh lists all files of the table, which a micro-batch should not wait for.
+        if batch is None:
+            self.spark.catalog.refreshTable(self._versions)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self._versions)
         return self.spark.table(self.name)
 
-    def _define_view(self) -> None:
+    def _types(self) -> dict[str, str]:
+        """Each column's type, from the catalog alone."""
+        columns = self.spark.sql(f"DESCRIBE TABLE {self._versions}").collect()
+        return {column.col_name: column.data_type for column in columns}
+
+    def _check_folder(self) -> None:
+        """Refuse to write to one folder while the catalog reads another under the same name."""
+        known = self.spark.sql(f"SHOW TBLPROPERTIES {self._versions} (folder)").first().value
+        if known != self._folder:
+            raise ValueError(f"{self.name} is already in the catalog, but not for {self._folder}")
+
+    def _define_view(self, command: str) -> None:
         # Spark applies "rank 1" before the shuffle too, so a much-written id sends one row per task.
-        columns = ", ".join(map(quoted, self.spark.table(self._versions).columns))
+        columns = ", ".join(map(quoted, self._types()))
         self.spark.sql(
             f"""
-            CREATE OR REPLACE VIEW {self.name} AS
+            {command} {self.name} AS
             SELECT {columns}
             FROM (
                 SELECT *, row_number() OVER (
@@ -149,6 +164,7 @@ class ParquetUsers:
             WHERE _rank = 1
             """
         )
+        self.spark.catalog.refreshTable(self._versions)
 
 
 @dataclass(frozen=True)
@@ -191,7 +207,7 @@ class CassandraUsers:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         rows = _versioned(rows)
-        columns = _bound_by_name(rows, self.read().schema)
+        columns = _bound_by_name(rows, dict(self.read().dtypes))
         (
             rows.selectExpr(*columns, "unix_micros(written_at) AS _write_time")
             .write.format("org.apache.spark.sql.cassandra")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.sources.folders import MergedFolder
 
-def near_days(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of ``history`` whose ``day`` is one of the batch's, or next to one.
 
-    The days become literals so that whole folders are skipped. The calendar bounds their number.
+def near_days(history: MergedFolder, batch: DataFrame) -> DataFrame:
+    """The rows of a folder by ``day`` that lie on one of the batch's days, or next to one.
+
+    Only the distinct days are collected, and the calendar bounds their number.
     """
-    days = batch.select(F.unix_date("day")).distinct().collect()
-    near = sorted({day + step for (day,) in days for step in (-1, 0, 1)})
-    return history.where(f"unix_date(day) IN ({', '.join(map(str, near)) or 'NULL'})")
+    days = batch.select("day").distinct().select(F.expr("explode(array(day - 1, day, day + 1)) AS day"))
+    return history.appended_in(name for (name,) in days.selectExpr("'day=' || string(day)").collect())

@@ -22,10 +22,6 @@ from rosterflow.streaming.runner import StreamRun
 
 LONGEST_PAUSE = timedelta(minutes=2)
 
-# A year has 3 million windows. Activity has fewer slots, but has them for every topic partition.
-_STATE_PARTITIONS = 4
-_ACTIVITY_STATE_PARTITIONS = 32
-
 
 def rates_at(spark: SparkSession, path: str) -> MergedFolder:
     """The current counts of every minute."""
@@ -40,7 +36,7 @@ def monitor_rate(topic: Topic, rates: MergedFolder, run: StreamRun) -> None:
         .groupBy(F.window("msg_time", "1 minute")["start"].alias("minute_start"))
         .agg(*_load(), F.count_if(is_blank_profile()).alias("blank"))
     )
-    run.each_update(minutes, rates.append, _STATE_PARTITIONS)
+    run.each_update(minutes, rates.append)
 
 
 def alerts_at(spark: SparkSession, path: str) -> MergedFolder:
@@ -65,7 +61,7 @@ def monitor_failures(
         .withColumn("failure_rate", F.expr("failed / responses"))
         .withColumn("alert", alert)
     )
-    run.each_update(windows, alerts.append, _STATE_PARTITIONS)
+    run.each_update(windows, alerts.append)
 
 
 def activity_at(spark: SparkSession, path: str) -> MergedFolder:
@@ -89,7 +85,7 @@ def monitor_activity(topic: Topic, activity: MergedFolder, run: StreamRun) -> No
         .groupBy("msg_partition", time_slot("msg_time", LONGEST_PAUSE).alias("slot"))
         .agg(F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"), *_load())
     )
-    run.each_update(slots, activity.append, _ACTIVITY_STATE_PARTITIONS)
+    run.each_update(slots, activity.append)
 
 
 def bursts(slots: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.session import overridden, shuffle_partitions
 
+_MOST_STATE_PARTITIONS = 32
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -30,17 +32,15 @@ class StreamRun:
         """
         self._finish(self._start(stream.writeStream.foreachBatch(write)))
 
-    def each_update(
-        self, aggregate: DataFrame, write: Callable[[DataFrame], None], most_partitions: int
-    ) -> None:
-        """Hand the changed rows of a streaming aggregation to ``write`` after every micro-batch.
+    def each_update(self, aggregate: DataFrame, write: Callable[[DataFrame], None]) -> None:
+        """Hand the changed rows of a small streaming aggregation to ``write`` after every micro-batch.
 
         Each partition of the state writes files in every batch, so a small state should not be
         spread as widely as the session's shuffles. The first run fixes the number.
         """
         spark = aggregate.sparkSession
         writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
-        partitions = min(most_partitions, shuffle_partitions(spark))
+        partitions = min(_MOST_STATE_PARTITIONS, shuffle_partitions(spark))
         with overridden(spark, "spark.sql.shuffle.partitions", partitions):
             query = self._start(writer)
         self._finish(query)

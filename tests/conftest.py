@@ -53,6 +53,6 @@ def as_if_large(configure):
 @pytest.fixture
 def table(spark, tmp_path) -> ParquetUsers:
     """An empty users table in a namespace of its own."""
-    users = ParquetUsers(spark, str(tmp_path / "tables"), f"test_{uuid.uuid4().hex}")
+    users = ParquetUsers(spark, str(tmp_path / "team's tables"), f"test_{uuid.uuid4().hex}")
     users.create()
     return users

@@ -45,6 +45,13 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert len(files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")) == before + 1
 
 
+def test_size_estimates_do_not_grow_in_a_loop(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = scratch.written_out(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1024**2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -70,8 +70,8 @@ class ReplayingRun(StreamRun):
     def each_batch(self, stream, write):
         super().each_batch(stream, lambda *batch: [write(*batch), write(*batch)])
 
-    def each_update(self, aggregate, write, most_partitions):
-        super().each_update(aggregate, lambda rows: write(rows.unionAll(rows)), most_partitions)
+    def each_update(self, aggregate, write):
+        super().each_update(aggregate, lambda rows: write(rows.unionAll(rows)))
 
 
 @pytest.mark.parametrize("name", STREAMS)

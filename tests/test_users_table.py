@@ -42,6 +42,11 @@ def test_sql_sees_one_row_per_id(spark, table):
     assert count() == 2
 
 
+def test_a_name_cannot_stand_for_two_folders(table, tmp_path):
+    with pytest.raises(ValueError, match="already in the catalog"):
+        replace(table, location=str(tmp_path / "elsewhere")).create()
+
+
 def test_columns_are_bound_by_name(spark, table):
     table.upsert(writes(spark, write(1, user_id(1), 0) | {"nickname": "zo"}))
     assert dicts(table.read().select(*schemas.PROFILE_FIELDS)) == [profile()]
