@@ -66,7 +66,7 @@ def publish_runs(
     run_length: timedelta = RUN_LENGTH,
 ) -> DataFrame:
     """Publish what each run requested before its deadline, and return the runs' accounts."""
-    with cached(prepare_messages(with_deadline(responses, runs, run_length))) as prepared:
+    with cached(with_deadline(prepare_messages(responses), runs, run_length)) as prepared:
         _route(prepared.where("in_time"), topic, quarantine, partition=0)
         return materialize(account_for_runs(prepared, runs))
 

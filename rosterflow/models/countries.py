@@ -42,14 +42,15 @@ def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFram
 
 
 def _clues() -> Column:
-    """Short tokens that tend to differ between countries. Each starts with the name of its kind."""
+    """Tokens that tend to differ between countries: layouts, the family name and non-ASCII letters."""
     names = F.concat_ws(" ", "first_name", "last_name")
+    leading_zero = F.when(F.col("postcode").startswith("0"), "zero")
+    postcode, phone = F.concat_ws(" ", leading_zero, pattern("postcode")), pattern(F.trim("phone"))
     single = {
-        "postcode layout": pattern(F.trim("postcode")),
-        "postcode area": F.concat(F.substring("postcode", 1, 1), pattern("postcode")),
-        "phone layout": pattern(F.trim("phone")),
-        "phone prefix": F.substring("phone", 1, 4),
-        "both layouts": pattern(F.concat_ws("|", "postcode", "phone")),
+        "postcode": postcode,
+        "phone": phone,
+        "both": F.concat_ws("|", postcode, phone),
+        "family": F.col("last_name"),
     }
     tokens = F.array(*(F.concat_ws(":", F.lit(kind), clue) for kind, clue in single.items()))
     letters = F.array_distinct(F.regexp_extract_all(names, F.lit(r"[^\x00-\x7f]"), 0))

@@ -63,11 +63,15 @@ def score_pairs(pairs: DataFrame, users: DataFrame, hold_out_every: int = 5) ->
 
 
 def _level(name: str) -> Column:
+    """How far the two users agree in a field, ignoring case, outer spaces and a phone's punctuation."""
     left, right = F.col(f"left_user.{name}"), F.col(f"right_user.{name}")
-    comparable = digits if name == "phone" else match_key
-    edits = F.levenshtein(comparable(left), comparable(right), _CLOSE_EDITS)
+    if name == "phone":
+        left, right = digits(left), digits(right)
+    edits = F.levenshtein(match_key(left), match_key(right), _CLOSE_EDITS)
     # More edits than that are reported as -1.
     by_edits = F.expr(f"array({_DIFFERENT}, {_EQUAL}, {_CLOSE})")[F.signum(edits).cast("int") + 1]
     return (
-        F.when(is_missing(left) | is_missing(right), _UNKNOWN).when(left == right, _EQUAL).otherwise(by_edits)
+        F.when(is_missing(left) | is_missing(right), _UNKNOWN)
+        .when(left == right, _EQUAL)
+        .otherwise(by_edits)
     )

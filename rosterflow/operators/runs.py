@@ -1,4 +1,4 @@
-"""The producer's runs: their deadlines and their outages."""
+"""The producer's runs: their deadlines, the days they cover, their response times and outages."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import micros, micros_between
+from rosterflow.operators.quantiles import exact_percentiles
 from rosterflow.operators.responses import check_responses
 from rosterflow.operators.sequences import Sequences, sum_before
 from rosterflow.operators.skew import join_small
@@ -38,6 +39,43 @@ def account_for_runs(checked: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "run_date").join(counts, "run_id", "left").fillna(0)
 
 
+def daily_coverage(responses: DataFrame, runs: DataFrame, run_length: timedelta = RUN_LENGTH) -> DataFrame:
+    """Every day from the first run to the last, with its started runs and their usable responses.
+
+    A missed day is not caught up, so it is lost unless somebody notices. ``status`` is no_run,
+    no_profiles, manual_only if no scheduled run got a profile, or ok.
+    """
+    accounts = account_for_runs(with_deadline(check_responses(responses), runs, run_length), runs)
+    calendar = runs.agg(F.sequence(F.min("run_date"), F.max("run_date")).alias("days"))
+    status = F.expr(
+        """CASE WHEN count(started_at) = 0 THEN 'no_run'
+                WHEN sum(published) = 0 THEN 'no_profiles'
+                WHEN count_if(run_type = 'scheduled' AND published > 0) = 0 THEN 'manual_only'
+                ELSE 'ok' END"""
+    )
+    return (
+        calendar.select(F.explode("days").alias("run_date"))
+        .join(runs.join(accounts.select("run_id", "published"), "run_id"), "run_date", "left")
+        .groupBy("run_date")
+        .agg(
+            F.count("started_at").alias("started_runs"),
+            F.coalesce(F.sum("published"), F.lit(0)).alias("profiles"),
+            status.alias("status"),
+        )
+    )
+
+
+def response_times(responses: DataFrame) -> DataFrame:
+    """Per run: its requests, those that got no answer, and exact percentiles of the others' duration."""
+    requests = responses.groupBy("run_id").agg(
+        F.count("*").alias("requests"), F.count_if(F.isnull("elapsed_ms")).alias("unanswered")
+    )
+    percents = {"p50_ms": 50, "p95_ms": 95, "max_ms": 100}
+    answered = responses.where(F.isnotnull("elapsed_ms"))
+    durations = exact_percentiles(answered, ["run_id"], "elapsed_ms", percents)
+    return requests.join(durations.drop("count"), "run_id", "left")
+
+
 def outages(responses: DataFrame, least_failures: int = 3) -> DataFrame:
     """Maximal stretches of consecutive failed responses within a run, in order of request.
 

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on.
+from rosterflow.session import shuffle_partitions
+
+# A key with fewer rows than this is never hot.
 HOT_KEY_ROWS_SETTING = "spark.rosterflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # The most rows that a side may have to be broadcast.
 BROADCAST_ROWS_SETTING = "spark.rosterflow.broadcastRows"
@@ -35,25 +37,28 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that are too frequent for one task, or None if there are none.
+    """A test for the keys that would fill half a shuffle task alone, or None if there are none.
 
     The keys are estimated from a sample and kept as hashes. They only decide how work is
     spread, so a wrong estimate cannot change a result.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     digest = f"xxhash64({', '.join(keys)})"
-    hottest = (
+    # The rollup adds the size of the whole sample, under a null digest.
+    sampled = dict(
         rows.sample(fraction, seed=0)
-        .groupBy(F.expr(digest).alias("digest"))
+        .selectExpr(f"{digest} AS digest")
+        .rollup("digest")
         .count()
-        .where(F.col("count") >= limit * fraction)
+        .where(F.col("count") >= least_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(_MOST_HOT_KEYS + 1)
     )
-    if not hottest:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hottest)})")
+    per_task = sampled.pop(None, 0) / shuffle_partitions(spark)
+    hot = [f"{key}L" for key, count in sampled.items() if count >= per_task / 2]
+    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

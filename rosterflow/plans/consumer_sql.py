@@ -18,8 +18,6 @@ DELIVERED_PROFILES = f"WITH {WITH_DECODED} SELECT {TABLE_FIELDS} FROM decoded"
 
 STREAM_INGEST_REPLAY_SAFE = f"WITH {WITH_DECODED} {_STORED}"
 
-REPLAY_ARCHIVE = STREAM_INGEST_REPLAY_SAFE
-
 STREAM_RESUME_INGEST = f"""
 WITH {WITH_DECODED}, resume AS (
     SELECT msg_partition, first(until_offset ORDER BY committed_at DESC, read_id DESC) AS resume_offset

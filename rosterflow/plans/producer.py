@@ -81,6 +81,17 @@ def republish_lost_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
     return publish.republish_lost(feed.responses(), deliveries, repairs)
 
 
+def producer_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, whether the daily run took place and got any profiles."""
+    feed = Feed(spark, data_dir)
+    return runs.daily_coverage(feed.responses(), feed.producer_runs())
+
+
+def api_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the API took to answer each run. Slow answers cost a timed run its profiles."""
+    return runs.response_times(Feed(spark, data_dir).responses())
+
+
 def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a run got three or more failed responses in a row."""
     return runs.outages(Feed(spark, data_dir).responses())

@@ -74,6 +74,28 @@ SELECT min(response_id) AS first_response_id, {FIELDS}, count(response_id) AS fe
 FROM sides GROUP BY {FIELDS} HAVING republished > 0
 """
 
+PRODUCER_DAILY_COVERAGE = f"""
+WITH accounts AS (
+    FROM ({PUBLISH_TIMED_RUNS}) JOIN producer_runs USING (run_id, run_date)
+), days AS (
+    SELECT unnest(generate_series(min(r.run_date), max(r.run_date), INTERVAL 1 DAY))::DATE AS run_date
+    FROM producer_runs r
+)
+SELECT run_date, count(started_at) AS started_runs, coalesce(sum(published), 0)::BIGINT AS profiles,
+       CASE WHEN sum(published) FILTER (run_type = 'scheduled') > 0 THEN 'ok'
+            WHEN profiles > 0 THEN 'manual_only'
+            WHEN started_runs > 0 THEN 'no_profiles' ELSE 'no_run' END AS status
+FROM days LEFT JOIN accounts USING (run_date) GROUP BY run_date
+"""
+
+API_RESPONSE_TIMES = """
+SELECT run_id, count(*) AS requests, count(*) - count(elapsed_ms) AS unanswered,
+       list_sort(list(elapsed_ms))[ceil(0.5 * count(elapsed_ms))::BIGINT] AS p50_ms,
+       list_sort(list(elapsed_ms))[ceil(0.95 * count(elapsed_ms))::BIGINT] AS p95_ms,
+       max(elapsed_ms) AS max_ms
+FROM api_responses GROUP BY run_id
+"""
+
 API_OUTAGES = f"""
 WITH {WITH_PROFILES}, islands AS (
     SELECT run_id, response_id, requested_at, usable,

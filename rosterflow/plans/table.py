@@ -32,15 +32,6 @@ def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return table.read().select("id", *STORED_FIELDS, "written_at")
 
 
-def compact_users_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the waiting writes, copy only the winning rows to a second table, and return that."""
-    feed, work = Feed(spark, data_dir), Workspace(spark, out_dir)
-    table, compacted = work.users(feed.stored_users()), work.users(table="compacted_users")
-    load.apply_writes(feed.user_writes(), table, load.refusals_at(spark, work.path("refusals")))
-    upkeep.compact(table, compacted)
-    return compacted.read().select("id", *STORED_FIELDS, "written_at")
-
-
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each waiting write does to the table, including the values that it wipes out."""
     feed = Feed(spark, data_dir)

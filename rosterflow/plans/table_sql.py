@@ -33,8 +33,6 @@ FROM (SELECT counts, unnest(range(1, 13)) AS place FROM counted)
 
 UPSERT_USERS = f"WITH {WITH_UPSERTED} SELECT {_COLUMNS}, written_at FROM upserted"
 
-COMPACT_USERS_TABLE = UPSERT_USERS
-
 _CHANGED = each_field("CASE WHEN old.{0} IS DISTINCT FROM {0} THEN '{0}' END")
 _CLEARED = each_field("(old.{0} IS NOT NULL AND {0} IS NULL)::INT", " + ")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+# The names of the topic, and of the table with its namespace, unless a job is given others.
 DEFAULT_TOPIC = "users_created"
 DEFAULT_NAMESPACE = "spark_streams"
 DEFAULT_TABLE = "created_users"

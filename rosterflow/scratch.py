@@ -1,7 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/rosterflow-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.new_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

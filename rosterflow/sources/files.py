@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +29,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    store, location = _locate(spark, path)
-    if store.exists(location):
-        raise FileExistsError(path)
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a subfolder with a fresh name. It, and nothing else, is removed when the application ends."""
+    path = f"{parent}/rosterflow-{uuid.uuid4().hex}"
     make_folder(spark, path)
+    store, location = _locate(spark, path)
     store.deleteOnExit(location)
+    return path
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -47,6 +47,16 @@ def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
     rows.write.mode("append").options(**_TEXT_ENCODING).partitionBy(*partition_by).parquet(path)
 
 
+def write_once(rows: DataFrame, parent: str, name: str) -> None:
+    """Write rows to a subfolder, unless a write of that name has completed.
+
+    Every attempt gets a folder of its own. In a shared one, Spark would also commit the finished
+    tasks of an attempt whose application was killed.
+    """
+    if not files.finished_folders(rows.sparkSession, f"{parent}/{name}.*"):
+        append_parquet(rows, f"{parent}/{name}.{uuid.uuid4().hex}")
+
+
 @dataclass(frozen=True)
 class MergedFolder:
     """Rows that are appended as they come and reduced by ``merge`` when read.
@@ -65,11 +75,6 @@ class MergedFolder:
         """Add rows, binding their columns by name."""
         append_parquet(rows.to(StructType.fromDDL(self.schema)), self.path, self.partition_by)
 
-    def appended(self) -> DataFrame:
-        """Every row appended so far. Later writes do not change the returned DataFrame."""
-        files.make_folder(self.spark, self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
     def appended_in(self, subfolders: Iterable[str]) -> DataFrame:
         """The rows appended to some subfolders, such as ``day=2025-03-08``. No others are listed."""
         present = files.matching(self.spark, f"{self.path}/*")
@@ -79,8 +84,9 @@ class MergedFolder:
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
     def read(self) -> DataFrame:
-        """The current content."""
-        return self.merge(self.appended())
+        """The current content. Later writes do not change the returned DataFrame."""
+        files.make_folder(self.spark, self.path)
+        return self.merge(self.spark.read.schema(self.schema).parquet(self.path))
 
 
 @dataclass(frozen=True)
@@ -93,8 +99,7 @@ class BatchFolders:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Write a batch, unless an earlier attempt completed it."""
-        if not files.finished_folders(self.spark, f"{self.path}/{batch}.*"):
-            append_parquet(rows, f"{self.path}/{batch}.{uuid.uuid4().hex}")
+        write_once(rows, self.path, batch)
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""

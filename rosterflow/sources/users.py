@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, STORED_FIELDS, quoted, text_columns
 from rosterflow.sources import files
-from rosterflow.sources.folders import append_parquet
+from rosterflow.sources.folders import write_once
 
 KEY = "id"
 
@@ -123,12 +123,9 @@ class ParquetUsers:
         self._define_view("ALTER VIEW")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        folder = f"{self._folder}/{batch or uuid.uuid4()}"
-        if files.finished_folders(self.spark, folder):
-            return
         rows = _versioned(rows)
         columns = _bound_by_name(rows, self._types())
-        append_parquet(rows.selectExpr(*columns), folder)
+        write_once(rows.selectExpr(*columns), self._folder, batch or uuid.uuid4().hex)
         # A refresh lists all files of the table, which a micro-batch should not wait for.
         if batch is None:
             self.spark.catalog.refreshTable(self._versions)

@@ -37,15 +37,21 @@ def _responses() -> list[dict]:
     seconds = [-300.000001, -300, -0.000001, 0, 0, 5, 10, 29.999999, 30, 60, 60.000001, 86_400]
     return [
         response(number, text, chance.choice(seconds), run=chance.choice([1, 1, 1, 2, 9]))
+        | {"elapsed_ms": len(text) % 7 * 100 if text else None}
         for number, text in enumerate(bodies * 4 + [good] * 20)
-    ]
+    ] + [response(999, good, 4 * 86_400, run=4)]
 
 
 def _runs() -> list[dict]:
-    starts = {1: at(0), 2: None, 3: at(30)}
+    runs = [
+        (1, "scheduled", 8, at(0)),
+        (2, "scheduled", 9, None),
+        (3, "manual", 7, at(-30)),
+        (4, "manual", 12, at(4 * 86_400)),
+    ]
     return [
-        {"run_id": number, "run_type": "manual", "run_date": date(2025, 3, 8), "started_at": start}
-        for number, start in starts.items()
+        {"run_id": number, "run_type": kind, "run_date": date(2025, 3, day), "started_at": start}
+        for number, kind, day, start in runs
     ]
 
 

@@ -59,9 +59,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+def test_only_a_new_subfolder_is_marked_for_removal(spark, tmp_path):
+    def was_marked(path):
+        store, location = files._locate(spark, path)
+        return store.cancelDeleteOnExit(location)
+
+    assert was_marked(files.new_temporary_folder(spark, str(tmp_path)))
+    assert not was_marked(str(tmp_path))
 
 
 def test_an_overridden_setting_is_restored_after_an_error(spark):

@@ -23,7 +23,7 @@ STATEMENTS_WITHOUT_ID = {
     "ingest_live_topic": consumer_sql.MIRRORED_AND_PUBLISHED_PROFILES,
 }
 STATED = [*STATEMENTS, *STATEMENTS_WITHOUT_ID]
-STREAMS = [name for name in STATED if name.startswith("stream_")] + ["responses_to_users", "replay_archive"]
+STREAMS = [name for name in STATED if name.startswith("stream_")] + ["responses_to_users"]
 
 
 def assert_as_stated(name, rows, folder):

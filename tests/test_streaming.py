@@ -8,6 +8,7 @@ import pytest
 from rosterflow import schemas
 from rosterflow.functions.ids import random_id
 from rosterflow.sources.feed import Feed
+from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import archive, consumer, monitors, resends
 from rosterflow.streaming.confirmations import DeliveryConfirmations
 from rosterflow.streaming.drill import consume_through_crash
@@ -85,9 +86,9 @@ def test_a_file_with_an_old_time_stamp_is_still_read(feed, table, run, deliver):
 
 def test_a_following_run_stops_at_its_time_limit(spark, feed, table, run, deliver):
     deliver(message(1, profile()))
-    consumer.consume(feed.topic(), table, replace(run, follow=True, seconds=1), user_id=random_id())
+    consumer.consume(feed.topic(), table, replace(run, follow=True, seconds=1))
     assert not spark.streams.active
-    consumer.consume(feed.topic(), table, run, user_id=random_id())
+    consumer.consume(feed.topic(), table, run)
     assert table.read().count() == 1
 
 
@@ -103,6 +104,16 @@ def test_dead_letters_and_the_archive_keep_raw_bytes(spark, feed, table, run, de
         assert bag(kept.select("msg_offset", "msg_key", "msg_value")) == {(1, b"\xfe", raw): 1}
 
 
+def test_replaying_the_archive_gives_the_same_users(spark, feed, table, run, deliver, tmp_path):
+    deliver(message(1, profile(), -1), message(2, None, 1), message(2, None, 1))
+    consumer.consume(feed.topic(), table, run)
+    folders = archive.archive_at(spark, str(tmp_path / "archive"))
+    archive.archive_topic(feed.topic(), folders, StreamRun(str(tmp_path / "archiving")))
+    rebuilt = replace(table, table="rebuilt")
+    consumer.consume(FolderTopic(spark, folders.path), rebuilt, StreamRun(str(tmp_path / "replaying")))
+    assert bag(rebuilt.read()) == bag(table.read()) and rebuilt.read().count() == 2
+
+
 def test_a_late_message_joins_two_bursts(spark, feed, run, deliver, tmp_path):
     activity = monitors.activity_at(spark, str(tmp_path / "activity"))
 
