@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import match_key
+from rosterflow.operators.skew import narrowed_to
 from rosterflow.operators.versions import newest
 from rosterflow.scratch import materialize
 from rosterflow.sources.folders import MergedFolder
@@ -32,7 +33,8 @@ class EmailLookup:
     def update(self, writes: DataFrame) -> None:
         """Add, change and remove entries for valid writes, in any order and any number of times."""
         incoming = newest(_as_entries(writes), ["id"], _VERSION).select("id", F.struct("*").alias("new"))
-        current = self._entries.read().select("id", F.struct("*").alias("old"))
+        affected = narrowed_to(self._entries.appended(), writes, "id")
+        current = _live_entries(affected).select("id", F.struct("*").alias("old"))
         changes = materialize(
             incoming.join(current, "id", "left").where(
                 "old IS NULL OR (new.written_at, new.write_id) > (old.written_at, old.write_id)"

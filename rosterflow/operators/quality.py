@@ -71,11 +71,11 @@ def shared_usernames(users: DataFrame) -> DataFrame:
     """Usernames that are stored with more than one email, ignoring case and outer spaces."""
     first = F.min(F.struct("written_at", "id"))
     return (
-        users.withColumn("username_key", match_key("username"))
-        .where(~is_missing("username"))
+        users.where(~is_missing("username"))
+        .withColumns({"username_key": match_key("username"), "email_key": match_key("email")})
         .groupBy("username_key")
         .agg(
-            F.count_distinct(match_key("email")).alias("emails"),
+            F.count_distinct("email_key").alias("emails"),
             F.count("*").alias("users"),
             first["id"].alias("first_id"),
             F.max("written_at").alias("last_written_at"),

@@ -95,7 +95,21 @@ def join_small(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str)
     The side is counted first. It is broadcast if it is as small as expected, and joined with
     salting otherwise.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if side.count() <= limit:
+    if _fits_broadcast(side):
         return rows.join(F.broadcast(side), list(keys), how)
     return join_salted(rows, side, keys, how)
+
+
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key occurs in a batch, for work that has no use for the others.
+
+    If a count shows that the batch is small, the others are dropped as they are scanned. A small
+    batch then never shuffles a large table.
+    """
+    keys = batch.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else rows
+
+
+def _fits_broadcast(side: DataFrame) -> bool:
+    limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return side.count() <= limit

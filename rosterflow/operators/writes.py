@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import is_uuid
 from rosterflow.functions.text import names_where
 from rosterflow.operators.sequences import Sequences, following, max_before, previous, sum_before
+from rosterflow.operators.skew import narrowed_to
 from rosterflow.schemas import STORED_FIELDS
 
 
@@ -35,7 +36,7 @@ def change_feed(stored: DataFrame, writes: DataFrame) -> DataFrame:
     )
     is_update = F.col("action") == "update"
     applied = (
-        _timelines(stored, writes)
+        _timelines(narrowed_to(stored, valid_writes(writes), "id"), writes)
         .rows.where("is_write AND NOT (write_id <=> before.write_id)")
         .withColumns({"old": _replaced_profile(), "new": F.col("entry.profile")})
         .withColumn("action", action)

@@ -1,15 +1,17 @@
-"""Looking back without a watermark: a batch reads only the days that it can affect."""
+"""Looking back without a watermark: a batch reads only the history that it can affect."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.skew import narrowed_to
 from rosterflow.sources.folders import MergedFolder
 
 
-def near_days(history: MergedFolder, batch: DataFrame) -> DataFrame:
-    """The rows of a folder by ``day`` that lie on one of the batch's days, or next to one.
+def related_history(history: MergedFolder, batch: DataFrame) -> DataFrame:
+    """At least the rows that share a ``digest`` with the batch, on one of its days or next to one.
 
-    Only the distinct days are collected, and the calendar bounds their number.
+    The history lies in folders by ``day``. Only the days are collected, and the calendar bounds them.
     """
     days = batch.select("day").distinct().select(F.expr("explode(array(day - 1, day, day + 1)) AS day"))
-    return history.appended_in(name for (name,) in days.selectExpr("'day=' || string(day)").collect())
+    near = history.appended_in(name for (name,) in days.selectExpr("'day=' || string(day)").collect())
+    return narrowed_to(near, batch, "digest")

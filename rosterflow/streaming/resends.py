@@ -17,7 +17,7 @@ from rosterflow.schemas import MESSAGES, POSITION
 from rosterflow.scratch import cached
 from rosterflow.sources.folders import MergedFolder
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.history import near_days
+from rosterflow.streaming.history import related_history
 from rosterflow.streaming.runner import StreamRun
 
 RESEND_WITHIN = timedelta(minutes=10)
@@ -41,7 +41,7 @@ def drop_resends(topic: Topic, originals: MergedFolder, run: StreamRun) -> None:
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(_candidates(batch)) as candidates:
-            earlier = near_days(originals, candidates).drop("msg_key", "msg_value")
+            earlier = related_history(originals, candidates).drop("msg_key", "msg_value")
             originals.append(_new_verdicts(candidates, earlier))
 
     run.each_batch(topic.stream(), write)

@@ -88,6 +88,28 @@ def test_scores_ignore_the_order_in_a_pair_and_held_out_labels(feed, pair_scores
     assert scores == pytest.approx({n: row["score"] for n, row in pair_scores.items()}, abs=1e-9)
 
 
+def test_a_returning_user_is_told_from_a_relative(spark, tmp_path):
+    users, pairs = [user(9999, **BLANK)], []
+    for family in range(60):
+        home = {"last_name": f"Name{family}" * (500 if family == 7 else 1), "phone": f"555-{family:04d}"}
+        first, again, relative = range(3 * family, 3 * family + 3)
+        users += [
+            user(first, **home),
+            user(again, **home | {"first_name": "Zoe", "email": " ZOE@example.com", "phone": None}),
+            user(relative, **home, first_name="Liam😀", dob="1961-01-01", email="liam@example.org"),
+        ]
+        pairs += [(first, again, True), (relative, first, False), (first, 9999, False)]
+    rows = [
+        {"pair_id": number, "left_id": user_id(left), "right_id": user_id(right), "same_person": same}
+        for number, (left, right, same) in enumerate(pairs)
+    ]
+    rows[1]["same_person"], rows[3]["same_person"] = True, None
+    folder = write_feed(tmp_path, stored_users=users, reviewed_pairs=rows)
+    held_out = learning.learn_duplicate_users(spark, folder).where("held_out").collect()
+    assert len(held_out) == 37
+    assert all(row.predicted_same == pairs[row.pair_id][2] for row in held_out)
+
+
 @pytest.mark.parametrize("second_label", [True, False])
 def test_pairs_with_little_to_learn_from(spark, second_label):
     users = frame(spark, schemas.STORED_USERS, [user(1, **BLANK), user(2, **BLANK)])
@@ -109,6 +131,20 @@ def test_countries_are_predicted_for_held_out_users(spark, feed):
     assert sum(row["predicted_country"] == row["country"] for row in judged) >= 0.85 * len(judged)
 
 
+def test_a_country_is_learned_from_the_layout_of_its_postcodes(spark, tmp_path):
+    layouts = {"Norland": "{}", "Eastmark": "0{}", "Île 😀": "{} AB"}
+    homes = {user_id(number): list(layouts)[number % 3] for number in range(1000, 1090)}
+    users = [
+        user(number, address=f"x, {home}" if number % 7 else None, postcode=layouts[home].format(number))
+        for number, home in enumerate(homes.values(), start=1000)
+    ]
+    folder = write_feed(tmp_path, stored_users=[*users, user(5, **BLANK)])
+    rows = learning.learn_missing_country(spark, folder).collect()
+    predicted = {row.id: row.predicted_country for row in rows}
+    assert predicted.pop(user_id(5)) in layouts
+    assert predicted == homes
+
+
 def test_held_out_addresses_influence_no_prediction(feed):
     users = feed.stored_users()
     moved = users.withColumn("address", F.expr("if(right(id, 1) <= '2', 'x, Elsewhere', address)"))

@@ -2,15 +2,17 @@
 
 import json
 import random
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.plans import consumer_sql, producer_sql, streams_sql, table_sql, topic_sql, users_sql
 from rosterflow.plans.catalog import PLANS
 from rosterflow.plans.workspace import Workspace
 from rosterflow.streaming.runner import StreamRun
 from tests.awkward_feed import awkward_tables
-from tests.support import assert_matches_sql, dicts, land, run_sql, write_feed
+from tests.support import assert_matches_sql, bag, dicts, land, run_sql, write_feed
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -89,6 +91,26 @@ def test_arrival_order_restarts_and_replays_do_not_matter(spark, tmp_path, monke
     assert_as_stated(name, final, folder)
 
 
+@pytest.mark.parametrize("name", ["assign_random_ids", "stream_ingest_users"])
+def test_every_delivery_gets_a_random_id_of_its_own(spark, awkward_feed, name):
+    ids = [row.id for row in PLANS[name](spark, awkward_feed).collect()]
+    assert len(ids) == len(set(ids)) == len(run_sql(awkward_feed, consumer_sql.MESSAGE_TEXT))
+    assert all(text == str(uuid.UUID(text, version=4)) for text in ids)
+
+
+def test_reconciling_writes_the_profiles_that_differ(spark, awkward_feed, tmp_path):
+    summary = PLANS["reconcile_topic_table"](spark, awkward_feed, str(tmp_path))
+    written = Workspace(spark, str(tmp_path)).snapshots("differences").read()
+    totals = written.groupBy("status").agg(F.count("*"), F.sum("messages"), F.sum("stored_rows"))
+    assert bag(totals) == bag(summary.where("status != 'equal'"))
+
+
+def test_merging_identities_writes_the_mapping(spark, awkward_feed, tmp_path):
+    PLANS["merge_identities"](spark, awkward_feed, str(tmp_path))
+    mapping = Workspace(spark, str(tmp_path)).snapshots("identities").read()
+    assert_matches_sql(mapping, awkward_feed, users_sql.RESOLVE_IDENTITIES)
+
+
 def test_first_result_is_the_same_json_value(spark, awkward_feed):
     def parsed(rows):
         return {row["response_id"]: json.loads(row["result"]) for row in rows}

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from rosterflow.operators import sequences
 from rosterflow.operators.quantiles import exact_percentiles
 from rosterflow.operators.sequences import Sequences
-from rosterflow.operators.skew import HOT_KEY_ROWS_SETTING, has_hot_key, join_salted
+from rosterflow.operators.skew import (
+    BROADCAST_ROWS_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    has_hot_key,
+    join_salted,
+    narrowed_to,
+)
 from tests.support import bag, frame
 
 ROWS = 6000
@@ -46,6 +52,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert largest_task(salted) < ROWS / 6
 
 
+@pytest.mark.parametrize(("batch_rows", "remaining"), [(10, 10), (11, 100)])
+def test_a_table_is_narrowed_only_to_a_small_batch(spark, configure, batch_rows, remaining):
+    configure(BROADCAST_ROWS_SETTING, 10)
+    assert narrowed_to(spark.range(100), spark.range(batch_rows), "id").count() == remaining
+
+
 @pytest.mark.parametrize("build", [Sequences.of, Sequences.by_offset])
 def test_folds_equal_plain_windows(skewed, build):
     folded = build(skewed, ["key"], ["place"]).annotate(
