@@ -37,11 +37,13 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS)
         text_columns([*fields, _UNREADABLE]),
         {**JSON_DIALECT, "columnNameOfCorruptRecord": _UNREADABLE},
     )
-    readable = F.isnotnull("_parsed") & F.isnull(f"_parsed.{_UNREADABLE}")
+    # Spark may keep the fields that it read before a syntax error. They are not to be trusted.
+    whole = F.when(F.isnull(f"_parsed.{_UNREADABLE}"), F.col("_parsed"))
     return (
         spread_if_small(messages)
-        .withColumn("_parsed", evaluated_once(parsed))
-        .select(*messages.columns, "_parsed.*", readable.alias("readable"))
+        .withColumn("_parsed", parsed)
+        .withColumn("_whole", evaluated_once(whole))
+        .select(*messages.columns, "_whole.*", F.isnotnull("_whole").alias("readable"))
         .drop(_UNREADABLE)
     )
 

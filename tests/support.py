@@ -1,6 +1,7 @@
 """Builders for small inputs, and ways to compare results. All people here are made up."""
 
 import json
+import random
 import uuid
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -115,6 +116,18 @@ def write(number: int, target: str | None, seconds: float, **changes) -> dict:
     return {"write_id": number, "id": target, "written_at": at(seconds)} | profile(**changes)
 
 
+def damaged_copies(document: bytes, count: int) -> list[bytes]:
+    """Copies of a JSON text with one or two random edits each, corrupted on purpose for the tests."""
+    chance = random.Random(0)
+    pieces = [b"", b"\xe9", b"\n", b" ", b"null", b'","', *(bytes([byte]) for byte in b'"{}[],:\\0-.')]
+
+    def damaged(text: bytes) -> bytes:
+        place = chance.randrange(len(text) + 1)
+        return text[:place] + chance.choice(pieces) + text[place + chance.choice([0, 1, 9]) :]
+
+    return [damaged(chance.choice([document, damaged(document)])) for _ in range(count)]
+
+
 def _arrow(schema: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 

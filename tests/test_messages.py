@@ -12,7 +12,7 @@ from rosterflow import schemas
 from rosterflow.functions.ids import position_id, random_id
 from rosterflow.functions.profiles import profile_digest
 from rosterflow.operators.messages import decode_messages, encode_profile
-from tests.support import BLANK, dicts, frame, message
+from tests.support import BLANK, damaged_copies, dicts, frame, message
 
 FLAT = schemas.text_columns(schemas.PROFILE_FIELDS)
 
@@ -30,7 +30,7 @@ READABLE = {
 }
 UNREADABLE = [None, b"", b" ", b"null", b"7", b'"a"', b'[{"email": "a"}]', b"hello", b"\xff\xfe"]
 UNREADABLE += [b'{"email": "a", "phone": "1', b'{"email": "a"', b'{"email": "a",}']
-UNREADABLE += [b'{"email": "a", "n": NaN}']
+UNREADABLE += [b'{"email": "a", "n": NaN}', b'{"email": "a", "phone": [{"b": 1 2}], "dob": "c"}']
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,20 @@ def test_decoding(decoded, value):
     assert {name: row[name] for name in BLANK} == BLANK | READABLE.get(value, {})
 
 
+def test_damaged_messages_are_read_whole_or_not_at_all(spark):
+    sound = b'{"gender":"a","x":{"y":[1]},"phone":[1,{"b":"c"}],"email":"d","postcode":12,"dob":null}'
+    rows = [message(offset, value) for offset, value in enumerate(damaged_copies(sound, 5000))]
+    for row in dicts(decode_messages(frame(spark, schemas.MESSAGES, rows))):
+        try:
+            value = json.JSONDecoder().raw_decode(row["msg_value"].decode(errors="replace").lstrip())[0]
+        except ValueError:
+            value = None
+        assert row["readable"] == isinstance(value, dict)
+        for name in BLANK:
+            expected = value.get(name) if row["readable"] else None
+            assert row[name] == expected or json.loads(row[name]) == expected
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.fixed_dictionaries(dict.fromkeys(BLANK, st.none() | st.text())), min_size=1, max_size=10))
 def test_any_profile_survives_the_topic(spark, profiles):

@@ -1,6 +1,7 @@
 """Which responses are usable, and what they flatten to. The broken bodies are made up for the test."""
 
 import json
+from contextlib import nullcontext
 
 import pytest
 
@@ -8,7 +9,7 @@ from rosterflow import schemas
 from rosterflow.operators.layouts import response_paths
 from rosterflow.operators.responses import REQUIRED_PATHS, check_responses, count_documents
 from rosterflow.sources.landing import land_responses, read_landed
-from tests.support import at, bag, body, dicts, frame, profile, response, result
+from tests.support import at, bag, body, damaged_copies, dicts, frame, profile, response, result
 
 GOOD = body(result())
 LOCATION = result()["location"]
@@ -74,6 +75,14 @@ def test_failed_response(verdicts, case):
     assert (verdicts[case]["reason"], verdicts[case]["missing_paths"]) == FAILED[case][1:]
 
 
+def test_damaged_bodies_are_invalid_exactly_when_python_refuses_them(spark):
+    bodies = [text.decode(errors="replace") for text in damaged_copies(GOOD.encode(), 5000)]
+    rows = [response(number, text) for number, text in enumerate(bodies)]
+    for row in dicts(check_responses(frame(spark, schemas.RESPONSES, rows))):
+        with pytest.raises(ValueError) if row["reason"] == "invalid_json" else nullcontext():
+            json.loads(row["body"])
+
+
 def test_landed_lines_keep_empty_and_multi_line_bodies_apart(spark, tmp_path):
     today = [None, "", "", json.dumps({"results": [None, 1]}, indent=1), "a\r\nb", "3", body()]
     rows = [response(number, text) for number, text in enumerate(today)]
