@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -31,6 +32,8 @@ _SHOWN_ROWS = 10_000
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Any failure ends the process with an error."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rosterflow").setLevel(logging.INFO)
     arguments.command(open_session(), arguments)
 
 

@@ -59,7 +59,7 @@ def consumer_lag(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
         (F.max("greatest") + 1).alias("end_offset"),
         F.sum(F.bit_count("mask")).alias("pending"),
         F.min("oldest").alias("oldest_pending"),
-        F.greatest(F.min("least") - F.col("resume_offset"), F.lit(0)).alias("expired"),
+        F.expr("if(min(least) > resume_offset, min(least) - resume_offset, 0) AS expired"),
     )
 
 
@@ -134,18 +134,18 @@ def first_commits(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
     if longest:
         inner = _inner_cells(committed.where(is_long), deliveries, levels=longest.bit_length())
         parts = parts.unionByName(inner, allowMissingColumns=True)
-    cell_start, cell_end = (F.shiftleft(F.col("cell") + step, CELL_BITS) for step in (0, 1))
+    cell_start = F.shiftleft("cell", CELL_BITS)
     pieces = parts.groupBy(
         *READER,
         "cell",
-        F.greatest("from_offset", cell_start).alias("piece_start"),
-        F.least("until_offset", cell_end).alias("piece_end"),
+        F.greatest("from_offset", cell_start).alias("piece_first"),
+        F.least(F.col("until_offset") - 1, cell_start + (2**CELL_BITS - 1)).alias("piece_last"),
     ).agg(F.min("committed_at").alias("committed_at"))
     return (
         distinct_messages(deliveries, "msg_time")
         .withColumn("cell", cell_of("msg_offset"))
         .join(never_broadcast(pieces), [*PARTITION, "cell"])
-        .where("piece_start <= msg_offset AND msg_offset < piece_end")
+        .where("msg_offset BETWEEN piece_first AND piece_last")
         .groupBy(*READER, "cell", "msg_offset", "msg_time")
         .agg(F.min("committed_at").alias("committed_at"))
         .drop("cell")

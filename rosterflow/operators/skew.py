@@ -1,5 +1,6 @@
 """Keeping work parallel when one key, such as a test account, or one file holds much of the data."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # A key with fewer rows than this is never hot.
 HOT_KEY_ROWS_SETTING = "spark.rosterflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -58,7 +61,10 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     per_task = sampled.pop(None, 0) / shuffle_partitions(spark)
     hot = [f"{key}L" for key, count in sampled.items() if count >= per_task / 2]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+    if not hot:
+        return None
+    _log.info("Spreading %d hot values of %s", len(hot), ", ".join(keys))
+    return F.expr(f"{digest} IN ({', '.join(hot)})")
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

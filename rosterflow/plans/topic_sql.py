@@ -46,7 +46,7 @@ WITH {_WITH_POSITIONS}, resume AS (
 SELECT consumer, topic, msg_partition, resume_offset, max(msg_offset) + 1 AS end_offset,
        count(*) FILTER (coalesce(msg_offset >= resume_offset, true)) AS pending,
        min(msg_time) FILTER (coalesce(msg_offset >= resume_offset, true)) AS oldest_pending,
-       greatest(min(msg_offset) - resume_offset, 0) AS expired
+       greatest(min(msg_offset)::HUGEINT - resume_offset, 0)::BIGINT AS expired
 FROM (SELECT DISTINCT consumer, topic FROM consumer_reads)
 JOIN positions USING (topic)
 LEFT JOIN resume USING (consumer, topic, msg_partition)

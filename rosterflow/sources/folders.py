@@ -3,6 +3,8 @@
 Writes only ever add files, so a failed job cannot damage what is already there.
 """
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from rosterflow.sources import files
 
+_log = logging.getLogger(__name__)
+
 # The most input that one micro-batch takes, so that a long backlog records progress on the way.
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -44,7 +48,9 @@ def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
     if partition_by:
         # Few large files per folder; adaptive execution splits a folder that is too big for a task.
         rows = rows.hint("rebalance", *partition_by)
+    started = time.monotonic()
     rows.write.mode("append").options(**_TEXT_ENCODING).partitionBy(*partition_by).parquet(path)
+    _log.info("Wrote to %s in %.1f s", path, time.monotonic() - started)
 
 
 def write_once(rows: DataFrame, parent: str, name: str) -> None:
@@ -53,7 +59,9 @@ def write_once(rows: DataFrame, parent: str, name: str) -> None:
     Every attempt gets a folder of its own. In a shared one, Spark would also commit the finished
     tasks of an attempt whose application was killed.
     """
-    if not files.finished_folders(rows.sparkSession, f"{parent}/{name}.*"):
+    if files.finished_folders(rows.sparkSession, f"{parent}/{name}.*"):
+        _log.info("Skipped %s, which %s already holds", name, parent)
+    else:
         append_parquet(rows, f"{parent}/{name}.{uuid.uuid4().hex}")
 
 

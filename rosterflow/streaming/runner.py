@@ -1,5 +1,6 @@
 """How a streaming job is started, bounded and stopped."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from rosterflow.session import overridden, shuffle_partitions
 
 _MOST_STATE_PARTITIONS = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -54,6 +57,7 @@ class StreamRun:
             query.awaitTermination(self.seconds)
         finally:
             query.stop()
+        _log.info("The run is over; its progress is recorded in %s", self.progress)
 
 
 def batch_name(batch: DataFrame, number: int) -> str:

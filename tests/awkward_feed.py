@@ -84,6 +84,9 @@ def _messages() -> list[dict]:
         for offset in offsets
         if chance.random() < share
     ]
+    before_1970 = -2e9
+    rows += [message(offset, whole, before_1970, msg_partition=5) for offset in (0, 2**62, 2**63 - 2)]
+    rows += [message(offset, whole, msg_partition=6) for offset in (-65, -64, -1)]
     return rows + chance.sample(rows, 20) + [rows[0]] * 10
 
 
@@ -107,6 +110,8 @@ def _reads() -> list[dict]:
         read(42, 0, 5, 3, consumer="mailer", topic="other"),
         read(43, 0, 5, 3, consumer="mailer", topic="gone"),
         read(44, 60, 90, None, msg_partition=3),
+        read(45, 0, 2**63 - 1, 7, msg_partition=5),
+        read(46, -64, 2**63 - 1, 7, msg_partition=6),
     ]
 
 
