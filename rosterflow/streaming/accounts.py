@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.functions.text import match_key
 from rosterflow.operators.accounts import account_messages, known_emails, latest_per_account
 from rosterflow.operators.messages import decode_messages
-from rosterflow.operators.skew import join_salted
+from rosterflow.operators.skew import join_salted, narrowed_to
 from rosterflow.schemas import PROFILE_FIELDS, text_columns
 from rosterflow.scratch import cached, materialize
 from rosterflow.sources.folders import BatchFolders, MergedFolder
@@ -51,7 +51,8 @@ def mark_returning(topic: Topic, users: DataFrame, marked: BatchFolders, run: St
             "msg_partition", "msg_offset", match_key("email").alias("email_key")
         )
         with cached(sign_ups):
-            rows = join_salted(sign_ups, known, ["email_key"], "left").fillna({"stored_matches": 0})
+            matches = narrowed_to(known, sign_ups, "email_key")
+            rows = join_salted(sign_ups, matches, ["email_key"], "left").fillna({"stored_matches": 0})
             marked.append(rows, batch_name(batch, number))
 
     run.each_batch(topic.stream().select("msg_partition", "msg_offset", "msg_value"), mark)
