@@ -22,8 +22,13 @@ BYTES_PER_BATCH = 256 * 1024**3
 # By default a file stream passes over files that are a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
 
-# Most values are unique texts. Plain zstd makes smaller files of them than dictionaries, and sooner.
-_TEXT_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_WRITE_OPTIONS = {
+    # Most values are unique texts. Plain zstd makes smaller files of them than dictionaries, and sooner.
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    # Completed writes are told by their marker file, which a cluster may have turned off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def stream_parquet(
@@ -49,7 +54,7 @@ def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
         # Few large files per folder; adaptive execution splits a folder that is too big for a task.
         rows = rows.hint("rebalance", *partition_by)
     started = time.monotonic()
-    rows.write.mode("append").options(**_TEXT_ENCODING).partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     _log.info("Wrote to %s in %.1f s", path, time.monotonic() - started)
 
 

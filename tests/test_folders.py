@@ -38,6 +38,13 @@ def test_a_batch_counts_once_however_its_attempts_end(spark, tmp_path, failing):
     assert batches.read().count() == 4
 
 
+def test_a_write_counts_where_success_markers_are_turned_off(spark, tmp_path, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    batches = BatchFolders(spark, str(tmp_path), "id BIGINT")
+    batches.append(spark.range(2), "first")
+    assert batches.read().count() == 2
+
+
 def test_scratch_data_lies_in_the_shared_folder(spark):
     assert scratch.new_folder(spark).startswith(scratch.shared_folder(spark))
     before = len(files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
