@@ -1,9 +1,12 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the lowest-ranked node among itself and its neighbours, under
-a fresh pseudo-random ranking. The graph shrinks by a constant factor per pass whatever its
-shape, so long chains need only logarithmically many (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020).
+A pass cuts the edges into blocks. Each block names, for each of its nodes, the lowest-ranked node
+that the block connects it to, under a fresh pseudo-random ranking. A node moves to the lowest of
+its proposals, and only the ties between its different proposals remain as edges. The graph thus
+shrinks by a constant factor per pass, so long chains need only logarithmically many (compare
+Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+
+A node gets one proposal per block, however many edges it has there, so no node is a hot key.
 """
 
 import numpy as np
@@ -11,66 +14,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.skew import join_salted
-from rosterflow.scratch import written_out
+from rosterflow.scratch import materialize, self_cleaning
+
+# The most edges that a task holds at once, some tens of megabytes. It changes no result.
+BLOCK_EDGES = 250_000
 
-# Passes go on until a count shows that no more than this many edges remain, a few megabytes.
-REMAINDER_EDGES = 200_000
 
+@self_cleaning
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """For edges (a, b): each ``node``, and one node that names its ``component``.
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """For edges (a, b) between text nodes: each ``node``, and one node that names its ``component``."""
-    edges = _simplified(edges)
+    Loops and edges with a null end are ignored.
+    """
     passes = []
-    while edges.count() > remainder_edges:
-        moves = written_out(_moves(edges, seed=len(passes)))
-        passes.append(moves)
-        edges = _simplified(relabel(written_out(relabel(edges, "a", moves)), "b", moves))
-    labels = _label_remainder(edges)
+    while not passes or not edges.isEmpty():
+        moves = materialize(
+            _proposals(edges, len(passes), block_edges)
+            .groupBy("node")
+            .agg(F.array_sort(F.collect_set(F.struct("rank", "root")))["root"].alias("roots"))
+            .select("node", F.col("roots")[0].alias("component"), "roots")
+        )
+        passes.append(moves.drop("roots"))
+        edges = moves.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+    labels = passes.pop()
     for moves in reversed(passes):
-        labels = written_out(relabel(moves, "component", labels))
+        later = labels.selectExpr("node AS component", "component AS final")
+        labels = moves.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. A node without a label stays."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = join_salted(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats."""
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return written_out(ordered.distinct())
-
-
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node, and the lowest-ranked end of any of its edges."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"
-    )
+def _proposals(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """For each block and node: the ``root`` with the lowest ``rank`` that the block connects it to."""
+
+    def blocks(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            while sum(map(len, held)) >= block_edges:
+                table = pa.Table.from_batches(held)
+                yield table.slice(0, block_edges)
+                held = table.slice(block_edges).to_batches()
+        if sum(map(len, held)):
+            yield pa.Table.from_batches(held)
+
+    def propose(batches):
+        for block in blocks(batches):
+            ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([block["a_rank"], block["b_rank"]])
+            by_rank = np.argsort(ranks)
+            a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+            root = np.arange(len(ranks))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+
+    node = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(F.least(a, b).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("component"))
+        edges.where("a != b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(propose, f"node {node}, root {node}, rank LONG")
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a remainder of checked size within a task, which is cheaper than one more pass."""
-
-    def label(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, "node STRING, component STRING")

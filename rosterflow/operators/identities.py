@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import digits, is_missing, match_key
-from rosterflow.operators.components import REMAINDER_EDGES, connected_components, relabel
+from rosterflow.operators.components import connected_components
 from rosterflow.operators.skew import join_salted
 from rosterflow.schemas import STORED_FIELDS
 from rosterflow.scratch import materialize
@@ -12,7 +12,7 @@ from rosterflow.scratch import materialize
 _LEAST_PHONE_DIGITS = 7
 
 
-def resolve_identities(users: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def resolve_identities(users: DataFrame) -> DataFrame:
     """Each id with its identity: all rows that chains of shared emails and phones connect.
 
     Rows are never linked to each other. A row hangs on one node: the least email seen with its
@@ -35,8 +35,12 @@ def resolve_identities(users: DataFrame, remainder_edges: int = REMAINDER_EDGES)
         .unionByName(contacts.where(F.isnull("phone")).withColumn("node", own_node))
         .select("id", "node", F.nullif("email", "node").alias("other"))
     )
-    labels = connected_components(placed.selectExpr("node AS a", "other AS b"), remainder_edges)
-    members = materialize(relabel(placed.drop("other"), "node", labels))
+    labels = connected_components(placed.selectExpr("node AS a", "other AS b"))
+    members = materialize(
+        join_salted(placed.drop("other"), labels, ["node"], "left").select(
+            "id", F.coalesce("component", "node").alias("node")
+        )
+    )
     identities = members.groupBy("node").agg(
         F.min("id").alias("identity_id"), F.count("*").alias("identity_size")
     )

@@ -23,6 +23,9 @@ _MOST_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 100
 _SALTS = 1024
 
+# The size of a Bloom filter in 64-bit words. With five million keys it lets 1% of the others pass.
+_FILTER_WORDS = 2**20
+
 _SMALL_INPUT_BYTES = 16 * 1024**2
 _PARSED_BYTES_PER_TASK = 512 * 1024
 
@@ -109,11 +112,19 @@ def join_small(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str)
 def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the rows whose key occurs in a batch, for work that has no use for the others.
 
-    If a count shows that the batch is small, the others are dropped as they are scanned. A small
-    batch then never shuffles a large table.
+    The others are dropped as they are scanned, so a batch never shuffles a whole table. The test
+    is a Bloom filter of fixed size: a huge batch makes it less sharp, not larger.
     """
-    keys = batch.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else rows
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    bits = F.lit(0)
+    for shift in (40, 46, 52, 58):
+        # A shift of a 64-bit number uses the low six bits of its distance.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).cast("int"))
+        bits = bits.bitwiseOR(bit)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), may_occur, "left_semi")
 
 
 def _fits_broadcast(side: DataFrame) -> bool:

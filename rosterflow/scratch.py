@@ -1,8 +1,10 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,16 @@ from rosterflow.sources import files
 from rosterflow.sources.folders import append_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then uses a corner of its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -24,32 +30,50 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/rosterflow-scratch"
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.new_temporary_folder(spark, shared_folder(spark))
+    """A new, empty folder on shared storage. It lasts as long as the scope, or else the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a reliable checkpoint of them."""
+    """Compute the rows once and continue from a Parquet copy of them in the shared folder.
+
+    Unlike a checkpoint, the copy is compressed, can be read by column and has a true size
+    estimate. The shuffle files that led to it are released as soon as it is written.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    folder = new_folder(spark)
+    with overridden(spark, _RELEASE_SHUFFLES_SETTING, True):
+        append_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove whatever the block materializes when it ends. Nothing may read those rows afterwards."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
-def written_out(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through a Parquet folder. Use this in loops.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so after a
-    dozen passes Spark would spend its time on numbers with millions of digits.
-    """
-    folder = new_folder(rows.sparkSession)
-    append_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def self_cleaning(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Materialize what a function returns, and remove all that it materialized on the way."""
+
+    @wraps(step)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            rows = step(*args, **kwargs)
+            _scope.set(outer)
+            return materialize(rows)
+
+    return run
 
 
 @contextmanager

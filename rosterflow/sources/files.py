@@ -29,13 +29,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a subfolder with a fresh name. It, and nothing else, is removed when the application ends."""
-    path = f"{parent}/rosterflow-{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    store, location = _locate(spark, path)
-    store.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new subfolder with a fresh name. It, and nothing else, is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/rosterflow-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._store, self._location = _locate(spark, self.path)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

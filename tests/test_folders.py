@@ -45,17 +45,42 @@ def test_a_write_counts_where_success_markers_are_turned_off(spark, tmp_path, co
     assert batches.read().count() == 2
 
 
-def test_scratch_data_lies_in_the_shared_folder(spark):
+def test_scratch_data_lies_in_the_shared_folder(spark, tmp_path, configure):
     assert scratch.new_folder(spark).startswith(scratch.shared_folder(spark))
-    before = len(files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
-    scratch.materialize(spark.range(3))
-    assert len(files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")) == before + 1
+    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    stored = scratch.materialize(spark.range(3)).inputFiles()
+    assert stored and all(str(tmp_path) in file for file in stored)
+
+
+def test_a_scope_removes_what_it_stored_and_nothing_else(spark, tmp_path, configure):
+    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    (tmp_path / "mine").mkdir()
+    earlier = scratch.materialize(spark.range(3))
+    before = set(tmp_path.iterdir())
+    with pytest.raises(KeyError), scratch.scratch_scope():
+        scratch.materialize(earlier)
+        assert len(set(tmp_path.iterdir()) - before) == 1
+        raise KeyError
+    assert set(tmp_path.iterdir()) == before
+    assert earlier.count() == 3
+
+
+def test_a_self_cleaning_step_leaves_only_its_result(spark, tmp_path, configure):
+    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+
+    @scratch.self_cleaning
+    def doubled(rows, times):
+        rows = scratch.materialize(rows.union(rows))
+        return doubled(rows, times - 1) if times > 1 else rows
+
+    assert doubled(spark.range(3), times=2).count() == 12
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_size_estimates_do_not_grow_in_a_loop(spark):
     rows = spark.range(100)
     for _ in range(4):
-        rows = scratch.written_out(rows.join(rows, "id"))
+        rows = scratch.materialize(rows.join(rows, "id"))
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1024**2
 
 
@@ -71,7 +96,7 @@ def test_only_a_new_subfolder_is_marked_for_removal(spark, tmp_path):
         store, location = files._locate(spark, path)
         return store.cancelDeleteOnExit(location)
 
-    assert was_marked(files.new_temporary_folder(spark, str(tmp_path)))
+    assert was_marked(files.TemporaryFolder(spark, str(tmp_path)).path)
     assert not was_marked(str(tmp_path))
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from rosterflow import schemas
-from rosterflow.operators.components import REMAINDER_EDGES, connected_components
+from rosterflow.operators.components import BLOCK_EDGES, connected_components
 from rosterflow.operators.identities import resolve_identities
 from rosterflow.operators.names import similar_names
 from tests.support import bag, frame, user, user_id
@@ -30,8 +30,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 60, REMAINDER_EDGES])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, remainder_edges):
+@pytest.mark.parametrize("block_edges", [1, 60, BLOCK_EDGES])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, block_edges):
     chance = random.Random(7)
     edges = [(f"chain{n:03d}", f"chain{n + 1:03d}") for n in range(80)]
     edges += [(f"ray{n}", "hub") for n in range(100)]
@@ -39,7 +39,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, remainder_edges)
     chance.shuffle(edges)
     graph = frame(spark, "a STRING, b STRING", [{"a": a, "b": b} for a, b in edges * 2])
     found = defaultdict(list)
-    for row in connected_components(graph, remainder_edges).collect():
+    for row in connected_components(graph, block_edges).collect():
         found[row.component].append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_brute_force(edges)))
     assert all(component in nodes for component, nodes in found.items())

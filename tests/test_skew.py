@@ -52,10 +52,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert largest_task(salted) < ROWS / 6
 
 
-@pytest.mark.parametrize(("batch_rows", "remaining"), [(10, 10), (11, 100)])
-def test_a_table_is_narrowed_only_to_a_small_batch(spark, configure, batch_rows, remaining):
-    configure(BROADCAST_ROWS_SETTING, 10)
-    assert narrowed_to(spark.range(100), spark.range(batch_rows), "id").count() == remaining
+@pytest.mark.parametrize("batch_rows", [0, 10, 50_000])
+def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, configure, batch_rows):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    batch = spark.range(batch_rows).selectExpr("int(id) AS id")
+    narrowed = narrowed_to(spark.range(200_000), batch, "id")
+    assert narrowed.where(f"id < {batch_rows}").count() == batch_rows
+    assert narrowed.count() <= 1.001 * batch_rows
 
 
 @pytest.mark.parametrize("build", [Sequences.of, Sequences.by_offset])
