@@ -21,6 +21,11 @@ class Features:
         """For each row, the sum of its features' values."""
         return np.bincount(self.rows, values[self.columns], self.count)
 
+    def thinned(self, share: float, chance: np.random.Generator) -> "Features":
+        """The same rows, without a random share of their features."""
+        stays = chance.random(len(self.rows)) >= share
+        return Features(self.rows[stays], self.columns[stays], self.count)
+
     def spread(self, values: np.ndarray, width: int) -> np.ndarray:
         """For each feature, the sum of its rows' values."""
         return np.bincount(self.columns, values[self.rows], width)
@@ -28,13 +33,17 @@ class Features:
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. The penalties are priors: they weigh less as the rows grow in number."""
+    """Settings of the fit. The penalties are priors: they weigh less as the rows grow in number.
+
+    Each step hides a ``dropout`` share of the features, so that a row with few of them is recognised too.
+    """
 
     rank: int = 8
     steps: int = 400
     learning_rate: float = 0.1
-    weight_penalty: float = 0.25
+    weight_penalty: float = 0.1
     factor_penalty: float = 1.0
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -60,11 +69,11 @@ class FactorizationMachine:
             return cls(float(flat[0]), flat[1 : width + 1], flat[width + 1 :].reshape(training.rank, width))
 
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
-        vectors = np.random.default_rng(training.seed).normal(0, 0.01, training.rank * width)
-        flat = np.concatenate([[np.log(odds)], np.zeros(width), vectors])
+        chance = np.random.default_rng(training.seed)
+        flat = np.concatenate([[np.log(odds)], np.zeros(width), chance.normal(0, 0.01, training.rank * width)])
         mean, square = np.zeros_like(flat), np.zeros_like(flat)
         for step in range(1, training.steps + 1):
-            gradient = unpack(flat)._gradient(features, labels, training)
+            gradient = unpack(flat)._gradient(features.thinned(training.dropout, chance), labels, training)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             rate = training.learning_rate * (1 - step / training.steps)

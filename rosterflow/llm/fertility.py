@@ -39,6 +39,7 @@ _MEASURES = (
     "chars_per_token DOUBLE, fallback_share DOUBLE, token_entropy DOUBLE"
 )
 _FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
+_BAND_KEYS = ("script", "lang", "length_class")
 
 # Entropy is given as a share of the most that so many tokens could have, or fewer in a short text.
 _ENTROPY_TOKENS = 256
@@ -47,16 +48,17 @@ _WORDS_PER_CALL = 500
 
 @dataclass(frozen=True)
 class Tolerances:
-    """How far a document may lie from the medians of its language or script.
+    """How far a band reaches from the median of its documents.
 
-    Fewer than ``min_documents`` say too little about a language, which then takes its script's band.
+    It reaches ``spreads`` interquartile ranges, and at least the amount given for each measure, so
+    that a very uniform corpus does not lose its harmless outliers. A band needs ``min_documents``.
     """
 
-    least_fertility_ratio: float = 0.8
-    most_fertility_ratio: float = 1.35
-    extra_fallback_share: float = 0.1
-    least_entropy_ratio: float = 0.8
-    min_documents: int = 30
+    spreads: float = 3.0
+    chars_per_token: float = 0.35
+    fallback_share: float = 0.1
+    token_entropy: float = 0.06
+    min_documents: int = 20
 
 
 def measure_fertility(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_FILE, BYTE_PAIR_FILE)) -> DataFrame:
@@ -84,31 +86,28 @@ def measure_fertility(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_FILE,
 
 
 def fit_bands(measured: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """A ``band`` for each ``script`` and ``lang``, and one under a null ``lang`` for the whole script.
+    """A ``band`` for each ``script``, ``lang`` and ``length_class``; under a null ``lang``, for the script.
 
-    The bands lie around the medians of all documents that pass the base rules. The medians are
-    taken to three decimals, from counts, so no language is a hot key.
+    Bands are fitted to all documents that pass the base rules. Their quartiles are taken from
+    counts of the measures at three decimals, so no language is a hot key.
     """
+    own_and_any = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
     counts = (
         measured.where("NOT base_failed")
-        .unpivot(["script", "lang"], list(_FERTILITY), "measure", "value")
-        .select("script", F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang"), "measure", "value")
-        .groupBy("script", "lang", "measure", F.round("value", 3).alias("value"))
+        .select("script", own_and_any.alias("lang"), _length_class(), *_FERTILITY)
+        .unpivot(list(_BAND_KEYS), list(_FERTILITY), "measure", "value")
+        .groupBy(*_BAND_KEYS, "measure", F.round("value", 3).alias("value"))
         .count()
     )
-    fertility, fallback, entropy = (
-        F.percentile(F.when(F.col("measure") == name, F.col("value")), 0.5, F.col("count")) for name in _FERTILITY
-    )
-    band = F.struct(
-        (fertility * tolerances.least_fertility_ratio).alias("min_chars_per_token"),
-        (fertility * tolerances.most_fertility_ratio).alias("max_chars_per_token"),
-        (fallback + tolerances.extra_fallback_share).alias("max_fallback_share"),
-        (entropy * tolerances.least_entropy_ratio).alias("min_token_entropy"),
-    )
+    limits = []
+    for name in _FERTILITY:
+        quartiles = F.percentile(F.when(F.col("measure") == name, F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
+        reach = F.greatest(tolerances.spreads * (quartiles[2] - quartiles[0]), F.lit(getattr(tolerances, name)))
+        limits += [(quartiles[1] - reach).alias(f"min_{name}"), (quartiles[1] + reach).alias(f"max_{name}")]
     return (
-        counts.groupBy("script", "lang")
-        .agg(band.alias("band"), (F.sum("count") / len(_FERTILITY)).alias("documents"))
-        .where(F.isnull("lang") | (F.col("documents") >= tolerances.min_documents))
+        counts.groupBy(*_BAND_KEYS)
+        .agg(F.struct(*limits).alias("band"), (F.sum("count") / len(_FERTILITY)).alias("documents"))
+        .where(F.col("documents") >= tolerances.min_documents)
         .drop("documents")
     )
 
@@ -121,7 +120,7 @@ def judge_fertility(
     """Every row without its text, with the columns of ``measure_fertility``, ``kept`` and a ``reason``.
 
     ``bands`` comes from ``fit_bands``, perhaps on a trusted corpus, or says how to fit them on
-    this one. A measure exactly on a limit passes, and so does a script without a band.
+    this one. A measure exactly on a limit passes, and so does a row without a band.
 
     Null and empty texts fail the base rules, and a text of any length is measured whole. A row
     without ``lang`` takes its script's band. Every row counts, also if it is repeated or has no
@@ -130,13 +129,18 @@ def judge_fertility(
     measured = materialize(measure_fertility(docs, tokenizers).drop("text"))
     if isinstance(bands, Tolerances):
         bands = materialize(fit_bands(measured, bands))
-    rows = measured.select(F.struct("*").alias("row"), "script", "lang")
-    rows = join_small(rows, bands.withColumnRenamed("band", "own_band"), ["script", "lang"], "left")
-    rows = join_small(rows, bands.where(F.isnull("lang")).drop("lang"), ["script"], "left")
+    rows = measured.select(F.struct("*").alias("row"), "script", "lang", _length_class())
+    rows = join_small(rows, bands.withColumnRenamed("band", "own_band"), _BAND_KEYS, "left")
+    rows = join_small(rows, bands.where(F.isnull("lang")).drop("lang"), ["script", "length_class"], "left")
     reason = _reason(F.col("row"), F.coalesce("own_band", "band"))
     return unpacked(rows, "row", F.struct(F.isnull(reason).alias("kept"), reason.alias("reason")))
 
 
+def _length_class() -> Column:
+    """Short texts scatter more, so they have their own bands: one per doubling, up to 1,024 words."""
+    return F.floor(F.log2(F.least(F.greatest("n_words", F.lit(1)), F.lit(1024)))).alias("length_class")
+
+
 def _reason(row: Column, band: Column) -> Column:
     return (
         F.when(row["base_failed"], "base")

@@ -27,8 +27,8 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 # A stem is a word's first bytes. It lets the model recognise forms that it has not seen.
 _STEM_BYTES = (4, 6)
 
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANCE = 10.83
+# The G statistic that chance exceeds once in a hundred times.
+_SIGNIFICANCE = 6.63
 
 
 @dataclass(frozen=True)
