@@ -71,7 +71,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
-    """Make a join with exploded rows shuffle. Spark estimates their size as before the explode."""
+    """Make a join shuffle whose side Spark underestimates, such as exploded rows or compressed lists."""
     return side.hint("merge")
 
 
@@ -98,13 +98,15 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_small(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_small(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, collected_from: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a narrow side that is expected to be small, such as one row per partition.
 
     The side is counted first. It is broadcast if it is as small as expected, and joined with
-    salting otherwise.
+    salting otherwise. For a side of lists, the rows that they were ``collected_from`` are counted.
     """
-    if _fits_broadcast(side):
+    if _fits_broadcast(side if collected_from is None else collected_from):
         return rows.join(F.broadcast(side), list(keys), how)
     return join_salted(rows, side, keys, how)
 
@@ -115,6 +117,11 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     The others are dropped as they are scanned, so a batch never shuffles a whole table. The test
     is a Bloom filter of fixed size: a huge batch makes it less sharp, not larger.
     """
+    return split_by(rows, batch, key)[0]
+
+
+def split_by(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed_to`` gives, and the others, whose key is surely not in the batch."""
     digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     bits = F.lit(0)
@@ -122,9 +129,9 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         # A shift of a 64-bit number uses the low six bits of its distance.
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).cast("int"))
         bits = bits.bitwiseOR(bit)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), may_occur, "left_semi")
+    words = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_occur = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return rows.join(words, may_occur, "left_semi"), rows.join(words, may_occur, "left_anti")
 
 
 def _fits_broadcast(side: DataFrame) -> bool:
