@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.skew import never_broadcast
+
 # The characters that separate words: space, and tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -53,7 +55,7 @@ def with_findings(
     name = _free_name(docs)
     packed = findings.select(F.col(findings.columns[0]).alias(f"{name}_key"), F.struct("*").alias(name))
     matches = (F.col("doc_id") if key is None else key) == F.col(f"{name}_key")
-    return with_fields(docs.join(packed, matches, "left"), fields(F.col(name))).drop(*packed.columns)
+    return with_fields(docs.join(never_broadcast(packed), matches, "left"), fields(F.col(name))).drop(*packed.columns)
 
 
 def unpacked(rows: DataFrame, packed: str, fields: Column) -> DataFrame:

@@ -63,7 +63,10 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray, width: int, training: Training) -> "FactorizationMachine":
-        """Minimise the log loss, with an L1 penalty on weights and an L2 penalty on vectors, by Adam."""
+        """Minimise the log loss, with an L1 penalty on weights and an L2 penalty on vectors, by Adam.
+
+        The bias is kept at or below the base rate, so a row is never suspect for what it lacks.
+        """
 
         def unpack(flat: np.ndarray) -> "FactorizationMachine":
             return cls(float(flat[0]), flat[1 : width + 1], flat[width + 1 :].reshape(training.rank, width))
@@ -78,6 +81,7 @@ class FactorizationMachine:
             square += 0.01 * (gradient**2 - square)
             rate = training.learning_rate * (1 - step / training.steps)
             flat -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            flat[0] = min(flat[0], np.log(odds))
         return unpack(flat)
 
     def _gradient(self, features: Features, labels: np.ndarray, training: Training) -> np.ndarray:

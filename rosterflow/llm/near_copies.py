@@ -20,7 +20,7 @@ from rosterflow.llm import arrays
 from rosterflow.llm.documents import identified
 from rosterflow.llm.metric_join import JoinSettings, join_regions
 from rosterflow.operators.components import connected_components
-from rosterflow.operators.skew import join_salted, join_small, narrowed_to
+from rosterflow.operators.skew import join_salted, join_small, narrowed_to, never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
 
 
@@ -49,9 +49,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, settings: JoinSett
             elements = arrays.as_lists(*_shingle_sets(batch["text"], shingle_words))
             yield batch.drop_columns("text").append_column("elements", elements)
 
+    candidates = _first_regions(sketches, sets, settings.threshold).join(sets.drop("digest"), "doc_id")
     members = materialize(
-        _first_regions(sketches, sets, settings.threshold)
-        .join(sets.drop("digest"), "doc_id")
+        never_broadcast(candidates)
         .join(texts, "doc_id")
         .mapInArrow(with_elements, "doc_id LONG, regions ARRAY<LONG>, size LONG, copies LONG, elements ARRAY<LONG>")
     )

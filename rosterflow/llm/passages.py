@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from rosterflow.llm import arrays, spans
 from rosterflow.llm.chaining import Match, align, chains
 from rosterflow.llm.documents import identified, with_findings
-from rosterflow.operators.skew import join_salted, narrowed_to
+from rosterflow.operators.skew import join_salted, narrowed_to, never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
 
 _SEEDS = "seed LONG, doc_id LONG, start LONG, is_first BOOLEAN"
@@ -155,7 +155,8 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
 def _with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """The texts that have word ranges, each once, with its distinct ranges in ``lows`` and ``highs``."""
     listed = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges"))
-    return texts.join(listed.selectExpr("doc_id", "ranges.low AS lows", "ranges.high AS highs"), "doc_id")
+    listed = listed.selectExpr("doc_id", "ranges.low AS lows", "ranges.high AS highs")
+    return texts.join(never_broadcast(listed), "doc_id")
 
 
 def _word_ranges(batch: pa.RecordBatch, words: arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

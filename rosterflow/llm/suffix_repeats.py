@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays, spans
 from rosterflow.llm.documents import identified, with_findings
-from rosterflow.operators.skew import join_salted, join_small
+from rosterflow.operators.skew import join_salted, join_small, never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
 
 # ``lead`` is the place of the minimizer in the piece's first window.
@@ -136,7 +136,7 @@ def _shared_pieces(texts: DataFrame, length: int) -> DataFrame:
     wanted = materialize(
         join_salted(keys, shared, ["key"], "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     )
-    return texts.join(wanted, "doc_id").mapInArrow(cut_pieces, _PIECES)
+    return texts.join(never_broadcast(wanted), "doc_id").mapInArrow(cut_pieces, _PIECES)
 
 
 def _repeats(pieces: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
