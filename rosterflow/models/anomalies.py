@@ -14,6 +14,8 @@ from rosterflow.schemas import POSITION, PROFILE_FIELDS
 from rosterflow.scratch import materialize
 
 _BINS = 2**12
+_SPREADS = 6
+_LEAST_BITS = 2.0
 
 # Letters and digits of any script. What they leave of a text is its punctuation and symbols.
 _WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
@@ -49,11 +51,19 @@ def score_messages(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unusual_messages(deliveries: DataFrame, top: int = 1000) -> DataFrame:
-    """The ``top`` highest-scoring messages, with their rank from 1."""
-    order = [F.desc("score"), *POSITION]
-    highest = score_messages(deliveries).orderBy(*order).limit(top)
-    return highest.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+def unusual_messages(deliveries: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Every message with its score, highest first, and ``is_unusual`` if that exceeds the threshold.
+
+    By default the threshold lies six times as far above the median score as the lower quartile
+    lies below it, and at least two bits. Only the ordinary half of the messages shapes it, so a
+    writer that floods the topic hides neither itself nor others.
+    """
+    scored = materialize(score_messages(deliveries))
+    if threshold is None:
+        counts = scored.groupBy(F.round("score", 2).alias("score")).count()
+        quartile, median = (F.percentile("score", share, F.col("count")) for share in (0.25, 0.5))
+        threshold = counts.select(median + F.greatest(_SPREADS * (median - quartile), F.lit(_LEAST_BITS))).scalar()
+    return scored.withColumn("is_unusual", F.col("score") > threshold).orderBy(F.desc("score"), *POSITION)
 
 
 def _traits() -> dict[str, tuple[str, str]]:

@@ -1,23 +1,19 @@
 """Which country is a user in? Naive Bayes over the look of names, postcode and phone.
 
-Training is one aggregation and prediction needs no shuffle. The model's size is fixed by the
-number of hashed clues and of countries, whatever the number of users.
+The model is a table of counts per clue and country. It stays distributed, so every country that
+occurs in training is learned, however many there are. Users with equal clues are scored once.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.addresses import country_of
 from rosterflow.functions.text import pattern
+from rosterflow.operators.skew import join_salted, join_small
+from rosterflow.scratch import materialize
 
-_CLUE_BUCKETS = 2**14
 _SMOOTHING = 0.01
 
-# More than the world has. Rarer labels are the ends of free-form addresses, and are not learned.
-_MOST_COUNTRIES = 300
-
 
 def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFrame:
     """Each id with the country of its address, and the country predicted without the address.
@@ -27,18 +23,38 @@ def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFram
     """
     held_out = F.isnull("country") | F.substring("id", -1, 1).isin(*held_out_endings)
     rows = users.select("id", country_of("address").alias("country"), _clues().alias("clues"))
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS)
-    rows = hashing.transform(rows.withColumn("held_out", held_out))
+    rows = materialize(rows.withColumn("held_out", held_out))
     training = rows.where("NOT held_out")
-    commonest = training.groupBy("country").count().orderBy(F.desc("count"), "country")
-    countries = [row.country for row in commonest.take(_MOST_COUNTRIES)]
-    predicted = F.lit(None).cast("string")
-    if countries:
-        label = (F.array_position(F.lit(countries), F.col("country")) - 1).cast("double")
-        examples = training.select("features", label.alias("label")).where("label >= 0")
-        rows = NaiveBayes(smoothing=_SMOOTHING).fit(examples).transform(rows)
-        predicted = F.lit(countries)[F.col("prediction").cast("int")]
-    return rows.select("id", "country", "held_out", predicted.alias("predicted_country"))
+    counts = materialize(training.select(F.explode("clues").alias("clue"), "country").groupBy("clue", "country").count())
+    countries = materialize(
+        training.groupBy("country").agg(F.count("*").alias("users"), F.sum(F.size("clues")).alias("all_clues"))
+    )
+    commonest = countries.select(F.max_by("country", F.struct("users", "country"))).scalar()
+    predictions = _predictions(rows.select("clues").distinct(), counts, countries)
+    return join_salted(rows, predictions, ["clues"], "left").select(
+        "id", "country", "held_out", F.coalesce("predicted", commonest).alias("predicted_country")
+    )
+
+
+def _predictions(cases: DataFrame, counts: DataFrame, countries: DataFrame) -> DataFrame:
+    """For each list of ``clues``, the likeliest of the countries in which one of them was seen."""
+
+    def in_millionths(logarithm: Column) -> Column:
+        """Whole numbers add up alike in any order, so ties fall the same way in every run."""
+        return F.round(logarithm * 1e6).cast("long")
+
+    clues = cases.select("clues", F.explode("clues").alias("clue"))
+    evidence = (
+        join_small(clues, counts, ["clue"], "inner")
+        .groupBy("clues", "country")
+        .agg(F.sum(in_millionths(F.log1p(F.col("count") / _SMOOTHING))).alias("evidence"))
+    )
+    kinds = counts.select(F.count_distinct("clue")).scalar()
+    if_unseen = F.log("users") - F.size("clues") * F.log(F.col("all_clues") / _SMOOTHING + kinds)
+    scored = join_small(evidence, countries, ["country"], "inner").withColumn(
+        "score", in_millionths(if_unseen) + F.col("evidence")
+    )
+    return scored.groupBy("clues").agg(F.max_by("country", F.struct("score", "country")).alias("predicted"))
 
 
 def _clues() -> Column:

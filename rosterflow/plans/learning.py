@@ -17,6 +17,6 @@ def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.infer_countries(Feed(spark, data_dir).stored_users())
 
 
-def detect_unusual_messages(spark: SparkSession, data_dir: str, top: int = 1000) -> DataFrame:
-    """Learn what messages normally look like, and rank the most unusual ones."""
-    return anomalies.unusual_messages(Feed(spark, data_dir).topic().read(), top).drop("topic")
+def detect_unusual_messages(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """Learn what messages normally look like, rank all of them, and mark the unusual ones."""
+    return anomalies.unusual_messages(Feed(spark, data_dir).topic().read(), threshold).drop("topic")

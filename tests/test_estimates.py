@@ -173,7 +173,23 @@ def test_odd_messages_rank_above_ordinary_ones(spark):
         b"\x00\xff",
     ]
     rows = [message(offset, value) for offset, value in enumerate(odd + ordinary)]
-    ranked = dicts(unusual_messages(frame(spark, schemas.MESSAGES, rows + rows[:3]), top=8).orderBy("rank"))
-    assert [row["rank"] for row in ranked] == list(range(1, 9))
+    ranked = dicts(unusual_messages(frame(spark, schemas.MESSAGES, rows + rows[:3])))
+    assert [row["is_unusual"] for row in ranked] == [True] * 5 + [False] * 500
     assert {row["msg_offset"] for row in ranked[:5]} == set(range(5))
     assert next(row["rarest_trait"] for row in ranked if row["msg_offset"] == 3) == "keys"
+
+
+def test_a_flood_of_odd_messages_is_flagged_whole_and_hides_no_other(spark):
+    # Abusive values, made up for the test.
+    odd = [profile(first_name=f"<script>alert({n})</script>") for n in range(1500)] + [profile(is_admin=True)]
+    ordinary = [profile(username=f"user{n}") for n in range(1000, 6000)]
+    rows = frame(spark, schemas.MESSAGES, [message(offset, value) for offset, value in enumerate(odd + ordinary)])
+    flagged = unusual_messages(rows).where("is_unusual")
+    assert {row.msg_offset for row in flagged.collect()} == set(range(1501))
+
+
+def test_every_country_is_learned_however_many_there_are(spark):
+    users = [user(n, address=f"x, Land {n // 10}", last_name=f"Family {n // 10}") for n in range(4000)]
+    held_out = infer_countries(frame(spark, schemas.STORED_USERS, users)).where("held_out").collect()
+    assert len({row.country for row in held_out}) == 400
+    assert all(row.predicted_country == row.country for row in held_out)
