@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from rosterflow.operators.skew import join_small
 from rosterflow.scratch import materialize
 
-# A bin spans 2**20 integers, which for microseconds is about a second.
-_BIN_BITS = 20
-
 
 def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int], bin_bits: int = 20
 ) -> DataFrame:
     """Per group: ``count``, and under each name of ``percents`` that nearest-rank percentile.
 
     ``value`` is a non-null integer. A histogram tells which bin holds each wanted rank, and
-    only the distinct values of those bins are sorted.
+    only the distinct values of those bins are sorted. A bin spans ``2**bin_bits`` integers,
+    by default about a second of microseconds.
     """
     binned = materialize(rows.select(*groups, value))
-    binned = binned.withColumn("bin", F.shiftright(value, _BIN_BITS))
+    binned = binned.withColumn("bin", F.shiftright(value, bin_bits))
     group = Window.partitionBy(*groups)
     wanted = materialize(
         binned.groupBy(*groups, "bin")

@@ -72,7 +72,7 @@ def response_times(responses: DataFrame) -> DataFrame:
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "max_ms": 100}
     answered = responses.where(F.isnotnull("elapsed_ms"))
-    durations = exact_percentiles(answered, ["run_id"], "elapsed_ms", percents)
+    durations = exact_percentiles(answered, ["run_id"], "elapsed_ms", percents, bin_bits=4)
     return requests.join(durations.drop("count"), "run_id", "left")
 
 
