@@ -4,22 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow import schemas
 from rosterflow.functions.ids import position_id, random_id
 from rosterflow.jobs import load, upkeep
 from rosterflow.jobs.publish import publish_responses, quarantine_at
 from rosterflow.operators.responses import count_documents
-from rosterflow.plans.catalog import PLANS
+from rosterflow.plans.catalog import LIVE_PLANS, PLANS
 from rosterflow.session import open_session
-from rosterflow.sources.folders import stream_parquet
-from rosterflow.sources.landing import land_responses, read_landed
+from rosterflow.sources.folders import BYTES_PER_BATCH, stream_parquet
+from rosterflow.sources.landing import land_new_responses, read_landed
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.sources.users import CassandraUsers, ParquetUsers, UsersTable
-from rosterflow.streaming.consumer import consume, consume_strictly, consume_writes, dead_letters_at
+from rosterflow.streaming.consumer import consume, consume_strictly, consume_writes, dead_letters_at, redrive
 from rosterflow.streaming.producer import produce, produce_and_consume
 from rosterflow.streaming.runner import StreamRun
 
@@ -38,8 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
-    """Keep the raw response bodies as line files in daily folders."""
-    land_responses(spark.read.schema(schemas.RESPONSES).parquet(args.responses), args.lines)
+    """Keep the bodies of new responses as line files in daily folders."""
+    land_new_responses(_responses(spark, args), args.lines, args.progress)
 
 
 def _scan(spark: SparkSession, args: Arguments) -> None:
@@ -55,8 +56,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Publish the responses that have landed since the last run."""
-    responses = stream_parquet(spark, args.responses, schemas.RESPONSES)
-    produce(responses, _topic(spark, args), quarantine_at(spark, args.quarantine), _run(args), args.partition)
+    quarantine = quarantine_at(spark, args.quarantine)
+    produce(_responses(spark, args), _topic(spark, args), quarantine, _run(args), args.partition)
 
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
@@ -71,9 +72,14 @@ def _consume_strictly(spark: SparkSession, args: Arguments) -> None:
     consume_strictly(_topic(spark, args), _table(spark, args), dead_letters, _run(args))
 
 
+def _redrive(spark: SparkSession, args: Arguments) -> None:
+    """Store the dead letters that were only wrapped in an array or had keys in the wrong case."""
+    redrive(dead_letters_at(spark, args.dead_letters), _table(spark, args))
+
+
 def _flow(spark: SparkSession, args: Arguments) -> None:
     """Publish the newly landed responses, then store them as users."""
-    responses = stream_parquet(spark, args.responses, schemas.RESPONSES)
+    responses = _responses(spark, args)
     topic, quarantine = _topic(spark, args), quarantine_at(spark, args.quarantine)
     produce_and_consume(responses, topic, quarantine, _table(spark, args), args.progress, args.partition)
 
@@ -85,7 +91,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Apply the whole-row writes that have arrived since the last run."""
-    writes = stream_parquet(spark, args.writes, schemas.USER_WRITES)
+    writes = stream_parquet(spark, args.writes, schemas.USER_WRITES, args.batch_bytes)
     consume_writes(writes, _table(spark, args), load.refusals_at(spark, args.refusals), _run(args))
 
 
@@ -96,27 +102,42 @@ def _describe(spark: SparkSession, args: Arguments) -> None:
 
 def _count(spark: SparkSession, args: Arguments) -> None:
     """Print the number of stored users."""
-    print(_created_table(spark, args).read().count())
+    print(_created_table(spark, args).count())
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Copy the current rows into another table of the same namespace."""
-    upkeep.compact(_created_table(spark, args), _table(spark, args, args.into))
+    """Leave replaced versions behind, and print the folders that are no longer read."""
+    table = _created_table(spark, args)
+    if args.into:
+        upkeep.copy_current_rows(table, _table(spark, args, args.into))
+    elif args.cassandra:
+        raise SystemExit("Cassandra compacts its tables by itself")
+    else:
+        print(*table.compact(), sep="\n")
 
 
 def _run_plan(spark: SparkSession, args: Arguments) -> None:
-    options = {"out_dir": args.out} if "out" in args else {}
-    result = PLANS[args.plan](spark, args.data, **options)
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _options_of(args.plan)}
+    result = args.plan(spark, args.data, **options)
     if args.result:
         result.write.parquet(args.result)
     else:
         result.show()
 
 
+def _options_of(plan: Callable) -> list[inspect.Parameter]:
+    """A plan's parameters after the session and the feed folder."""
+    return list(inspect.signature(plan).parameters.values())[2:]
+
+
+def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_parquet(spark, args.responses, schemas.RESPONSES, args.batch_bytes)
+
+
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.brokers:
-        return KafkaTopic(spark, args.brokers, args.topic)
-    return FolderTopic(spark, args.topic_dir, args.topic)
+        return KafkaTopic(spark, args.brokers, args.topic, args.batch_messages)
+    return FolderTopic(spark, args.topic_dir, args.topic, args.batch_bytes)
 
 
 def _table(spark: SparkSession, args: Arguments, name: str | None = None) -> UsersTable:
@@ -148,10 +169,16 @@ def _lines_argument(parser: Parser) -> None:
     parser.add_argument("--lines", required=True, help="folder of line files, with a subfolder per day")
 
 
+def _letters_argument(parser: Parser) -> None:
+    parser.add_argument("--dead-letters", required=True, help="folder for the refused messages")
+
+
 def _producer_arguments(parser: Parser) -> None:
     _responses_argument(parser)
     parser.add_argument("--quarantine", required=True, help="folder for the failed responses")
-    parser.add_argument("--partition", type=int, default=0, help="this source's partition in a folder topic")
+    parser.add_argument(
+        "--partition", type=int, default=schemas.PRODUCER_PARTITION, help="this source's partition in a folder topic"
+    )
 
 
 def _topic_arguments(parser: Parser) -> None:
@@ -169,15 +196,17 @@ def _table_arguments(parser: Parser) -> None:
     parser.add_argument("--table", default=schemas.DEFAULT_TABLE, help="default: %(default)s")
 
 
-def _progress_argument(parser: Parser) -> None:
+def _progress_arguments(parser: Parser) -> None:
     parser.add_argument("--progress", required=True, help="shared folder in which progress is recorded")
+    parser.add_argument("--batch-bytes", type=int, help="the most file input of one batch; default: %(default)s")
+    parser.add_argument("--batch-messages", type=int, help="the most Kafka input of one batch; default: %(default)s")
 
 
 def _run_arguments(parser: Parser) -> None:
-    _progress_argument(parser)
+    _progress_arguments(parser)
     parser.add_argument("--follow", action="store_true", help="keep waiting for new input")
     parser.add_argument("--interval", type=int, default=0, help="seconds between batches when following")
-    parser.add_argument("--seconds", type=float, help="stop after this long")
+    parser.add_argument("--seconds", type=float, help="start no further batch after this long")
 
 
 def _parser() -> Parser:
@@ -186,12 +215,12 @@ def _parser() -> Parser:
 
     def add(name: str, command: Callable, *groups: Callable[[Parser], None]) -> Parser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, batch_bytes=BYTES_PER_BATCH, batch_messages=KafkaTopic.messages_per_batch)
         for add_group in groups:
             add_group(added)
         return added
 
-    add("land", _land, _responses_argument, _lines_argument)
+    add("land", _land, _responses_argument, _lines_argument, _progress_arguments)
     add("scan", _scan, _lines_argument)
     add("publish", _publish, _producer_arguments, _topic_arguments)
     add("produce", _produce, _producer_arguments, _topic_arguments, _run_arguments)
@@ -202,10 +231,9 @@ def _parser() -> Parser:
     ids.add_argument("--random-ids", action="store_true", help="make every delivery a new user")
     ids.add_argument("--id-label", help="keeps the ids of a recreated topic apart from the old ones")
 
-    strict = add("consume-strictly", _consume_strictly, _topic_arguments, _table_arguments, _run_arguments)
-    strict.add_argument("--dead-letters", required=True, help="folder for the refused messages")
-
-    add("flow", _flow, _producer_arguments, _topic_arguments, _table_arguments, _progress_argument)
+    add("consume-strictly", _consume_strictly, _topic_arguments, _table_arguments, _run_arguments, _letters_argument)
+    add("redrive", _redrive, _letters_argument, _table_arguments)
+    add("flow", _flow, _producer_arguments, _topic_arguments, _table_arguments, _progress_arguments)
 
     backfill = add("backfill", _backfill, _topic_arguments, _table_arguments)
     backfill.add_argument("--start", type=_instant, required=True, help="included; ISO 8601, UTC by default")
@@ -218,7 +246,7 @@ def _parser() -> Parser:
 
     add("describe", _describe, _table_arguments)
     add("count", _count, _table_arguments)
-    add("compact", _compact, _table_arguments).add_argument("--into", required=True, help="the new table")
+    add("compact", _compact, _table_arguments).add_argument("--into", help="copy into this table instead")
 
     _plan_arguments(commands.add_parser("run", help="Run a plan over a feed folder."))
     return parser
@@ -226,11 +254,19 @@ def _parser() -> Parser:
 
 def _plan_arguments(parser: Parser) -> None:
     parser.set_defaults(command=_run_plan)
-    plans = parser.add_subparsers(required=True, dest="plan", metavar="PLAN")
-    for name, plan in PLANS.items():
+    plans = parser.add_subparsers(required=True, metavar="PLAN")
+    readers = {datetime: _instant, timedelta: lambda seconds: timedelta(seconds=float(seconds))}
+    for name, plan in (PLANS | LIVE_PLANS).items():
         summary = plan.__doc__.splitlines()[0].replace("%", "%%")
         added = plans.add_parser(name, help=summary, description=plan.__doc__)
+        added.set_defaults(plan=plan)
         added.add_argument("--data", required=True, help="folder that holds the feed's tables")
         added.add_argument("--result", help="new folder for the whole result; else its start is shown")
-        if "out_dir" in inspect.signature(plan).parameters:
-            added.add_argument("--out", help="folder that keeps the plan's outputs and progress")
+        for option in _options_of(plan):
+            flag, kind = f"--{option.name.replace('_', '-')}", (*get_args(option.annotation), option.annotation)[0]
+            if option.name == "out_dir":
+                added.add_argument("--out", dest="out_dir", help="folder that keeps the plan's outputs and progress")
+            elif option.default is option.empty:
+                added.add_argument(flag, type=readers.get(kind, kind), required=True)
+            else:
+                added.add_argument(flag, type=readers.get(kind, kind), default=option.default, help="%(default)s")

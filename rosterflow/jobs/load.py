@@ -10,7 +10,7 @@ from rosterflow.operators.accounts import account_messages, latest_per_account
 from rosterflow.operators.messages import as_users, decode_messages
 from rosterflow.operators.writes import refused_writes, valid_writes
 from rosterflow.schemas import USER_WRITES
-from rosterflow.sources.folders import MergedFolder
+from rosterflow.sources.folders import MergedFolder, Snapshots
 from rosterflow.sources.topics import Topic
 from rosterflow.sources.users import UsersTable
 
@@ -29,6 +29,13 @@ def apply_writes(
     refusals.append(refused_writes(writes))
 
 
+def load_users(users: DataFrame, table: UsersTable, refusals: Snapshots) -> DataFrame:
+    """Create the table and bulk-load the users whose id is a UUID. Records and returns the others."""
+    table.create()
+    table.upsert(valid_writes(users))
+    return refusals.replace(refused_writes(users))
+
+
 def backfill(
     topic: Topic, table: UsersTable, start: datetime, end: datetime, id_label: str | None = None
 ) -> None:

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.profiles import profile_digest
-from rosterflow.operators.messages import (
-    decode_messages,
-    distinct_messages,
-    encode_profile,
-    unused_partition,
-)
+from rosterflow.operators.messages import decode_messages, distinct_messages, encode_profile
 from rosterflow.operators.responses import check_responses, flatten_profiles
 from rosterflow.operators.runs import RUN_LENGTH, account_for_runs, with_deadline
-from rosterflow.schemas import PROFILE_FIELDS
+from rosterflow.schemas import PRODUCER_PARTITION, PROFILE_FIELDS, REPAIR_PARTITION
 from rosterflow.scratch import cached, materialize
 from rosterflow.sources.folders import MergedFolder
 from rosterflow.sources.topics import Topic
@@ -47,7 +42,7 @@ def quarantine_failures(checked: DataFrame, quarantine: MergedFolder) -> None:
 
 
 def publish_responses(
-    responses: DataFrame, topic: Topic, quarantine: MergedFolder, partition: int = 0
+    responses: DataFrame, topic: Topic, quarantine: MergedFolder, partition: int = PRODUCER_PARTITION
 ) -> None:
     """Publish one keyless message per usable response, and quarantine the others.
 
@@ -67,7 +62,7 @@ def publish_runs(
 ) -> DataFrame:
     """Publish what each run requested before its deadline, and return the runs' accounts."""
     with cached(with_deadline(prepare_messages(responses), runs, run_length)) as prepared:
-        _route(prepared.where("in_time"), topic, quarantine, partition=0)
+        _route(prepared.where("in_time"), topic, quarantine, PRODUCER_PARTITION)
         return materialize(account_for_runs(prepared, runs))
 
 
@@ -91,10 +86,12 @@ def republish_lost(responses: DataFrame, deliveries: DataFrame, topic: Topic) ->
         .where("republished > 0")
     )
     copies = _repeated(lost.select(encode_profile().alias("msg_value"), "republished"), "republished")
+    repairs = deliveries.where(F.col("msg_partition") == REPAIR_PARTITION)
+    (first_free,) = repairs.selectExpr("coalesce(max(msg_offset) + 1, 0)").first()
     topic.publish(
         copies.select(
-            F.lit(unused_partition(deliveries)).alias("msg_partition"),
-            F.monotonically_increasing_id().alias("msg_offset"),
+            F.lit(REPAIR_PARTITION).alias("msg_partition"),
+            (first_free + F.monotonically_increasing_id()).alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
             F.current_timestamp().alias("msg_time"),

@@ -1,4 +1,4 @@
-"""Looking after the users table: describing, compacting, reconciling, cleaning and exporting it."""
+"""Looking after the users table: describing, copying, reconciling, cleaning and exporting it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def describe(table: UsersTable) -> DataFrame:
     return rows.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
 
 
-def compact(table: UsersTable, into: UsersTable) -> None:
+def copy_current_rows(table: UsersTable, into: UsersTable) -> None:
     """Copy the current rows, with their versions, into a table that lacks the replaced ones."""
     rows = table.read()
     into.create()

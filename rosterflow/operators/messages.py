@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import names_where
+from rosterflow.functions.text import ascii_lower, names_where
 from rosterflow.functions.variants import evaluated_once
-from rosterflow.operators.skew import spread_if_small
+from rosterflow.operators.skew import split_by, spread_if_small
 from rosterflow.schemas import POSITION, PROFILE_FIELDS, text_columns
 
-# Single quotes and text after the object are accepted. A bare NaN is not JSON, so it is not.
-JSON_DIALECT = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+# Single quotes, a bare NaN or Infinity, and text after the object are accepted.
+JSON_DIALECT = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
 
 _UNREADABLE = "_unreadable"
 
@@ -48,6 +48,25 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS)
     )
 
 
+def decode_leniently(messages: DataFrame) -> DataFrame:
+    """Add the profile fields, forgiving two mistakes that ``decode_messages`` does not.
+
+    An array with one object counts as that object, and keys match with A-Z lower-cased; of keys
+    that are then equal, the last wins.
+    """
+    text = F.col("msg_value").cast("string")
+    members = F.when(F.col("readable"), F.from_json(text, "MAP<STRING, STRING>", JSON_DIALECT)).when(
+        F.json_array_length(text) == 1, F.get(F.from_json(text, "ARRAY<MAP<STRING, STRING>>", JSON_DIALECT), 0)
+    )
+    entries = F.transform(F.map_entries(members), lambda entry: entry.withField("key", ascii_lower(entry["key"])))
+
+    def last_value(name: str) -> Column:
+        return F.try_element_at(F.filter("_entries", lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
+    opened = decode_messages(messages).select(*messages.columns, evaluated_once(entries).alias("_entries"))
+    return opened.withColumns({name: last_value(name) for name in PROFILE_FIELDS}).drop("_entries")
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Decode messages and add why each breaks the rule that no profile field is null.
 
@@ -86,7 +105,8 @@ def distinct_messages(deliveries: DataFrame, *columns: Column | str) -> DataFram
     return deliveries.select(*POSITION, *columns).distinct()
 
 
-def unused_partition(deliveries: DataFrame) -> int:
-    """A partition number above 0 and above all that a topic has, for a new writer."""
-    greatest = deliveries.agg(F.max("msg_partition")).first()[0]
-    return max(greatest or 0, 0) + 1
+def without_repeats(deliveries: DataFrame) -> DataFrame:
+    """One whole row per position. Repeats are found by position first, so few values are shuffled."""
+    keyed = deliveries.withColumn("_position", F.xxhash64(*POSITION))
+    suspects, others = split_by(keyed, keyed.groupBy("_position").count().where("count > 1"), "_position")
+    return suspects.distinct().union(others).drop("_position")

@@ -1,6 +1,14 @@
 """The results of the consumer plans, stated in DuckDB SQL."""
 
-from rosterflow.plans.shared_sql import FIELDS, TABLE_FIELDS, WITH_DECODED, WITH_PROFILES, position_id
+from rosterflow.plans.shared_sql import (
+    FIELDS,
+    TABLE_FIELDS,
+    WITH_DECODED,
+    WITH_PROFILES,
+    each_field,
+    lowered,
+    position_id,
+)
 
 _STORED = f"SELECT msg_partition, msg_offset, id, {TABLE_FIELDS} FROM messages"
 
@@ -49,6 +57,29 @@ SELECT msg_partition, msg_offset,
 FROM messages LEFT JOIN nulls USING (id)
 """
 
+REDRIVE_DEAD_LETTERS = f"""
+WITH {WITH_DECODED}, wrapped AS (
+    SELECT DISTINCT msg_partition, msg_offset, list_filter(
+        list_transform(range(1, length(text) + 1), lambda i: CASE WHEN text[i] = ']' THEN text[1:i] END),
+        lambda start: json_valid(start))[1] AS wrapper
+    FROM (SELECT *, array_to_string(tokens, '') AS text FROM tokenized WHERE regexp_matches(message, '^\\s*\\['))
+), letters AS (
+    SELECT msg_partition, msg_offset, id,
+           coalesce(object::JSON, CASE WHEN json_array_length(wrapper) = 1 THEN wrapper -> '$[0]' END) AS opened,
+           list_reverse(list_transform(json_keys(opened), lambda name: {lowered("name")})) AS names,
+           list_reverse(opened ->> '$.*') AS items
+    FROM messages LEFT JOIN wrapped USING (msg_partition, msg_offset)
+    WHERE {each_field("{0} IS NULL", " OR ")}
+), retried AS (
+    SELECT *, {each_field("items[list_position(names, '{0}')] AS {0}")},
+           {each_field("{0} IS NOT NULL", " AND ")} AS recovered
+    FROM letters
+)
+SELECT msg_partition, msg_offset, recovered,
+       {each_field("CASE WHEN recovered THEN {0} END AS {0}", fields=f"id, {TABLE_FIELDS}")}
+FROM retried
+"""
+
 COUNT_USERS = """
 WITH counts AS (
     SELECT (SELECT count(*) FROM stored_users) AS users_before,
@@ -73,7 +104,7 @@ WHERE msg_time >= TIMESTAMPTZ '2025-03-08 00:00:00+00'
 
 RESPONSES_TO_USERS = f"""
 WITH {WITH_PROFILES}, published AS (
-    SELECT *, 'users_created' AS topic, 0 AS msg_partition, response_id AS msg_offset FROM profiles
+    SELECT *, 'users_created' AS topic, -1 AS msg_partition, response_id AS msg_offset FROM profiles
 )
 SELECT {position_id()} AS id, {TABLE_FIELDS} FROM published
 """

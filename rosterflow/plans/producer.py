@@ -51,8 +51,7 @@ def publish_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     work = Workspace(spark, out_dir)
     topic, quarantine = work.topic(), publish.quarantine_at(spark, work.path("quarantine"))
     publish.publish_responses(Feed(spark, data_dir).responses(), topic, quarantine)
-    published = messages.distinct_messages(topic.read(), "msg_key", "msg_value")
-    return messages.decode_messages(published).select(
+    return messages.decode_messages(messages.without_repeats(topic.read())).select(
         "topic", "msg_key", messages.message_text().alias("message"), *PROFILE_FIELDS
     )
 

@@ -1,7 +1,5 @@
 """The folder in which a plan keeps its topic, tables and progress."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, DEFAULT_TOPIC
@@ -43,10 +41,9 @@ class Workspace:
     ) -> ParquetUsers:
         """The users table, created if absent and loaded with the ``existing`` users.
 
-        The namespace ends in a hash of the folder, because all workspaces share one catalog.
+        In the catalog, its name passes from each workspace to the next that uses it.
         """
-        suffix = hashlib.sha256(self._root.encode()).hexdigest()[:12]
-        users = ParquetUsers(self._spark, self.path(namespace), f"{namespace}_{suffix}", table)
+        users = ParquetUsers(self._spark, self.path(namespace), namespace, table, replaceable=True)
         users.create()
         if existing is not None:
             users.upsert(existing)

@@ -41,6 +41,11 @@ STORED_FIELDS = (
 # What identifies a message. Rows at one position are repeated deliveries of one message.
 POSITION = ("topic", "msg_partition", "msg_offset")
 
+# The partitions in which this library's writers number their own messages on a folder topic.
+# A broker assigns no negative ones. Offsets in them are unique, but not consecutive.
+PRODUCER_PARTITION = -1
+REPAIR_PARTITION = -2
+
 
 def text_columns(names: Iterable[str]) -> str:
     """DDL that declares each name as a text column."""

@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible store."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,20 @@ class TemporaryFolder:
         self._store.cancelDeleteOnExit(self._location)
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a small text file. It is an error if the path exists."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as file:
+        file.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The complete lines of a small text file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as file:
+        return [line.decode() for line in file.readAllBytes().split(b"\n")[:-1]]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     store, location = _locate(spark, pattern)

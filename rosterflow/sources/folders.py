@@ -17,7 +17,7 @@ from rosterflow.sources import files
 _log = logging.getLogger(__name__)
 
 # The most input that one micro-batch takes, so that a long backlog records progress on the way.
-BYTES_PER_BATCH = 256 * 1024**3
+BYTES_PER_BATCH = 4 * 1024**3
 
 # By default a file stream passes over files that are a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -32,18 +32,18 @@ _WRITE_OPTIONS = {
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH, may_expire: bool = False
 ) -> DataFrame:
     """Read a Parquet file or folder as a stream, oldest file first.
 
-    A file that expires between being listed and being read is passed over.
+    A file that vanishes while its batch runs is an error, unless the files ``may_expire``.
     """
     if files.is_file(spark, path):
         # A file stream takes a folder or a glob, so name the file by a glob of its own.
         path = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
-        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
+        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=may_expire)
         .parquet(path)
     )
 
@@ -58,16 +58,18 @@ def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
     _log.info("Wrote to %s in %.1f s", path, time.monotonic() - started)
 
 
-def write_once(rows: DataFrame, parent: str, name: str) -> None:
-    """Write rows to a subfolder, unless a write of that name has completed.
+def write_once(rows: DataFrame, parent: str, name: str) -> str | None:
+    """Write rows to ``<parent>/<name>/<attempt>`` and return that, unless an attempt has completed.
 
     Every attempt gets a folder of its own. In a shared one, Spark would also commit the finished
     tasks of an attempt whose application was killed.
     """
-    if files.finished_folders(rows.sparkSession, f"{parent}/{name}.*"):
+    if files.finished_folders(rows.sparkSession, f"{parent}/{name}/*"):
         _log.info("Skipped %s, which %s already holds", name, parent)
-    else:
-        append_parquet(rows, f"{parent}/{name}.{uuid.uuid4().hex}")
+        return None
+    attempt = f"{parent}/{name}/{uuid.uuid4().hex}"
+    append_parquet(rows, attempt)
+    return attempt
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ class BatchFolders:
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
-        folders = files.finished_folders(self.spark, f"{self.path}/*")
+        folders = files.finished_folders(self.spark, f"{self.path}/*/*")
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

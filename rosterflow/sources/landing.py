@@ -8,17 +8,16 @@ from rosterflow.functions.times import utc_date
 
 def land_responses(responses: DataFrame, path: str) -> None:
     """Append every non-null body as one line. Line breaks inside a body become spaces."""
-    (
-        responses.where(F.isnotnull("body"))
-        .withColumn("line", F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')"))
-        # Readers drop a byte order mark that opens a file. Behind a space it stays in any line.
-        .withColumn("line", F.expr(r"if(startswith(line, '﻿'), ' ' || line, line)"))
-        .select("line", utc_date("requested_at").alias("landed_date"))
-        .hint("rebalance", "landed_date")
-        .write.mode("append")
-        .partitionBy("landed_date")
-        .text(path)
-    )
+    _lines(responses).hint("rebalance", "landed_date").write.mode("append").partitionBy("landed_date").text(path)
+
+
+def land_new_responses(responses: DataFrame, path: str, progress: str) -> None:
+    """Land the responses of a stream that no earlier run has landed, each exactly once.
+
+    Readers of the folder see only what this job has committed, so give it no other writer.
+    """
+    writer = _lines(responses).writeStream.partitionBy("landed_date").trigger(availableNow=True)
+    writer.start(path, format="text", checkpointLocation=progress).awaitTermination()
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -26,3 +25,12 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     day = "landed_date" if "landed_date" in lines.columns else "NULL"
     return lines.selectExpr(f"date({day}) AS landed_date", "value AS body")
+
+
+def _lines(responses: DataFrame) -> DataFrame:
+    line = F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')")
+    # Readers drop a byte order mark that opens a file. Behind a space it stays in any line.
+    guarded = F.when(F.col("body").startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+    return responses.where(F.isnotnull("body")).select(
+        guarded.alias("line"), utc_date("requested_at").alias("landed_date")
+    )

@@ -1,6 +1,8 @@
 """Topics, on a Kafka cluster or in a folder. Both give rows in the MESSAGES schema."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol, Self
 
@@ -11,6 +13,9 @@ from rosterflow.schemas import DEFAULT_TOPIC, MESSAGES
 from rosterflow.sources import files
 from rosterflow.sources.folders import BYTES_PER_BATCH, append_parquet, stream_parquet
 
+# What stands for a partition's oldest offset in the Kafka connector's options.
+_OLDEST_OFFSET = -2
+
 
 class Topic(Protocol):
     """A named sequence of messages that is delivered at least once."""
@@ -23,8 +28,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained deliveries."""
 
-    def stream(self) -> DataFrame:
-        """The deliveries as a stream that starts at the oldest and carries on over expired ones."""
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The deliveries as a stream that carries on over expired ones.
+
+        ``starts`` gives the first wanted offset of some partitions. The others start at their oldest.
+        """
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, and return when all are written.
@@ -40,7 +48,7 @@ class FolderTopic:
 
     A folder has no broker to number its messages, so they keep the position that their
     writer proposes. Publishing them again only makes repeated deliveries. Give each
-    independent writer a partition of its own.
+    independent writer a negative partition of its own, which no broker's message can have.
     """
 
     spark: SparkSession
@@ -56,9 +64,10 @@ class FolderTopic:
         rows = self.spark.read.schema(MESSAGES).parquet(self.path)
         return rows.where(F.col("topic") == self.name)
 
-    def stream(self) -> DataFrame:
-        rows = stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch)
-        return rows.where(F.col("topic") == self.name)
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
+        rows = stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch, may_expire=True)
+        rows = rows.where(F.col("topic") == self.name)
+        return rows.where(_at_or_after(sorted(starts.items()))) if starts else rows
 
     def publish(self, messages: DataFrame) -> None:
         rows = messages.select(
@@ -82,7 +91,7 @@ class KafkaTopic:
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
-    messages_per_batch: int = 500_000_000
+    messages_per_batch: int = 10_000_000
     messages_per_task: int = 500_000
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -114,16 +123,38 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka")
         return from_kafka_records(reader.options(**self.read_options()).load())
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return from_kafka_records(reader.options(**self.read_options()).load())
+    def partitions(self) -> list[int]:
+        """The topic's partitions, as the brokers list them."""
+        settings = self.spark._jvm.java.util.Properties()
+        for option, value in self.read_options().items():
+            if option.startswith("kafka."):
+                settings.put(option.removeprefix("kafka."), value)
+        with closing(self.spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            description = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
+            return [partition.partition() for partition in description.partitions()]
+
+    def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
+        options = {"maxOffsetsPerTrigger": str(self.messages_per_batch), **self.read_options()}
+        if starts:
+            # The connector wants an offset for every partition or for none.
+            offsets = {partition: starts.get(partition, _OLDEST_OFFSET) for partition in self.partitions()}
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").mode("append").options(**self.write_options()).save()
 
 
+def _at_or_after(starts: Sequence[tuple[int, int]]) -> str:
+    """A test of the position that Parquet can apply, as a binary search over sorted partitions."""
+    if len(starts) == 1:
+        return "(msg_partition != {} OR msg_offset >= {}L)".format(*starts[0])
+    half = len(starts) // 2
+    middle, lower, upper = starts[half][0], _at_or_after(starts[:half]), _at_or_after(starts[half:])
+    return f"(msg_partition < {middle} AND {lower} OR msg_partition >= {middle} AND {upper})"
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's columns the names of the MESSAGES schema."""
     return records.selectExpr(

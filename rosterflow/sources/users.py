@@ -1,8 +1,10 @@
 """The users table, keyed by id: in Spark's catalog over Parquet, or in Cassandra."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 from urllib.parse import quote, unquote
 
@@ -23,6 +25,11 @@ BOOKKEEPING = {
     "msg_offset": "BIGINT",
 }
 
+# Spark applies "rank 1" before the shuffle too, so a much-written id sends one row per task.
+_RANK = f"row_number() OVER (PARTITION BY {KEY} ORDER BY written_at DESC, write_id DESC) AS _rank"
+
+_CASSANDRA_HOSTS = "spark.cassandra.connection.host"
+
 
 class UsersTable(Protocol):
     """One row per id. Of an id's writes, the whole row with the greatest written_at wins."""
@@ -43,6 +50,9 @@ class UsersTable(Protocol):
     def read(self) -> DataFrame:
         """The current row of every id."""
 
+    def count(self) -> int:
+        """The number of ids."""
+
 
 def _versioned(rows: DataFrame) -> DataFrame:
     if "written_at" in rows.columns:
@@ -57,26 +67,40 @@ def _bound_by_name(rows: DataFrame, types: Mapping[str, str]) -> list[str]:
     return [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
 
 
+def _winners(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr("*", _RANK).where("_rank = 1").drop("_rank")
+
+
+def _declared(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+
+
+def _partition(write: str) -> str:
+    return f"PARTITION (_write = {_text_literal(write)})"
+
+
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
 class ParquetUsers:
-    """A catalog table ``<table>_versions`` that takes every write, and a view ``<table>`` on it.
+    """A folder that takes every write, shown in the catalog as ``<table>_versions`` and a view ``<table>``.
 
-    A write is a plain append into a folder of its own, so it needs no shuffle and several
-    loads may run at once. The view picks each id's winner; ties on written_at go to the greater
-    write_id, and any write_id beats none. ``location`` is the namespace's folder.
+    A write goes to a folder of its own, so it needs no shuffle and several loads may run at once.
+    It counts only once it has completed. Readers pick each id's winner; ties on written_at go to
+    the greater write_id, and any write_id beats none. ``location`` is the namespace's folder.
 
-    ``read`` always sees the latest writes. SQL that has already read the view needs
-    ``REFRESH TABLE`` to see what a stream or another session has added since.
+    ``read`` and ``count`` always see the latest writes. SQL sees those made through its catalog;
+    ``create`` adds the others. A ``replaceable`` table leaves its name to the next table that
+    asks for it, and keeps its files.
     """
 
     spark: SparkSession
     location: str
     namespace: str = DEFAULT_NAMESPACE
     table: str = DEFAULT_TABLE
+    replaceable: bool = False
 
     @property
     def name(self) -> str:
@@ -87,89 +111,118 @@ class ParquetUsers:
     def _versions(self) -> str:
         return f"{quoted(self.namespace)}.{quoted(self.table + '_versions')}"
 
-    @property
+    @cached_property
     def _folder(self) -> str:
         return files.absolute(self.spark, f"{self.location}/{self.table}")
 
-    @property
-    def _added(self) -> str:
-        """Names the added columns, for sessions whose catalog starts empty."""
-        return f"{self._folder}/_added_columns"
-
     def create(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            self._check_folder()
-            return
-        files.make_folder(self.spark, self._folder)
-        added = [unquote(path.rpartition("/")[2]) for path in files.matching(self.spark, f"{self._added}/*")]
-        bookkeeping = ", ".join(f"{name} {kind}" for name, kind in BOOKKEEPING.items())
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}"
-            f" LOCATION {_text_literal(files.absolute(self.spark, self.location))}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._versions}"
-            f" ({text_columns([KEY, *STORED_FIELDS, *added])}, {bookkeeping})"
-            " USING parquet OPTIONS (recursiveFileLookup true)"
-            f" LOCATION {_text_literal(self._folder)}"
-            f" TBLPROPERTIES (folder {_text_literal(self._folder)})"
-        )
-        self._define_view("CREATE VIEW IF NOT EXISTS")
+        registered = self._registration()
+        if registered.get("folder") != self._folder:
+            self._register(registered)
+        self._show_current_writes()
 
     def add_column(self, name: str) -> None:
         if name.lower() not in map(str.lower, self._types()):
-            files.make_folder(self.spark, f"{self._added}/{quote(name, safe='')}")
-            self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({text_columns([name])})")
-        self._define_view("ALTER VIEW")
+            files.make_folder(self.spark, f"{self._folder}/_added_columns/{quote(name, safe='')}")
+        self._register(self._registration())
+        self._show_current_writes()
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        rows = _versioned(rows)
-        columns = _bound_by_name(rows, self._types())
-        write_once(rows.selectExpr(*columns), self._folder, batch or uuid.uuid4().hex)
-        # A refresh lists all files of the table, which a micro-batch should not wait for.
-        if batch is None:
-            self.spark.catalog.refreshTable(self._versions)
+        rows, name = _versioned(rows), batch or uuid.uuid4().hex
+        folder = write_once(rows.selectExpr(*_bound_by_name(rows, self._types())), self._folder, name)
+        if folder and self._registration().get("folder") == self._folder:
+            self._show({name: folder})
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self._versions)
-        return self.spark.table(self.name)
+        return _winners(self._rows_in(self._writes().values()))
+
+    def count(self) -> int:
+        return self.ids().count()
+
+    def ids(self) -> DataFrame:
+        """Every id once. This reads one column, and picks no winners."""
+        return self._rows_in(self._writes().values()).select(KEY).distinct()
+
+    def compact(self) -> list[str]:
+        """Replace all completed writes by one that holds only the winners. Other writers may go on.
+
+        Returns the replaced folders. No later read opens them, and their owner may delete them.
+        """
+        writes = self._writes()
+        write_once(_winners(self._rows_in(writes.values())), self._folder, f"compacted-{uuid.uuid4().hex}")
+        # Until this list exists, readers see each winner twice, which changes nothing.
+        files.write_lines(self.spark, f"{self._folder}/_replaced/{uuid.uuid4().hex}", writes)
+        self.create()
+        return [f"{self._folder}/{name}" for name in writes]
+
+    def _writes(self) -> dict[str, str]:
+        """The folder of each write that has completed and has not been replaced, by name."""
+        # In this order, a compaction that ends meanwhile cannot hide both its input and its output.
+        lists = files.matching(self.spark, f"{self._folder}/_replaced/*")
+        replaced = {name for path in lists for name in files.read_lines(self.spark, path)}
+        return {
+            name: folder
+            for name in sorted(set(self._names("[^_]*")) - replaced)
+            for folder in files.finished_folders(self.spark, f"{self._folder}/{name}/*")[:1]
+        }
+
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(_declared(self._types())).parquet(*folders)
+
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self._folder}/{pattern}")]
 
     def _types(self) -> dict[str, str]:
-        """Each column's type, from the catalog alone."""
-        columns = self.spark.sql(f"DESCRIBE TABLE {self._versions}").collect()
-        return {column.col_name: column.data_type for column in columns}
-
-    def _check_folder(self) -> None:
-        """Refuse to write to one folder while the catalog reads another under the same name."""
-        known = self.spark.sql(f"SHOW TBLPROPERTIES {self._versions} (folder)").first().value
-        if known != self._folder:
+        """Each column's type. Added columns are named in the folder, so every session knows them."""
+        added = map(unquote, self._names("_added_columns/*"))
+        return dict.fromkeys([KEY, *STORED_FIELDS, *added], "STRING") | BOOKKEEPING
+
+    def _registration(self) -> dict[str, str]:
+        """The properties of the table that has this name in the catalog, if any."""
+        if not self.spark.catalog.tableExists(self._versions):
+            return {}
+        return {"folder": ""} | dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._versions}").collect())
+
+    def _register(self, registered: Mapping[str, str]) -> None:
+        """Define table and view anew. The table is external, so dropping it touches no file."""
+        is_free = not registered and not self.spark.catalog.tableExists(self.name)
+        if not (is_free or registered.get("folder") == self._folder or registered.get("replaceable") == "True"):
             raise ValueError(f"{self.name} is already in the catalog, but not for {self._folder}")
+        files.make_folder(self.spark, self._folder)
+        types, folder = self._types(), _text_literal(self._folder)
+        for statement in (
+            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}"
+            f" LOCATION {_text_literal(files.absolute(self.spark, self.location))}",
+            f"DROP TABLE IF EXISTS {self._versions}",
+            f"CREATE TABLE IF NOT EXISTS {self._versions} ({_declared(types)}, _write STRING)"
+            f" USING parquet PARTITIONED BY (_write) LOCATION {folder}"
+            f" TBLPROPERTIES (folder {folder}, replaceable '{self.replaceable}')",
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(map(quoted, types))}"
+            f" FROM (SELECT *, {_RANK} FROM {self._versions}) WHERE _rank = 1",
+        ):
+            self.spark.sql(statement)
 
-    def _define_view(self, command: str) -> None:
-        # Spark applies "rank 1" before the shuffle too, so a much-written id sends one row per task.
-        columns = ", ".join(map(quoted, self._types()))
-        self.spark.sql(
-            f"""
-            {command} {self.name} AS
-            SELECT {columns}
-            FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {KEY} ORDER BY written_at DESC, write_id DESC
-                ) AS _rank
-                FROM {self._versions}
-            )
-            WHERE _rank = 1
-            """
-        )
-        self.spark.catalog.refreshTable(self._versions)
+    def _show_current_writes(self) -> None:
+        """Give the catalog's table one partition for each write that counts."""
+        shown = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self._versions}").collect()}
+        writes = self._writes()
+        self._show({name: folder for name, folder in writes.items() if name not in shown})
+        if replaced := shown - writes.keys():
+            self.spark.sql(f"ALTER TABLE {self._versions} DROP IF EXISTS {', '.join(map(_partition, replaced))}")
+
+    def _show(self, writes: Mapping[str, str]) -> None:
+        if writes:
+            added = " ".join(f"{_partition(name)} LOCATION {_text_literal(path)}" for name, path in writes.items())
+            self.spark.sql(f"ALTER TABLE {self._versions} ADD IF NOT EXISTS {added}")
 
 
 @dataclass(frozen=True)
 class CassandraUsers:
-    """The users table in Cassandra. Needs the Spark Cassandra connector on the class path.
+    """The users table in Cassandra, keyed by UUID. Needs the Spark Cassandra connector on the class path.
 
     Cassandra upserts by itself. written_at is sent as the write time, so a late write cannot
-    replace a newer one.
+    replace a newer one. Ties within a batch are settled by write_id before it is sent; between
+    batches, Cassandra settles them column by column.
     """
 
     spark: SparkSession
@@ -185,40 +238,46 @@ class CassandraUsers:
         return ".".join(map(quoted, (self.catalog, self.namespace, self.table)))
 
     def create_statements(self) -> list[str]:
-        """The Spark SQL that creates keyspace and table through the connector's catalog."""
+        """The CQL that creates keyspace and table. Spark SQL has no UUID type to declare the key with."""
+        keyspace, table = ('"' + name.replace('"', '""') + '"' for name in (self.namespace, self.table))
+        columns = ", ".join([f"{KEY} uuid PRIMARY KEY", *(f"{name} text" for name in STORED_FIELDS)])
         return [
-            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.catalog)}.{quoted(self.namespace)}"
-            f" WITH DBPROPERTIES (class 'SimpleStrategy', replication_factor '{self.replicas:d}')",
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({text_columns([KEY, *STORED_FIELDS])})"
-            f" USING cassandra PARTITIONED BY ({KEY})",
+            f"CREATE KEYSPACE IF NOT EXISTS {keyspace}"
+            f" WITH replication = {{'class': 'SimpleStrategy', 'replication_factor': {self.replicas:d}}}",
+            f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({columns})",
         ]
 
     def create(self) -> None:
-        self._register_catalog()
-        for statement in self.create_statements():
-            self.spark.sql(statement)
+        with closing(self._open_session()) as session:
+            for statement in self.create_statements():
+                session.execute(statement)
 
     def add_column(self, name: str) -> None:
         if name not in self.read().columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({text_columns([name])})")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        rows = _versioned(rows)
-        columns = _bound_by_name(rows, dict(self.read().dtypes))
+        rows, types = _versioned(rows), dict(self.read().dtypes)
+        versions = rows.selectExpr(*_bound_by_name(rows, types | BOOKKEEPING))
         (
-            rows.selectExpr(*columns, "unix_micros(written_at) AS _write_time")
+            (_winners(versions) if "write_id" in rows.columns else versions)
+            .selectExpr(*map(quoted, types), "unix_micros(written_at) AS _write_time")
             .write.format("org.apache.spark.sql.cassandra")
-            .option("spark.cassandra.connection.host", self.hosts)
+            .option(_CASSANDRA_HOSTS, self.hosts)
             .options(keyspace=self.namespace, table=self.table, writetime="_write_time")
             .mode("append")
             .save()
         )
 
     def read(self) -> DataFrame:
-        self._register_catalog()
-        return self.spark.table(self.name)
-
-    def _register_catalog(self) -> None:
         setting = f"spark.sql.catalog.{self.catalog}"
         self.spark.conf.set(setting, "com.datastax.spark.connector.datasource.CassandraCatalog")
-        self.spark.conf.set(f"{setting}.spark.cassandra.connection.host", self.hosts)
+        self.spark.conf.set(f"{setting}.{_CASSANDRA_HOSTS}", self.hosts)
+        return self.spark.table(self.name)
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def _open_session(self):
+        settings = self.spark.sparkContext._jsc.getConf().set(_CASSANDRA_HOSTS, self.hosts)
+        return self.spark._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply(settings).openSession()

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from rosterflow.functions.times import utc_date
+from rosterflow.operators.messages import without_repeats
 from rosterflow.schemas import MESSAGES
 from rosterflow.sources.folders import MergedFolder
 from rosterflow.sources.topics import Topic
@@ -11,9 +12,7 @@ from rosterflow.streaming.runner import StreamRun
 
 def archive_at(spark: SparkSession, path: str) -> MergedFolder:
     """The archived messages, each once. To replay them, open the same path as a FolderTopic."""
-    return MergedFolder(
-        spark, path, f"{MESSAGES}, msg_date DATE", lambda rows: rows.distinct(), ("msg_date",)
-    )
+    return MergedFolder(spark, path, f"{MESSAGES}, msg_date DATE", without_repeats, ("msg_date",))
 
 
 def archive_topic(topic: Topic, archive: MergedFolder, run: StreamRun) -> None:

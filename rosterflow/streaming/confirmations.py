@@ -54,7 +54,7 @@ class DeliveryConfirmations:
     def _match(self, batch: DataFrame, _: int) -> None:
         """Write a verdict for each new response, and for old ones that a new message confirms."""
         with cached(batch):
-            earlier = related_history(self._events, batch).withColumn("is_new", F.lit(False))
+            earlier = related_history(self._events, batch, "time", CONFIRM_WITHIN).withColumn("is_new", F.lit(False))
             events = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
             message = F.when(F.col("is_message"), F.struct("time", "is_new"))
             in_time = micros_between("time", "next.time") <= micros(CONFIRM_WITHIN)

@@ -1,17 +1,31 @@
 """Looking back without a watermark: a batch reads only the history that it can affect."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.times import micros, time_slot, utc_date
 from rosterflow.operators.skew import narrowed_to
 from rosterflow.sources.folders import MergedFolder
 
 
-def related_history(history: MergedFolder, batch: DataFrame) -> DataFrame:
-    """At least the rows that share a ``digest`` with the batch, on one of its days or next to one.
+def related_history(history: MergedFolder, batch: DataFrame, time: str, slot: timedelta) -> DataFrame:
+    """At least the rows that share a ``digest`` with a row of the batch, in its slot of time or next to it.
 
-    The history lies in folders by ``day``. Only the days are collected, and the calendar bounds them.
+    The history lies in folders by ``day``, and slots divide a day. Only the days of those slots
+    are listed, and only each day's stretch from the first of them to the last is scanned. One row
+    per day is collected, which the calendar bounds.
     """
-    days = batch.select("day").distinct().select(F.expr("explode(array(day - 1, day, day + 1)) AS day"))
-    near = history.appended_in(name for (name,) in days.selectExpr("'day=' || string(day)").collect())
-    return narrowed_to(near, batch, "digest")
+    own_slot, key = time_slot(time, slot), F.xxhash64("digest", "slot")
+    near = batch.select("digest", F.explode(F.sequence(own_slot - 1, own_slot + 1)).alias("slot"))
+    start = F.col("slot") * micros(slot)
+    days = (
+        near.groupBy(utc_date(F.timestamp_micros(start)).cast("string"))
+        .agg(F.min(start), F.max(start) + micros(slot))
+        .collect()
+    )
+    stretches = [f"{time} >= timestamp_micros({low}) AND {time} < timestamp_micros({high})" for _, low, high in days]
+    rows = history.appended_in(f"day={day}" for day, _, _ in days).where(" OR ".join(stretches) or "false")
+    keyed = rows.withColumn("slot", own_slot).withColumn("key", key)
+    return narrowed_to(keyed, near.withColumn("key", key), "key").select(rows.columns)

@@ -1,9 +1,11 @@
 """The producer as a recurring run, and the whole flow from responses to stored users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.jobs.publish import publish_responses
-from rosterflow.sources.folders import MergedFolder
+from rosterflow.operators.runs import RUN_LENGTH
+from rosterflow.schemas import PRODUCER_PARTITION, RESPONSES
+from rosterflow.sources.folders import BYTES_PER_BATCH, MergedFolder, stream_parquet
 from rosterflow.sources.topics import Topic
 from rosterflow.sources.users import UsersTable
 from rosterflow.streaming.consumer import consume
@@ -11,10 +13,27 @@ from rosterflow.streaming.runner import StreamRun
 
 
 def produce(
-    responses: DataFrame, topic: Topic, quarantine: MergedFolder, run: StreamRun, partition: int = 0
-) -> None:
-    """Publish the responses of a stream that no earlier run has read."""
-    run.each_batch(responses, lambda batch, _: publish_responses(batch, topic, quarantine, partition))
+    responses: DataFrame, topic: Topic, quarantine: MergedFolder, run: StreamRun, partition: int = PRODUCER_PARTITION
+) -> int:
+    """Publish the responses of a stream that no earlier run has read. Returns the number of batches."""
+    return run.each_batch(responses, lambda batch, _: publish_responses(batch, topic, quarantine, partition))
+
+
+def produce_until_deadline(
+    spark: SparkSession,
+    landing: str,
+    topic: Topic,
+    quarantine: MergedFolder,
+    progress: str,
+    seconds: float = RUN_LENGTH.total_seconds(),
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> int:
+    """One timed run over a folder of responses. Returns the number of batches: 0 if nothing was unread.
+
+    The run overshoots by one batch at most. A batch takes whole files, and at least one.
+    """
+    responses = stream_parquet(spark, landing, RESPONSES, bytes_per_batch)
+    return produce(responses, topic, quarantine, StreamRun(progress, seconds=seconds))
 
 
 def produce_and_consume(
@@ -23,7 +42,7 @@ def produce_and_consume(
     quarantine: MergedFolder,
     table: UsersTable,
     progress: str,
-    partition: int = 0,
+    partition: int = PRODUCER_PARTITION,
 ) -> None:
     """Publish the responses that have landed, then store what the topic holds, and return."""
     produce(responses, topic.create(), quarantine, StreamRun(f"{progress}/producer"), partition)

@@ -41,7 +41,7 @@ def drop_resends(topic: Topic, originals: MergedFolder, run: StreamRun) -> None:
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(_candidates(batch)) as candidates:
-            earlier = related_history(originals, candidates).drop("msg_key", "msg_value")
+            earlier = related_history(originals, candidates, "msg_time", RESEND_WITHIN).drop("msg_key", "msg_value")
             originals.append(_new_verdicts(candidates, earlier))
 
     run.each_batch(topic.stream(), write)

@@ -1,15 +1,20 @@
 """How a streaming job is started, bounded and stopped."""
 
 import logging
+import math
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterflow.scratch import scratch_scope
 from rosterflow.session import overridden, shuffle_partitions
 
-_MOST_STATE_PARTITIONS = 32
+_POLL_SECONDS = 0.2
 
 _log = logging.getLogger(__name__)
 
@@ -20,44 +25,91 @@ class StreamRun:
 
     By default a run takes the input that is there when it starts, and then ends. With ``follow``
     it keeps waiting for more, and starts a micro-batch at most every ``interval`` seconds.
-    Either way it is stopped after ``seconds``, if given.
+
+    A limit of ``seconds`` is checked between batches. A run always completes its first batch,
+    never abandons one, and starts no other after the limit, so repeated runs drain any backlog.
+
+    Each partition of a job's state writes files in every batch, so a small state should not be
+    spread as widely as the session's shuffles. The first run fixes ``state_partitions``.
     """
 
     progress: str
     follow: bool = False
     seconds: float | None = None
     interval: int = 0
+    state_partitions: int = 32
 
-    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
-        """Hand every micro-batch and its number to ``write``, and return when the run is over.
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> int:
+        """Hand every micro-batch and its number to ``write``. Returns how many, when the run is over.
 
         Progress is recorded after ``write`` returns, so after a failure it gets a batch again.
         """
-        self._finish(self._start(stream.writeStream.foreachBatch(write)))
-
-    def each_update(self, aggregate: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        """Hand the changed rows of a small streaming aggregation to ``write`` after every micro-batch.
+        gate = _Gate(write, self.seconds)
+        return self._finish(self._start(stream.writeStream, gate), gate)
 
-        Each partition of the state writes files in every batch, so a small state should not be
-        spread as widely as the session's shuffles. The first run fixes the number.
-        """
+    def each_update(self, aggregate: DataFrame, write: Callable[[DataFrame], None]) -> int:
+        """Hand the changed rows of a small streaming aggregation to ``write`` after every micro-batch."""
         spark = aggregate.sparkSession
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
-        partitions = min(_MOST_STATE_PARTITIONS, shuffle_partitions(spark))
-        with overridden(spark, "spark.sql.shuffle.partitions", partitions):
-            query = self._start(writer)
-        self._finish(query)
+        gate = _Gate(lambda rows, _: write(rows), self.seconds)
+        with overridden(spark, "spark.sql.shuffle.partitions", min(self.state_partitions, shuffle_partitions(spark))):
+            query = self._start(aggregate.writeStream.outputMode("update"), gate)
+        return self._finish(query, gate)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, gate: "_Gate") -> StreamingQuery:
         trigger = {"processingTime": f"{self.interval} seconds"} if self.follow else {"availableNow": True}
-        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+        return writer.foreachBatch(gate.write).option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def _finish(self, query: StreamingQuery) -> None:
+    def _finish(self, query: StreamingQuery, gate: "_Gate") -> int:
         try:
-            query.awaitTermination(self.seconds)
+            while not query.awaitTermination(_POLL_SECONDS):
+                if self.follow and gate.close_if_idle(query):
+                    break
+        except StreamingQueryException:
+            if not gate.is_closed:
+                raise
         finally:
             query.stop()
-        _log.info("The run is over; its progress is recorded in %s", self.progress)
+        _log.info("The run is over after %d batches; its progress is recorded in %s", gate.batches, self.progress)
+        return gate.batches
+
+
+class TimeIsUp(Exception):
+    """Turns a batch away before any of it is written. Spark logs it, but the run ends normally."""
+
+
+class _Gate:
+    """Lets batches through to a writer until the time is up.
+
+    Spark cannot be asked to stop between two batches. It offers a batch only after committing the
+    one before, though, so refusing a batch ends the run at exactly such a point.
+    """
+
+    def __init__(self, write: Callable[[DataFrame, int], None], seconds: float | None):
+        self._write = write
+        self._deadline = math.inf if seconds is None else time.monotonic() + seconds
+        self._lock = threading.Lock()
+        self.batches = 0
+        self.is_closed = False
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        with self._lock:
+            self.is_closed |= self.batches > 0 and time.monotonic() >= self._deadline
+            if self.is_closed:
+                raise TimeIsUp(f"Batch {number} is left for the next run")
+            self.batches += 1
+        with scratch_scope():
+            self._write(batch, number)
+
+    def close_if_idle(self, query: StreamingQuery) -> bool:
+        """Close once the time is up and no batch is under way. The query can then be stopped safely."""
+        with self._lock:
+            if self.is_closed or time.monotonic() < self._deadline:
+                return False
+            status = query.status
+            is_busy = status["isTriggerActive"] and status["isDataAvailable"]
+            has_looked = self.batches > 0 or status["message"].startswith("Waiting") or query.lastProgress
+            self.is_closed = bool(has_looked) and not is_busy
+            return self.is_closed
 
 
 def batch_name(batch: DataFrame, number: int) -> str:

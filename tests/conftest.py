@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rosterflow.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from rosterflow.scratch import SHARED_FOLDER_SETTING
 from rosterflow.session import overridden
 from rosterflow.sources.users import ParquetUsers
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the feed at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,6 +45,16 @@ def configure(spark):
         yield lambda setting, value: changes.enter_context(overridden(spark, setting, value))
 
 
+@pytest.fixture
+def shared_folder(tmp_path, configure) -> Path:
+    """An empty folder that the session names as its shared one."""
+    folder = tmp_path / "shared"
+    folder.mkdir()
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure(SHARED_FOLDER_SETTING, str(folder))
+    return folder
+
+
 @pytest.fixture
 def as_if_large(configure):
     """Sends small inputs down the paths meant for large ones: hot keys, and no broadcasts."""

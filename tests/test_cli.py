@@ -45,11 +45,22 @@ def test_loading_and_compacting(run, tmp_path):
     run("upsert --writes {0}/user_writes.parquet {1} --refusals {0}/refused --progress {0}/b")
     run("compact {1} --into smaller")
     assert run("count {1} --table smaller") == "3\n"
+    assert len(run("compact {1}").splitlines()) == 3
+    run("redrive {1} --dead-letters {0}/dead")
+    assert run("count {1}") == "3\n"
+
+
+def test_a_timed_run_takes_batches_of_the_given_size(run, tmp_path):
+    for offset in range(2):
+        land(tmp_path, "topic_messages", [message(offset, None)])
+    run("consume --topic-dir {0}/topic_messages.parquet {1} --progress {0}/progress --seconds 0.001 --batch-bytes 1")
+    assert run("count {1}") == "1\n"
 
 
 def test_landing_and_scanning(run, tmp_path):
     land(tmp_path, "api_responses", [response(1, body(result(), result())), response(2, "oops")])
-    run("land --responses {0}/api_responses.parquet --lines {0}/lines")
+    for _ in range(2):
+        run("land --responses {0}/api_responses.parquet --lines {0}/lines --progress {0}/progress")
     assert "|2025-03-08|2|1|1|1|2|" in run("scan --lines {0}/lines").replace(" ", "")
 
 

@@ -1,15 +1,34 @@
 """What the Kafka and Cassandra adapters hand to their connectors. No service is involved."""
 
+import itertools
+import json
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from rosterflow import schemas
+from rosterflow.cli import main
 from rosterflow.sources.topics import KafkaTopic
 from rosterflow.sources.users import CassandraUsers
-from rosterflow.streaming.consumer import consume
+from rosterflow.streaming.consumer import consume, take_over
 from rosterflow.streaming.runner import StreamRun
-from tests.support import at, bag, dicts, frame, message, profile, user_id, write
+from tests.support import (
+    at,
+    bag,
+    body,
+    dicts,
+    frame,
+    message,
+    profile,
+    read,
+    response,
+    result,
+    user_id,
+    write,
+    write_feed,
+)
 
 KAFKA_RECORDS = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -79,9 +98,59 @@ def test_cassandra_gets_the_twelve_columns_and_the_version_as_write_time(spark,
     assert seen["spark.cassandra.connection.host"] == "db.example"
 
 
-def test_cassandra_statements_are_valid_spark_sql(spark):
-    parser = spark._jsparkSession.sessionState().sqlParser()
-    statements = CassandraUsers(spark, "db.example", replicas=3).create_statements()
-    namespace, table = map(parser.parsePlan, statements)
-    assert namespace.ifNotExists() and namespace.properties().apply("replication_factor") == "3"
-    assert table.ignoreIfExists() and table.partitioning().head().describe() == "id"
+def test_cassandra_gets_one_winner_of_tied_writes(spark, intercept, monkeypatch):
+    monkeypatch.setattr(CassandraUsers, "read", lambda _: frame(spark, "id STRING, email STRING", []))
+    sent = []
+    intercept(DataFrameWriter, "save", lambda writer: sent.extend(dicts(writer._df)))
+    writes = [write(1, user_id(1), 0, email="z"), write(2, user_id(1), 0, email="a"), write(3, user_id(1), -1)]
+    CassandraUsers(spark, "db.example").upsert(frame(spark, schemas.USER_WRITES, writes))
+    assert [row["email"] for row in sent] == ["a"]
+
+
+def test_kafka_resumes_each_partition_at_its_own_offset(spark, topic, table, tmp_path, intercept, monkeypatch):
+    frame(spark, KAFKA_RECORDS, [RECORD]).write.parquet(str(tmp_path / "records"))
+    records = spark.readStream.schema(KAFKA_RECORDS).parquet(str(tmp_path / "records"))
+    seen = intercept(DataStreamReader, "load", lambda _: records)
+    monkeypatch.setattr(KafkaTopic, "partitions", lambda _: [0, 1, 2])
+    reads = [read(1, 0, 7, 0, topic="sign_ups", msg_partition=2), read(2, 0, 5, None, topic="sign_ups")]
+    take_over(topic, table, StreamRun(f"{tmp_path}/run"), frame(spark, schemas.CONSUMER_READS, reads), "users_sink")
+    assert json.loads(seen["startingOffsets"]) == {"sign_ups": {"0": -2, "1": -2, "2": 7}}
+
+
+def test_the_live_plan_reaches_both_connectors_from_the_command_line(spark, tmp_path, intercept, monkeypatch):
+    folder = write_feed(tmp_path, topic_messages=[message(1, None)], api_responses=[response(1, body(result()))])
+    (tmp_path / "records").mkdir()
+    records = spark.readStream.schema(KAFKA_RECORDS).parquet(f"{tmp_path}/records")
+    offsets, statements, stored = itertools.count(), [], []
+
+    def save(writer):
+        rows = dicts(writer._df)
+        if seen["format"] == "kafka":
+            numbered = [RECORD | row | {"offset": next(offsets)} for row in rows]
+            frame(spark, KAFKA_RECORDS, numbered).write.mode("append").parquet(f"{tmp_path}/records")
+        else:
+            stored.extend(rows)
+
+    intercept(DataStreamReader, "load", lambda _: records)
+    seen = intercept(DataFrameWriter, "save", save)
+    session = SimpleNamespace(execute=statements.append, close=lambda: None)
+    monkeypatch.setattr(CassandraUsers, "_open_session", lambda _: session)
+    columns = schemas.text_columns(["id", *schemas.STORED_FIELDS])
+    monkeypatch.setattr(CassandraUsers, "read", lambda _: frame(spark, columns, stored))
+    services = "--brokers broker.example:9092 --cassandra db.example --topic sign_ups --namespace crm --table people"
+    main(f"run ingest_live_topic --data {folder} {services}".split())
+
+    assert [row["email"] for row in stored].count("zoe@example.com") == 1 and len(stored) == 2
+    assert (seen["kafka.bootstrap.servers"], seen["topic"]) == ("broker.example:9092", "sign_ups")
+    assert (seen["spark.cassandra.connection.host"], seen["keyspace"], seen["table"]) == ("db.example", "crm", "people")
+    assert statements[0].startswith('CREATE KEYSPACE IF NOT EXISTS "crm" WITH replication')
+    assert statements[1].startswith('CREATE TABLE IF NOT EXISTS "crm"."people" (id uuid PRIMARY KEY, first_name text')
+
+
+def test_the_live_plan_does_not_start_without_its_services(tmp_path):
+    with pytest.raises(SystemExit):
+        main(["run", "ingest_live_topic", "--data", str(tmp_path)])
+
+
+def test_a_keyspace_gets_the_replicas_that_were_asked_for(spark):
+    assert "'replication_factor': 3" in CassandraUsers(spark, "db.example", replicas=3).create_statements()[0]

@@ -45,28 +45,25 @@ def test_a_write_counts_where_success_markers_are_turned_off(spark, tmp_path, co
     assert batches.read().count() == 2
 
 
-def test_scratch_data_lies_in_the_shared_folder(spark, tmp_path, configure):
+def test_scratch_data_lies_in_the_shared_folder(spark, shared_folder):
     assert scratch.new_folder(spark).startswith(scratch.shared_folder(spark))
-    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
     stored = scratch.materialize(spark.range(3)).inputFiles()
-    assert stored and all(str(tmp_path) in file for file in stored)
+    assert stored and all(str(shared_folder) in file for file in stored)
 
 
-def test_a_scope_removes_what_it_stored_and_nothing_else(spark, tmp_path, configure):
-    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
-    (tmp_path / "mine").mkdir()
+def test_a_scope_removes_what_it_stored_and_nothing_else(spark, shared_folder):
+    (shared_folder / "mine").mkdir()
     earlier = scratch.materialize(spark.range(3))
-    before = set(tmp_path.iterdir())
+    before = set(shared_folder.iterdir())
     with pytest.raises(KeyError), scratch.scratch_scope():
         scratch.materialize(earlier)
-        assert len(set(tmp_path.iterdir()) - before) == 1
+        assert len(set(shared_folder.iterdir()) - before) == 1
         raise KeyError
-    assert set(tmp_path.iterdir()) == before
+    assert set(shared_folder.iterdir()) == before
     assert earlier.count() == 3
 
 
-def test_a_self_cleaning_step_leaves_only_its_result(spark, tmp_path, configure):
-    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+def test_a_self_cleaning_step_leaves_only_its_result(spark, shared_folder):
 
     @scratch.self_cleaning
     def doubled(rows, times):
@@ -74,7 +71,7 @@ def test_a_self_cleaning_step_leaves_only_its_result(spark, tmp_path, configure)
         return doubled(rows, times - 1) if times > 1 else rows
 
     assert doubled(spark.range(3), times=2).count() == 12
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(shared_folder.iterdir())) == 1
 
 
 def test_size_estimates_do_not_grow_in_a_loop(spark):

@@ -24,13 +24,15 @@ READABLE = {
     b'{"email": "a", "email": "b", "phone": "c", "phone": null}': {"email": "b"},
     b'{"postcode": 40213, "phone": "007", "gender": ""}': {"postcode": "40213", "phone": "007", "gender": ""},
     b'{"phone": 123456789012345678901234567890}': {"phone": "123456789012345678901234567890"},
+    b'{"email": "a", "n": NaN, "m": [Infinity, -Infinity]}': {"email": "a"},
+    b'{"phone": 12345678901234567890.5, "dob": 1e400}': {"phone": "1.2345678901234567E19", "dob": '"Infinity"'},
     b'{"picture": true, "dob": 1.50}': {"picture": "true", "dob": "1.5"},
     b'{"address": { "z" : [1, null], "a" : "b c" }}': {"address": '{"z":[1,null],"a":"b c"}'},
     b'{"email": "caf\xe9s \\u00e9\\n"}': {"email": "caf�s é\n"},
 }
 UNREADABLE = [None, b"", b" ", b"null", b"7", b'"a"', b'[{"email": "a"}]', b"hello", b"\xff\xfe"]
 UNREADABLE += [b'{"email": "a", "phone": "1', b'{"email": "a"', b'{"email": "a",}']
-UNREADABLE += [b'{"email": "a", "n": NaN}', b'{"email": "a", "phone": [{"b": 1 2}], "dob": "c"}']
+UNREADABLE += [b'{"email": "a", "phone": [{"b": 1 2}], "dob": "c"}']
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,13 @@ def decoded(spark):
     return {row["msg_value"]: row for row in dicts(decode_messages(frame(spark, schemas.MESSAGES, rows)))}
 
 
+def test_a_message_beyond_the_limits_of_sparks_parser_is_unreadable(spark):
+    extras = [b"1" * 900, b"[" * 900 + b"]" * 900, b"1" * 1200, b"[" * 1100 + b"]" * 1100]
+    rows = [message(offset, b'{"email": "a", "extra": %s}' % extra) for offset, extra in enumerate(extras)]
+    emails = decode_messages(frame(spark, schemas.MESSAGES, rows)).select("msg_offset", "email")
+    assert dict(emails.collect()) == {0: "a", 1: "a", 2: None, 3: None}
+
+
 @pytest.mark.parametrize("value", [*READABLE, *UNREADABLE])
 def test_decoding(decoded, value):
     row = decoded[value]

@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter on large input."""
 
+from datetime import timedelta
+
 import pytest
 
 from rosterflow import schemas
 from rosterflow.jobs.email_lookup import EmailLookup
 from rosterflow.operators.skew import BROADCAST_ROWS_SETTING, join_small, spread_if_small
 from rosterflow.plans.catalog import PLANS
-from tests.support import frame, user
+from rosterflow.sources.feed import Feed
+from rosterflow.sources.folders import MergedFolder
+from rosterflow.streaming.history import related_history
+from tests.support import at, bag, frame, land, message, user
 
 
 @pytest.fixture
@@ -51,6 +56,37 @@ def test_the_users_view_prunes_columns_and_picks_winners_before_the_shuffle(tabl
     assert "EqualTo(id,x)" in plan and "picture" not in plan
 
 
+def test_counting_users_reads_only_ids_and_sorts_nothing(plan_of):
+    plan = plan_of("count_users")
+    assert "struct<id:string>" in plan and "Window" not in plan and "Sort" not in plan
+
+
+def test_resume_offsets_reach_the_files(spark, tmp_path, explain):
+    land(tmp_path, "topic_messages", [message(n, None, msg_partition=p) for p in range(-1, 6) for n in range(10)])
+    starts = {0: 3, 2: 9, 3: 2**40, 4: 0}
+    writer = Feed(spark, str(tmp_path)).topic().stream(starts).writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert "GreaterThanOrEqual(msg_offset,9)" in explain(query).partition("PushedFilters")[2]
+    found = spark.read.parquet(f"{tmp_path}/out").select("msg_partition", "msg_offset")
+    assert set(bag(found)) == {(p, n) for p in range(-1, 6) for n in range(10) if n >= starts.get(p, 0)}
+
+
+def test_a_batch_shuffles_no_history_of_other_values_or_times(spark, tmp_path, explain, as_if_large):
+    def events(pairs):
+        rows = [{"digest": digest, "time": at(seconds), "day": at(seconds).date()} for digest, seconds in pairs]
+        return frame(spark, history.schema, rows)
+
+    history = MergedFolder(spark, str(tmp_path), "digest INT, time TIMESTAMP, day DATE", lambda rows: rows, ("day",))
+    history.append(events((digest, 300 * slot) for digest in range(5) for slot in range(-400, 400)))
+    related = related_history(history, events([(1, 3000), (2, 30_000)]), "time", timedelta(minutes=5))
+    wanted = {(digest, at(seconds + step)) for digest, seconds in [(1, 3000), (2, 30_000)] for step in (-300, 0, 300)}
+    assert set(bag(related.select("digest", "time"))) == wanted
+    assert all("day=2025-03-08" in file for file in related.inputFiles())
+    plan = explain(related)
+    assert "GreaterThanOrEqual(time," in plan and "SortMergeJoin" not in plan
+
+
 def test_an_email_filter_reaches_the_lookup_files(spark, tmp_path, explain):
     lookup = EmailLookup(spark, str(tmp_path))
     lookup.build(frame(spark, schemas.STORED_USERS, [user(1)]))

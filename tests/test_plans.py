@@ -12,7 +12,20 @@ from rosterflow.plans.catalog import PLANS
 from rosterflow.plans.workspace import Workspace
 from rosterflow.streaming.runner import StreamRun
 from tests.awkward_feed import awkward_tables
-from tests.support import assert_matches_sql, bag, dicts, land, run_sql, write_feed
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    body,
+    dicts,
+    land,
+    message,
+    response,
+    result,
+    run_sql,
+    user,
+    user_id,
+    write_feed,
+)
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -22,7 +35,7 @@ STATEMENTS = {
 }
 STATEMENTS_WITHOUT_ID = {
     "stream_ingest_users": consumer_sql.DELIVERED_PROFILES,
-    "ingest_live_topic": consumer_sql.MIRRORED_AND_PUBLISHED_PROFILES,
+    "ingest_live_topic_dry_run": consumer_sql.MIRRORED_AND_PUBLISHED_PROFILES,
 }
 STATED = [*STATEMENTS, *STATEMENTS_WITHOUT_ID]
 STREAMS = [name for name in STATED if name.startswith("stream_")] + ["responses_to_users"]
@@ -117,3 +130,33 @@ def test_first_result_is_the_same_json_value(spark, awkward_feed):
 
     expected = run_sql(awkward_feed, producer_sql.FIRST_RESULT_VALUES).to_pylist()
     assert parsed(dicts(PLANS["first_result"](spark, awkward_feed))) == parsed(expected)
+
+
+def test_the_table_gets_exactly_the_name_that_was_asked_for(spark, awkward_feed, empty_feed):
+    def count(name):
+        return spark.sql(f"SELECT count(*) FROM {name}").first()[0]
+
+    first = PLANS["ensure_users_table"](spark, awkward_feed)
+    stored = len(run_sql(awkward_feed, "FROM stored_users"))
+    assert count("spark_streams.created_users") == stored
+    PLANS["ensure_users_table"](spark, awkward_feed, namespace="crm")
+    PLANS["ensure_users_table"](spark, empty_feed)
+    assert (count("crm.created_users"), count("spark_streams.created_users")) == (stored, 0)
+    assert_as_stated("ensure_users_table", first, awkward_feed)
+
+
+def test_a_topic_that_gains_partitions_between_runs_loses_no_user(spark, tmp_path):
+    folder = write_feed(tmp_path, topic_messages=[message(1, None)], api_responses=[response(1, body(result()))])
+    assert PLANS["ingest_live_topic_dry_run"](spark, folder, f"{tmp_path}/out").count() == 2
+    land(tmp_path, "topic_messages", [message(1, None, msg_partition=number) for number in (1, 2)])
+    assert PLANS["ingest_live_topic_dry_run"](spark, folder, f"{tmp_path}/out").count() == 4
+
+
+def test_a_bulk_load_refuses_ids_that_are_no_uuid(spark, tmp_path):
+    users = [user(1), user(2) | {"id": user_id(2).upper()}, user(3) | {"id": "3"}]
+    outcomes = PLANS["load_external_users_table_dry_run"](spark, write_feed(tmp_path, stored_users=users))
+    assert dict(outcomes.select("id", "outcome").collect()) == {
+        user_id(1): "loaded",
+        user_id(2): "loaded",
+        "3": "malformed_id",
+    }

@@ -9,7 +9,7 @@ from rosterflow.jobs import publish
 from rosterflow.operators.messages import distinct_messages
 from rosterflow.sources.feed import Feed
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.streaming.producer import produce
+from rosterflow.streaming.producer import produce, produce_until_deadline
 from rosterflow.streaming.runner import StreamRun
 from tests.support import at, bag, body, frame, land, message, profile, response, result
 
@@ -39,6 +39,27 @@ def test_each_run_publishes_only_what_is_new(spark, tmp_path, topic, quarantine)
     assert bag(quarantine.read().select("response_id", "reason", "body")) == {(2, "invalid_json", "oops"): 1}
 
 
+def test_runs_shorter_than_a_batch_drain_a_backlog_exactly_once(spark, tmp_path, topic, quarantine):
+    for number in range(3):
+        landing = land(tmp_path, "api_responses", [response(number, GOOD), response(10 + number, "oops")]).parent
+    steps = []
+    for _ in range(4):
+        batches = produce_until_deadline(spark, str(landing), topic, quarantine, f"{tmp_path}/run", 0.001, 1)
+        steps.append((batches, topic.read().count()))
+    assert steps == [(1, 1), (1, 2), (1, 3), (0, 3)]
+    assert bag(topic.read().select("msg_offset")) == {(0,): 1, (1,): 1, (2,): 1}
+    assert quarantine.appended().count() == 3 and not spark.streams.active
+
+
+def test_repairs_collide_neither_with_each_other_nor_with_a_new_partition(spark, topic):
+    topic.publish(frame(spark, schemas.MESSAGES, [message(0, None)]))
+    for fetched in (1, 2):
+        responses = frame(spark, schemas.RESPONSES, [response(number, GOOD) for number in range(fetched)])
+        publish.republish_lost(responses, topic.read(), topic)
+    topic.publish(frame(spark, schemas.MESSAGES, [message(0, None, msg_partition=number) for number in (1, 2)]))
+    assert distinct_messages(topic.read()).count() == 5
+
+
 def test_only_responses_in_time_are_published(spark, topic, quarantine):
     runs = frame(spark, schemas.PRODUCER_RUNS, [{"run_id": 1, "run_date": date.min, "started_at": at(0)}])
     rows = [response(number, GOOD, seconds) for number, seconds in enumerate([-0.001, 0, 5, 5.001])]

@@ -1,19 +1,25 @@
 """Restarts, expiry and late rows, one step at a time."""
 
+import json
 import os
+import time
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rosterflow import schemas
 from rosterflow.functions.ids import random_id
+from rosterflow.jobs.load import refusals_at
+from rosterflow.scratch import materialize
 from rosterflow.sources.feed import Feed
+from rosterflow.sources.folders import stream_parquet
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import archive, consumer, monitors, resends
 from rosterflow.streaming.confirmations import DeliveryConfirmations
 from rosterflow.streaming.drill import consume_through_crash
 from rosterflow.streaming.runner import StreamRun
-from tests.support import at, bag, body, land, message, profile, response, result, write_feed
+from tests.support import at, bag, body, land, message, profile, response, result, user_id, write, write_feed
 
 
 @pytest.fixture
@@ -87,9 +93,66 @@ def test_a_file_with_an_old_time_stamp_is_still_read(feed, table, run, deliver):
 def test_a_following_run_stops_at_its_time_limit(spark, feed, table, run, deliver):
     deliver(message(1, profile()))
     consumer.consume(feed.topic(), table, replace(run, follow=True, seconds=1))
-    assert not spark.streams.active
-    consumer.consume(feed.topic(), table, run)
-    assert table.read().count() == 1
+    assert not spark.streams.active and table.count() == 1
+    assert replace(run, follow=True, seconds=0.001).each_batch(feed.topic().stream(), pytest.fail) == 0
+
+
+def test_a_following_run_finishes_the_batch_under_way(feed, run, deliver):
+    deliver(message(1, profile()))
+    deliver(message(2, profile()))
+    stream, timed = replace(feed.topic(), bytes_per_batch=1).stream(), replace(run, follow=True, seconds=0.001)
+    seen = []
+    for _ in range(3):
+        timed.each_batch(stream, lambda batch, _: (time.sleep(1), seen.extend(batch.collect())))
+    assert sorted(row.msg_offset for row in seen) == [1, 2]
+
+
+def test_a_failure_after_the_deadline_is_still_a_failure(feed, run, deliver):
+    deliver(message(1, profile()))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        replace(run, seconds=0.001).each_batch(feed.topic().stream(), lambda *_: 1 / 0)
+
+
+def test_a_vanished_file_of_responses_is_an_error(feed, run, tmp_path):
+    file = land(tmp_path, "api_responses", [response(1, None)])
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        run.each_batch(feed.response_stream(), lambda batch, _: (file.unlink(), batch.collect()))
+
+
+def test_a_batch_leaves_no_scratch_data(feed, run, deliver, shared_folder):
+    deliver(message(1, profile()))
+    run.each_batch(feed.topic().stream(), lambda batch, _: materialize(batch))
+    assert not list(shared_folder.iterdir())
+
+
+def test_streamed_writes_may_be_late_tied_or_repeated_across_restarts(spark, table, run, tmp_path):
+    refusals = refusals_at(spark, f"{tmp_path}/refusals")
+
+    def email_after(*writes):
+        rows = [write(number, user_id(1), seconds, email=email) for number, seconds, email in writes]
+        folder = land(tmp_path, "user_writes", rows).parent
+        consumer.consume_writes(stream_parquet(spark, str(folder), schemas.USER_WRITES), table, refusals, run)
+        return [row.email for row in table.read().collect()]
+
+    assert email_after((5, 10, "first"), (4, 10, "loses the tie")) == ["first"]
+    assert email_after((9, 9, "late")) == ["first"]
+    assert email_after((6, 10, None)) == [None]
+    assert email_after((5, 10, "first")) == [None]
+
+
+def test_a_retry_moves_only_recoverable_letters_and_only_once(spark, feed, table, run, deliver, tmp_path):
+    # Wrongly written messages, made up for the test.
+    whole = json.dumps(profile())
+    shouting = json.dumps({name.upper(): value for name, value in profile().items()})
+    recoverable = [f" [{whole}] and more", shouting, f"[{shouting}]", shouting.replace("{", '{"email": null, ')]
+    hopeless = [f"[{whole}, {whole}]", f"[{whole}", json.dumps([whole]), shouting.replace("}", ', "eMail": null}'), ""]
+    deliver(*(message(n, text.encode()) for n, text in enumerate([whole, *recoverable, *hopeless]) for _ in range(2)))
+    dead_letters = consumer.dead_letters_at(spark, str(tmp_path / "dead"))
+    consumer.consume_strictly(feed.topic(), table, dead_letters, run)
+    for _ in range(2):
+        consumer.redrive(dead_letters, table)
+        assert bag(table.read().select(*schemas.PROFILE_FIELDS)) == {tuple(profile().values()): 5}
+        assert bag(dead_letters.read().select("msg_value")) == {(text.encode(),): 1 for text in hopeless}
 
 
 def test_dead_letters_and_the_archive_keep_raw_bytes(spark, feed, table, run, deliver, tmp_path):

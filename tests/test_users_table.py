@@ -1,8 +1,10 @@
 """The keyed table, and the batch jobs that write to it."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -47,6 +49,32 @@ def test_a_name_cannot_stand_for_two_folders(table, tmp_path):
         replace(table, location=str(tmp_path / "elsewhere")).create()
 
 
+def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, table):
+    table.upsert(stored(spark, user(1)), batch="first")
+    (marker,) = Path(table.location).rglob("_SUCCESS")
+    unfinished = marker.parents[2] / "second" / "attempt"
+    stored(spark, user(2)).write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    table.create()
+    assert table.count() == table.read().count() == spark.table(table.name).count() == 1
+    table.upsert(stored(spark, user(3)), batch="second")
+    assert {row.id for row in spark.table(table.name).collect()} == {user_id(1), user_id(3)}
+
+
+def test_after_compaction_the_old_folders_are_not_read(spark, table):
+    table.upsert(stored(spark, user(1), user(2)), batch="first")
+    table.upsert(stored(spark, user(1, 5, email=None)))
+    before = bag(table.read())
+    replaced = table.compact()
+    table.upsert(stored(spark, user(9)), batch="first")
+    assert len(replaced) == 2 and spark.table(f"{table.namespace}.{table.table}_versions").count() == 2
+    for folder in replaced:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert bag(table.read()) == bag(spark.table(table.name)) == before
+    table.upsert(stored(spark, user(1, 1), user(3)))
+    assert table.count() == 3 and table.read().where("email IS NULL").count() == 1
+
+
 def test_columns_are_bound_by_name(spark, table):
     table.upsert(writes(spark, write(1, user_id(1), 0) | {"nickname": "zo"}))
     assert dicts(table.read().select(*schemas.PROFILE_FIELDS)) == [profile()]
@@ -82,8 +110,8 @@ def test_an_added_column_outlives_the_catalog_and_compaction(spark, table, tmp_p
     reopened = replace(table, namespace=f"{table.namespace}_again")
     reopened.create()
     compacted = replace(reopened, table="compacted")
-    upkeep.compact(reopened, compacted)
-    assert spark.read.parquet(f"{table.location}/compacted/[0-9a-f]*").count() == 2
+    upkeep.copy_current_rows(reopened, compacted)
+    assert spark.read.parquet(f"{table.location}/compacted/[0-9a-f]*/*").count() == 2
     compacted.upsert(stored(spark, user(2, 60)))
     assert bag(compacted.read().select("id", "locale")) == {(user_id(1), None): 1, (user_id(2), "nl"): 1}
     assert ("locale", 13, "string", False, 1) in bag(upkeep.describe(compacted))
