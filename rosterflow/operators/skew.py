@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.schemas import quoted
 from rosterflow.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -91,7 +92,8 @@ def join_salted(
     hot = has_hot_key(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(_SALTS))
     every_salt = F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))
     copies = never_broadcast(lookup.withColumn("_salt", F.explode(every_salt)))
     salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
