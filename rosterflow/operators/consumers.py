@@ -17,9 +17,6 @@ from rosterflow.scratch import materialize
 
 READER = ("consumer", *PARTITION)
 
-# Whether a consumer still has to read a message. Without a commit it starts at the oldest.
-IS_PENDING = "resume_offset IS NULL OR msg_offset >= resume_offset"
-
 # A read that spans fewer cells than this is cut into all of them, whether occupied or not.
 _LONG_READ_CELLS = 16
 
@@ -44,21 +41,26 @@ def consumer_lag(deliveries: DataFrame, reads: DataFrame) -> DataFrame:
         .join(reads.select("consumer", "topic").distinct(), "topic")
         .join(resume_offsets(reads), list(READER), "left")
     )
-    is_pending = F.expr(IS_PENDING)
+    # Deliveries are folded into cells before they meet the consumers. Only a cell in which some
+    # consumer resumes keeps its offsets apart, so each folded row is pending as a whole or not at all.
+    split_cells = readers.select(*PARTITION, cell_of("resume_offset").alias("cell"), F.lit(True).alias("is_split"))
+    placed = deliveries.select(*PARTITION, "msg_offset", "msg_time", cell_of("msg_offset").alias("cell"))
     cells = (
-        join_small(deliveries.select(*PARTITION, "msg_offset", "msg_time"), readers, PARTITION, "inner")
-        .groupBy(*READER, "resume_offset", cell_of("msg_offset"))
+        join_small(placed, split_cells.distinct(), [*PARTITION, "cell"], "left")
+        .groupBy(*PARTITION, "cell", F.when(F.col("is_split"), F.col("msg_offset")).alias("part"))
         .agg(
             F.min("msg_offset").alias("least"),
             F.max("msg_offset").alias("greatest"),
-            F.bit_or(F.when(is_pending, offset_bit()).otherwise(0)).alias("mask"),
-            F.min(F.when(is_pending, F.col("msg_time"))).alias("oldest"),
+            F.bit_count(F.bit_or(offset_bit())).alias("messages"),
+            F.min("msg_time").alias("oldest"),
         )
     )
-    return cells.groupBy(*READER, "resume_offset").agg(
+    # Without a commit, a consumer starts at the oldest message.
+    is_pending = F.expr("resume_offset IS NULL OR least >= resume_offset")
+    return join_small(cells, readers, PARTITION, "inner").groupBy(*READER, "resume_offset").agg(
         (F.max("greatest") + 1).alias("end_offset"),
-        F.sum(F.bit_count("mask")).alias("pending"),
-        F.min("oldest").alias("oldest_pending"),
+        F.sum(F.when(is_pending, F.col("messages")).otherwise(0)).alias("pending"),
+        F.min(F.when(is_pending, F.col("oldest"))).alias("oldest_pending"),
         F.expr("if(min(least) > resume_offset, min(least) - resume_offset, 0) AS expired"),
     )
 
