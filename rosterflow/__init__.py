@@ -1,3 +1,3 @@
 """Sign-up ingestion on Spark: API responses to a topic, the topic to a keyed users table."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -25,7 +25,7 @@ def infer_countries(users: DataFrame, held_out_endings: str = "012") -> DataFram
     rows = users.select("id", country_of("address").alias("country"), _clues().alias("clues"))
     rows = materialize(rows.withColumn("held_out", held_out))
     training = rows.where("NOT held_out")
-    counts = materialize(training.select(F.explode("clues").alias("clue"), "country").groupBy("clue", "country").count())
+    counts = materialize(training.withColumn("clue", F.explode("clues")).groupBy("clue", "country").count())
     countries = materialize(
         training.groupBy("country").agg(F.count("*").alias("users"), F.sum(F.size("clues")).alias("all_clues"))
     )

@@ -2,7 +2,7 @@
 
 Each plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A plan that writes
 also takes ``out_dir``. Without one it works in a new scratch folder; given the same one again,
-it continues from what is there.
+it continues from what is there. The plans in ``live`` also need the hosts of their services.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. The tests
 hold the plans to it.

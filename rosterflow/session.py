@@ -10,8 +10,7 @@ def open_session() -> SparkSession:
     """The session that spark-submit has configured, or a local one."""
     return (
         SparkSession.builder.appName("rosterflow")
-        # A job that runs for weeks must not keep the checkpoints of every micro-batch.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .getOrCreate()
     )
 

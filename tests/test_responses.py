@@ -7,7 +7,7 @@ import pytest
 
 from rosterflow import schemas
 from rosterflow.operators.layouts import response_paths
-from rosterflow.operators.responses import REQUIRED_PATHS, check_responses, count_documents
+from rosterflow.operators.responses import REQUIRED_PATHS, check_responses, count_documents, flatten_profiles
 from rosterflow.sources.landing import land_responses, read_landed
 from tests.support import at, bag, body, damaged_copies, dicts, frame, profile, response, result
 
@@ -103,3 +103,9 @@ def test_paths_are_followed_to_any_depth(spark):
     paths = response_paths(frame(spark, schemas.RESPONSES, [response(1, body(nested))]))
     expected = {".".join("k" * depth): "object" if depth < 14 else "number" for depth in range(1, 15)}
     assert {row.json_path: row.json_type for row in paths.collect()} == expected
+
+
+def test_an_integer_keeps_its_digits_up_to_sparks_38(spark):
+    texts = [body(result(phone=int("1" * digits))) for digits in (38, 40)]
+    rows = flatten_profiles(frame(spark, schemas.RESPONSES, [response(n, text) for n, text in enumerate(texts)]))
+    assert dict(rows.select("response_id", "phone").collect()) == {0: "1" * 38, 1: "1.1111111111111112E39"}
