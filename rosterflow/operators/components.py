@@ -79,6 +79,8 @@ def _proposals(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
         edges.where("a != b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
+        # A task that runs again must form the same blocks, or its proposals would not fit together.
+        .sortWithinPartitions("a", "b")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInArrow(propose, f"node {node}, root {node}, rank LONG")
     )
