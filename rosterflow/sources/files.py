@@ -66,6 +66,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in store.globStatus(location) or [])
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob."""
+    return [path.rpartition("/")[2] for path in matching(spark, pattern)]
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and hold a completed Spark write, sorted."""
     return [marker.rpartition("/")[0] for marker in matching(spark, f"{pattern}/_SUCCESS")]

@@ -58,13 +58,19 @@ def append_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
     _log.info("Wrote to %s in %.1f s", path, time.monotonic() - started)
 
 
+def completed_write(spark: SparkSession, parent: str, name: str) -> list[str]:
+    """The folder in which ``write_once`` has completed that name, if any. Version 0.1 had no attempt level."""
+    attempts = files.finished_folders(spark, f"{parent}/{name}/*")
+    return attempts[:1] or files.finished_folders(spark, f"{parent}/{name}")
+
+
 def write_once(rows: DataFrame, parent: str, name: str) -> str | None:
     """Write rows to ``<parent>/<name>/<attempt>`` and return that, unless an attempt has completed.
 
     Every attempt gets a folder of its own. In a shared one, Spark would also commit the finished
     tasks of an attempt whose application was killed.
     """
-    if files.finished_folders(rows.sparkSession, f"{parent}/{name}/*"):
+    if completed_write(rows.sparkSession, parent, name):
         _log.info("Skipped %s, which %s already holds", name, parent)
         return None
     attempt = f"{parent}/{name}/{uuid.uuid4().hex}"
@@ -122,7 +128,8 @@ class BatchFolders:
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
-        folders = files.finished_folders(self.spark, f"{self.path}/*/*")
+        names = files.names(self.spark, f"{self.path}/*")
+        folders = [folder for name in names for folder in completed_write(self.spark, self.path, name)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

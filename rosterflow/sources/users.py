@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, STORED_FIELDS, quoted, text_columns
 from rosterflow.sources import files
-from rosterflow.sources.folders import write_once
+from rosterflow.sources.folders import completed_write, write_once
 
 KEY = "id"
 
@@ -162,19 +162,16 @@ class ParquetUsers:
         replaced = {name for path in lists for name in files.read_lines(self.spark, path)}
         return {
             name: folder
-            for name in sorted(set(self._names("[^_]*")) - replaced)
-            for folder in files.finished_folders(self.spark, f"{self._folder}/{name}/*")[:1]
+            for name in sorted(set(files.names(self.spark, f"{self._folder}/[^_]*")) - replaced)
+            for folder in completed_write(self.spark, self._folder, name)
         }
 
     def _rows_in(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(_declared(self._types())).parquet(*folders)
 
-    def _names(self, pattern: str) -> list[str]:
-        return [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self._folder}/{pattern}")]
-
     def _types(self) -> dict[str, str]:
         """Each column's type. Added columns are named in the folder, so every session knows them."""
-        added = map(unquote, self._names("_added_columns/*"))
+        added = map(unquote, files.names(self.spark, f"{self._folder}/_added_columns/*"))
         return dict.fromkeys([KEY, *STORED_FIELDS, *added], "STRING") | BOOKKEEPING
 
     def _registration(self) -> dict[str, str]:
