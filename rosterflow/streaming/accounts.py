@@ -1,13 +1,14 @@
 """Following accounts on the live topic: their newest profile, and whether they are new."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.functions.text import match_key
 from rosterflow.operators.accounts import account_messages, known_emails, latest_per_account
 from rosterflow.operators.messages import decode_messages
 from rosterflow.operators.skew import join_salted, narrowed_to
 from rosterflow.schemas import PROFILE_FIELDS, text_columns
-from rosterflow.scratch import cached, materialize
+from rosterflow.scratch import cached, new_folder
 from rosterflow.sources.folders import BatchFolders, MergedFolder
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runner import StreamRun, batch_name
@@ -42,16 +43,26 @@ def marked_sign_ups_at(spark: SparkSession, path: str) -> BatchFolders:
     return BatchFolders(spark, path, schema)
 
 
-def mark_returning(topic: Topic, users: DataFrame, marked: BatchFolders, run: StreamRun) -> None:
-    """Mark every delivery with how many of ``users`` have its email, and the first of them."""
-    known = materialize(known_emails(users))
+def mark_returning(
+    topic: Topic, users: DataFrame, marked: BatchFolders, run: StreamRun, users_per_bucket: int = 1_000_000
+) -> None:
+    """Mark every delivery with how many of ``users`` have its email, and the first of them.
+
+    The emails are written once, in buckets by their hash. A batch opens only the buckets of its own.
+    """
+    emails, spark = known_emails(users), users.sparkSession
+    bucket = F.pmod(F.hash("email_key"), F.lit(users.count() // users_per_bucket + 1)).alias("bucket")
+    schema = emails.select("*", bucket).schema.toDDL()
+    known = MergedFolder(spark, new_folder(spark), schema, DataFrame.distinct, ("bucket",))
+    known.append(emails.select("*", bucket))
 
     def mark(batch: DataFrame, number: int) -> None:
         sign_ups = decode_messages(batch, ["email"]).select(
             "msg_partition", "msg_offset", match_key("email").alias("email_key")
         )
         with cached(sign_ups):
-            matches = narrowed_to(known, sign_ups, "email_key")
+            touched = (f"bucket={number}" for (number,) in sign_ups.select(bucket).distinct().collect())
+            matches = narrowed_to(known.appended_in(touched), sign_ups, "email_key")
             rows = join_salted(sign_ups, matches, ["email_key"], "left").fillna({"stored_matches": 0})
             marked.append(rows, batch_name(batch, number))
 

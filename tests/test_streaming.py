@@ -15,11 +15,25 @@ from rosterflow.scratch import materialize
 from rosterflow.sources.feed import Feed
 from rosterflow.sources.folders import stream_parquet
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.streaming import archive, consumer, monitors, resends
+from rosterflow.streaming import accounts, archive, consumer, monitors, resends
 from rosterflow.streaming.confirmations import DeliveryConfirmations
 from rosterflow.streaming.drill import consume_through_crash
 from rosterflow.streaming.runner import StreamRun
-from tests.support import at, bag, body, land, message, profile, response, result, user_id, write, write_feed
+from tests.support import (
+    at,
+    bag,
+    body,
+    frame,
+    land,
+    message,
+    profile,
+    response,
+    result,
+    user,
+    user_id,
+    write,
+    write_feed,
+)
 
 
 @pytest.fixture
@@ -177,6 +191,17 @@ def test_replaying_the_archive_gives_the_same_users(spark, feed, table, run, del
     assert bag(rebuilt.read()) == bag(table.read()) and rebuilt.read().count() == 2
 
 
+def test_a_batch_opens_only_its_own_buckets_of_known_emails(spark, feed, run, deliver, tmp_path, monkeypatch):
+    opened = []
+    monkeypatch.setattr(accounts, "narrowed_to", lambda known, *_: opened.append(known.count()) or known)
+    users = frame(spark, schemas.STORED_USERS, [user(n, email=f"{n}@example.com") for n in range(200)])
+    deliver(message(1, profile(email="7@EXAMPLE.com")), message(2, profile(email="new@example.com")))
+    marked = accounts.marked_sign_ups_at(spark, f"{tmp_path}/marked")
+    accounts.mark_returning(feed.topic(), users, marked, run, users_per_bucket=10)
+    assert bag(marked.read().select("stored_matches", "first_stored_id")) == {(1, user_id(7)): 1, (0, None): 1}
+    assert sum(opened) < 50
+
+
 def test_a_late_message_joins_two_bursts(spark, feed, run, deliver, tmp_path):
     activity = monitors.activity_at(spark, str(tmp_path / "activity"))
 
