@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import never_broadcast
+from rosterflow.schemas import quoted
 
 # The characters that separate words: space, and tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+_ASIDE = "_aside_"
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -44,18 +47,27 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
-def with_findings(
-    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], key: Column | None = None
-) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add ``fields(finding)`` to each row, as ``with_fields`` does.
 
-    A row's finding is the row of ``findings`` whose first column equals its key, by default its
-    ``doc_id``. It is passed as a struct, and is null if there is none.
+    A row's finding is the row of ``findings`` with its ``doc_id``, as a struct; null if there is none.
     """
     name = _free_name(docs)
-    packed = findings.select(F.col(findings.columns[0]).alias(f"{name}_key"), F.struct("*").alias(name))
-    matches = (F.col("doc_id") if key is None else key) == F.col(f"{name}_key")
-    return with_fields(docs.join(never_broadcast(packed), matches, "left"), fields(F.col(name))).drop(*packed.columns)
+    packed = never_broadcast(findings.select(F.struct("*").alias(name)))
+    joined = docs.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left")
+    return with_fields(joined, fields(F.col(name))).drop(name)
+
+
+def set_aside(docs: DataFrame) -> list[Column]:
+    """Every column under a name that no operator uses. Spark still prunes those that go unread."""
+    return [F.col(quoted(name)).alias(_ASIDE + name) for name in docs.columns]
+
+
+def restored(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns that were set aside, and the results, which replace any of the same names."""
+    names = [name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE)]
+    own = [F.col(quoted(_ASIDE + name)).alias(name) for name in names if name.lower() not in results]
+    return rows.select(*own, *results)
 
 
 def unpacked(rows: DataFrame, packed: str, fields: Column) -> DataFrame:

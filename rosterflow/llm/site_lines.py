@@ -2,14 +2,17 @@
 
 A menu or footer is on a large share of one site's pages, however small that site is in the corpus.
 Lines are therefore counted per host, as 64-bit hashes, and compared with the host's page total.
-Counts are summed before they are shuffled and texts move by document, so a huge host is no hot
-key. All of it runs in Spark's built-in functions.
+Counts are summed before they are shuffled, so a huge host is no hot key.
+
+However many pages a host has, its list of frequent lines is no longer than ``1 / max_share`` of its
+average pages. If a count shows that all lists are small, no text is shuffled; otherwise texts go to
+their host's list, salted. All of it runs in Spark's built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.documents import SPACES, with_findings
+from rosterflow.llm.documents import SPACES, restored, set_aside
 from rosterflow.operators.skew import join_small
 from rosterflow.scratch import materialize, self_cleaning
 
@@ -25,59 +28,59 @@ def remove_site_boilerplate(
 
     ``site`` names a column of URLs or plain site names. Rows without one form one host. Every row
     is a page, also if it is repeated, empty or without an id. A null text stays null, and a text
-    that loses every line is empty. Time is linear in a text's length. An empty table gives no
+    that loses every line is empty. Texts of any length are cleaned whole. An empty table gives no
     rows. Other columns pass through, unless they are named like a result.
     """
     name = F.col(site).cast("string")
     host = F.xxhash64(F.coalesce(F.lower(F.try_parse_url(name, F.lit("HOST"))), name, F.lit("")))
-    page = F.struct("doc_id", F.xxhash64(host, "text").alias("digest"))
-    pages = docs.select(host.alias("host"), page.alias("page"), _line_hashes().alias("lines"))
+    boilerplate = _boilerplate(docs.select(host.alias("host"), _lines()), max_share, min_pages)
+    lists = boilerplate.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+    pages = docs.select(*set_aside(docs.drop("text")), "text", host.alias("host"))
+    kept = F.filter("lines", lambda line: ~_is_among(_line_hash(line), F.col("boilerplate")))
+    cleaned = (
+        join_small(pages, lists, ["host"], "left", collected_from=boilerplate)
+        .select("*", _lines())
+        .withColumn("kept", kept)
+        .withColumn("n_removed_lines", F.expr("coalesce(array_size(lines) - array_size(kept), 0L)"))
+        .withColumn("text", F.array_join("kept", "\n"))
+    )
+    return restored(cleaned, "text", "n_removed_lines")
 
-    def cleaned(removal: Column) -> Column:
-        places = removal["places"]
-        text = F.when(F.isnull(places), F.col("text")).otherwise(_without_lines(places))
-        return F.struct(
-            text.alias("text"),
-            F.coalesce(F.array_size(places), F.lit(0)).cast("long").alias("n_removed_lines"),
-        )
 
-    return with_findings(docs, _removals(pages, max_share, min_pages), cleaned, key=page)
+def _lines() -> Column:
+    return F.split("text", "\n").alias("lines")
 
 
-def _line_hashes() -> Column:
-    """A hash for each line of the text; null for a blank one."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(SPACES))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 @self_cleaning
-def _removals(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """Each ``page`` that has boilerplate, with the ``places`` of those lines."""
+def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """Each ``host`` with the hash of each ``line`` that is too frequent on it."""
     totals = materialize(pages.groupBy("host").agg(F.count("*").alias("total")))
     repeated = materialize(
-        pages.select("host", F.explode(F.array_distinct("lines")).alias("line"))
+        pages.select("host", F.explode(F.array_distinct(F.transform("lines", _line_hash))).alias("line"))
         .groupBy("host", "line")
         .count()
         .where(F.isnotnull("line") & (F.col("count") >= min_pages))
     )
-    boilerplate = materialize(
-        join_small(repeated, totals, ["host"], "inner")
-        .where(F.col("count") / F.col("total") > max_share)
-        .select("host", "line")
-    )
-    # For a plain explode Spark would hash the lines once more, to filter out pages without any.
-    lines = pages.select("host", "page", F.posexplode_outer("lines").alias("place", "line"))
-    return (
-        join_small(lines, boilerplate, ["host", "line"], "left_semi")
-        .groupBy("page")
-        .agg(F.collect_set("place").alias("places"))
-    )
+    shares = join_small(repeated, totals, ["host"], "inner")
+    return shares.where(F.col("count") / F.col("total") > max_share).select("host", "line")
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """A binary search, since a host of long pages may have as many frequent lines as a page has lines."""
 
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.pow(2, power).cast("int")
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(place)
 
-def _without_lines(places: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-        return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+        powers = F.sequence(F.ceil(F.log2(F.array_size(ordered))), F.lit(0))
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance)) == wanted
 
-    # As the argument of a lambda, the text is split once instead of once per line.
-    return F.transform(F.array(F.split("text", "\n")), rest)[0]
+    # As the argument of a lambda, the value is computed once instead of once per step.
+    return F.coalesce(F.exists(F.array(value), search), F.lit(False))

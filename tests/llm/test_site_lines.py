@@ -2,13 +2,21 @@
 
 from rosterflow.llm import plans, plans_sql
 from rosterflow.llm.site_lines import remove_site_boilerplate
-from tests.llm.corpus import assert_clashes_pass_through, assert_matches_sql, by_id, documents, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_pass_through,
+    assert_matches_sql,
+    by_id,
+    documents,
+    physical_plan,
+    with_clashes,
+)
 from tests.support import bag
 
 
-def test_the_plan_matches_its_sql(spark, test_data):
-    folder = test_data / "sf0.01"
-    assert_matches_sql(plans.texts_without_boilerplate(spark, str(folder)), folder, plans_sql.TEXTS_WITHOUT_BOILERPLATE)
+def test_the_plan_matches_its_sql_and_shuffles_no_text(spark, test_data):
+    cleaned = plans.texts_without_boilerplate(spark, str(test_data / "sf0.01"))
+    assert "BroadcastHashJoin" in physical_plan(cleaned) and "Python" not in physical_plan(cleaned)
+    assert_matches_sql(cleaned, test_data / "sf0.01", plans_sql.TEXTS_WITHOUT_BOILERPLATE)
 
 
 def test_a_line_is_judged_by_its_share_of_its_own_host(spark, as_if_large):
