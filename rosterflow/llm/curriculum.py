@@ -6,7 +6,7 @@ documents queue in a pseudo-random order, again for each epoch, and each is plac
 which the source's cumulative demand reaches its middle word.
 
 A queue is cut into blocks that are summed separately, so a huge source is no hot key, and the
-table of sources never visits the driver. All of it runs in Spark's built-in functions.
+table of sources is never collected. All of it runs in Spark's built-in functions.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.documents import text_or_empty, unpacked, word_count
+from rosterflow.llm.documents import restored, set_aside, text_or_empty, word_count
 from rosterflow.operators.sequences import Sequences, sum_before
+from rosterflow.operators.skew import never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
 
 # Each source's queue has 2**14 blocks: 2 GB each if one source holds a third of 100 TB.
@@ -51,7 +52,7 @@ def plan_curriculum(
     """
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
     queued = docs.select(
-        F.struct("*").alias("row"),
+        *set_aside(docs),
         _source_key(),
         F.shiftright(ticket, 64 - _BLOCK_BITS).alias("block"),
         ticket.alias("ticket"),
@@ -66,21 +67,18 @@ def plan_curriculum(
         lambda demand: (F.col("size") > 0) & (demand < F.col("target")),
     )
     planned = (
-        queued.join(blocks, ["source", "block"])
+        queued.join(never_broadcast(blocks), ["source", "block"])
         .withColumn("middle", through - F.col("size") / 2)
         .withColumn("positions", F.transform(demands, lambda demand: _time_of(demand / F.col("target"))))
         .withColumn("taken", F.col("size") * F.size("positions"))
     )
-    return unpacked(planned, "row", F.struct("size", "source_size", "target", "taken", "positions"))
+    return restored(planned, "size", "source_size", "target", "taken", "positions")
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
     """A row for each use of a planned row, with its ``epoch``, range-sorted by ``position``, then id."""
-    uses = planned.select(
-        F.struct("*").dropFields("positions").alias("row"),
-        F.posexplode("positions").alias("epoch", "position"),
-    )
-    return unpacked(uses, "row", F.struct("epoch", "position")).orderBy("position", "doc_id")
+    uses = planned.select(*set_aside(planned.drop("positions")), F.posexplode("positions").alias("epoch", "position"))
+    return restored(uses, "epoch", "position").orderBy("position", "doc_id")
 
 
 def _source_key() -> Column:

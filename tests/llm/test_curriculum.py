@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rosterflow.llm.curriculum import in_training_order, plan_curriculum, schedules_in_turn
-from rosterflow.llm.plans import SCHEDULES
+from rosterflow.llm.plans import SCHEDULES, curriculum_mix
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_pass_through, by_id, documents, physical_plan, with_clashes
 from tests.support import dicts, frame
 
@@ -74,6 +74,11 @@ def test_odd_and_long_rows(spark):
     assert_clashes_pass_through(rows, "size", "target")
 
 
+def test_texts_are_shuffled_only_if_they_are_asked_for(spark, test_data):
+    plan = physical_plan(curriculum_mix(spark, str(test_data / "sf0.001")))
+    assert "Exchange" in plan and "_aside_text" not in plan
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(PySparkException, match="none negative"):
         plan_curriculum(documents(spark, ["one"]), schedules(spark, a=[1, -1]))
