@@ -70,12 +70,6 @@ def restored(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*own, *results)
 
 
-def unpacked(rows: DataFrame, packed: str, fields: Column) -> DataFrame:
-    """The columns that were packed into a struct to keep their names apart, and the given fields."""
-    name = _free_name(rows.select(f"{packed}.*"))
-    return with_fields(rows.select(f"{packed}.*", fields.alias(name)), F.col(name)).drop(name)
-
-
 def _free_name(docs: DataFrame) -> str:
     """A name with which no column's name begins."""
     name = "_result"

@@ -8,7 +8,7 @@ occur twice. No text is shuffled, and all of it runs in Spark's built-in functio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.documents import SPACES, text_or_empty, unpacked
+from rosterflow.llm.documents import SPACES, restored, set_aside, text_or_empty
 from rosterflow.operators.skew import join_salted, join_small, narrowed_to
 from rosterflow.scratch import materialize, self_cleaning
 
@@ -28,34 +28,26 @@ def find_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     compared whole; ``prefix_chars`` only decides how many are hashed. An empty table gives no
     rows. Other columns pass through, unless they are named like a result.
     """
-
-    def opened(rows: DataFrame) -> DataFrame:
-        others = F.struct("*").dropFields("text")
-        return rows.select("doc_id", others.alias("row"), normalised_text().alias("text"))
-
-    outlines = materialize(
-        opened(docs).select(
-            "doc_id",
-            "row",
-            F.octet_length("text").alias("length"),
-            F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix"),
-        )
-    )
-    survivors = _in_company(_in_company(outlines.drop("row"), ["length"]), ["length", "prefix"])
+    own, text = set_aside(docs.drop("text")), normalised_text()
+    length, prefix = F.octet_length(text), F.xxhash64(F.substring(text, 1, prefix_chars))
+    outlines = materialize(docs.select(*own, "doc_id", length.alias("length"), prefix.alias("prefix")))
+    same_length = _in_company(outlines.select("doc_id", "length", "prefix"), ["length"])
+    same_prefix = _in_company(same_length, ["length", "prefix"])
     place = F.struct(F.isnull("doc_id"), "doc_id", F.monotonically_increasing_id())
     hashed = materialize(
-        opened(narrowed_to(docs, survivors, "doc_id")).select(
-            "doc_id", "row", place.alias("place"), F.unhex(F.sha2("text", 256)).alias("digest")
+        narrowed_to(docs, same_prefix, "doc_id").select(
+            *own, "doc_id", place.alias("place"), F.unhex(F.sha2(text, 256)).alias("digest")
         )
     )
     groups = hashed.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
     compared = join_salted(hashed, groups, ["digest"], "inner").selectExpr(
-        "row", "first.doc_id AS keep_id", "group_size", "place = first AS kept"
+        "*", "first.doc_id AS keep_id", "place = first AS kept"
     )
     alone = outlines.join(
         hashed.selectExpr("doc_id AS hashed_id"), F.expr("doc_id <=> hashed_id"), "left_anti"
-    ).selectExpr("row", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
-    return unpacked(compared.unionByName(alone), "row", F.struct("keep_id", "group_size", "kept"))
+    ).selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
+    results = ("keep_id", "group_size", "kept")
+    return restored(compared, *results).union(restored(alone, *results))
 
 
 def remove_exact_copies(docs: DataFrame) -> DataFrame:

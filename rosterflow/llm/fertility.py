@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays
-from rosterflow.llm.documents import SPACES, text_or_empty, unpacked, with_fields
+from rosterflow.llm.documents import SPACES, restored, set_aside, text_or_empty, with_fields
 from rosterflow.llm.vocabularies import BYTE_PAIR_FILE, PIECE_FILE, Vocabulary
 from rosterflow.operators.skew import join_small
 from rosterflow.scratch import materialize
@@ -129,11 +129,11 @@ def judge_fertility(
     measured = materialize(measure_fertility(docs, tokenizers).drop("text"))
     if isinstance(bands, Tolerances):
         bands = materialize(fit_bands(measured, bands))
-    rows = measured.select(F.struct("*").alias("row"), "script", "lang", _length_class())
+    rows = measured.select(*set_aside(measured), "script", "lang", _length_class(), "base_failed", *_FERTILITY)
     rows = join_small(rows, bands.withColumnRenamed("band", "own_band"), _BAND_KEYS, "left")
     rows = join_small(rows, bands.where(F.isnull("lang")).drop("lang"), ["script", "length_class"], "left")
-    reason = _reason(F.col("row"), F.coalesce("own_band", "band"))
-    return unpacked(rows, "row", F.struct(F.isnull(reason).alias("kept"), reason.alias("reason")))
+    reason = _reason(F.coalesce("own_band", "band"))
+    return restored(rows.withColumns({"kept": F.isnull(reason), "reason": reason}), "kept", "reason")
 
 
 def _length_class() -> Column:
@@ -141,13 +141,13 @@ def _length_class() -> Column:
     return F.floor(F.log2(F.least(F.greatest("n_words", F.lit(1)), F.lit(1024)))).alias("length_class")
 
 
-def _reason(row: Column, band: Column) -> Column:
+def _reason(band: Column) -> Column:
     return (
-        F.when(row["base_failed"], "base")
-        .when(row["fallback_share"] > band["max_fallback_share"], "byte_fallback")
-        .when(row["chars_per_token"] < band["min_chars_per_token"], "short_tokens")
-        .when(row["chars_per_token"] > band["max_chars_per_token"], "long_tokens")
-        .when(row["token_entropy"] < band["min_token_entropy"], "low_entropy")
+        F.when(F.col("base_failed"), "base")
+        .when(F.col("fallback_share") > band["max_fallback_share"], "byte_fallback")
+        .when(F.col("chars_per_token") < band["min_chars_per_token"], "short_tokens")
+        .when(F.col("chars_per_token") > band["max_chars_per_token"], "long_tokens")
+        .when(F.col("token_entropy") < band["min_token_entropy"], "low_entropy")
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays
-from rosterflow.llm.documents import identified
+from rosterflow.llm.documents import identified, restored, set_aside
 from rosterflow.llm.metric_join import JoinSettings, join_regions
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.skew import join_salted, join_small, narrowed_to, never_broadcast
@@ -73,8 +73,7 @@ def remove_near_copies(docs: DataFrame, shingle_words: int = 5, settings: JoinSe
     """The rows, unchanged, except those of documents that are linked to one with a smaller id."""
     classes = find_near_copies(docs, shingle_words, replace(settings, count_links=False))
     later = classes.where("doc_id != component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_small(rows, later, ["doc_id"], "left_anti").select("row.*")
+    return restored(join_small(docs.select(*set_aside(docs), "doc_id"), later, ["doc_id"], "left_anti"))
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
