@@ -2,8 +2,8 @@
 
 A term is a lower-cased word or its stem, as a 64-bit hash. Besides a weight for each term, the
 machine learns how terms interact, such as an insult with the mention of a group. Spark counts the
-terms of the labelled sample and picks those that bear on the label; only these reach the driver,
-where the machine is fitted. Scoring reads every text once and shuffles nothing.
+terms of the labelled sample and picks those that bear on the label; only these are collected,
+to fit the machine. Scoring reads every text once and shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -56,9 +56,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
-    The sample is drawn by a hash of the id, and the driver holds at most ``max_terms`` numbers for
+    The sample is drawn by a hash of the id, and at most ``max_terms`` terms are collected for
     each of its documents. Null labels and labels without a document are ignored. An id counts once,
-    with the terms of all its texts, and as toxic if any of its labels says so. Without both kinds
+    with the greatest of its texts, and as toxic if any of its labels says so. Without both kinds
     of label the model gives every text the same score, and without any label 0.5.
     """
 
@@ -78,14 +78,18 @@ def fit_toxicity(
             .orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(max_rows)
         )
-        texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-        examples = materialize(
-            texts.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", distinct_terms("text").alias("terms"))
-        ).select("doc_id", "toxic", F.explode("terms").alias("term"))
+        texts = (
+            docs.select("doc_id", "text")
+            .join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "toxic")
+            .agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
+        )
+        with_terms = materialize(texts.select("doc_id", "toxic", distinct_terms("text").alias("terms")))
+        examples = with_terms.select("doc_id", "toxic", F.explode("terms").alias("term"))
         known = sample.toArrow().sort_by("doc_id")
         ids, toxic = known["doc_id"], known["toxic"].to_numpy()
         chosen = materialize(_telling_terms(examples, int(toxic.sum()), len(toxic)).limit(max_terms))
-        cells = examples.join(F.broadcast(chosen), "term").select("doc_id", "term").distinct().toArrow()
+        cells = examples.join(F.broadcast(chosen), "term").select("doc_id", "term").toArrow()
 
     cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     terms, columns = np.unique(cells["term"].to_numpy(), return_inverse=True)
