@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays
-from rosterflow.operators.skew import join_small
+from rosterflow.operators.skew import join_small, never_broadcast
 from rosterflow.scratch import materialize
 
 _BOTH, _LEFT, _RIGHT = 0, 1, 2
@@ -71,7 +71,7 @@ def join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
     while not found or not placements.isEmpty():
         steps = materialize(
             _shares(placements, settings)
-            .join(members, "doc_id")
+            .join(never_broadcast(members), "doc_id")
             .withColumn("earlier", F.filter("regions", lambda region: region < F.col("root")))
             .withColumn("task", F.xxhash64("region", "share"))
             .repartition("task")

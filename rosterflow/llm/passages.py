@@ -80,8 +80,8 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
         F.struct("doc_id", "low", "high").alias("key"), "low", "offset", "text"
     )
     sources = excerpts.selectExpr("key AS source_key", "low AS source_low", "text AS source")
-    pairs = join_salted(found.withColumn("source_key", source), sources, ["source_key"], "inner")
-    pairs = pairs.join(excerpts, own == F.col("key")).drop("key", "source_key")
+    pairs = join_salted(found.withColumn("source_key", source), never_broadcast(sources), ["source_key"], "inner")
+    pairs = pairs.join(never_broadcast(excerpts), own == F.col("key")).drop("key", "source_key")
     best_first = Window.orderBy("start", F.desc("end"), "edits", "source_id", "source_first_word")
     reached = F.max("end").over(best_first.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
     return (
