@@ -8,11 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rosterflow.llm.documents import SPACES
 
 # How much text a task unpacks at once. A longer text is taken alone, and whole.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
+
+# How much text shares one table of distinct words. More saves time and costs memory.
+WORD_TABLE_BYTES = 12 * 1024**2
 
 IS_WORD_BYTE = ~np.isin(np.arange(256), list(SPACES.encode()))
 
@@ -91,7 +95,8 @@ def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Several stretches of bytes as a column."""
-    return as_binary(data[ranges(starts, sizes)], bounds_of(sizes))
+    view = memoryview(data)
+    return pa.array([view[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
 
 
 def distinct(columns: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
@@ -100,20 +105,20 @@ def distinct(columns: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     return encoded.dictionary, np.split(encoded.indices.to_numpy(), bounds_of(list(map(len, columns)))[1:-1])
 
 
-def portions(sizes: np.ndarray) -> Iterator[slice]:
-    """Cut rows of the given sizes into stretches of about ``SLICE_BYTES``."""
-    cuts = run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES).tolist()
+def portions(sizes: np.ndarray, total: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut rows of the given sizes into stretches of about that total size."""
+    cuts = run_bounds(bounds_of(sizes)[:-1] // total).tolist()
     return map(slice, cuts[:-1], cuts[1:])
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """The ``portions`` of a column of texts."""
-    return portions(np.diff(flat_bytes(texts)[1]))
+def slices(columns: Iterable[pa.Array], total: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The same texts, in columns of about that many bytes."""
+    return (texts[part] for texts in columns for part in portions(pc.binary_length(texts), total))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about ``SLICE_BYTES`` of ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in batches for part in portions(pc.binary_length(batch["text"])))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
@@ -179,7 +184,8 @@ class Words:
 
     def spelled(self) -> pa.Array:
         """The bytes of each word."""
-        return excerpts(self.data, self.starts, self.lengths)
+        edges = np.append(np.stack([self.starts, self.starts + self.lengths], axis=1), len(self.data))
+        return as_binary(self.data, edges).take(2 * np.arange(len(self.starts)))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""

@@ -75,7 +75,7 @@ def measure_fertility(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_FILE,
 
     @F.arrow_udf(_MEASURES)
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in arrays.slices(batches, arrays.WORD_TABLE_BYTES):
             yield from _measure_batch(batch, vocabularies, script_table)
 
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
@@ -161,7 +161,7 @@ def _script_table() -> np.ndarray:
 
 
 def _measure_batch(batch: pa.Array, vocabularies: list[Vocabulary], script_table: np.ndarray) -> Iterator[pa.Array]:
-    spelled, bounds = zip(*((w.spelled(), w.bounds) for w in (arrays.Words.of(batch[p]) for p in arrays.slices(batch))))
+    spelled, bounds = zip(*((words.spelled(), words.bounds) for words in map(arrays.Words.of, arrays.slices([batch]))))
     spelled, places = arrays.distinct(list(spelled))
     data, byte_bounds = arrays.flat_bytes(spelled)
     words = spelled.cast(pa.string())

@@ -45,18 +45,7 @@ def encode_pieces(docs: DataFrame, model: str = PIECE_FILE, follow_merges: bool
 
     @F.arrow_udf("ids ARRAY<INT>, n_tokens LONG, round_trips BOOLEAN")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice, tokens = Lattice(vocabulary, follow_merges), pa.array(vocabulary.tokens)
-        for batch in batches:
-            parts = [batch[part] for part in arrays.slices(batch)]
-            words, bounds = zip(*(_marked_words(texts, vocabulary) for texts in parts))
-            words, places = arrays.distinct(list(words))
-            encodings = lattice.encode(words.cast(pa.string()))
-            for texts, word_places, word_bounds in zip(parts, places, bounds):
-                flat, id_bounds = arrays.flat_lists(encodings.take(word_places))
-                ids = arrays.as_lists(flat, id_bounds[word_bounds])
-                round_trips = pc.equal(_spelled(ids, tokens), texts.cast(pa.binary()))
-                columns = [ids, np.diff(id_bounds[word_bounds]), round_trips]
-                yield pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trips"])
+        yield from _encode_batches(batches, vocabulary, follow_merges)
 
     # Otherwise Spark would encode once for a filter on the result, and once more for the result.
     return with_fields(docs, encode.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
@@ -157,6 +146,23 @@ class Lattice:
             symbols[place - 1] += symbols.pop(place)
 
 
+def _encode_batches(
+    batches: Iterable[pa.Array], vocabulary: PieceVocabulary, follow_merges: bool
+) -> Iterator[pa.Array]:
+    lattice, tokens = Lattice(vocabulary, follow_merges), pa.array(vocabulary.tokens)
+    for batch in arrays.slices(batches, arrays.WORD_TABLE_BYTES):
+        parts = list(arrays.slices([batch]))
+        words, bounds = zip(*(_marked_words(texts, vocabulary) for texts in parts))
+        words, places = arrays.distinct(list(words))
+        encodings = lattice.encode(words.cast(pa.string()))
+        for texts, word_places, word_bounds in zip(parts, places, bounds):
+            flat, id_bounds = arrays.flat_lists(encodings.take(word_places))
+            ids = arrays.as_lists(flat, id_bounds[word_bounds])
+            round_trips = pc.equal(_spelled(ids, tokens), texts.cast(pa.binary()))
+            columns = [ids, np.diff(id_bounds[word_bounds]), round_trips]
+            yield pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trips"])
+
+
 def _shared_length(first: str, second: str) -> int:
     shared = 0
     for a, b in zip(first, second):

@@ -64,7 +64,7 @@ def fit_toxicity(
 
     @F.arrow_udf("array<long>")
     def distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (batch[part] for batch in batches for part in arrays.slices(batch)):
+        for texts in arrays.slices(batches):
             rows, hashes = _terms(texts)
             bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
             yield arrays.as_lists(*arrays.sorted_sets(hashes, bounds))
@@ -107,9 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in arrays.slices(batch):
-                yield pa.array(model.score(batch[part]))
+        for texts in arrays.slices(batches):
+            yield pa.array(model.score(texts))
 
     # Otherwise Spark would score once for a filter on the result, and once more for the result.
     scored = docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
