@@ -13,7 +13,8 @@ from rosterflow.llm.pieces import encode_pieces
 from rosterflow.llm.plans import SCHEDULES, read_documents, toxicity_model
 from rosterflow.llm.site_lines import remove_site_boilerplate
 from rosterflow.llm.toxicity import score_toxicity
-from rosterflow.scratch import self_cleaning
+from rosterflow.scratch import new_folder, scratch_scope
+from rosterflow.sources.folders import completed_write, write_once
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,10 +68,16 @@ STAGES = [
 ]
 
 
-@self_cleaning
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = self_cleaning(stage)(spark, docs, sf_dir)
-    return STAGES[-1][1](spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    The results go to ``out_dir``, or else to scratch space. Given the same ``out_dir`` again, a run
+    continues after the last stage that completed.
+    """
+    docs, out_dir = read_documents(spark, sf_dir), out_dir or new_folder(spark)
+    for name, stage in STAGES:
+        if not completed_write(spark, out_dir, name):
+            with scratch_scope():
+                write_once(stage(spark, docs, sf_dir), out_dir, name)
+        docs = spark.read.parquet(*completed_write(spark, out_dir, name))
+    return docs

@@ -132,5 +132,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+PLANS = (
+    exact_copy_groups,
+    near_copy_classes,
+    texts_without_boilerplate,
+    repeated_bytes,
+    repeated_passages,
+    fertility_verdicts,
+    toxicity_scores,
+    curriculum_mix,
+    piece_ids,
+    token_counts,
+)
+
+
 def _with_size(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))

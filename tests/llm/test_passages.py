@@ -86,7 +86,8 @@ def test_a_short_first_occurrence_hides_no_passage(spark, as_if_large):
     chance, shared = random.Random(2), prose(60).split()
     parts = [shared[:19], shared[10:29], shared[20:39], shared[30:49], shared[41:]]
     parts += [shared[(at := chance.randrange(40)) : at + chance.randint(15, 26)] for _ in range(120)]
-    texts = [f"{prose(n % 9, seed=n + 1)} {' '.join(part)} {prose(n % 7, seed=n + 500)}" for n, part in enumerate(parts)]
+    numbered = enumerate(parts)
+    texts = [f"{prose(n % 9, seed=n + 1)} {' '.join(part)} {prose(n % 7, seed=n + 500)}" for n, part in numbered]
     texts += ["ha " * 30, "ha " * 200, "ho hum " * 12, "ho hum " * 70]
     narrow = PassageSettings(min_words=20, max_gap=20, seed_words=4, seed_spacing=5)
     assert_complete_and_sound(texts, by_id(remove_passages(documents(spark, texts), narrow)), min_words=20)

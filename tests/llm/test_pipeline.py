@@ -34,14 +34,16 @@ def stage_results(spark, docs, folder):
     return results
 
 
-def test_every_stage_takes_effect(spark, folder):
+def test_every_stage_takes_effect(spark, folder, tmp_path):
     results = stage_results(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
     assert {row.doc_id for row in results["toxicity"].collect()} == {*range(60), 100, 101}
     assert all("home" not in row.text and row.n_chars == len(row.text) for row in results["line_dedup"].collect())
     assert bag(results["near_duplicates"].select("doc_id", "text")) == Counter(enumerate(CLEAN))
     assert bag(results["mixing"].select("source")) == {("a",): 20, ("b",): 40}
-    decoded = decode_pieces(corpus_pipeline.run(spark, folder))
+    decoded = decode_pieces(corpus_pipeline.run(spark, folder, str(tmp_path)))
     assert bag(decoded.select("doc_id", "text")) == bag(results["mixing"].select("doc_id", "text"))
+    written = set(tmp_path.rglob("*"))
+    assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == 60 and set(tmp_path.rglob("*")) == written
 
 
 def test_odd_rows_pass_through_every_stage(spark, folder):
