@@ -52,14 +52,18 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_terms: int = 1_000,
+    max_copies: int = 50,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
-    The sample is drawn by a hash of the id, and at most ``max_terms`` terms are collected for
-    each of its documents. Null labels and labels without a document are ignored. An id counts once,
-    with the greatest of its texts, and as toxic if any of its labels says so. Without both kinds
-    of label the model gives every text the same score, and without any label 0.5.
+    The sample is drawn by a hash of the id, and at most ``max_terms`` terms are collected for each
+    of its documents. A group of copies gives it about ``max_copies`` documents; otherwise every
+    word of a much-copied text would seem to explain that text's label.
+
+    Null labels and labels without a document are ignored. An id counts once, with the greatest of
+    its texts, and as toxic if any of its labels says so. Without both kinds of label the model
+    gives every text the same score, and without any label 0.5.
     """
 
     @F.arrow_udf("array<long>")
@@ -85,8 +89,9 @@ def fit_toxicity(
             .agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
         )
         with_terms = materialize(texts.select("doc_id", "toxic", distinct_terms("text").alias("terms")))
-        examples = with_terms.select("doc_id", "toxic", F.explode("terms").alias("term"))
-        known = sample.toArrow().sort_by("doc_id")
+        varied = _thinned(with_terms, max_copies)
+        examples = varied.select("doc_id", "toxic", F.explode("terms").alias("term"))
+        known = varied.select("doc_id", "toxic").toArrow().sort_by("doc_id")
         ids, toxic = known["doc_id"], known["toxic"].to_numpy()
         chosen = materialize(_telling_terms(examples, int(toxic.sum()), len(toxic)).limit(max_terms))
         cells = examples.join(F.broadcast(chosen), "term").select("doc_id", "term").toArrow()
@@ -125,6 +130,19 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(arrays.owners(words.counts), is_term.sum(axis=1)), hashes.view(np.int64)
 
 
+def _thinned(sample: DataFrame, max_copies: int) -> DataFrame:
+    """The sample with about ``max_copies`` documents of each group of exact or near copies.
+
+    Copies are told by their label and their four smallest, or four greatest, term hashes.
+    """
+    ends = (F.slice(terms, 1, 4) for terms in (F.col("terms"), F.reverse("terms")))
+    marks = sample.select("doc_id", F.explode(F.array(*(F.xxhash64("toxic", end) for end in ends))).alias("mark"))
+    groups = marks.groupBy("mark").count().where(F.col("count") > max_copies)
+    lot = F.hash("doc_id") / 2**32 + 0.5
+    surplus = marks.join(F.broadcast(groups), "mark").where(lot * F.col("count") >= max_copies)
+    return sample.join(F.broadcast(surplus.select("doc_id")), "doc_id", "left_anti")
+
+
 def _telling_terms(examples: DataFrame, toxic_rows: int, rows: int) -> DataFrame:
     """The terms that depend on the label by a G-test, the most telling first."""
 

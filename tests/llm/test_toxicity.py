@@ -65,6 +65,15 @@ def test_the_plan_is_accurate_on_labels_that_it_never_saw(spark, test_data, tmp_
     assert by_id(plans.toxicity_scores(spark, str(tmp_path))) == rows
 
 
+def test_a_flood_of_near_copies_does_not_crowd_out_the_telling_terms(spark):
+    texts = [f"{prose(10, seed=n)} {'grub' * (n % 4 == 0)}" for n in range(800)]
+    flood = [f"{prose(100, seed=-999)} copy{n}" for n in range(2000)]
+    labels = labelled(spark, [(n, int(n % 4 == 0 or n >= len(texts))) for n in range(len(texts + flood))])
+    model = fit_toxicity(documents(spark, texts + flood), labels, max_terms=50)
+    unseen = documents(spark, ["plain grub", "plain"])
+    assert [row["predicted"] for row in by_id(score_toxicity(unseen, model))] == [1, 0]
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     texts = [f"{prose(10, seed=n)} {'grub' * (n % 2)}" for n in range(100)]
     training = documents(spark, [*texts, {"doc_id": 1, "text": None}, {"doc_id": None, "text": "x"}, *ODD_TEXTS])
