@@ -22,8 +22,8 @@ class Features:
         return np.bincount(self.rows, values[self.columns], self.count)
 
     def thinned(self, share: float, chance: np.random.Generator) -> "Features":
-        """The same rows, without a random share of their features."""
-        stays = chance.random(len(self.rows)) >= share
+        """The same rows, a random half of them without a random share of their features."""
+        stays = (chance.random(len(self.rows)) >= share) | (chance.random(self.count) < 0.5)[self.rows]
         return Features(self.rows[stays], self.columns[stays], self.count)
 
     def spread(self, values: np.ndarray, width: int) -> np.ndarray:
@@ -35,7 +35,8 @@ class Features:
 class Training:
     """Settings of the fit. The penalties are priors: they weigh less as the rows grow in number.
 
-    Each step hides a ``dropout`` share of the features, so that a row with few of them is recognised too.
+    In half of the rows, each step hides a ``dropout`` share of the features, so that a row with few
+    of them is recognised too. The others stay whole, or rows with many features would score too high.
     """
 
     rank: int = 8
@@ -43,7 +44,7 @@ class Training:
     learning_rate: float = 0.1
     weight_penalty: float = 0.1
     factor_penalty: float = 1.0
-    dropout: float = 0.3
+    dropout: float = 0.5
     seed: int = 0
 
 
