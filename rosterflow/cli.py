@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow import schemas
 from rosterflow.functions.ids import position_id, random_id
 from rosterflow.jobs import load, upkeep
+from rosterflow.jobs.erasure import erase_people
 from rosterflow.jobs.publish import publish_responses, quarantine_at
 from rosterflow.operators.responses import count_documents
 from rosterflow.plans.catalog import LIVE_PLANS, PLANS
@@ -20,6 +21,7 @@ from rosterflow.sources.folders import BYTES_PER_BATCH, stream_parquet
 from rosterflow.sources.landing import land_new_responses, read_landed
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.sources.users import CassandraUsers, ParquetUsers, UsersTable
+from rosterflow.streaming.archive import archive_at, archive_topic
 from rosterflow.streaming.consumer import consume, consume_strictly, consume_writes, dead_letters_at, redrive
 from rosterflow.streaming.producer import produce, produce_and_consume
 from rosterflow.streaming.runner import StreamRun
@@ -116,6 +118,20 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
         print(*table.compact(), sep="\n")
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep the topic's new messages, unchanged, in daily folders."""
+    archive_topic(_topic(spark, args), archive_at(spark, args.archive), _run(args))
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase people from table and archive, and print the paths that you must delete to finish."""
+    if args.cassandra:
+        raise SystemExit("Only a table in --table-dir can be erased from")
+    requests = spark.read.parquet(args.requests)
+    for path in erase_people(requests, _table(spark, args), archive_at(spark, args.archive)):
+        print(path)
+
+
 def _run_plan(spark: SparkSession, args: Arguments) -> None:
     options = {parameter.name: getattr(args, parameter.name) for parameter in _options_of(args.plan)}
     result = args.plan(spark, args.data, **options)
@@ -173,6 +189,10 @@ def _letters_argument(parser: Parser) -> None:
     parser.add_argument("--dead-letters", required=True, help="folder for the refused messages")
 
 
+def _archive_argument(parser: Parser) -> None:
+    parser.add_argument("--archive", required=True, help="folder of raw messages, with a subfolder per day")
+
+
 def _producer_arguments(parser: Parser) -> None:
     _responses_argument(parser)
     parser.add_argument("--quarantine", required=True, help="folder for the failed responses")
@@ -244,6 +264,10 @@ def _parser() -> Parser:
     upsert.add_argument("--writes", required=True, help="Parquet folder of whole-row writes")
     upsert.add_argument("--refusals", required=True, help="folder for the writes without a valid id")
 
+    add("archive", _archive, _topic_arguments, _archive_argument, _run_arguments)
+    erase = add("erase", _erase, _table_arguments, _archive_argument)
+    erase.add_argument("--requests", required=True, help="Parquet folder with an email for each person")
+
     add("describe", _describe, _table_arguments)
     add("count", _count, _table_arguments)
     add("compact", _compact, _table_arguments).add_argument("--into", help="copy into this table instead")

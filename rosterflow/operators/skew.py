@@ -136,6 +136,14 @@ def split_by(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, Da
     return rows.join(words, may_occur, "left_semi"), rows.join(words, may_occur, "left_anti")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles, of a large table, only the rows that may be unwanted."""
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_keys")
+    suspects, others = split_by(rows.select("*", digest), unwanted.select(digest), "_keys")
+    cleared = join_small(suspects, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return others.unionByName(cleared).drop("_keys")
+
+
 def _fits_broadcast(side: DataFrame) -> bool:
     limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return side.count() <= limit

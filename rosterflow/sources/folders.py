@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.sources import files
@@ -78,6 +79,28 @@ def write_once(rows: DataFrame, parent: str, name: str) -> str | None:
     return attempt
 
 
+def mark_replaced(spark: SparkSession, path: str, names: Iterable[str]) -> None:
+    """Record that some files or subfolders of a folder are no longer to be read."""
+    files.write_lines(spark, f"{path}/_replaced/{uuid.uuid4().hex}", names)
+
+
+def replaced_names(spark: SparkSession, path: str) -> set[str]:
+    """All names that ``mark_replaced`` has recorded for a folder."""
+    lists = files.matching(spark, f"{path}/_replaced/*")
+    return {name for listed in lists for name in files.read_lines(spark, listed)}
+
+
+def file_name() -> Column:
+    """The file from which a row was read, as ``<its folder>/<its name>``."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def without_replaced(rows: DataFrame, path: str) -> DataFrame:
+    """A scan or stream of a folder of subfolders, without the files that are marked as replaced."""
+    names = replaced_names(rows.sparkSession, path)
+    return rows.where(~file_name().isin(sorted(names))) if names else rows
+
+
 @dataclass(frozen=True)
 class MergedFolder:
     """Rows that are appended as they come and reduced by ``merge`` when read.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import DEFAULT_TOPIC, MESSAGES
 from rosterflow.sources import files
-from rosterflow.sources.folders import BYTES_PER_BATCH, append_parquet, stream_parquet
+from rosterflow.sources.folders import BYTES_PER_BATCH, append_parquet, stream_parquet, without_replaced
 
 # What stands for a partition's oldest offset in the Kafka connector's options.
 _OLDEST_OFFSET = -2
@@ -62,11 +62,11 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         rows = self.spark.read.schema(MESSAGES).parquet(self.path)
-        return rows.where(F.col("topic") == self.name)
+        return without_replaced(rows, self.path).where(F.col("topic") == self.name)
 
     def stream(self, starts: Mapping[int, int] | None = None) -> DataFrame:
         rows = stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch, may_expire=True)
-        rows = rows.where(F.col("topic") == self.name)
+        rows = without_replaced(rows, self.path).where(F.col("topic") == self.name)
         return rows.where(_at_or_after(sorted(starts.items()))) if starts else rows
 
     def publish(self, messages: DataFrame) -> None:

@@ -11,9 +11,10 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.skew import join_small, without_keys
 from rosterflow.schemas import DEFAULT_NAMESPACE, DEFAULT_TABLE, STORED_FIELDS, quoted, text_columns
 from rosterflow.sources import files
-from rosterflow.sources.folders import completed_write, write_once
+from rosterflow.sources.folders import completed_write, file_name, mark_replaced, replaced_names, write_once
 
 KEY = "id"
 
@@ -134,14 +135,18 @@ class ParquetUsers:
             self._show({name: folder})
 
     def read(self) -> DataFrame:
-        return _winners(self._rows_in(self._writes().values()))
+        return _winners(self.versions())
+
+    def versions(self) -> DataFrame:
+        """Every row written since the last compaction, winning or not, and the winners before it."""
+        return self._rows_in(self._writes().values())
 
     def count(self) -> int:
         return self.ids().count()
 
     def ids(self) -> DataFrame:
         """Every id once. This reads one column, and picks no winners."""
-        return self._rows_in(self._writes().values()).select(KEY).distinct()
+        return self.versions().select(KEY).distinct()
 
     def compact(self) -> list[str]:
         """Replace all completed writes by one that holds only the winners. Other writers may go on.
@@ -149,20 +154,38 @@ class ParquetUsers:
         Returns the replaced folders. No later read opens them, and their owner may delete them.
         """
         writes = self._writes()
-        write_once(_winners(self._rows_in(writes.values())), self._folder, f"compacted-{uuid.uuid4().hex}")
-        # Until this list exists, readers see each winner twice, which changes nothing.
-        files.write_lines(self.spark, f"{self._folder}/_replaced/{uuid.uuid4().hex}", writes)
-        self.create()
+        self._replace(writes, _winners(self._rows_in(writes.values())), "compacted")
         return [f"{self._folder}/{name}" for name in writes]
 
+    def remove(self, ids: DataFrame) -> None:
+        """Replace the writes that hold any of these ids by one that holds their other rows."""
+        writes = self._writes()
+        origins = self._rows_in(writes.values()).select(KEY, F.substring_index(file_name(), "/", 1).alias("origin"))
+        found = {row.origin for row in join_small(origins, ids, [KEY], "left_semi").drop(KEY).distinct().collect()}
+        if affected := {name: folder for name, folder in writes.items() if folder.rpartition("/")[2] in found}:
+            self._replace(affected, without_keys(self._rows_in(affected.values()), ids, [KEY]), "remainder")
+
+    def replaced_paths(self) -> list[str]:
+        """The folders that are no longer read, and that their owner has yet to delete."""
+        names = replaced_names(self.spark, self._folder) & self._write_names()
+        return [f"{self._folder}/{name}" for name in sorted(names)]
+
+    def _replace(self, writes: Iterable[str], rows: DataFrame, label: str) -> None:
+        write_once(rows, self._folder, f"{label}-{uuid.uuid4().hex}")
+        # Until the old writes are marked, readers see each of the rows twice, which changes nothing.
+        mark_replaced(self.spark, self._folder, writes)
+        self.create()
+
+    def _write_names(self) -> set[str]:
+        return set(files.names(self.spark, f"{self._folder}/[^_]*"))
+
     def _writes(self) -> dict[str, str]:
         """The folder of each write that has completed and has not been replaced, by name."""
         # In this order, a compaction that ends meanwhile cannot hide both its input and its output.
-        lists = files.matching(self.spark, f"{self._folder}/_replaced/*")
-        replaced = {name for path in lists for name in files.read_lines(self.spark, path)}
+        replaced = replaced_names(self.spark, self._folder)
         return {
             name: folder
-            for name in sorted(set(files.names(self.spark, f"{self._folder}/[^_]*")) - replaced)
+            for name in sorted(self._write_names() - replaced)
             for folder in completed_write(self.spark, self._folder, name)
         }
 

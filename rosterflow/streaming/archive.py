@@ -1,21 +1,47 @@
 """A lasting copy of a topic's raw messages, in one folder per UTC day."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.functions.times import utc_date
 from rosterflow.operators.messages import without_repeats
-from rosterflow.schemas import MESSAGES
-from rosterflow.sources.folders import MergedFolder
+from rosterflow.operators.skew import without_keys
+from rosterflow.schemas import MESSAGES, POSITION
+from rosterflow.sources import files
+from rosterflow.sources.folders import MergedFolder, file_name, mark_replaced, replaced_names, without_replaced
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runner import StreamRun
 
 
-def archive_at(spark: SparkSession, path: str) -> MergedFolder:
+class Archive(MergedFolder):
+    """Daily folders of messages, in which a file can be replaced by a copy that lacks some of them."""
+
+    def appended(self) -> DataFrame:
+        return without_replaced(super().appended(), self.path)
+
+    def with_files(self) -> DataFrame:
+        """Every copy of every message, with the name of its ``file``."""
+        return self.appended().withColumn("file", file_name())
+
+    def remove(self, copies: DataFrame) -> None:
+        """Replace each ``file`` of some rows of ``with_files`` by one without their positions."""
+        names = [name for (name,) in copies.select("file").distinct().collect()]
+        if names:
+            affected = self.appended().where(file_name().isin(names))
+            self.append(without_keys(affected, copies, POSITION))
+            mark_replaced(self.spark, self.path, names)
+
+    def replaced_paths(self) -> list[str]:
+        """The files that are no longer read, and that their owner has yet to delete."""
+        paths = (f"{self.path}/{name}" for name in sorted(replaced_names(self.spark, self.path)))
+        return [files.absolute(self.spark, path) for path in paths if files.is_file(self.spark, path)]
+
+
+def archive_at(spark: SparkSession, path: str) -> Archive:
     """The archived messages, each once. To replay them, open the same path as a FolderTopic."""
-    return MergedFolder(spark, path, f"{MESSAGES}, msg_date DATE", without_repeats, ("msg_date",))
+    return Archive(spark, path, f"{MESSAGES}, msg_date DATE", without_repeats, ("msg_date",))
 
 
-def archive_topic(topic: Topic, archive: MergedFolder, run: StreamRun) -> None:
+def archive_topic(topic: Topic, archive: Archive, run: StreamRun) -> None:
     """Copy position, time, key and value unchanged. A late message goes to its own day."""
     dated = topic.stream().withColumn("msg_date", utc_date("msg_time"))
     run.each_batch(dated, lambda batch, _: archive.append(batch))
