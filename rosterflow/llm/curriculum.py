@@ -3,7 +3,8 @@
 A source's *schedule* lists its weight at evenly spaced times from the start of training (0) to the
 end (1), with straight lines between. Its integral is the source's share of the words. The source's
 documents queue in a pseudo-random order, again for each epoch, and each is placed at the time at
-which the source's cumulative demand reaches its middle word.
+which the source's cumulative demand reaches its middle word. The last epoch is usually partial, and
+is arranged to end among short documents, so that a long one does not carry a source past its target.
 
 A queue is cut into blocks that are summed separately, so a huge source is no hot key, and the
 table of sources is never collected. All of it runs in Spark's built-in functions.
@@ -61,9 +62,9 @@ def plan_curriculum(
     )
     blocks = _blocks(queued, schedules, budget, max_epochs)
     in_block = Window.partitionBy("source", "block").orderBy("ticket", "doc_id")
-    through = F.col("before") + F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    through = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     demands = F.filter(
-        F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs))),
+        F.array(*(_block_start(epoch) + F.col("middle") for epoch in range(max_epochs))),
         lambda demand: (F.col("size") > 0) & (demand < F.col("target")),
     )
     planned = (
@@ -92,14 +93,37 @@ def _blocks(queued: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     blocks = materialize(queued.groupBy("source", "block").agg(F.sum("size").alias("words")))
     sizes = blocks.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = materialize(sizes.join(_integrated(schedules), "source", "left").fillna({"weight": 0.0}))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("block")) - F.col("words")
+    targeted = blocks.join(sources.withColumn("target", _target(sources, budget, max_epochs)), "source")
+    return _with_partial_epoch(targeted.withColumn("before", _words_before())).drop("words")
+
+
+def _words_before(*order: Column) -> Column:
+    """The words of the source's earlier blocks. Ties in the given order keep the queue's own."""
+    return F.sum("words").over(Window.partitionBy("source").orderBy(*order, "block")) - F.col("words")
+
+
+def _with_partial_epoch(blocks: DataFrame) -> DataFrame:
+    """Add ``before_partial``, the words before each block in the epoch that the target cuts short.
+
+    A block leads if the target cannot be approached without it. The queue follows as far as whole
+    blocks fit, and what is then missing comes from the smallest of the others.
+    """
+    words, total, wanted = F.col("words"), F.col("source_size"), F.try_mod("target", "source_size")
+    leads = (total - words < wanted) & (total < 2 * wanted)
+    fitting_start = F.when(F.col("start") + words <= wanted, F.col("start"))
     return (
-        blocks.withColumn("before", before)
-        .join(sources.withColumn("target", _target(sources, budget, max_epochs)), "source")
-        .drop("words")
+        blocks.withColumn("start", _words_before(~leads))
+        .withColumn("before_partial", _words_before(fitting_start.asc_nulls_last(), words))
+        .drop("start")
     )
 
 
+def _block_start(epoch: int) -> Column:
+    """The words that a source has given when it reaches the row's block in an epoch."""
+    is_whole = (epoch + 1) * F.col("source_size") <= F.col("target")
+    return epoch * F.col("source_size") + F.when(is_whole, F.col("before")).otherwise(F.col("before_partial"))
+
+
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Each schedule with its ``areas`` from time 0 to each of its times; the last is its ``weight``."""
     schedule = F.col("schedule")

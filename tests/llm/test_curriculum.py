@@ -63,6 +63,17 @@ def test_the_training_order_follows_each_schedule(spark):
         assert np.interp(positions, times, curve / per_use) == pytest.approx(np.arange(len(positions)) + 0.5, abs=0.05)
 
 
+@pytest.mark.parametrize("budget", [0.3, 0.7, 1.45])
+def test_a_long_document_does_not_carry_its_source_past_the_target(spark, budget):
+    sources = [f"s{n}" for n in range(12)]
+    given = [{"text": "w " * size, "source": source} for source in sources for size in [1000, *[10] * 100]]
+    taken = Counter()
+    even = schedules(spark, **dict.fromkeys(sources, [1, 1]))
+    for row in dicts(plan_curriculum(documents(spark, given), even, budget)):
+        taken[row["source"]] += row["taken"]
+    assert dict(taken) == pytest.approx(dict.fromkeys(sources, 2000 * budget), abs=5)
+
+
 def test_odd_and_long_rows(spark):
     twins = [{"doc_id": None, "text": "same row"}] * 2
     given = [*ODD_TEXTS, "long " * 500_000, {"text": "not scheduled", "source": "b"}, *twins]
