@@ -14,6 +14,7 @@ from rosterflow.functions.ids import position_id, random_id
 from rosterflow.jobs import load, upkeep
 from rosterflow.jobs.erasure import erase_people
 from rosterflow.jobs.publish import publish_responses, quarantine_at
+from rosterflow.operators.offsets import offset_gaps
 from rosterflow.operators.responses import count_documents
 from rosterflow.plans.catalog import LIVE_PLANS, PLANS
 from rosterflow.session import open_session
@@ -118,6 +119,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
         print(*table.compact(), sep="\n")
 
 
+def _gaps(spark: SparkSession, args: Arguments) -> None:
+    """Show the ranges of offsets that the topic has lost, the longest first."""
+    offset_gaps(_topic(spark, args).read()).orderBy("missing", ascending=False).show(_SHOWN_ROWS)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Keep the topic's new messages, unchanged, in daily folders."""
     archive_topic(_topic(spark, args), archive_at(spark, args.archive), _run(args))
@@ -264,6 +270,7 @@ def _parser() -> Parser:
     upsert.add_argument("--writes", required=True, help="Parquet folder of whole-row writes")
     upsert.add_argument("--refusals", required=True, help="folder for the writes without a valid id")
 
+    add("gaps", _gaps, _topic_arguments)
     add("archive", _archive, _topic_arguments, _archive_argument, _run_arguments)
     erase = add("erase", _erase, _table_arguments, _archive_argument)
     erase.add_argument("--requests", required=True, help="Parquet folder with an email for each person")

@@ -25,7 +25,7 @@ def erase_people(requests: DataFrame, table: ParquetUsers, archive: Archive) ->
     requests. A message loses all its copies, and an unreadable one stays.
 
     Erasing again changes nothing, or completes a run that broke off. Pause the jobs that write to
-    either store meanwhile. Messages that a broker still retains are not touched.
+    either store meanwhile. The broker, other outputs and writes that never completed are not searched.
     """
     table.create()
     with scratch_scope():

@@ -1,5 +1,6 @@
 """What a topic's partitions hold, and what they lack. No message is decoded here."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.times import micros, micros_between
 from rosterflow.operators.messages import distinct_messages
 from rosterflow.operators.sequences import Sequences, max_before
+from rosterflow.schemas import PRODUCER_PARTITION, REPAIR_PARTITION
 
 PARTITION = ("topic", "msg_partition")
 
@@ -45,10 +47,14 @@ def present_ranges(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(deliveries: DataFrame) -> DataFrame:
-    """Every maximal range of absent offsets that lies between two present ones."""
+def offset_gaps(deliveries: DataFrame, sparse: Sequence[int] = (PRODUCER_PARTITION, REPAIR_PARTITION)) -> DataFrame:
+    """Every maximal range of absent offsets that lies between two present ones.
+
+    The writers of the ``sparse`` partitions skip offsets by design, so a gap there is no loss.
+    """
+    consecutive = deliveries.where(~F.col("msg_partition").isin(*sparse))
     return (
-        Sequences.by_offset(present_ranges(deliveries), PARTITION, ["range_start"])
+        Sequences.by_offset(present_ranges(consecutive), PARTITION, ["range_start"])
         .annotate(gap_start=max_before("range_end"))
         .rows.where("gap_start < range_start")
         .selectExpr(

@@ -14,8 +14,11 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lost offset ranges that a loss-tolerant consumer passes over."""
-    return offsets.offset_gaps(Feed(spark, data_dir).messages())
+    """The lost offset ranges that a loss-tolerant consumer passes over.
+
+    A feed's messages were numbered by a broker, so every partition counts.
+    """
+    return offsets.offset_gaps(Feed(spark, data_dir).messages(), sparse=())
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

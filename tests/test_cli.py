@@ -57,6 +57,16 @@ def test_a_timed_run_takes_batches_of_the_given_size(run, tmp_path):
     assert run("count {1}") == "1\n"
 
 
+def test_only_lost_messages_are_gaps_in_an_archived_topic(run, tmp_path):
+    land(tmp_path, "api_responses", [response(1, body(result())), response(2, None), response(3, body(result()))])
+    land(tmp_path, "topic_messages", [message(1, None), message(5, None)])
+    topic = " --topic-dir {0}/topic_messages.parquet"
+    run("publish --responses {0}/api_responses.parquet --quarantine {0}/failed" + topic)
+    run("archive --archive {0}/archive --progress {0}/progress" + topic)
+    shown = run("gaps --topic-dir {0}/archive").replace(" ", "").splitlines()
+    assert [line for line in shown if "users_created" in line] == ["|users_created|0|2|4|3|"]
+
+
 def test_landing_and_scanning(run, tmp_path):
     land(tmp_path, "api_responses", [response(1, body(result(), result())), response(2, "oops")])
     for _ in range(2):
