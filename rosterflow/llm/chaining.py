@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, product
-from math import inf
+from math import ceil, inf
 from typing import NamedTuple
 
 # What a word between two matches costs in each text, against a gain of 1 per matched word.
@@ -11,7 +11,8 @@ _GAP_COST = 0.1
 
 # Beyond its matches, an alignment goes on if so many words agree again after a few edits.
 _RESYNC_WORDS = 3
-_RESYNC_SKIPS = sorted(product(range(5), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
+RESYNC_EDITS = 4
+_RESYNC_SKIPS = sorted(product(range(RESYNC_EDITS + 1), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
 
 
 class Match(NamedTuple):
@@ -131,12 +132,76 @@ def align(
             continue
         longer = max(last.end - first.start, last.source_end - first.source_start)
         if (longer - edits) / longer >= min_identity:
-            yield Passage(first.start, last.end, first.source_start, last.source_end, edits)
+            core = Passage(first.start, last.end, first.source_start, last.source_end, edits)
+            yield _widened(words, source, core, min_words, min_identity)
         else:
             worst = max(range(low, high), key=gaps.__getitem__)
             pending += [(low, worst), (worst + 1, high)]
 
 
+def align_exactly(
+    words: Sequence, source: Sequence, chain: Sequence[Match], min_words: int, min_identity: float
+) -> list[Passage]:
+    """The passages of ``align``, and one through each match that they leave out, if there is any.
+
+    Greedy extension stops where edits crowd, so such a match is extended along all diagonals.
+    """
+    found = list(align(words, source, chain, min_words, min_identity))
+    for run in _verbatim_runs(words, source, chain):
+        if not any(passage.start <= run.start and run.end <= passage.end for passage in found):
+            core = Passage(run.start, run.end, run.source_start, run.source_end, 0)
+            if passage := _widened(words, source, core, min_words, min_identity):
+                found.append(passage)
+    return found
+
+
+def most_edits(min_words: int, min_identity: float) -> int:
+    """The edits of a passage of twice ``min_words``. Every longer passage holds one that is no longer."""
+    return ceil(2 * min_words * (1 - min_identity) / max(min_identity, 1 / min_words))
+
+
+def _widened(words: Sequence, source: Sequence, core: Passage, min_words: int, min_identity: float) -> Passage | None:
+    """The passage around an aligned stretch in which equal words outnumber edits most, if there is one."""
+    most = most_edits(min_words, min_identity)
+    left = _extensions(words[: core.start][::-1], source[: core.source_start][::-1], most)
+    right = _extensions(words[core.end :], source[core.source_end :], most)
+    best, best_score = None, -inf
+    for (back, source_back, edits_back), (on, source_on, edits_on) in product(left, right):
+        start, end, edits = core.start - back, core.end + on, core.edits + edits_back + edits_on
+        source_start, source_end = core.source_start - source_back, core.source_end + source_on
+        longer, score = max(end - start, source_end - source_start), end - start - 2 * edits
+        if score > best_score and end - start >= min_words and (longer - edits) / longer >= min_identity:
+            best, best_score = Passage(start, end, source_start, source_end, edits), score
+    return best
+
+
+def _extensions(words: Sequence, source: Sequence, most: int) -> list[tuple[int, int, int]]:
+    """The words of each text, and the edits, of the furthest alignments that end in equal words.
+
+    One equal word far behind any other end is chance, and would pad a short quote to a passage.
+    """
+    found, reached, size, source_size = [(0, 0, 0)], [0], len(words), len(source)
+    for edits in range(1, most + 1 if size and source_size else 0):
+        padded, reached = [-inf, -inf, *reached, -inf, -inf], []
+        for shift, below, level, above in zip(range(-edits, edits + 1), padded, padded[1:], padded[2:]):
+            low, high = max(level, 0, -shift), min(size, source_size - shift)
+            at = min(max(below, level + 1, above + 1), high)
+            if at < low:
+                reached.append(-inf)
+                continue
+            while at < high and words[at] == source[at + shift]:
+                at += 1
+            reached.append(at)
+            while at > low and words[at - 1] != source[at - 1 + shift]:
+                at -= 1
+            if at > low:
+                is_run = min(at, at + shift) > 1 and words[at - 2] == source[at - 2 + shift]
+                gaps = ((at - 1 - end, at - 1 + shift - source_end) for end, source_end, _ in found)
+                if is_run or any(0 <= min(gap) and max(gap) <= RESYNC_EDITS for gap in gaps):
+                    found.append((at, at + shift, edits))
+    return found
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other."""
     row = list(range(len(second) + 1))

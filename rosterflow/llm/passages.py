@@ -7,8 +7,10 @@
 
 The first occurrence of a seed can hide a later, longer one if there are three or more. Where that
 is possible, every window of a whole passage's length is a seed too. So every verbatim passage is
-found. One with edits is found if seeds survive between them, which is likely up to one edit in
-twenty words.
+found, and groups of copies are settled without comparing each two of them.
+
+Edits can spoil all thin seeds, or leave only those that an earlier quote has too. So the words that
+are still uncovered are searched again with ``dense_seeds``, whose matches go through steps 3 and 4.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterflow.llm import arrays, spans
-from rosterflow.llm.chaining import Match, align, chains
+from rosterflow.llm.chaining import Match, align, align_exactly, chains
+from rosterflow.llm.dense_seeds import Likeness, dense_matches
 from rosterflow.llm.documents import identified, with_findings
 from rosterflow.operators.skew import join_salted, narrowed_to, never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
@@ -45,7 +48,8 @@ _MATCHES_AT_ONCE = 100_000
 class PassageSettings:
     """A passage has ``min_words`` words and ``min_identity``, and no ``max_gap`` words without a match.
 
-    Seeds have ``seed_words`` words and start at most ``seed_spacing`` words apart.
+    Thin seeds have ``seed_words`` words and start at most ``seed_spacing`` words apart. The dense
+    ones follow from ``min_words`` and ``min_identity``.
     """
 
     min_words: int = 50
@@ -60,9 +64,13 @@ class PassageSettings:
 
     @property
     def least_chain_words(self) -> int:
-        """Shorter chains are chance matches. The seeds of a verbatim passage span at least this much."""
+        """The thin seeds of a verbatim passage span this much. Shorter chains are left to the dense seeds."""
         return min(2 * self.seed_words, self.min_words - 2 * (self.seed_spacing - 1))
 
+    @property
+    def likeness(self) -> Likeness:
+        return Likeness(self.min_words, self.min_identity)
+
 
 @self_cleaning
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -74,18 +82,14 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     the smallest source stays. Odd rows are treated as in ``remove_passages``.
     """
     texts = identified(docs)
-    found = _chains(texts, settings)
-    own, source = (_excerpt_key(*names, settings) for names in (("doc_id", "start"), ("source_id", "source_start")))
-    excerpts = _excerpts(texts, found.select(F.inline(F.array(own, source)))).select(
-        F.struct("doc_id", "low", "high").alias("key"), "low", "offset", "text"
-    )
-    sources = excerpts.selectExpr("key AS source_key", "low AS source_low", "text AS source")
-    pairs = join_salted(found.withColumn("source_key", source), never_broadcast(sources), ["source_key"], "inner")
-    pairs = pairs.join(never_broadcast(excerpts), own == F.col("key")).drop("key", "source_key")
+    plain = _aligned(texts, _chains(texts, settings), settings, settings.min_words, align)
+    covered = plain.selectExpr("doc_id", "first_word AS low", "first_word + n_words AS high")
+    found = materialize(_chained(dense_matches(texts, covered, settings.likeness), settings, least_words=1))
+    edited = _aligned(texts, found, settings, settings.likeness.reach, align_exactly)
     best_first = Window.orderBy("start", F.desc("end"), "edits", "source_id", "source_first_word")
     reached = F.max("end").over(best_first.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _map_rows(pairs, partial(_align_chains, settings=settings), _PASSAGES)
+        plain.union(edited)
         .withColumn("reached", reached)
         .where("reached IS NULL OR end > reached")
         .drop("reached")
@@ -127,10 +131,26 @@ def _chains(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         .union(long.withColumn("length", F.lit(settings.min_words)))
         .where("doc_id != source_id")
         .selectExpr("doc_id", "source_id", "source_start - start AS shift", "start", "length")
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id")
     )
-    return _map_rows(matches, partial(_chain_matches, settings=settings), _CHAINS)
+    return _chained(matches, settings, settings.least_chain_words)
+
+
+def _chained(matches: DataFrame, settings: PassageSettings, least_words: int) -> DataFrame:
+    by_document = matches.repartition("doc_id").sortWithinPartitions("doc_id")
+    return _map_rows(by_document, partial(_chain_matches, settings=settings, least_words=least_words), _CHAINS)
+
+
+@self_cleaning
+def _aligned(texts: DataFrame, found: DataFrame, settings: PassageSettings, room: int, aligner) -> DataFrame:
+    """The passages along the chains, which may be extended by ``room`` words at each end."""
+    own, source = (_excerpt_key(*names, room) for names in (("doc_id", "start"), ("source_id", "source_start")))
+    excerpts = _excerpts(texts, found.select(F.inline(F.array(own, source)))).select(
+        F.struct("doc_id", "low", "high").alias("key"), "low", "offset", "text"
+    )
+    sources = excerpts.selectExpr("key AS source_key", "low AS source_low", "text AS source")
+    pairs = join_salted(found.withColumn("source_key", source), never_broadcast(sources), ["source_key"], "inner")
+    pairs = pairs.join(never_broadcast(excerpts), own == F.col("key")).drop("key", "source_key")
+    return _map_rows(pairs, partial(_align_chains, settings=settings, aligner=aligner), _PASSAGES)
 
 
 @self_cleaning
@@ -195,7 +215,9 @@ def _seed_batch(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, see
     return pa.record_batch(columns).filter(is_kept)
 
 
-def _chain_matches(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[list[tuple]]:
+def _chain_matches(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings, least_words: int
+) -> Iterator[list[tuple]]:
     for batch in arrays.whole_groups(batches, "doc_id", _MATCHES_AT_ONCE):
         batch = batch.sort_by([(name, "ascending") for name in batch.column_names])
         ids, sources, shifts, starts, lengths = (column.to_numpy() for column in batch.columns)
@@ -208,20 +230,20 @@ def _chain_matches(batches: Iterator[pa.RecordBatch], settings: PassageSettings)
         matches = np.stack([starts, starts + shifts, ends - starts], axis=1)
         pairs = arrays.run_bounds(ids, sources)
         reach = np.maximum.reduceat(ends, pairs[:-1]) - np.minimum.reduceat(starts, pairs[:-1])
-        promising = np.flatnonzero(reach >= settings.least_chain_words)
+        promising = np.flatnonzero(reach >= least_words)
         yield [
             (ids[low], sources[low], chain)
             for low, high in zip(pairs[promising], pairs[promising + 1])
             for chain in chains([Match(*match) for match in matches[low:high].tolist()], settings.max_gap)
-            if chain[-1].end - chain[0].start >= settings.least_chain_words
+            if chain[-1].end - chain[0].start >= least_words
         ]
 
 
-def _excerpt_key(document: str, start: str, settings: PassageSettings) -> Column:
+def _excerpt_key(document: str, start: str, room: int) -> Column:
     """The words that a chain covers in one of its documents, with room to extend it."""
     first, last = F.col("chain")[0], F.element_at("chain", -1)
-    low = F.floor(F.greatest(first[start] - settings.min_words, F.lit(0)) / _EXCERPT_GRID)
-    high = F.ceil((last[start] + last["length"] + settings.min_words) / _EXCERPT_GRID)
+    low = F.floor(F.greatest(first[start] - room, F.lit(0)) / _EXCERPT_GRID)
+    high = F.ceil((last[start] + last["length"] + room) / _EXCERPT_GRID)
     return F.struct(
         F.col(document).alias("doc_id"), (low * _EXCERPT_GRID).alias("low"), (high * _EXCERPT_GRID).alias("high")
     )
@@ -250,7 +272,7 @@ def _excerpts(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     return materialize(_with_ranges(texts, ranges).mapInArrow(cut, _EXCERPTS))
 
 
-def _align_chains(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[list[tuple]]:
+def _align_chains(batches: Iterator[pa.RecordBatch], settings: PassageSettings, aligner) -> Iterator[list[tuple]]:
     for batch in arrays.text_slices(batches):
         layout = arrays.Words.of(batch["text"])
         passages = []
@@ -258,7 +280,7 @@ def _align_chains(batches: Iterator[pa.RecordBatch], settings: PassageSettings)
             low, source_low, offset = row["low"], row["source_low"], row["offset"] - first_byte
             chain = [Match(one["start"] - low, one["source_start"] - source_low, one["length"]) for one in row["chain"]]
             words, source = row["text"].split(), row["source"].split()
-            for found in align(words, source, chain, settings.min_words, settings.min_identity):
+            for found in aligner(words, source, chain, settings.min_words, settings.min_identity):
                 first, last = first_word + found.start, first_word + found.end - 1
                 in_bytes = offset + layout.starts[first], offset + layout.starts[last] + layout.lengths[last]
                 in_words = low + found.start, found.end - found.start

@@ -1,6 +1,7 @@
 """Chaining, alignment, and the removal of repeated passages."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,33 @@ def test_edited_passages_are_found_and_clean_texts_left_alone(spark):
     assert all(160 <= len(row["text"].split()) <= 170 for row in rows[1:40])
 
 
+def with_changes(text, places, kind="replace"):
+    words = text.split()
+    for at in sorted(places, reverse=True):
+        words[at : at + 1] = {"replace": [f"new{at}"], "add": [f"new{at}", words[at]], "drop": []}[kind]
+    return " ".join(words)
+
+
+def test_short_passages_are_found_up_to_the_least_identity(spark):
+    chance = random.Random(0)
+    cases = [(size, range(3, size - 1, step), "replace") for size in (50, 60, 100) for step in (5, 7, 10)]
+    for size, percent, kind in product((50, 60, 75, 100), (10, 15, 20), ("replace", "add", "drop")):
+        edits = size * percent // 100
+        if kind != "drop" or size - edits >= 50:
+            cases += [(size, chance.sample(range(1, size - 1), edits), kind) for _ in range(10)]
+    sources = [prose(size, seed=n) for n, (size, _, _) in enumerate(cases)]
+    copies = [with_changes(source, places, kind) for source, (_, places, kind) in zip(sources, cases)]
+    frames = [(prose(30, seed=n + 1000), prose(30, seed=n + 2000)) for n in range(len(cases))]
+    texts = sources + [f"{before} {copy} {after}" for copy, (before, after) in zip(copies, frames)]
+    rows = by_id(remove_passages(documents(spark, texts)))
+    assert_complete_and_sound(texts, rows)
+    # One equal word behind five edits ends no passage, as in the clean texts above.
+    too_short = [size == 50 and set(range(44, 49)) <= set(places) for size, places, _ in cases]
+    assert [not row["passages"] for row in rows[len(cases) :]] == too_short
+    for row, (before, after) in zip(rows[len(cases) :], frames):
+        assert row["text"].startswith(before) and row["text"].endswith(after)
+
+
 def test_a_short_first_occurrence_hides_no_passage(spark, as_if_large):
     chance, shared = random.Random(2), prose(60).split()
     parts = [shared[:19], shared[10:29], shared[20:39], shared[30:49], shared[41:]]
