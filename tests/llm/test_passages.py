@@ -110,6 +110,19 @@ def test_short_passages_are_found_up_to_the_least_identity(spark):
         assert row["text"].startswith(before) and row["text"].endswith(after)
 
 
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_earlier_quotes_do_not_hide_the_source_of_an_edited_copy(spark, monkeypatch, repeats):
+    monkeypatch.setattr("rosterflow.llm.dense_seeds._BLOCK_OCCURRENCES", 20)
+    source = prose(120)
+    quotes = [" ".join(source.split()[at : at + 40]) for at in range(0, 100, 20)] * repeats
+    texts = [f"{prose(20, seed=n + 1)} {quote} {prose(20, seed=n + 500)}" for n, quote in enumerate(quotes)]
+    texts += [source, with_changes(source, range(15, 120, 30))]
+    rows = by_id(remove_passages(documents(spark, texts)))
+    assert_complete_and_sound(texts, rows)
+    assert rows[-1]["text"] == ""
+    assert [(found["source_id"], found["edits"]) for found in rows[-1]["passages"]] == [(len(quotes), 4)]
+
+
 def test_a_short_first_occurrence_hides_no_passage(spark, as_if_large):
     chance, shared = random.Random(2), prose(60).split()
     parts = [shared[:19], shared[10:29], shared[20:39], shared[30:49], shared[41:]]
