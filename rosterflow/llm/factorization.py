@@ -4,10 +4,15 @@ Every feature has a weight and a short vector. A row's logit adds, to the weight
 the dot product of each two of their vectors, so that a pair can count for more than its parts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
+# About so many cells of the table are read in one step.
+_CELLS_PER_STEP = 250_000
+
 
 @dataclass(frozen=True)
 class Features:
@@ -30,6 +35,14 @@ class Features:
         """For each feature, the sum of its rows' values."""
         return np.bincount(self.columns, values[self.rows], width)
 
+    def dealt(self, hands: int) -> Iterator[tuple[slice, np.ndarray, "Features"]]:
+        """The rows dealt out in turn: each hand's rows, the features that they have, and their own table."""
+        rows, owners = np.divmod(self.rows, hands)
+        for hand in range(hands):
+            cells = np.flatnonzero(owners == hand)
+            used, columns = np.unique(self.columns[cells], return_inverse=True)
+            yield slice(hand, None, hands), used, Features(rows[cells], columns, len(range(hand, self.count, hands)))
+
 
 @dataclass(frozen=True)
 class Training:
@@ -63,34 +76,51 @@ class FactorizationMachine:
         return (1 + np.tanh((self.bias + own + pairs) / 2)) / 2
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray, width: int, training: Training) -> "FactorizationMachine":
+    def fit(
+        cls, features: Features, labels: np.ndarray, width: int, training: Training, doubts: np.ndarray | float = 1.0
+    ) -> "FactorizationMachine":
         """Minimise the log loss, with an L1 penalty on weights and an L2 penalty on vectors, by Adam.
 
-        The bias is kept at or below the base rate, so a row is never suspect for what it lacks.
+        A feature's parameters count ``doubts`` times their size in the penalties. The steps take the
+        rows in turns. The bias is kept at or below the base rate, so a row is never suspect for what it lacks.
         """
 
-        def unpack(flat: np.ndarray) -> "FactorizationMachine":
-            return cls(float(flat[0]), flat[1 : width + 1], flat[width + 1 :].reshape(training.rank, width))
+        def unpack(flat: np.ndarray, size: int) -> "FactorizationMachine":
+            return cls(float(flat[0]), flat[1 : size + 1], flat[size + 1 :].reshape(training.rank, size))
 
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
-        chance = np.random.default_rng(training.seed)
-        flat = np.concatenate([[np.log(odds)], np.zeros(width), chance.normal(0, 0.01, training.rank * width)])
-        mean, square = np.zeros_like(flat), np.zeros_like(flat)
-        for step in range(1, training.steps + 1):
-            gradient = unpack(flat)._gradient(features.thinned(training.dropout, chance), labels, training)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            rate = training.learning_rate * (1 - step / training.steps)
-            flat -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        chance, doubts = np.random.default_rng(training.seed), np.broadcast_to(doubts, width)
+        factors = chance.normal(0, 0.01 / doubts, (training.rank, width))
+        flat = np.concatenate([[np.log(odds)], np.zeros(width), factors.ravel()])
+        mean, square, visits = *np.zeros((2, len(flat)), np.float32), np.zeros(width)
+        counts = np.bincount(features.columns, minlength=width)
+        hands = features.dealt(max(1, min(features.count, len(features.rows) // _CELLS_PER_STEP)))
+        for step, (rows, used, hand) in zip(range(1, training.steps + 1), cycle(hands)):
+            places = np.append(0, 1 + width * np.arange(training.rank + 1)[:, None] + used)
+            shares = np.bincount(hand.columns) / counts[used]
+            gradient = unpack(flat[places], len(used))._gradient(
+                hand.thinned(training.dropout, chance), labels[rows], training, doubts[used], shares
+            )
+            mean[places] = moved = 0.9 * mean[places] + 0.1 * gradient
+            square[places] = scatter = 0.99 * square[places] + 0.01 * gradient**2
+            visits[used] += 1
+            seen = np.append(step, visits[used])
+            rates = training.learning_rate * (1 - step / training.steps) * np.sqrt(1 - 0.99**seen) / (1 - 0.9**seen)
+            rates = np.append(rates[0], np.tile(rates[1:] / doubts[used], training.rank + 1))
+            flat[places] -= rates * moved / (np.sqrt(scatter) + 1e-8)
             flat[0] = min(flat[0], np.log(odds))
-        return unpack(flat)
+        return unpack(flat, width)
 
-    def _gradient(self, features: Features, labels: np.ndarray, training: Training) -> np.ndarray:
+    def _gradient(
+        self, features: Features, labels: np.ndarray, training: Training, doubts: np.ndarray, shares: np.ndarray
+    ) -> np.ndarray:
+        """These rows hold ``shares`` of each feature's occurrences, and bear as much of its penalties."""
         width = len(self.weights)
         errors = self.probabilities(features) - labels
         by_feature = features.spread(errors, width)
-        parts = [[errors.sum()], by_feature + training.weight_penalty * np.sign(self.weights)]
+        parts = [[errors.sum()], by_feature + training.weight_penalty * shares * doubts * np.sign(self.weights)]
+        shrinking = training.factor_penalty * shares * doubts**2 - by_feature
         for dimension in self.factors:
             through_pairs = features.spread(errors * features.sums(dimension), width)
-            parts.append(through_pairs + (training.factor_penalty - by_feature) * dimension)
-        return np.concatenate(parts)
+            parts.append(through_pairs + shrinking * dimension)
+        return np.concatenate(parts, dtype=np.float32)

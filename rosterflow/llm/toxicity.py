@@ -1,9 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a lower-cased word or its stem, as a 64-bit hash. Besides a weight for each term, the
-machine learns how terms interact, such as an insult with the mention of a group. Spark counts the
-terms of the labelled sample and picks those that bear on the label; only these are collected,
-to fit the machine. Scoring reads every text once and shuffles nothing.
+A term is a lower-cased word or its stem, hashed into a fixed number of buckets. Besides a weight for
+each term, the machine learns how terms interact, such as an insult with the mention of a group.
+It is fitted on all terms of the labelled sample, and its penalties decide which of them matter.
+Scoring reads every text once and shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays
@@ -27,13 +27,16 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 # A stem is a word's first bytes. It lets the model recognise forms that it has not seen.
 _STEM_BYTES = (4, 6)
 
+# So many that a harmless word seldom shares an insult's bucket. Empty buckets cost nothing.
+_BUCKETS = 2**22
+
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANCE = 6.63
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that the machine knows, in the order of its features."""
+    """The buckets of the terms that the machine knows, in the order of its features."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -41,25 +44,27 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         rows, hashes = _terms(texts)
-        places = pc.index_in(hashes, pa.array(self.terms))
-        width = max(1, len(self.terms))
-        cells = np.unique(rows[pc.indices_nonzero(places.is_valid())] * width + places.drop_null().to_numpy())
-        return self.machine.probabilities(Features(*np.divmod(cells, width), len(texts)))
+        places = np.full(_BUCKETS, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        buckets, bounds = arrays.sorted_sets(hashes % _BUCKETS, np.searchsorted(rows, np.arange(len(texts) + 1)))
+        is_known = places[buckets] >= 0
+        used, columns = np.unique(places[buckets[is_known]], return_inverse=True)
+        machine = replace(self.machine, weights=self.machine.weights[used], factors=self.machine.factors[:, used])
+        return machine.probabilities(Features(arrays.owners(np.diff(bounds))[is_known], columns, len(texts)))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 1_000,
     max_copies: int = 50,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
-    The sample is drawn by a hash of the id, and at most ``max_terms`` terms are collected for each
-    of its documents. A group of copies gives it about ``max_copies`` documents; otherwise every
-    word of a much-copied text would seem to explain that text's label.
+    The sample is drawn by a hash of the id, and all terms of its documents are collected. A group of
+    copies gives it about ``max_copies`` documents; otherwise every word of a much-copied text would
+    seem to explain that text's label.
 
     Null labels and labels without a document are ignored. An id counts once, with the greatest of
     its texts, and as toxic if any of its labels says so. Without both kinds of label the model
@@ -89,17 +94,10 @@ def fit_toxicity(
             .agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
         )
         with_terms = materialize(texts.select("doc_id", "toxic", distinct_terms("text").alias("terms")))
-        varied = _thinned(with_terms, max_copies)
-        examples = varied.select("doc_id", "toxic", F.explode("terms").alias("term"))
-        known = varied.select("doc_id", "toxic").toArrow().sort_by("doc_id")
-        ids, toxic = known["doc_id"], known["toxic"].to_numpy()
-        chosen = materialize(_telling_terms(examples, int(toxic.sum()), len(toxic)).limit(max_terms))
-        cells = examples.join(F.broadcast(chosen), "term").select("doc_id", "term").toArrow()
+        buckets = F.array_distinct(F.transform("terms", lambda term: F.pmod(term, F.lit(_BUCKETS)).cast("int")))
+        known = _thinned(with_terms, max_copies).withColumn("terms", buckets).toArrow().sort_by("doc_id")
 
-    cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    terms, columns = np.unique(cells["term"].to_numpy(), return_inverse=True)
-    features = Features(pc.index_in(cells["doc_id"], ids).to_numpy(), columns, len(toxic))
-    return ToxicityModel(terms, FactorizationMachine.fit(features, toxic, len(terms), training))
+    return _fitted(*arrays.flat_lists(known["terms"].combine_chunks()), known["toxic"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -109,11 +107,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     Null and empty texts get the score of a text without known terms. An empty table gives no
     rows. Other columns pass through, unless they are named like a result.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.slices(batches):
-            yield pa.array(model.score(texts))
+            yield pa.array(shared.value.score(texts))
 
     # Otherwise Spark would score once for a filter on the result, and once more for the result.
     scored = docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
@@ -143,23 +142,31 @@ def _thinned(sample: DataFrame, max_copies: int) -> DataFrame:
     return sample.join(F.broadcast(surplus.select("doc_id")), "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, toxic_rows: int, rows: int) -> DataFrame:
-    """The terms that depend on the label by a G-test, the most telling first."""
+def _fitted(buckets: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, training: Training) -> ToxicityModel:
+    is_used = np.bincount(buckets, minlength=_BUCKETS) > 0
+    terms, columns = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32)[buckets] - 1
+    features = Features(arrays.owners(np.diff(bounds)), columns, len(toxic))
+    doubts = _doubts(features, toxic, len(terms))
+    return ToxicityModel(terms, FactorizationMachine.fit(features, toxic, len(terms), training, doubts))
+
+
+def _doubts(features: Features, toxic: np.ndarray, width: int) -> np.ndarray:
+    """How heavily each term is penalised: once if it depends on the label by a G-test, and otherwise more.
 
-    def cell(observed: Column, of_term: Column, of_label: int) -> Column:
-        return F.when(observed > 0, observed * F.log(F.try_divide(observed * rows, of_term * of_label))).otherwise(0)
+    The doubt grows with the length of the term's texts, so that their many words together cannot
+    learn one text by heart. What several texts agree on, such as a pair, still outweighs it.
+    """
+
+    def cell(observed: np.ndarray, of_term: np.ndarray, of_label: int) -> np.ndarray:
+        return observed * np.log(np.maximum(observed * rows, 1) / np.maximum(of_term * of_label, 1))
 
-    present, toxic, clean_rows = F.col("present"), F.col("toxic"), rows - toxic_rows
+    rows, toxic_rows, clean_rows = len(toxic), toxic.sum(), len(toxic) - toxic.sum()
+    present, in_toxic = features.spread(np.ones(rows), width), features.spread(toxic, width)
     statistic = 2 * (
-        cell(toxic, present, toxic_rows)
-        + cell(present - toxic, present, clean_rows)
-        + cell(toxic_rows - toxic, rows - present, toxic_rows)
-        + cell(clean_rows - present + toxic, rows - present, clean_rows)
-    )
-    return (
-        examples.groupBy("term")
-        .agg(F.count("*").alias("present"), F.sum("toxic").alias("toxic"))
-        .where(statistic >= _SIGNIFICANCE)
-        .orderBy(statistic.desc(), "term")
-        .select("term")
+        cell(in_toxic, present, toxic_rows)
+        + cell(present - in_toxic, present, clean_rows)
+        + cell(toxic_rows - in_toxic, rows - present, toxic_rows)
+        + cell(clean_rows - present + in_toxic, rows - present, clean_rows)
     )
+    text_terms = features.spread(features.sums(np.ones(width)), width) / present
+    return np.where(statistic >= _SIGNIFICANCE, 1.0, np.sqrt(text_terms))

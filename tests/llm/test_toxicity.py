@@ -48,6 +48,15 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
     assert predictions(rank=8) == list(cases.values()) != predictions(rank=0)
 
 
+def test_a_pair_is_learned_whose_terms_say_nothing_alone(spark):
+    # Every word, the filler too, is in as many toxic texts as clean ones.
+    cases = {"grub zorks": 1, "snot blips": 1, "grub blips": 0, "snot zorks": 0}
+    docs = documents(spark, [f"{prose(10, seed=n)} {case}" for n in range(150) for case in cases])
+    model = fit_toxicity(docs, labelled(spark, enumerate(list(cases.values()) * 150)))
+    unseen = documents(spark, [f"{case} {prose(10, seed=999)}" for case in cases])
+    assert [row["predicted"] for row in by_id(score_toxicity(unseen, model))] == list(cases.values())
+
+
 def test_the_plan_is_accurate_on_labels_that_it_never_saw(spark, test_data, tmp_path):
     folder = test_data / "sf0.01"
     rows = by_id(plans.toxicity_scores(spark, str(folder)))
@@ -69,7 +78,7 @@ def test_a_flood_of_near_copies_does_not_crowd_out_the_telling_terms(spark):
     texts = [f"{prose(10, seed=n)} {'grub' * (n % 4 == 0)}" for n in range(800)]
     flood = [f"{prose(100, seed=-999)} copy{n}" for n in range(2000)]
     labels = labelled(spark, [(n, int(n % 4 == 0 or n >= len(texts))) for n in range(len(texts + flood))])
-    model = fit_toxicity(documents(spark, texts + flood), labels, max_terms=50)
+    model = fit_toxicity(documents(spark, texts + flood), labels)
     unseen = documents(spark, ["plain grub", "plain"])
     assert [row["predicted"] for row in by_id(score_toxicity(unseen, model))] == [1, 0]
 
