@@ -41,6 +41,9 @@ _MEASURES = (
 _FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
 _BAND_KEYS = ("script", "lang", "length_class")
 
+# A row is judged by the first of these bands that exists. The last is that of the whole corpus.
+_BAND_LEVELS = (_BAND_KEYS, ("script", "length_class"), ("script",), ())
+
 # Entropy is given as a share of the most that so many tokens could have, or fewer in a short text.
 _ENTROPY_TOKENS = 256
 _WORDS_PER_CALL = 500
@@ -51,7 +54,8 @@ class Tolerances:
     """How far a band reaches from the median of its documents.
 
     It reaches ``spreads`` interquartile ranges, and at least the amount given for each measure, so
-    that a very uniform corpus does not lose its harmless outliers. A band needs ``min_documents``.
+    that a very uniform corpus does not lose its harmless outliers. A band needs ``min_documents``,
+    except that of the whole corpus.
     """
 
     spreads: float = 3.0
@@ -86,18 +90,22 @@ def measure_fertility(docs: DataFrame, tokenizers: Sequence[str] = (PIECE_FILE,
 
 
 def fit_bands(measured: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """A ``band`` for each ``script``, ``lang`` and ``length_class``; under a null ``lang``, for the script.
+    """A ``band`` for each ``script``, ``lang`` and ``length_class``, and wider ones in which null stands for any.
 
     Bands are fitted to all documents that pass the base rules. Their quartiles are taken from
     counts of the measures at three decimals, so no language is a hot key.
     """
-    own_and_any = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    groups = (
+        F.struct(*((F.col(key) if key in keys else F.lit(None)).alias(key) for key in _BAND_KEYS))
+        for keys in _BAND_LEVELS
+    )
     counts = (
         measured.where("NOT base_failed")
-        .select("script", own_and_any.alias("lang"), _length_class(), *_FERTILITY)
+        .select("script", "lang", _length_class(), *_FERTILITY)
         .unpivot(list(_BAND_KEYS), list(_FERTILITY), "measure", "value")
         .groupBy(*_BAND_KEYS, "measure", F.round("value", 3).alias("value"))
         .count()
+        .select(F.inline(F.array_distinct(F.array(*groups))), "measure", "value", "count")
     )
     limits = []
     for name in _FERTILITY:
@@ -107,7 +115,7 @@ def fit_bands(measured: DataFrame, tolerances: Tolerances = Tolerances()) -> Dat
     return (
         counts.groupBy(*_BAND_KEYS)
         .agg(F.struct(*limits).alias("band"), (F.sum("count") / len(_FERTILITY)).alias("documents"))
-        .where(F.col("documents") >= tolerances.min_documents)
+        .where((F.col("documents") >= tolerances.min_documents) | F.isnull("script"))
         .drop("documents")
     )
 
@@ -120,7 +128,9 @@ def judge_fertility(
     """Every row without its text, with the columns of ``measure_fertility``, ``kept`` and a ``reason``.
 
     ``bands`` comes from ``fit_bands``, perhaps on a trusted corpus, or says how to fit them on
-    this one. A measure exactly on a limit passes, and so does a row without a band.
+    this one. A measure exactly on a limit passes. A row without a band of its own takes that of its
+    script and length, then of its script, then of the corpus. Only bands that were fitted to no
+    document at all leave a row to the base rules.
 
     Null and empty texts fail the base rules, and a text of any length is measured whole. A row
     without ``lang`` takes its script's band. Every row counts, also if it is repeated or has no
@@ -130,9 +140,11 @@ def judge_fertility(
     if isinstance(bands, Tolerances):
         bands = materialize(fit_bands(measured, bands))
     rows = measured.select(*set_aside(measured), "script", "lang", _length_class(), "base_failed", *_FERTILITY)
-    rows = join_small(rows, bands.withColumnRenamed("band", "own_band"), _BAND_KEYS, "left")
-    rows = join_small(rows, bands.where(F.isnull("lang")).drop("lang"), ["script", "length_class"], "left")
-    reason = _reason(F.coalesce("own_band", "band"))
+    for level, keys in enumerate(_BAND_LEVELS):
+        is_level = " AND ".join(f"{key} IS {'NOT ' * (key in keys)}NULL" for key in _BAND_KEYS)
+        side = bands.where(is_level).select(*keys, F.col("band").alias(f"band_{level}"))
+        rows = join_small(rows, side, keys, "left") if keys else rows.join(F.broadcast(side), F.lit(True), "left")
+    reason = _reason(F.coalesce(*(f"band_{level}" for level in range(len(_BAND_LEVELS)))))
     return restored(rows.withColumns({"kept": F.isnull(reason), "reason": reason}), "kept", "reason")
 
 

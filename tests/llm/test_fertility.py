@@ -86,6 +86,17 @@ def test_each_language_and_script_has_its_own_band(spark):
     assert [(row["script"], row["reason"], row["kept"]) for row in rows] == [(s, r, not r) for _, s, r in cases]
 
 
+@pytest.mark.parametrize("others", [10, 30])
+def test_junk_of_a_rare_length_or_script_is_judged_by_a_wider_band(spark, others):
+    chance = random.Random(0)
+    junk = " ".join(f"x{chance.getrandbits(64):x}" for _ in range(300))
+    tamil_junk = " ".join("".join(chance.choices("கஙசஞடணதநபமயரலவழளறன", k=9)) for _ in range(100))
+    texts = [junk, tamil_junk, prose(300, seed=99), *(prose(100, seed=n) for n in range(others))]
+    rows = by_id(judge_fertility(documents(spark, texts)))
+    assert not any(row["base_failed"] for row in rows)
+    assert [row["kept"] for row in rows] == [False, False] + [True] * (1 + others)
+
+
 def test_odd_ids_and_a_very_long_text(spark):
     long = f"{prose(400_000)} {prose(8)}"
     given = [long, None, *[{"doc_id": None, "text": prose(30), "lang": None}] * 2]
