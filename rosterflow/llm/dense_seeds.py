@@ -1,13 +1,16 @@
 """Matches from every word k-mer, with k so small that no passage can be without one.
 
-Such seeds also meet by chance, and in every frequent line. So each travels with the words around it,
-and a pair of them is passed over only if these words prove that no passage runs through both. An
-edit spoils at most q of the q-grams, and a long passage holds one of under twice the least length.
+Such seeds also meet by chance, and in every frequent line. So each travels with 16-bit *marks* of the
+words around it, and a pair of them is passed over only if these prove that no passage runs through both.
+An edit spoils at most q of the q-grams, and a long passage holds one of under twice the least length.
+
+A verbatim run is tried once, at its first open seed. Where a text stutters one word, the equal seeds
+travel as one row, and are told apart only against the sources that have enough words in common with it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +22,42 @@ from rosterflow.llm.chaining import RESYNC_EDITS, Match, align_exactly, most_edi
 from rosterflow.operators.skew import never_broadcast
 from rosterflow.scratch import materialize, self_cleaning
 
-_PACKED = "bucket LONG, seed BINARY, doc_id BINARY, start BINARY, before BINARY, is_open BINARY"
-_PACKED_TYPES = {"seed": np.uint32, "doc_id": np.int64, "start": np.int32, "before": np.int32, "is_open": bool}
-_SHARED = "doc_id LONG, start INT, occurrences LONG"
-_CONTEXTS = "seed LONG, doc_id LONG, start LONG, before INT, is_open BOOLEAN, occurrences LONG, context BINARY"
+_MARKED = "doc_id LONG, text BINARY, words LONG"
+_PACKED = "bucket LONG, seed BINARY, doc_id BINARY, start BINARY, before BINARY, repeats BINARY, is_open BINARY"
+_PACKED_TYPES = {
+    "seed": np.uint32,
+    "doc_id": np.int64,
+    "start": np.int32,
+    "before": np.int16,
+    "repeats": np.int8,
+    "is_open": bool,
+}
+_SHARED = "seed LONG, doc_id LONG, start INT, before SHORT, repeats BYTE, is_open BOOLEAN, block INT, partners INT"
+_CONTEXTS = f"{_SHARED}, context BINARY"
 _MATCHES = "doc_id LONG, source_id LONG, shift LONG, start LONG, length LONG"
 
-_TEXT_BYTES_PER_BUCKET = 4 * 1024**2
+_WORDS_PER_BUCKET = 600_000
 _BLOCK_OCCURRENCES = 10_000
 _CONTEXTS_AT_ONCE = 5_000
+_ENTRIES_AT_ONCE = 2**17
 _PAIRS_AT_ONCE = 4_096
+_REPEATS_PER_ROW = 64
 _TABLE_BITS = 12
 _ROUNDING = 1e-6
 
-# Up to so many earlier occurrences, trying them all is cheaper than looking them up.
+# A shuffle that is larger than this, and than the text, is made in several passes, which release their files.
+_LEAST_PASS_BYTES = 256 * 1024**2
+_PASS_BYTES_PER_WORD = 6
+
+# Up to so many other occurrences, trying them all is cheaper than looking them up.
 _FEW_SOURCES = 16
 
+# Up to so many pairs, aligning them is cheaper than testing them first.
+_FEW_PAIRS = 4
+
+# Equal words by chance seldom save an alignment so many edits. Such pairs only take longer to rule out.
+_CHANCE_WORDS = 7
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -59,39 +82,81 @@ class Likeness:
         return 1 - size * (1 - self.min_identity)
 
 
+@dataclass(frozen=True)
+class _Rows:
+    """Rows of ``repeats`` equal seeds, sorted by seed, id and start. The first lies at ``places`` in ``marks``."""
+
+    seeds: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    before: np.ndarray
+    repeats: np.ndarray
+    is_open: np.ndarray
+    marks: np.ndarray
+    places: np.ndarray
+    reach: int
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, reach: int) -> "_Rows":
+        seeds, ids, starts, before, repeats, is_open = (np.asarray(batch[name]) for name in _PACKED_TYPES)
+        marks, bounds = _flat_marks(batch["context"])
+        marks, places = np.pad(marks, (0, reach + _REPEATS_PER_ROW)), bounds[:-1] + reach
+        return cls(seeds, ids, starts, before.view(np.uint16), repeats.astype(np.int64), is_open, marks, places, reach)
+
+    def windows(self, places: np.ndarray, width: int) -> np.ndarray:
+        """So many marks from each place on."""
+        return np.lib.stride_tricks.sliding_window_view(self.marks, width)[places]
+
+    def around(self, places: np.ndarray) -> np.ndarray:
+        """The marks within reach of single seeds."""
+        return self.windows(places - self.reach, 2 * self.reach)
+
+    def contexts(self, rows: np.ndarray) -> np.ndarray:
+        """The marks within reach of any seed of each row, filled up with 0."""
+        extra = self.repeats[rows].max(initial=1) - 1
+        contexts = self.windows(self.places[rows] - self.reach, 2 * self.reach + extra)
+        contexts[:, 2 * self.reach :] *= np.arange(extra) < self.repeats[rows, None] - 1
+        return contexts
+
+
 @self_cleaning
 def dense_matches(texts: DataFrame, covered: DataFrame, likeness: Likeness) -> DataFrame:
     """The verbatim runs that are part of a passage, between each text and all earlier ones.
 
-    Of a seed's runs the longest is given, with its earliest source.
+    Of the runs that begin at a seed the longest is given, with its earliest source.
     Seeds within a ``covered`` word range (``doc_id``, ``low``, ``high``) serve only as sources.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // _TEXT_BYTES_PER_BUCKET + 1
-    ranges = _listed(covered, "low", "high")
-    shared = materialize(
-        texts.join(never_broadcast(ranges), "doc_id", "left")
-        .mapInArrow(partial(_packed_seeds, likeness=likeness, buckets=buckets), _PACKED)
-        .repartition(buckets, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_shared_seeds, _SHARED)
-    )
-    contexts = (
-        texts.join(never_broadcast(_listed(shared, "start", "occurrences")), "doc_id")
-        .join(never_broadcast(ranges), "doc_id", "left")
-        .mapInArrow(partial(_contexts, likeness=likeness), _CONTEXTS)
-    )
-    # A hot seed's documents are dealt into blocks, and every two blocks meet in a group of their own.
-    blocks = F.ceil(F.col("occurrences") / _BLOCK_OCCURRENCES)
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    return (
-        contexts.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("seed", F.xxhash64("seed", F.least(own, "other"), F.greatest(own, "other")))
-        .drop("other", "occurrences")
-        .repartition("seed")
-        .sortWithinPartitions("seed", "doc_id", "start")
-        .mapInArrow(partial(_matches, likeness=likeness), _MATCHES)
-    )
+    ranges = never_broadcast(_listed(covered, "low", "high"))
+    marked = materialize(texts.mapInArrow(_marked, _MARKED).join(ranges, "doc_id", "left"))
+    words = marked.agg(F.sum("words")).first()[0] or 0
+
+    def in_passes(step: Callable[[int, int], DataFrame], size: int) -> DataFrame:
+        passes = size // max(_LEAST_PASS_BYTES, _PASS_BYTES_PER_WORD * words) + 1
+        return reduce(DataFrame.union, [materialize(step(turn, passes)) for turn in range(passes)])
+
+    def share(turn: int, passes: int) -> DataFrame:
+        buckets = words // (passes * _WORDS_PER_BUCKET) + 1
+        pack = partial(_packed_seeds, size=likeness.seed_words, buckets=buckets, turn=turn, passes=passes)
+        packed = marked.mapInArrow(pack, _PACKED).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        return packed.mapInArrow(partial(_shared_seeds, block_size=_BLOCK_OCCURRENCES), _SHARED)
+
+    shared = in_passes(share, words * sum(np.dtype(kind).itemsize for kind in _PACKED_TYPES.values()))
+
+    def match(turn: int, passes: int) -> DataFrame:
+        seeds = _listed(shared.where(F.col("seed") % passes == turn), *shared.drop("doc_id").columns)
+        return (
+            marked.select("doc_id", "text")
+            .join(never_broadcast(seeds), "doc_id")
+            .mapInArrow(partial(_contexts, reach=likeness.reach), _CONTEXTS)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+            .withColumn("seed", F.xxhash64("seed", F.least("block", "other"), F.greatest("block", "other")))
+            .drop("other", "block", "partners")
+            .repartition("seed")
+            .sortWithinPartitions("seed", "doc_id", "start")
+            .mapInArrow(partial(_matches, likeness=likeness), _MATCHES)
+        )
+
+    return in_passes(match, (shared.agg(F.sum("partners")).first()[0] or 0) * 4 * likeness.reach)
 
 
 def _listed(rows: DataFrame, *names: str) -> DataFrame:
@@ -99,113 +164,186 @@ def _listed(rows: DataFrame, *names: str) -> DataFrame:
     return grouped.select("doc_id", *(F.col("listed")[name].alias(name) for name in names))
 
 
-def _describe(batch: pa.RecordBatch, size: int) -> tuple[arrays.Words, np.ndarray, dict[str, np.ndarray]]:
-    """The words, their hashes, and the columns of a seed at each word.
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with a mark in place of every word. No word has the mark 0."""
+    for batch in arrays.text_slices(batches):
+        words = arrays.Words.of(batch["text"], lower=True)
+        marks = (words.hashes() % 0xFFFF + 1).astype(np.uint16)
+        text = arrays.as_binary(marks.view(np.uint8), 2 * words.bounds)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "words": words.counts})
+
+
+def _flat_marks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.flat_bytes(column)
+    return data.view(np.uint16), bounds // 2
 
-    A seed is open unless it is covered. ``before`` names the word before it if an open seed starts
-    there, and otherwise the document. Two seeds that agree in it continue an earlier match.
+
+def _packed_seeds(
+    batches: Iterator[pa.RecordBatch], size: int, buckets: int, turn: int, passes: int
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of one pass, as one row of arrays for each bucket and slice of text.
+
+    A seed is open unless it is covered. ``before`` is the mark before it: two seeds that agree in it
+    continue an earlier run. It is 0, which agrees with nothing, where a text, its open seeds or a stutter begin.
     """
-    words = arrays.Words.of(batch["text"], lower=True)
-    hashes, rows = words.hashes(), arrays.owners(words.counts)
-    ids, starts = batch["doc_id"].to_numpy()[rows], np.arange(len(rows)) - words.bounds[rows]
-    lows, highs = (batch[name].flatten().to_numpy() for name in ("low", "high"))
-    bases = np.repeat(words.bounds[:-1], batch["low"].value_lengths().fill_null(0).to_numpy())
-    is_open = np.ones(len(rows), bool)
-    is_open[arrays.ranges(bases + lows, highs - lows - size + 1)] = False
-    before = np.where(np.roll(is_open, 1) & (starts > 0), np.roll(hashes, 1), arrays.mixed(ids.view(np.uint64)))
-    seeds = arrays.mixed(arrays.gram_hashes(np.pad(hashes, (0, size - 1)), size))
-    columns = {"seed": seeds.view(np.int64), "doc_id": ids, "start": starts, "before": before.astype(np.int32)}
-    return words, hashes, columns | {"is_open": is_open}
-
-
-def _packed_seeds(batches: Iterator[pa.RecordBatch], likeness: Likeness, buckets: int) -> Iterator[pa.RecordBatch]:
-    """All seeds, as one row of arrays for each bucket and slice of text."""
-    size = likeness.seed_words
     for batch in arrays.text_slices(batches):
-        words, _, columns = _describe(batch, size)
-        places = arrays.ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0))
-        bucket, places = np.divmod(np.sort((columns["seed"][places] >> 32) % buckets << 32 | places), 2**32)
+        marks, bounds = _flat_marks(batch["text"])
+        if len(marks) < size:
+            continue
+        rows = arrays.owners(np.diff(bounds))
+        lows, highs = (batch[name].flatten().to_numpy() for name in ("low", "high"))
+        bases = np.repeat(bounds[:-1], batch["low"].value_lengths().fill_null(0).to_numpy())
+        is_open = np.ones(len(marks), bool)
+        is_open[arrays.ranges(bases + lows, highs - lows - size + 1)] = False
+        seeds = arrays.mixed(arrays.gram_hashes(marks, size))
+        bucket = ((seeds >> 32) * (buckets * passes) >> 32).view(np.int64)
+        places = np.flatnonzero((bucket >= turn * buckets) & (bucket < (turn + 1) * buckets))
+        places = places[places + size <= bounds[1:][rows[places]]]
+        ranked = np.sort(bucket[places] << 32 | places)
+        bucket, places = ranked >> 32, ranked & 0xFFFFFFFF
+        firsts, repeats = _stutters(places, seeds[places], rows[places], is_open[places])
+        bucket, places = bucket[firsts], places[firsts]
+        rows, before = rows[places], marks[places - 1]
+        starts = places - bounds[rows]
+        before[(starts == 0) | (is_open[places] > is_open[places - 1]) | (repeats > 1) & (before != marks[places])] = 0
+        columns = seeds[places], batch["doc_id"].to_numpy()[rows], starts, before, repeats, is_open[places]
         bounds = arrays.run_bounds(bucket)
         packed = {"bucket": bucket[bounds[:-1]]}
-        for name, kind in _PACKED_TYPES.items():
-            values = columns[name][places].astype(kind)
+        for (name, kind), column in zip(_PACKED_TYPES.items(), columns):
+            values = column.astype(kind, copy=False)
             packed[name] = arrays.as_binary(values.view(np.uint8), bounds * values.itemsize)
         yield pa.record_batch(packed)
 
 
-def _shared_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All occurrences of the seeds at which an open match with an earlier document can begin."""
+def _stutters(places: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the number of the seeds in each row: consecutive ones that agree in all columns."""
+    bounds = arrays.run_bounds(places - np.arange(len(places)), *columns)
+    long = np.flatnonzero(np.diff(bounds) > _REPEATS_PER_ROW)
+    cuts = (bounds[long + 1] - bounds[long] - 1) // _REPEATS_PER_ROW
+    steps, long = arrays.ranges(np.ones_like(cuts), cuts), np.repeat(long, cuts)
+    bounds = np.insert(bounds, long + 1, bounds[long] + _REPEATS_PER_ROW * steps)
+    return bounds[:-1], np.diff(bounds)
+
+
+def _shared_seeds(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """The seeds at which an open run with an earlier document can begin, up to their last open occurrence."""
     for batch in arrays.whole_groups(batches, "bucket", 16):
-        seeds, ids, starts, before, is_open = (
-            arrays.flat_bytes(batch[name])[0].view(kind) for name, kind in _PACKED_TYPES.items()
-        )
+        columns = {name: arrays.flat_bytes(batch[name])[0].view(kind) for name, kind in _PACKED_TYPES.items()}
         sizes = np.diff(arrays.flat_bytes(batch["is_open"])[1])
-        seeds = np.repeat(batch["bucket"].to_numpy(), sizes) << 32 | seeds
+        seeds = columns["seed"] = np.repeat(batch["bucket"].to_numpy(), sizes) << 32 | columns["seed"]
         order = np.argsort(seeds)
         counts = np.diff(arrays.run_bounds(seeds[order]))
         order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-        ids, before, firsts, groups = ids[order], before[order], arrays.bounds_of(counts)[:-1], arrays.owners(counts)
-        is_later = is_open[order] & (ids > np.minimum.reduceat(ids, firsts)[groups])
-        is_varied = np.minimum.reduceat(before, firsts) < np.maximum.reduceat(before, firsts)
-        found = pa.record_batch({"doc_id": ids, "start": starts[order], "occurrences": counts[groups]})
-        yield found.filter((np.logical_or.reduceat(is_later, firsts) & is_varied)[groups])
+        ids, before, is_open = (columns[name][order] for name in ("doc_id", "before", "is_open"))
+        firsts, groups = arrays.bounds_of(counts)[:-1], arrays.owners(counts)
+        first_id = np.minimum.reduceat(ids, firsts)
+        last_id = np.maximum.reduceat(np.where(is_open, ids, first_id[groups]), firsts)
+        is_varied = np.logical_or.reduceat((before == 0) | (before != before[firsts][groups]), firsts)
+        order = order[(is_varied & (first_id < last_id))[groups] & (ids <= last_id[groups])]
+        found = {name: column[order] for name, column in columns.items()}
+        yield pa.record_batch(found | _blocks(found["seed"], found["doc_id"], found["before"], block_size))
+
 
+def _blocks(seeds: np.ndarray, ids: np.ndarray, before: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """Deal the documents of hot seeds into blocks. A ``block`` meets each of the first ``partners`` blocks apart.
 
-def _contexts(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    """Each seed with 16-bit marks of the words around it. Beyond the text, the mark is 0."""
-    reach = likeness.reach
+    The occurrences behind the usual word need not meet each other, so their blocks come last.
+    """
+    block, partners = np.zeros(len(seeds), np.int32), np.ones(len(seeds), np.int32)
+    bounds = arrays.run_bounds(seeds)
+    for hot in np.flatnonzero(np.diff(bounds) > size):
+        part = slice(bounds[hot], bounds[hot + 1])
+        marks, lots = before[part].view(np.uint16), arrays.mixed(ids[part].view(np.uint64)).view(np.int64)
+        is_usual = (marks == np.bincount(marks).argmax()) & (marks > 0)
+        usual, others = (-(-np.count_nonzero(kind) // size) for kind in (is_usual, ~is_usual))
+        block[part] = np.where(is_usual, others + lots % max(usual, 1), lots % max(others, 1))
+        partners[part] = np.where(is_usual, others, others + usual)
+    return {"block": block, "partners": np.maximum(partners, 1)}
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Each row of seeds with the marks of the words around it. Beyond the text, the mark is 0."""
     for batch in arrays.text_slices(batches):
-        words, hashes, columns = _describe(batch, likeness.seed_words)
-        (starts, bounds), (occurrences, _) = arrays.flat_lists(batch["start"]), arrays.flat_lists(batch["occurrences"])
-        rows = arrays.owners(np.diff(bounds))
-        places = words.bounds[rows] + starts
-        marks = np.zeros(len(hashes) + reach * (len(batch) + 1), np.uint16)
-        marks[arrays.ranges(words.bounds[:-1] + reach * np.arange(1, len(batch) + 1), words.counts)] = (
-            hashes % 0xFFFF + 1
+        marks, bounds = _flat_marks(batch["text"])
+        padded = np.insert(marks, np.repeat(bounds, reach), 0).view(np.uint8)
+        rows = arrays.owners(batch["start"].value_lengths().to_numpy())
+        names = [*_PACKED_TYPES, "block", "partners"]
+        seeds = pa.record_batch(
+            {name: batch[name].take(rows) if name == "doc_id" else batch[name].flatten() for name in names}
         )
-        windows = np.lib.stride_tricks.sliding_window_view(marks, 2 * reach)
-        sizes = np.full(len(places), windows[0].nbytes)
+        starts = 2 * (bounds[rows] + reach * rows + seeds["start"].to_numpy())
+        sizes = 2 * (2 * reach - 1 + seeds["repeats"].to_numpy().astype(np.int64))
         for part in arrays.portions(sizes):
-            around = windows[places[part] + reach * rows[part]].ravel().view(np.uint8)
-            context = arrays.as_binary(around, arrays.bounds_of(sizes[part]))
-            seeds = {name: values[places[part]] for name, values in columns.items()}
-            yield pa.record_batch(seeds | {"occurrences": occurrences[part], "context": context})
+            yield seeds[part].append_column("context", arrays.excerpts(padded, starts[part], sizes[part]))
 
 
 def _matches(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    sizes = [size for size in (2, 1, 3, 4) if size <= likeness.seed_words]
     for batch in arrays.whole_groups(batches, "seed", _CONTEXTS_AT_ONCE):
-        ids, starts, before = (batch[name].to_numpy() for name in ("doc_id", "start", "before"))
-        contexts = arrays.flat_bytes(batch["context"])[0].view(np.uint16).reshape(len(batch), 2 * likeness.reach)
-        slots = [(_grams(contexts, size) >> (64 - _TABLE_BITS)).astype(np.int16) for size in sizes]
-        ahead, settled = np.pad(contexts[:, likeness.reach :], ((0, 0), (0, 1))), np.zeros(len(batch), np.int64)
-        found = []
-        for pairs in _candidates(batch, contexts, likeness):
-            pairs = pairs[:, (before[pairs[0]] != before[pairs[1]]) & (ids[pairs[0]] != ids[pairs[1]])]
-            for tried in _in_turns(pairs, ahead):
-                # Once a seed has a passage, only a longer run can add to it.
+        rows = _Rows.of(batch, likeness.reach)
+        if found := list(_aligned_runs(rows, likeness)):
+            *places, lengths = np.array(found).T
+            pairs = np.searchsorted(rows.places, places, "right") - 1
+            starts, source_starts = rows.starts[pairs] + places - rows.places[pairs]
+            columns = [*rows.ids[pairs], source_starts - starts, starts, lengths]
+            yield pa.record_batch(columns, ["doc_id", "source_id", "shift", "start", "length"])
+
+
+def _aligned_runs(rows: _Rows, likeness: Likeness) -> Iterator[tuple[int, int, int]]:
+    """The place, the source's place and the length of each seed's longest run that is part of a passage."""
+    # Once a seed has a passage, only a longer run can add to it.
+    settled = np.zeros(len(rows.marks), np.int32)
+    for pairs in _candidates(rows, likeness):
+        for turn in (turn for seeds in _seed_pairs(rows, pairs, likeness) for turn in _in_turns(rows, *seeds)):
+            parts = _parts(turn[:, turn[2] > settled[turn[0]]])
+            turn = np.hstack([turn[:, :0], *(runs[:, _may_extend(rows, *runs, likeness)] for runs in parts)])
+            for tried in _parts(turn):
                 tried = tried[:, tried[2] > settled[tried[0]]]
-                for size, slot in zip(sizes, slots):
-                    in_text = _in_text(contexts[tried[0]], size)
-                    tried = tried[:, _shares_enough(*slot[tried[:2]], in_text, size, likeness)]
-                if tried.shape[1] > _FEW_SOURCES:
-                    tried = tried[:, _may_align(*contexts[tried[:2]], likeness)]
+                if tried.shape[1] > _FEW_PAIRS:
+                    tried = tried[:, _may_align(*rows.around(tried[:2]), likeness)]
                 for own, source, length in tried.T:
-                    if length > settled[own] and _aligns(contexts[own], contexts[source], likeness):
-                        settled[own] = length
-                        found.append((ids[own], ids[source], starts[source] - starts[own], starts[own], length))
-        if found:
-            yield pa.record_batch(list(np.array(found).T), ["doc_id", "source_id", "shift", "start", "length"])
-
-
-def _in_turns(pairs: np.ndarray, ahead: np.ndarray) -> list[np.ndarray]:
-    """The pairs with the lengths of their runs, in portions. Every seed's longest run comes first."""
-    parts = np.hsplit(pairs, np.arange(_PAIRS_AT_ONCE, pairs.shape[1], _PAIRS_AT_ONCE))
-    lengths = np.concatenate([((ahead[own] == ahead[other]) & (ahead[own] > 0)).argmin(axis=1) for own, other in parts])
-    runs = np.vstack([pairs, lengths])[:, np.lexsort((-lengths, pairs[0]))]
-    turns = np.arange(len(lengths)) - np.searchsorted(runs[0], runs[0])
-    cuts = np.arange(np.count_nonzero(turns == 0), len(turns), _PAIRS_AT_ONCE)
-    return np.hsplit(runs[:, np.argsort(turns, kind="stable")], cuts)
+                    if length > settled[own] and _aligns(rows.around(own), rows.around(source), likeness):
+                        run = settled[own : own + length]
+                        np.maximum(run, np.arange(length, 0, -1), out=run)
+                        yield own, source, length
+
+
+def _parts(columns: np.ndarray) -> Iterator[np.ndarray]:
+    return (columns[..., at : at + _PAIRS_AT_ONCE] for at in range(0, columns.shape[-1], _PAIRS_AT_ONCE))
+
+
+def _seed_pairs(rows: _Rows, pairs: np.ndarray, likeness: Likeness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The own row and the two places of each run that begins in a pair of rows and has an earlier source."""
+    pairs = pairs[:, rows.ids[pairs[0]] > rows.ids[pairs[1]]]
+    is_plain = rows.repeats[pairs].max(axis=0) == 1
+    stutters = (part[:, _shares_enough(rows, *part, likeness)] for part in _parts(pairs[:, ~is_plain]))
+    pairs = np.hstack([pairs[:, is_plain], *stutters])
+    counts = rows.repeats[pairs].sum(axis=0) - 1
+    for part in arrays.portions(counts, 2 * _ENTRIES_AT_ONCE):
+        # Each diagonal of two stutters begins at the first seed of one of them.
+        shifts = arrays.ranges(1 - rows.repeats[pairs[0, part]], counts[part])
+        own, source = np.repeat(pairs[:, part], counts[part], axis=1)
+        places = np.stack([rows.places[own] - np.minimum(shifts, 0), rows.places[source] + np.maximum(shifts, 0)])
+        before = np.where(shifts < 0, rows.marks[places[0] - 1], rows.before[own])
+        begins = (before == 0) | (before != rows.marks[places[1] - 1])
+        if begins.any():
+            yield own[begins], places[:, begins]
+
+
+def _in_turns(rows: _Rows, owners: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+    """The places with the lengths of their runs, in growing portions. Every row's longest run comes first."""
+
+    def lengths_of(part: np.ndarray) -> np.ndarray:
+        own, source = rows.windows(part, rows.reach + 1)
+        own[:, -1] = 0
+        return ((own != source) | (own == 0)).argmax(axis=1)
+
+    lengths = np.concatenate([lengths_of(part) for part in _parts(places)])
+    order = np.argsort((owners * (rows.reach + 1) - lengths) * len(rows.marks) + places[1], kind="stable")
+    runs, counts = np.vstack([places, lengths]), np.diff(arrays.run_bounds(owners[order]))
+    firsts, size = arrays.bounds_of(counts)[:-1], _FEW_PAIRS
+    while len(counts):
+        yield runs[:, order[arrays.ranges(firsts, np.minimum(counts, size))]]
+        firsts, counts, size = firsts[counts > size] + size, counts[counts > size] - size, 4 * size
 
 
 def _aligns(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> bool:
@@ -215,6 +353,58 @@ def _aligns(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> bool:
     return any(passage.start <= seed.start < passage.end for passage in found)
 
 
+def _may_extend(
+    rows: _Rows, own: np.ndarray, source: np.ndarray, lengths: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """False for the runs that the words next to their ends rule out. A quick test to precede ``_may_align``."""
+    allowed, most = 1 - likeness.min_identity, most_edits(likeness.min_words, likeness.min_identity)
+    size = min(likeness.reach, most + _CHANCE_WORDS)
+    own, source = (
+        np.vstack([rows.windows(at - size, size)[:, ::-1], rows.windows(at + lengths, size)]).T.copy()
+        for at in (own, source)
+    )
+    costs, beyond = _extension_costs(own, np.maximum(source, 1), allowed)
+    is_undecided = np.logical_or(*np.split(beyond <= most, 2))
+    words = np.arange(size + 1, dtype=costs.dtype)[:, None]
+    equal_words = sum(np.split((words - np.minimum(costs, words)).max(axis=0), 2), lengths)
+    near = np.flatnonzero(~is_undecided & (equal_words >= likeness.min_words * likeness.min_identity - _ROUNDING))
+    left, right = (allowed * words - side[:, near] for side in np.hsplit(costs, 2))
+    right = np.vstack([np.maximum.accumulate(right[::-1])[::-1], np.full((1, len(near)), -np.inf)])
+    right = np.take_along_axis(right, np.clip(likeness.min_words - lengths[near] - words, 0, size + 1), axis=0)
+    is_undecided[near] = (left + right).max(axis=0) + allowed * lengths[near] >= -_ROUNDING
+    return is_undecided
+
+
+def _extension_costs(own: np.ndarray, source: np.ndarray, allowed: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lower bounds for aligning the beginnings of two columns, from their edit distances by antidiagonals.
+
+    The first is for ending in an equal word after so many of ``own``, less what a longer source is
+    ``allowed``. The second is for going on beyond the words given.
+    """
+    size, kind = len(own), np.min_scalar_type(4 * len(own))
+    older, last, edits = np.zeros((3, size + 1, own.shape[1]), kind)
+    costs, beyond = np.full(edits.shape, np.iinfo(kind).max, kind), np.full(own.shape[1], size, kind)
+    costs[0], last[:2] = 0, 1
+    credits = np.ceil(allowed * np.maximum(np.arange(size, -size - 1, -1), 0) - _ROUNDING).astype(kind)[:, None]
+    for total in range(2, 2 * size + 1):
+        low, high = max(1, total - size), min(size, total - 1)
+        above, here = slice(low - 1, high), slice(low, high + 1)
+        differs = (own[above] != source[total - high - 1 : total - low][::-1]).view(np.uint8).astype(kind, copy=False)
+        cells = np.minimum(last[above], last[here], out=edits[here])
+        cells += 1
+        np.minimum(cells, np.add(older[above], differs, out=older[above]), out=cells)
+        # Negated, a difference sets all bits.
+        ending = np.subtract(cells, credits[size - total + 2 * low :: 2][: len(cells)], out=older[above])
+        ending |= np.negative(differs, out=differs)
+        np.minimum(costs[here], ending, out=costs[here])
+        if total <= size:
+            edits[0] = edits[total] = total
+        else:
+            beyond = np.minimum(beyond, np.minimum(cells[0], cells[-1]))
+        older, last, edits = last, edits, older
+    return costs, beyond
+
+
 def _may_align(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> np.ndarray:
     """False for the pairs that their edit distances rule out. All pairs are extended at once, both ways."""
     reach, allowed = likeness.reach, 1 - likeness.min_identity
@@ -248,67 +438,94 @@ def _may_align(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> np.nd
     return (left + right[::-1]).max(axis=0) >= -_ROUNDING
 
 
-def _candidates(batch: pa.RecordBatch, contexts: np.ndarray, likeness: Likeness) -> Iterator[np.ndarray]:
-    """Pairs of rows: each open seed with every earlier document's occurrence that could be its source."""
-    seeds, is_open = batch["seed"].to_numpy(), batch["is_open"].to_numpy(zero_copy_only=False)
-    groups, documents = arrays.run_bounds(seeds), arrays.run_bounds(seeds, batch["doc_id"].to_numpy())
-    firsts = np.repeat(groups[:-1], np.diff(groups))
-    earlier = (np.repeat(documents[:-1], np.diff(documents)) - firsts) * is_open
-
-    def with_all_earlier(rows: np.ndarray) -> np.ndarray:
-        return np.stack([np.repeat(rows, earlier[rows]), arrays.ranges(firsts[rows], earlier[rows])])
-
-    yield with_all_earlier(np.flatnonzero(earlier <= _FEW_SOURCES))
-
+def _candidates(rows: _Rows, likeness: Likeness) -> Iterator[np.ndarray]:
+    """Pairs of rows, among them each open one with every occurrence that could be its source."""
+    groups = arrays.run_bounds(rows.seeds)
+    sizes = np.diff(groups)
+    group = arrays.owners(sizes)
+    # In this order, the occurrences that only continue a row's runs lie together, and are stepped over.
+    order = np.argsort(group << 16 | rows.before)
+    kinds = arrays.run_bounds(group, rows.before[order])
+    alike_from, alike = np.empty((2, len(order)), np.int64)
+    alike_from[order], alike[order] = np.repeat([kinds[:-1], np.diff(kinds)], np.diff(kinds), axis=1)
+    alike[rows.before == 0] = 0
+    documents = arrays.run_bounds(group, rows.ids)
+    earlier = (np.repeat(documents[:-1], np.diff(documents)) - groups[group]) * rows.is_open
+    others = np.minimum(earlier, sizes[group] - alike)
+
+    def with_all(own: np.ndarray) -> Iterator[np.ndarray]:
+        for some in (own[part] for part in arrays.portions(others[own], _ENTRIES_AT_ONCE)):
+            owners, sources = np.repeat(some, others[some]), arrays.ranges(groups[group[some]], others[some])
+            unlike = order[sources + alike[owners] * (sources >= alike_from[owners])]
+            yield np.stack([owners, np.where((others < earlier)[owners], unlike, sources)])
+
+    own = np.flatnonzero(others)
     # A rarer word may be a better probe than a pair of words, where most of a context is a frequent line.
-    crowded = np.flatnonzero(earlier > _FEW_SOURCES)
     for size in range(min(2, likeness.seed_words), 0, -1):
-        if not len(crowded):
+        is_crowded = (np.bincount(group[own], others[own], len(sizes)) > _FEW_SOURCES * sizes // 2)[group]
+        yield from with_all(own[~is_crowded[own]])
+        members, own = np.flatnonzero(is_crowded), own[is_crowded[own]]
+        if not len(own):
             return
-        members = np.flatnonzero(np.isin(firsts, firsts[crowded]))
-        holders, lows, counts = _holders(_grams(contexts[members], size) + seeds[members, None].view(np.uint64))
-        lows, counts = (table[np.searchsorted(members, crowded)] for table in (lows, counts))
-        counts = _rarest(counts, _in_text(contexts[crowded], size), size, likeness)
+        contexts, among = rows.contexts(members), np.searchsorted(members, own)
+        in_text = _in_text(contexts, size)
+        holders, lows, counts = _holders(_grams(contexts, size) + rows.seeds[members, None].view(np.uint64), in_text)
+        lows = lows[among]
+        counts, is_sure = _rarest(counts[among], in_text[among], rows.repeats[own], size, likeness)
+        counts *= lows >= 0
         totals = counts.sum(axis=1)
-        is_settled = (totals >= 0) & (totals <= earlier[crowded] // size**4)
-        own, lows, counts, totals = (values[is_settled] for values in (crowded, lows, counts, totals))
-        for part in arrays.portions(totals):
-            sources = members[holders[arrays.ranges(lows[part].ravel(), counts[part].ravel())]]
-            pairs = np.sort(np.repeat(own[part], totals[part]) * len(batch) + sources)
-            yield np.stack(np.divmod(pairs[arrays.run_bounds(pairs)[:-1]], len(batch)))
-        crowded = crowded[~is_settled]
-    for part in arrays.portions(earlier[crowded]):
-        yield with_all_earlier(crowded[part])
-
-
-def _holders(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that hold each gram, and for every cell the start and the number of its earlier ones."""
-    bits = grams.size.bit_length()
-    index = np.sort(grams.ravel().view(np.int64) >> bits << bits | np.arange(grams.size))
-    keys, cells = index >> bits, index & (2**bits - 1)
-    rows = cells // grams.shape[1]
-    entries = arrays.run_bounds(keys, rows)
-    runs = arrays.run_bounds(keys[entries[:-1]])
-    firsts = np.repeat(runs[:-1], np.diff(runs))
-    lows, counts = np.empty((2, grams.size), np.int32)
-    lows[cells] = np.repeat(firsts, np.diff(entries))
-    counts[cells] = np.repeat(np.arange(len(firsts)) - firsts, np.diff(entries))
-    return rows[entries[:-1]], lows.reshape(grams.shape), counts.reshape(grams.shape)
-
-
-def _rarest(counts: np.ndarray, in_text: np.ndarray, size: int, likeness: Likeness) -> np.ndarray:
-    """The counts of each row's rarest grams, of which a source must have one, and 0 for the others.
-
-    The others are too few to make a passage by themselves.
+        is_settled = is_sure & (totals <= others[own] // size**2)
+        probing = np.flatnonzero(is_settled & (totals > 0))
+        for some in (probing[part] for part in arrays.portions(totals[probing], _ENTRIES_AT_ONCE)):
+            sources = members[holders[arrays.ranges(lows[some].ravel(), counts[some].ravel())]]
+            pairs = np.sort(np.repeat(own[some], totals[some]) * len(order) + sources)
+            yield np.stack(np.divmod(pairs[arrays.run_bounds(pairs)[:-1]], len(order)))
+        own = own[~is_settled]
+    yield from with_all(own)
+
+
+def _holders(grams: np.ndarray, in_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that hold each gram, and for every cell the start and the number of its earlier ones.
+
+    Where a row has a gram again, the start is -1.
+    """
+    shape, bits = grams.shape, grams.size.bit_length()
+    index = grams[in_text].view(np.int64)
+    del grams
+    index &= -(2**bits)
+    index |= np.flatnonzero(in_text)
+    index.sort()
+    is_again = (index[1:] ^ index[:-1]).view(np.uint64) < 2**bits
+    index = index[np.append(is_again, False) | np.append(False, is_again)]
+    bounds, holders, held = arrays.run_bounds(index >> bits), np.empty(len(index), np.int32), 0
+    lows, counts = np.full(in_text.size, -1, np.int32), np.zeros(in_text.size, np.int32)
+    for part in arrays.portions(np.diff(bounds), _ENTRIES_AT_ONCE):
+        some = index[bounds[part.start] : bounds[part.stop]]
+        keys, cells = some >> bits, some & (2**bits - 1)
+        rows = cells // shape[1]
+        entries = arrays.run_bounds(keys, rows)
+        runs = arrays.run_bounds(keys[entries[:-1]])
+        firsts = np.repeat(runs[:-1], np.diff(runs))
+        lows[cells[entries[:-1]]] = held + firsts
+        counts[cells] = np.repeat(np.arange(len(firsts)) - firsts, np.diff(entries))
+        holders[held : held + len(firsts)] = rows[entries[:-1]]
+        held += len(firsts)
+    return holders[:held], lows.reshape(shape), counts.reshape(shape)
+
+
+def _rarest(
+    counts: np.ndarray, in_text: np.ndarray, repeats: np.ndarray, size: int, likeness: Likeness
+) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of each row's rarest grams and 0 for the others, and whether a source must have one of them.
+
+    The others are too few to make a passage by themselves. At a very low identity a source needs no gram at all.
     """
-    limits, rows, limit = np.zeros(len(counts), np.int64), np.arange(len(counts)), 0
-    while len(rows) and limit <= counts.max():
-        rows = rows[_is_enough(counts[rows] > limit, in_text[rows], size, likeness)]
+    limits, rows, limit, most = np.zeros(len(counts), counts.dtype), np.arange(len(counts)), 0, counts.max()
+    while len(rows := rows[_is_enough(counts[rows] > limit, in_text[rows], repeats[rows], size, likeness)]):
+        if limit >= most:
+            break
         limits[rows] = limit = 3 * limit + 1
-    rarest = np.where((counts <= limits[:, None]) & in_text, counts, 0)
-    # At a very low identity a source needs no gram at all. Such rows are marked as negative.
-    rarest[rows[_is_enough(counts[rows] > limit, in_text[rows], size, likeness)]] = -1
-    return rarest
+    return counts * (counts <= limits[:, None]), ~np.isin(np.arange(len(counts)), rows)
 
 
 def _grams(contexts: np.ndarray, size: int) -> np.ndarray:
@@ -320,24 +537,28 @@ def _in_text(contexts: np.ndarray, size: int) -> np.ndarray:
     return (contexts[:, size - 1 :] > 0) & (contexts[:, : contexts.shape[1] - size + 1] > 0)
 
 
-def _shares_enough(
-    own: np.ndarray, source: np.ndarray, in_text: np.ndarray, size: int, likeness: Likeness
-) -> np.ndarray:
-    """For each pair, whether the source has as many grams of some stretch as a passage would keep."""
-    bases = np.arange(len(own))[:, None] << _TABLE_BITS
-    table = np.zeros(len(own) << _TABLE_BITS, bool)
-    table[bases + source] = True
-    return _is_enough(table[bases + own], in_text, size, likeness)
+def _shares_enough(rows: _Rows, own: np.ndarray, source: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """For each pair of rows, whether the source has as many words of some stretch as a passage would keep."""
+    bases, slots = np.arange(len(own))[:, None] << _TABLE_BITS, 2**_TABLE_BITS - 1
+    table, contexts = np.zeros(len(own) << _TABLE_BITS, bool), rows.contexts(own)
+    table[bases + (rows.contexts(source) & slots)] = True
+    return _is_enough(table[bases + (contexts & slots)], contexts > 0, rows.repeats[own], 1, likeness)
 
 
-def _is_enough(is_shared: np.ndarray, in_text: np.ndarray, size: int, likeness: Likeness) -> np.ndarray:
-    """For each context, whether the shared grams could make a passage of a stretch through its seed."""
+def _is_enough(
+    is_shared: np.ndarray, in_text: np.ndarray, repeats: np.ndarray, size: int, likeness: Likeness
+) -> np.ndarray:
+    """For each context, whether the shared grams could make a passage of a stretch through one of its seeds."""
     share, least, seed = likeness.intact_share(size), likeness.min_words - size + 1, likeness.reach
-    stays = (is_shared & in_text).sum(axis=1) >= likeness.min_words * share - size + 1 - _ROUNDING
-    rows = np.flatnonzero(stays)
-    surplus = np.zeros((len(rows), is_shared.shape[1] + 1))
-    np.cumsum(np.where(in_text[rows], is_shared[rows] - share, -2 * seed), axis=1, out=surplus[:, 1:])
-    ends = np.arange(seed + 1, surplus.shape[1])
-    lowest = np.minimum.accumulate(surplus[:, : seed + 1], axis=1)[:, np.minimum(ends - least, seed)]
-    stays[rows] = (surplus[:, seed + 1 :] - lowest).max(axis=1) >= (size - 1) * (share - 1) - _ROUNDING
+    stays = np.count_nonzero(is_shared & in_text, axis=1) >= likeness.min_words * share - size + 1 - _ROUNDING
+    width = is_shared.shape[1]
+    for rows in _parts(np.flatnonzero(stays)):
+        surplus = np.zeros((len(rows), width + 1))
+        np.cumsum(np.where(in_text[rows], is_shared[rows] - share, -2 * seed), axis=1, out=surplus[:, 1:])
+        # A passage begins and ends with an equal word, though not always with a longer gram.
+        is_edge = is_shared[rows] | (size > 1)
+        may_begin = is_edge & (np.arange(width) < seed + repeats[rows, None])
+        lowest = np.minimum.accumulate(np.where(may_begin, surplus[:, :-1], np.inf)[:, : width - least + 1], axis=1)
+        gains = surplus[:, seed + 1 :] - lowest[:, seed + 1 - least :]
+        stays[rows] = (is_edge[:, seed:] & (gains >= (size - 1) * (share - 1) - _ROUNDING)).any(axis=1)
     return stays
