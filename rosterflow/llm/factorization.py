@@ -4,9 +4,9 @@ Every feature has a weight and a short vector. A row's logit adds, to the weight
 the dot product of each two of their vectors, so that a pair can count for more than its parts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from typing import BinaryIO
 
 import numpy as np
 
@@ -35,13 +35,43 @@ class Features:
         """For each feature, the sum of its rows' values."""
         return np.bincount(self.columns, values[self.rows], width)
 
-    def dealt(self, hands: int) -> Iterator[tuple[slice, np.ndarray, "Features"]]:
-        """The rows dealt out in turn: each hand's rows, the features that they have, and their own table."""
-        rows, owners = np.divmod(self.rows, hands)
-        for hand in range(hands):
-            cells = np.flatnonzero(owners == hand)
-            used, columns = np.unique(self.columns[cells], return_inverse=True)
-            yield slice(hand, None, hands), used, Features(rows[cells], columns, len(range(hand, self.count, hands)))
+
+class Examples:
+    """Labelled rows of features. They wait in a file, and only one *hand* of them is in memory at a time.
+
+    Each row comes as a sort key, a label and its distinct buckets, which are below ``buckets``.
+    ``terms`` lists the buckets that occur; a feature is a place in that list.
+    """
+
+    def __init__(self, rows: Iterable[tuple[object, int, Sequence[int]]], buckets: int, file: BinaryIO):
+        is_used, index = np.zeros(buckets, bool), []
+        for key, label, terms in rows:
+            terms = np.array(terms, np.int32)
+            is_used[terms] = True
+            index.append((key, label, file.tell(), len(terms)))
+            file.write(terms.tobytes())
+        self.labels, self._offsets, self._sizes = np.array([row[1:] for row in sorted(index)], int).reshape(-1, 3).T
+        self.terms = np.flatnonzero(is_used)
+        self.hands = max(1, min(len(index), int(self._sizes.sum()) // _CELLS_PER_STEP))
+        self._file, self._features = file, np.zeros(buckets, np.int32)
+        self._features[self.terms] = np.arange(len(self.terms))
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, Features]]:
+        return map(self.hand, range(self.hands))
+
+    def hand(self, number: int) -> tuple[np.ndarray, np.ndarray, Features]:
+        """Of the rows dealt out in turn: one hand's labels, the features that it has, and its own table."""
+        rows = slice(number % self.hands, None, self.hands)
+        sizes, data = self._sizes[rows], bytearray()
+        for offset, size in zip(self._offsets[rows].tolist(), sizes.tolist()):
+            self._file.seek(offset)
+            data += self._file.read(4 * size)
+        features = self._features[np.frombuffer(data, np.int32)]
+        is_used, places = np.zeros(len(self.terms), bool), np.empty(len(self.terms), int)
+        is_used[features] = True
+        used = np.flatnonzero(is_used)
+        places[used] = np.arange(len(used))
+        return self.labels[rows], used, Features(np.repeat(np.arange(len(sizes)), sizes), places[features], len(sizes))
 
 
 @dataclass(frozen=True)
@@ -76,9 +106,7 @@ class FactorizationMachine:
         return (1 + np.tanh((self.bias + own + pairs) / 2)) / 2
 
     @classmethod
-    def fit(
-        cls, features: Features, labels: np.ndarray, width: int, training: Training, doubts: np.ndarray | float = 1.0
-    ) -> "FactorizationMachine":
+    def fit(cls, examples: Examples, training: Training, doubts: np.ndarray | float = 1.0) -> "FactorizationMachine":
         """Minimise the log loss, with an L1 penalty on weights and an L2 penalty on vectors, by Adam.
 
         A feature's parameters count ``doubts`` times their size in the penalties. The steps take the
@@ -88,18 +116,23 @@ class FactorizationMachine:
         def unpack(flat: np.ndarray, size: int) -> "FactorizationMachine":
             return cls(float(flat[0]), flat[1 : size + 1], flat[size + 1 :].reshape(training.rank, size))
 
+        labels, width = examples.labels, len(examples.terms)
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
         chance, doubts = np.random.default_rng(training.seed), np.broadcast_to(doubts, width)
-        factors = chance.normal(0, 0.01 / doubts, (training.rank, width))
-        flat = np.concatenate([[np.log(odds)], np.zeros(width), factors.ravel()])
+        flat = np.zeros(1 + (training.rank + 1) * width)
+        flat[0] = np.log(odds)
+        for dimension in unpack(flat, width).factors:
+            dimension[:] = chance.normal(0, 0.01 / doubts)
         mean, square, visits = *np.zeros((2, len(flat)), np.float32), np.zeros(width)
-        counts = np.bincount(features.columns, minlength=width)
-        hands = features.dealt(max(1, min(features.count, len(features.rows) // _CELLS_PER_STEP)))
-        for step, (rows, used, hand) in zip(range(1, training.steps + 1), cycle(hands)):
+        counts = np.zeros(width, int)
+        for _, used, hand in examples:
+            counts[used] += np.bincount(hand.columns)
+        for step in range(1, training.steps + 1):
+            labels, used, hand = examples.hand(step - 1)
             places = np.append(0, 1 + width * np.arange(training.rank + 1)[:, None] + used)
             shares = np.bincount(hand.columns) / counts[used]
             gradient = unpack(flat[places], len(used))._gradient(
-                hand.thinned(training.dropout, chance), labels[rows], training, doubts[used], shares
+                hand.thinned(training.dropout, chance), labels, training, doubts[used], shares
             )
             mean[places] = moved = 0.9 * mean[places] + 0.1 * gradient
             square[places] = scatter = 0.99 * square[places] + 0.01 * gradient**2

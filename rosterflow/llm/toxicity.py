@@ -8,6 +8,7 @@ Scoring reads every text once and shuffles nothing.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import arrays
 from rosterflow.llm.documents import text_or_empty
-from rosterflow.llm.factorization import FactorizationMachine, Features, Training
+from rosterflow.llm.factorization import Examples, FactorizationMachine, Features, Training
 from rosterflow.scratch import materialize, scratch_scope
 
 # Letters, digits, and the bytes of all characters beyond ASCII.
@@ -62,9 +63,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
-    The sample is drawn by a hash of the id, and all terms of its documents are collected. A group of
+    The sample is drawn by a hash of the id, and all terms of its documents count. A group of
     copies gives it about ``max_copies`` documents; otherwise every word of a much-copied text would
-    seem to explain that text's label.
+    seem to explain that text's label. The terms are streamed into a temporary file, so the fit needs
+    memory for the model and for one step's rows, not for the sample.
 
     Null labels and labels without a document are ignored. An id counts once, with the greatest of
     its texts, and as toxic if any of its labels says so. Without both kinds of label the model
@@ -78,7 +80,7 @@ def fit_toxicity(
             bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
             yield arrays.as_lists(*arrays.sorted_sets(hashes, bounds))
 
-    with scratch_scope():
+    with scratch_scope(), TemporaryFile() as file:
         sample = materialize(
             labels.where(F.isnotnull("toxic"))
             .groupBy("doc_id")
@@ -95,9 +97,9 @@ def fit_toxicity(
         )
         with_terms = materialize(texts.select("doc_id", "toxic", distinct_terms("text").alias("terms")))
         buckets = F.array_distinct(F.transform("terms", lambda term: F.pmod(term, F.lit(_BUCKETS)).cast("int")))
-        known = _thinned(with_terms, max_copies).withColumn("terms", buckets).toArrow().sort_by("doc_id")
-
-    return _fitted(*arrays.flat_lists(known["terms"].combine_chunks()), known["toxic"].to_numpy(), training)
+        known = _thinned(with_terms, max_copies).select("doc_id", "toxic", buckets)
+        examples = Examples(known.toLocalIterator(), _BUCKETS, file)
+        return ToxicityModel(examples.terms, FactorizationMachine.fit(examples, training, _doubts(examples)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -142,15 +144,7 @@ def _thinned(sample: DataFrame, max_copies: int) -> DataFrame:
     return sample.join(F.broadcast(surplus.select("doc_id")), "doc_id", "left_anti")
 
 
-def _fitted(buckets: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, training: Training) -> ToxicityModel:
-    is_used = np.bincount(buckets, minlength=_BUCKETS) > 0
-    terms, columns = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32)[buckets] - 1
-    features = Features(arrays.owners(np.diff(bounds)), columns, len(toxic))
-    doubts = _doubts(features, toxic, len(terms))
-    return ToxicityModel(terms, FactorizationMachine.fit(features, toxic, len(terms), training, doubts))
-
-
-def _doubts(features: Features, toxic: np.ndarray, width: int) -> np.ndarray:
+def _doubts(examples: Examples) -> np.ndarray:
     """How heavily each term is penalised: once if it depends on the label by a G-test, and otherwise more.
 
     The doubt grows with the length of the term's texts, so that their many words together cannot
@@ -160,13 +154,17 @@ def _doubts(features: Features, toxic: np.ndarray, width: int) -> np.ndarray:
     def cell(observed: np.ndarray, of_term: np.ndarray, of_label: int) -> np.ndarray:
         return observed * np.log(np.maximum(observed * rows, 1) / np.maximum(of_term * of_label, 1))
 
-    rows, toxic_rows, clean_rows = len(toxic), toxic.sum(), len(toxic) - toxic.sum()
-    present, in_toxic = features.spread(np.ones(rows), width), features.spread(toxic, width)
+    rows, toxic_rows = len(examples.labels), examples.labels.sum()
+    clean_rows = rows - toxic_rows
+    present, in_toxic, text_terms = np.zeros((3, len(examples.terms)))
+    for toxic, used, hand in examples:
+        present[used] += np.bincount(hand.columns)
+        in_toxic[used] += hand.spread(toxic, len(used))
+        text_terms[used] += hand.spread(np.bincount(hand.rows), len(used))
     statistic = 2 * (
         cell(in_toxic, present, toxic_rows)
         + cell(present - in_toxic, present, clean_rows)
         + cell(toxic_rows - in_toxic, rows - present, toxic_rows)
         + cell(clean_rows - present + in_toxic, rows - present, clean_rows)
     )
-    text_terms = features.spread(features.sums(np.ones(width)), width) / present
-    return np.where(statistic >= _SIGNIFICANCE, 1.0, np.sqrt(text_terms))
+    return np.where(statistic >= _SIGNIFICANCE, 1.0, np.sqrt(text_terms / present))

@@ -1,7 +1,8 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -79,5 +80,21 @@ def assert_matches_sql(rows: DataFrame, folder, sql: str) -> None:
     assert bag(rows) == bag(expected)
 
 
+def wordy_documents(spark: SparkSession) -> DataFrame:
+    """4,000 different texts of 1,000 numbers. Those with an odd id, which are ``toxic``, end in "grub"."""
+    numbers = "transform(sequence(1, 1000), n -> string(pmod(hash(id, n), 3000)))"
+    text = f"concat_ws(' ', {numbers}, if(id % 2 = 1, 'grub', NULL)) AS text"
+    return spark.range(4000).selectExpr("id AS doc_id", text, "'en' AS lang", "'a' AS source", "id % 2 AS toxic")
+
+
+def with_peak_megabytes(action: Callable):
+    """What the action returns, and the most memory that it took in this process."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] / 1024**2
+    finally:
+        tracemalloc.stop()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

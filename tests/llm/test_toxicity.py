@@ -17,6 +17,8 @@ from tests.llm.corpus import (
     physical_plan,
     prose,
     with_clashes,
+    with_peak_megabytes,
+    wordy_documents,
 )
 from tests.support import frame
 
@@ -83,6 +85,13 @@ def test_a_flood_of_near_copies_does_not_crowd_out_the_telling_terms(spark):
     assert [row["predicted"] for row in by_id(score_toxicity(unseen, model))] == [1, 0]
 
 
+def test_the_fit_does_not_hold_its_sample_in_memory(spark):
+    docs = wordy_documents(spark)
+    model, peak = with_peak_megabytes(lambda: fit_toxicity(docs, docs.select("doc_id", "toxic")))
+    assert peak < 100
+    assert score_toxicity(docs, model).where("predicted != toxic").count() == 0
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     texts = [f"{prose(10, seed=n)} {'grub' * (n % 2)}" for n in range(100)]
     training = documents(spark, [*texts, {"doc_id": 1, "text": None}, {"doc_id": None, "text": "x"}, *ODD_TEXTS])
