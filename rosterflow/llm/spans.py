@@ -1,9 +1,7 @@
 """Byte spans of documents: ``start`` is included and ``end`` is not."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from rosterflow.llm.documents import text_or_empty
 
@@ -29,16 +27,12 @@ def covered_bytes(spans: Column) -> Column:
 def text_outside(spans: Column) -> Column:
     """The bytes of ``text`` that no span covers. The spans are sorted by start, and may overlap."""
 
-    def outside(text: bytes, starts: list[int], ends: list[int]) -> bytes:
-        kept, reached = [], 0
-        for start, end in zip(starts, ends):
-            kept.append(text[reached:start])
-            reached = max(reached, end)
-        return b"".join([*kept, text[reached:]])
+    def outside(text: Column) -> Column:
+        # However the spans overlap, what is uncovered lies between the n-th end and the start after the n-th.
+        lows = F.array_prepend(F.sort_array(spans["end"]), 0)
+        highs = F.array_append(spans["start"], F.octet_length(text).cast("long"))
+        parts = F.zip_with(lows, highs, lambda low, high: F.substring(text, low + 1, F.greatest(high - low, F.lit(0))))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
-    @F.arrow_udf(BinaryType())
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(texts, starts.to_pylist(), ends.to_pylist())
-        return pa.array([outside(text.as_py(), *edges) for text, *edges in rows], pa.binary())
-
-    return cut(text_or_empty().cast("binary"), spans["start"], spans["end"])
+    # As the argument of a function, the bytes are copied once, and not once for each span.
+    return F.transform(F.array(text_or_empty().cast("binary")), outside)[0]

@@ -12,8 +12,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterflow.llm import plans
+from rosterflow.llm.spans import text_outside
 from rosterflow.llm.suffix_repeats import longest_previous_factors, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_pass_through, by_id, documents, prose, texts_in, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_pass_through,
+    by_id,
+    documents,
+    physical_plan,
+    prose,
+    texts_in,
+    with_clashes,
+)
+from tests.support import frame
 
 
 def spans_by_brute_force(texts, length):
@@ -81,6 +92,24 @@ def test_first_copies_stay_also_where_buckets_are_split(spark, as_if_large, leng
         assert row["text"] == row["kept_bytes"].decode(errors="replace")
 
 
+def test_spans_are_cut_without_copying_texts_to_python_workers(spark):
+    chance = random.Random(0)
+    cases = [(text, []) for text in ODD_TEXTS] + [("é😀" * 50_000, [(at, at + 2) for at in range(0, 300_000, 5)])]
+    for text in ODD_TEXTS[2:] * 20:
+        ends = range(len(text.encode()) + 1)
+        cases.append((text, sorted(sorted(chance.sample(ends, 2)) for _ in range(chance.randint(1, 4)))))
+    given = [
+        {"doc_id": number, "text": text, "spans": [{"start": start, "end": end} for start, end in spans]}
+        for number, (text, spans) in enumerate(cases)
+    ]
+    docs = frame(spark, "doc_id LONG, text STRING, spans ARRAY<STRUCT<start: LONG, end: LONG>>", given).repartition(2)
+    cut = docs.select("doc_id", text_outside(docs["spans"]).alias("kept"))
+    assert "Python" not in physical_plan(cut)
+    for row, (text, spans) in zip(by_id(cut), cases, strict=True):
+        covered = {at for start, end in spans for at in range(start, end)}
+        assert row["kept"] == bytes(byte for at, byte in enumerate((text or "").encode()) if at not in covered)
+
+
 def test_odd_ids_and_a_very_long_text(spark):
     long, own = prose(400_000), prose(100, seed=1)
     end = long[-1000:]
