@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from rosterflow.llm.pieces import decode_pieces
 from rosterflow.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes, with_peak_megabytes, wordy_documents
 from tests.support import bag, dicts, frame
 
 CLEAN = [prose(100, seed=n) for n in range(60)]
@@ -46,6 +46,15 @@ def test_every_stage_takes_effect(spark, folder, tmp_path):
     assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == 60 and set(tmp_path.rglob("*")) == written
 
 
+def test_the_toxicity_stage_learns_from_long_texts_in_little_memory(spark, tmp_path):
+    docs = wordy_documents(spark).selectExpr("*", "length(text) AS n_chars")
+    docs.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept, peak = with_peak_megabytes(lambda: corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)))
+    assert peak < 100
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(0, 4000, 2))
+
+
 def test_odd_rows_pass_through_every_stage(spark, folder):
     nulls = dict.fromkeys(corpus_pipeline.COLUMNS)
     given = [*ODD_TEXTS, "long " * 300_000, nulls, nulls | {"text": "no id"}, *[{"doc_id": 50, "text": "twin"}] * 2]
