@@ -168,9 +168,11 @@ def _widened(words: Sequence, source: Sequence, core: Passage, min_words: int, m
     best, best_score = None, -inf
     for (back, source_back, edits_back), (on, source_on, edits_on) in product(left, right):
         start, end, edits = core.start - back, core.end + on, core.edits + edits_back + edits_on
+        if (score := end - start - 2 * edits) <= best_score or end - start < min_words:
+            continue
         source_start, source_end = core.source_start - source_back, core.source_end + source_on
-        longer, score = max(end - start, source_end - source_start), end - start - 2 * edits
-        if score > best_score and end - start >= min_words and (longer - edits) / longer >= min_identity:
+        longer = max(end - start, source_end - source_start)
+        if (longer - edits) / longer >= min_identity:
             best, best_score = Passage(start, end, source_start, source_end, edits), score
     return best
 
@@ -182,12 +184,18 @@ def _extensions(words: Sequence, source: Sequence, most: int) -> list[tuple[int,
     """
     found, reached, size, source_size = [(0, 0, 0)], [0], len(words), len(source)
     for edits in range(1, most + 1 if size and source_size else 0):
-        padded, reached = [-inf, -inf, *reached, -inf, -inf], []
+        # A diagonal that was not reached stays negative after one more word.
+        padded, reached = [-2, -2, *reached, -2, -2], []
         for shift, below, level, above in zip(range(-edits, edits + 1), padded, padded[1:], padded[2:]):
-            low, high = max(level, 0, -shift), min(size, source_size - shift)
-            at = min(max(below, level + 1, above + 1), high)
+            # In this innermost loop, comparisons are much cheaper than calls of min and max.
+            low = -shift if shift < 0 else 0
+            low = level if level > low else low
+            high = size if size < source_size - shift else source_size - shift
+            at = (level if level > above else above) + 1
+            at = below if below > at else at
+            at = high if high < at else at
             if at < low:
-                reached.append(-inf)
+                reached.append(-2)
                 continue
             while at < high and words[at] == source[at + shift]:
                 at += 1
@@ -196,8 +204,8 @@ def _extensions(words: Sequence, source: Sequence, most: int) -> list[tuple[int,
                 at -= 1
             if at > low:
                 is_run = min(at, at + shift) > 1 and words[at - 2] == source[at - 2 + shift]
-                gaps = ((at - 1 - end, at - 1 + shift - source_end) for end, source_end, _ in found)
-                if is_run or any(0 <= min(gap) and max(gap) <= RESYNC_EDITS for gap in gaps):
+                gaps = ((at - 1 - end, at - 1 + shift - source_end) for end, source_end, _ in reversed(found))
+                if is_run or any(0 <= gap <= RESYNC_EDITS and 0 <= other <= RESYNC_EDITS for gap, other in gaps):
                     found.append((at, at + shift, edits))
     return found
 
