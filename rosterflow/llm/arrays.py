@@ -94,9 +94,11 @@ def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Several stretches of bytes as a column."""
+    """Several stretches of bytes as a column. They lie within the data, and may overlap."""
     view = memoryview(data)
-    return pa.array([view[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+    # ``pa.array`` never releases a memoryview, so a worker would keep each of them and the data behind it.
+    joined = b"".join([view[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())])
+    return as_binary(np.frombuffer(joined, np.uint8), bounds_of(sizes))
 
 
 def distinct(columns: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:

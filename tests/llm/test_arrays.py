@@ -1,5 +1,7 @@
 """The array helpers against plain Python."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -47,3 +49,14 @@ def test_no_group_is_split(keys, batch_rows, wanted_rows):
     groups = [batch["key"].to_pylist() for batch in arrays.whole_groups(batches, "key", wanted_rows)]
     assert sum(groups, []) == sorted(keys)
     assert all(first[-1] < second[0] for first, second in zip(groups, groups[1:]))
+
+
+@quickly
+@given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 50)), max_size=6))
+def test_excerpts_keep_nothing_of_their_data_alive(stretches):
+    data = np.arange(100, dtype=np.uint8)
+    held = weakref.ref(data)
+    column = arrays.excerpts(data, *np.array(stretches, np.int64).reshape(-1, 2).T)
+    del data
+    assert held() is None
+    assert column == pa.array([bytes(range(start, start + size)) for start, size in stretches], pa.binary())
