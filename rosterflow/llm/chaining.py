@@ -182,42 +182,67 @@ def _extensions(words: Sequence, source: Sequence, most: int) -> list[tuple[int,
 
     One equal word far behind any other end is chance, and would pad a short quote to a passage.
     """
-    found, reached, size, source_size = [(0, 0, 0)], [0], len(words), len(source)
-    for edits in range(1, most + 1 if size and source_size else 0):
-        # A diagonal that was not reached stays negative after one more word.
-        padded, reached = [-2, -2, *reached, -2, -2], []
-        for shift, below, level, above in zip(range(-edits, edits + 1), padded, padded[1:], padded[2:]):
-            # In this innermost loop, comparisons are much cheaper than calls of min and max.
-            low = -shift if shift < 0 else 0
-            low = level if level > low else low
-            high = size if size < source_size - shift else source_size - shift
-            at = (level if level > above else above) + 1
-            at = below if below > at else at
-            at = high if high < at else at
-            if at < low:
-                reached.append(-2)
-                continue
-            while at < high and words[at] == source[at + shift]:
-                at += 1
-            reached.append(at)
-            while at > low and words[at - 1] != source[at - 1 + shift]:
-                at -= 1
-            if at > low:
-                is_run = min(at, at + shift) > 1 and words[at - 2] == source[at - 2 + shift]
-                gaps = ((at - 1 - end, at - 1 + shift - source_end) for end, source_end, _ in reversed(found))
-                if is_run or any(0 <= gap <= RESYNC_EDITS and 0 <= other <= RESYNC_EDITS for gap, other in gaps):
-                    found.append((at, at + shift, edits))
+    found = [(0, 0, 0)]
+    for (edits, shift), at in sorted(_furthest_ends(words, source, most).items()) if words and source else ():
+        is_run = at > 1 and at + shift > 1 and words[at - 2] == source[at - 2 + shift]
+        for end, source_end, _ in reversed(found):
+            if is_run or 0 <= at - 1 - end <= RESYNC_EDITS and 0 <= at - 1 + shift - source_end <= RESYNC_EDITS:
+                found.append((at, at + shift, edits))
+                break
     return found
 
 
+def _furthest_ends(words: Sequence, source: Sequence, most: int) -> dict[tuple[int, int], int]:
+    """For up to ``most`` edits and each diagonal, where the last run ends that takes just so many.
+
+    The table of edit distances is kept within ``most`` of its main diagonal, with one bit for each diagonal.
+    """
+    top, band, source_size = 1 << 2 * most, (2 << 2 * most) - 1, len(source)
+    # A word's places in the source, as bits of the row in which it last entered the band.
+    places, nowhere = {}, (-most, 0)
+    for at, word in enumerate(source[:most], -most):
+        row, bits = places.get(word, nowhere)
+        places[word] = at, bits >> at - row | top
+    falls = (2 << most) - 1
+    ends, rises, edge, was_equal = {}, band ^ falls, most + 1, 0
+    for at in range(len(words) + 1):
+        if at + most < source_size:
+            row, bits = places.get(word := source[at + most], nowhere)
+            places[word] = at, bits >> at - row | top
+        row, bits = places.get(words[at], nowhere) if at < len(words) else nowhere
+        equal = bits >> at - row
+        ended, was_equal = was_equal & ~equal, equal
+        while ended:
+            below = ended ^ ended - 1
+            if (edits := edge + (rises & below).bit_count() - (falls & below).bit_count()) <= most:
+                ends[edits, below.bit_length() - 1 - most] = at
+            ended &= ended - 1
+        if edge - falls.bit_count() > most:
+            break
+        edge += 1 + (rises & 1) - (falls & 1)
+        rises, falls = _next_row(equal, rises >> 1 | top, falls >> 1, band)
+    return ends
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other."""
-    row = list(range(len(second) + 1))
-    for count, word in enumerate(first, start=1):
-        above, row = row, [count]
-        for at, other in enumerate(second):
-            row.append(min(above[at] + (word != other), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
+    places, cells = {}, (1 << len(second)) - 1
+    for at, word in enumerate(second):
+        places[word] = places.get(word, 0) | 1 << at
+    rises, falls = cells, 0
+    for word in first:
+        rises, falls = _next_row(places.get(word, 0), rises, falls, cells)
+    return len(first) + rises.bit_count() - falls.bit_count()
+
+
+def _next_row(equal: int, rises: int, falls: int, cells: int) -> tuple[int, int]:
+    """The next row of edit distances, as the bits of the cells that are one above and one below their left neighbour.
+
+    See Myers, "A fast bit-vector algorithm for approximate string matching based on dynamic programming", 1999.
+    """
+    level = ((equal & rises) + rises ^ rises) | equal | falls
+    grown = (falls | ~(level | rises)) << 1 | 1
+    return ((rises & level) << 1 | ~(level | grown)) & cells, grown & level & cells
 
 
 def _run_through(words: Sequence, source: Sequence, start: int, source_start: int) -> Match:
@@ -246,11 +271,13 @@ def _verbatim_runs(words: Sequence, source: Sequence, chain: Sequence[Match]) ->
 
 def _runs_after(words: Sequence, source: Sequence, run: Match) -> Iterator[Match]:
     """Extend an alignment greedily, for as long as the texts find each other again."""
-    while True:
+    last, source_last = len(words) - _RESYNC_WORDS, len(source) - _RESYNC_WORDS
+    while (end := run.end) <= last and (source_end := run.source_end) <= source_last:
         for skip, source_skip in _RESYNC_SKIPS:
-            at, source_at = run.end + skip, run.source_end + source_skip
-            ahead = words[at : at + _RESYNC_WORDS]
-            if len(ahead) == _RESYNC_WORDS and ahead == source[source_at : source_at + _RESYNC_WORDS]:
+            at, source_at = end + skip, source_end + source_skip
+            if at > last or source_at > source_last or words[at] != source[source_at]:
+                continue
+            if words[at : at + _RESYNC_WORDS] == source[source_at : source_at + _RESYNC_WORDS]:
                 yield (run := _run_through(words, source, at, source_at))
                 break
         else:

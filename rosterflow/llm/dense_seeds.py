@@ -43,6 +43,7 @@ _ENTRIES_AT_ONCE = 2**17
 _PAIRS_AT_ONCE = 4_096
 _REPEATS_PER_ROW = 64
 _TABLE_BITS = 12
+_LOT_FACTOR = 0x9E37
 _ROUNDING = 1e-6
 
 # A shuffle that is larger than this, and than the text, is made in several passes, which release their files.
@@ -190,23 +191,22 @@ def _packed_seeds(
         marks, bounds = _flat_marks(batch["text"])
         if len(marks) < size:
             continue
-        rows = arrays.owners(np.diff(bounds))
         lows, highs = (batch[name].flatten().to_numpy() for name in ("low", "high"))
         bases = np.repeat(bounds[:-1], batch["low"].value_lengths().fill_null(0).to_numpy())
         is_open = np.ones(len(marks), bool)
         is_open[arrays.ranges(bases + lows, highs - lows - size + 1)] = False
-        seeds = arrays.mixed(arrays.gram_hashes(marks, size))
-        bucket = ((seeds >> 32) * (buckets * passes) >> 32).view(np.int64)
-        places = np.flatnonzero((bucket >= turn * buckets) & (bucket < (turn + 1) * buckets))
-        places = places[places + size <= bounds[1:][rows[places]]]
-        ranked = np.sort(bucket[places] << 32 | places)
-        bucket, places = ranked >> 32, ranked & 0xFFFFFFFF
-        firsts, repeats = _stutters(places, seeds[places], rows[places], is_open[places])
-        bucket, places = bucket[firsts], places[firsts]
-        rows, before = rows[places], marks[places - 1]
-        starts = places - bounds[rows]
+        places = _places_of_pass(marks, bounds, size, turn, passes)
+        rows = arrays.owners(np.diff(np.searchsorted(places, bounds)))
+        seeds = arrays.mixed(arrays.gram_hashes(marks, size)[places])
+        firsts, repeats = _stutters(places, seeds, rows, is_open[places])
+        bucket = ((seeds[firsts] >> 32) * buckets >> 32).view(np.int64) + turn * buckets
+        ranked = np.sort(bucket << 32 | np.arange(len(firsts)))
+        bucket, order = ranked >> 32, ranked & 0xFFFFFFFF
+        firsts, repeats = firsts[order], repeats[order]
+        places, rows, seeds = places[firsts], rows[firsts], seeds[firsts]
+        starts, before = places - bounds[rows], marks[places - 1]
         before[(starts == 0) | (is_open[places] > is_open[places - 1]) | (repeats > 1) & (before != marks[places])] = 0
-        columns = seeds[places], batch["doc_id"].to_numpy()[rows], starts, before, repeats, is_open[places]
+        columns = seeds, batch["doc_id"].to_numpy()[rows], starts, before, repeats, is_open[places]
         bounds = arrays.run_bounds(bucket)
         packed = {"bucket": bucket[bounds[:-1]]}
         for (name, kind), column in zip(_PACKED_TYPES.items(), columns):
@@ -215,6 +215,18 @@ def _packed_seeds(
         yield pa.record_batch(packed)
 
 
+def _places_of_pass(marks: np.ndarray, bounds: np.ndarray, size: int, turn: int, passes: int) -> np.ndarray:
+    """Where the seeds of one pass start. Every pass reads all words, so a cheap 16-bit hash deals them out."""
+    lots = marks[: len(marks) - size + 1]
+    for at in range(1, size):
+        lots = lots * _LOT_FACTOR + marks[at : at + len(lots)]
+    is_chosen = np.zeros(len(marks), bool)
+    is_chosen[: len(lots)] = (lots >= (turn << 16) // passes) & (lots < (turn + 1 << 16) // passes)
+    tails = np.minimum(np.diff(bounds), size - 1)
+    is_chosen[arrays.ranges(bounds[1:] - tails, tails)] = False
+    return np.flatnonzero(is_chosen)
+
+
 def _stutters(places: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the number of the seeds in each row: consecutive ones that agree in all columns."""
     bounds = arrays.run_bounds(places - np.arange(len(places)), *columns)
